@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterflow.functions.text import ColumnOrName
+from rosterflow.functions.text import ColumnOrName, as_column
 
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER_VALUE = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
@@ -27,7 +27,9 @@ def _struct_of_variants(keys: Iterable[str]) -> str:
 
 def quote_numbers(text: ColumnOrName) -> Column:
     """Put the numbers of a JSON text in quotes, so that ``1.50`` is read as written and not as ``1.5``."""
-    return F.regexp_replace(text, f"{_STRING}|{_NUMBER_VALUE}", '"$1$2"')
+    text = as_column(text)
+    may_hold_number = text.rlike(r"[:,\[]\s*+-?\d")
+    return F.when(may_hold_number, F.regexp_replace(text, f"{_STRING}|{_NUMBER_VALUE}", '"$1$2"')).otherwise(text)
 
 
 def leading_object(text: ColumnOrName, keys: Iterable[str]) -> Column:

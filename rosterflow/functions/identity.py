@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow import codes
 from rosterflow.domain import MAX_LENGTHS
 from rosterflow.functions.checks import Checks, first_that_applies
-from rosterflow.functions.text import ColumnOrName, as_column, matches, trim_to_null, utf16_length
+from rosterflow.functions.text import ColumnOrName, matches, trim_to_null, utf16_length
 
 # The accepted shapes of an email address and of a member id.
 EMAIL_PATTERN = r"[^@\s]+@[^@\s]+\.[^@\s]+"
@@ -54,10 +54,10 @@ def clean_name(name: ColumnOrName) -> Column:
 
 def name_checks(cleaned: ColumnOrName) -> Checks:
     """What can be wrong with a cleaned name."""
-    return {
-        codes.NAME_BLANK: F.isnull(cleaned),
-        codes.NAME_TOO_LONG: utf16_length(cleaned) > MAX_LENGTHS["full_name"],
-    }
+    limit = MAX_LENGTHS["full_name"]
+    # No text has fewer bytes than UTF-16 units, and counting bytes is free.
+    too_long = (F.octet_length(cleaned) > limit) & (utf16_length(cleaned) > limit)
+    return {codes.NAME_BLANK: F.isnull(cleaned), codes.NAME_TOO_LONG: too_long}
 
 
 def canonical_id(member_id: ColumnOrName) -> Column:
@@ -72,5 +72,7 @@ def id_checks(canonical: ColumnOrName) -> Checks:
 
 def derived_id(email: ColumnOrName, prefix: str) -> Column:
     """The id of a new member. It is a hash rather than a random draw, so that a rerun hands out the same ids."""
-    digest = F.md5(F.concat(F.lit(prefix), as_column(email)))
-    return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    member_id = F.md5(F.concat(F.lit(prefix), email))
+    for hyphen_at in (9, 14, 19, 24):
+        member_id = F.overlay(member_id, F.lit("-"), hyphen_at, 0)
+    return member_id

@@ -1,14 +1,18 @@
 """The service's notions of padding, blankness and length, which differ from Spark's ``trim`` and ``length``."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 # Form fields are padded by code points up to U+0020, chat messages by any Unicode white space.
-_PADDING = r"[\x00-\x20]"
-_WHITE_SPACE = r"\p{IsWhite_Space}"
-_BLANK = rf"\A(?:{_PADDING}*+|\p{{javaWhitespace}}*+)\z"
+_PADDING = "".join(map(chr, range(0x21)))
+_WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+_BLANK = r"\A(?:[\x00-\x20]*+|\p{javaWhitespace}*+)\z"
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -21,19 +25,14 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
-def _strip(text: ColumnOrName, padding: str) -> Column:
-    # The look-behind tries each inner run of padding once only, which keeps the scan linear.
-    return F.regexp_replace(text, rf"\A{padding}++|{padding}(?<!{padding}{{2}}){padding}*+\z", "")
-
-
 def trim(text: ColumnOrName) -> Column:
     """Remove code points up to U+0020 from both ends."""
-    return _strip(text, _PADDING)
+    return F.btrim(text, F.lit(_PADDING))
 
 
 def strip_white_space(text: ColumnOrName) -> Column:
     """Remove Unicode white space, no-break spaces included, from both ends."""
-    return _strip(text, _WHITE_SPACE)
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -48,7 +47,7 @@ def trim_to_null(text: ColumnOrName) -> Column:
 
 def split_trimmed(text: ColumnOrName) -> Column:
     """The trimmed, non-empty pieces of a comma-separated text, or null if the text is blank."""
-    return F.array_remove(F.split(trim_to_null(text), f"{_PADDING}*,{_PADDING}*"), "")
+    return F.array_remove(F.split(trim_to_null(text), r"[\x00-\x20]*,[\x00-\x20]*"), "")
 
 
 def utf16_length(text: ColumnOrName) -> Column:
@@ -56,6 +55,14 @@ def utf16_length(text: ColumnOrName) -> Column:
     return F.length(F.regexp_replace(text, r"[\x{10000}-\x{10FFFF}]", "..")).cast("bigint")
 
 
-def first_match(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
-    """A group of the pattern's first match, or null without a match."""
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+def contains_any(text: ColumnOrName, phrases: Iterable[str]) -> Column:
+    """Whether the text holds one of the phrases."""
+    return reduce(or_, map(as_column(text).contains, phrases))
+
+
+def first_match(text: ColumnOrName, pattern: str, cues: Iterable[str], group: int = 0) -> Column:
+    """A group of the pattern's first match, or null without a match.
+
+    Every match must hold one of the ``cues``. Looking for those is far cheaper than trying the pattern.
+    """
+    return F.nullif(F.regexp_extract(F.when(contains_any(text, cues), as_column(text)), pattern, group), F.lit(""))

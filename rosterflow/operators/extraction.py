@@ -5,15 +5,13 @@ return they are free and repeatable. The latest name, email and birth date win,
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.domain import INTENT_FIELDS
 from rosterflow.functions.profile import goal_mask, goals_of_mask
-from rosterflow.functions.text import first_match
+from rosterflow.functions.text import contains_any, first_match
 from rosterflow.operators import sequences
 from rosterflow.operators.conversations import is_user_turn, so_far, with_text
 from rosterflow.operators.ingest import missing_fields
@@ -43,17 +41,16 @@ def extract_intents(turns: DataFrame, phrases: Phrases = GOAL_PHRASES) -> DataFr
 
 def mentions(turns: DataFrame, phrases: Phrases = GOAL_PHRASES) -> DataFrame:
     """What each user turn says on its own, with its goals as a bit mask, and whether it ``ends`` the chat."""
-    lowered = F.col("lowered")
-    named = {goal: reduce(or_, map(lowered.contains, wordings)) for goal, wordings in phrases.items()}
+    named = {goal: contains_any("lowered", wordings) for goal, wordings in phrases.items()}
     texts = with_text(turns.where(is_user_turn())).withColumn("lowered", F.lower("text"))
     return texts.select(
         *TURN_KEY,
         "ts",
         "ends",
-        first_match("text", NAME_MENTION, group=1).alias("full_name"),
-        first_match("text", EMAIL_MENTION).alias("email"),
+        first_match("text", NAME_MENTION, cues=["I'm ", "I am ", " name is "], group=1).alias("full_name"),
+        first_match("text", EMAIL_MENTION, cues=["@"]).alias("email"),
         goal_mask(named).alias("goal_mask"),
-        first_match("text", DATE_MENTION).alias("date_of_birth"),
+        first_match("text", DATE_MENTION, cues=["-"]).alias("date_of_birth"),
     )
 
 
