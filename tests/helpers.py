@@ -4,21 +4,21 @@ from collections import Counter
 from datetime import UTC, datetime
 
 
-def comparable(value):
-    """The value as something hashable that ignores time zones and the last digits of floats."""
+def comparable(value, digits=10):
+    """The value as something hashable that ignores time zones, with floats cut to so many digits."""
     if isinstance(value, dict):
         value = list(value.values())
     if isinstance(value, list | tuple):
-        return tuple(map(comparable, value))
+        return tuple(comparable(element, digits) for element in value)
     if isinstance(value, datetime):
         return value.astimezone(UTC)
-    return float(f"{value:.10g}") if isinstance(value, float) else value
+    return float(f"{value:.{digits}g}") if isinstance(value, float) else value
 
 
 def rows_of(frame, *columns):
-    """The frame's rows as tuples, optionally of some columns only."""
+    """The frame's rows as tuples, optionally of some columns only. Lists and structs become tuples too."""
     table = (frame.select(*columns) if columns else frame).toArrow()
-    return [comparable(row) for row in table.to_pylist()]
+    return [comparable(row, digits=17) for row in table.to_pylist()]
 
 
 def assert_same_rows(actual, expected):

@@ -1,6 +1,5 @@
 """Jobs on chats and the model's replies."""
 
-import json
 import math
 from collections import Counter
 from datetime import timedelta
@@ -93,9 +92,8 @@ def routed_by_conversation(data):
 
 def route_intents(data):
     for turn in routed(data):
-        payload = json.dumps(dict(zip(FIELDS, turn.pick(*FIELDS))), ensure_ascii=False, separators=(",", ":"))
-        sent = payload if turn.route == "hand_off" else None
-        yield turn.conv_id, turn.turn, turn.route, question(turn.missing_info), sent
+        payload = rules.json_text(FIELDS, turn.pick(*FIELDS)) if turn.route == "hand_off" else None
+        yield turn.conv_id, turn.turn, turn.route, question(turn.missing_info), payload
 
 
 def sign_up(data, intents):

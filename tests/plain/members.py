@@ -1,6 +1,5 @@
 """Jobs on the member table, its saves, its dump and its log."""
 
-import json
 import re
 from collections import Counter
 from datetime import datetime
@@ -46,13 +45,8 @@ def member_views(data):
 
 
 def export_members(data):
-    def text(value):
-        return value.isoformat(timespec="microseconds")[:-6] + "Z" if isinstance(value, datetime) else value.isoformat()
-
     keys = ["id", "email", "fullName", "status", "goals", "dateOfBirth", "registeredAt", "onboardedAt"]
-    for view in member_views(data):
-        document = json.dumps(dict(zip(keys, view)), default=text, ensure_ascii=False, separators=(",", ":"))
-        yield view[0], re.sub(r"\\(?:u(00..)|.)", lambda m: "\\u" + m[1].upper() if m[1] else m[0], document)
+    return [(view[0], rules.json_text(keys, view)) for view in member_views(data)]
 
 
 def member_summaries(data):

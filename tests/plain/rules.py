@@ -5,7 +5,7 @@ import json
 import re
 import unicodedata
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 from tests.plain.data import Row
 
@@ -96,6 +96,16 @@ def json_object(text, **options):
     return value if isinstance(value, dict) else None
 
 
+def json_text(keys, values):
+    """Compact JSON with upper-case hex escapes and instants of six decimals."""
+
+    def iso(value):
+        return value.isoformat(timespec="microseconds")[:-6] + "Z" if isinstance(value, datetime) else value.isoformat()
+
+    text = json.dumps(dict(zip(keys, values)), default=iso, ensure_ascii=False, separators=(",", ":"))
+    return re.sub(r"\\(?:u(00..)|.)", lambda escape: "\\u" + escape[1].upper() if escape[1] else escape[0], text)
+
+
 def read_body(body, **keys):
     """The fields of a body, by the JSON key given for each, or None if the body is malformed."""
 
