@@ -29,7 +29,7 @@ class Classifier:
     model: LogisticRegressionModel
 
     @classmethod
-    def train(cls, examples: DataFrame, shrinkage: float, hash_bits: int = 16, iterations: int = 30) -> Self:
+    def train(cls, examples: DataFrame, shrinkage: float, hash_bits: int = 14, iterations: int = 20) -> Self:
         """Fit to rows of ``features`` and a boolean ``label``; rows without a label are left out.
 
         ``shrinkage`` pulls weights towards zero with a fixed force, so it matters less the more examples there
@@ -37,7 +37,7 @@ class Classifier:
         the data has one class only, or is empty.
         """
         labelled = examples.where(F.isnotnull("label")).select("features", F.col("label").cast("double"))
-        prior = examples.sparkSession.range(2, numPartitions=1).select(F.array().cast("array<string>"), "id")
+        prior = examples.sparkSession.range(2, numPartitions=1).select(F.array(), "id")
         counted = materialize(labelled.union(prior).groupBy("features", "label").count())
         regression = LogisticRegression(
             featuresCol="_vector",

@@ -12,6 +12,7 @@ from rosterflow.learning.classifier import Classifier
 from rosterflow.learning.tokens import with_phrases
 from rosterflow.operators import sequences
 from rosterflow.operators.conversations import so_far
+from rosterflow.operators.skew import dealt_out
 from rosterflow.schemas import TURN_KEY
 
 
@@ -22,9 +23,9 @@ def train_goal_extractor(paired: DataFrame) -> Classifier:
     # Null after a turn without a usable reply, since either of the two turns may have named a new goal.
     known = F.when(F.isnull("previous"), 0).otherwise(F.col("previous.reported"))
     goal = F.col("goal_bit")
-    undecided = _per_goal(turns).where(known.bitwiseAND(goal) == 0)
+    undecided = _per_goal(dealt_out(turns, *TURN_KEY)).where(known.bitwiseAND(goal) == 0)
     examples = undecided.withColumn("label", F.col("reported").bitwiseAND(goal) != 0)
-    return Classifier.train(examples, shrinkage=1.0, hash_bits=18)
+    return Classifier.train(examples, shrinkage=1.0, hash_bits=15)
 
 
 def extract_goals(classifier: Classifier, live: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def extract_goals(classifier: Classifier, live: DataFrame) -> DataFrame:
 
 def _per_goal(turns: DataFrame) -> DataFrame:
     """One row per turn and goal. Features are tagged with the goal, so one model holds the weights of all five."""
-    rows = with_phrases(turns, longest=3).withColumn("goal_bit", F.explode(F.lit(list(GOAL_BITS.values()))))
-    tag = F.col("goal_bit").cast("string")
-    tagged = F.transform("phrases", lambda phrase: F.concat_ws(" ", tag, phrase))
-    return rows.withColumn("features", F.array_append(tagged, tag)).drop("phrases")
+    hashes = F.transform(F.array_distinct("phrases"), lambda phrase: F.hash(phrase))
+    hashed = with_phrases(turns, longest=3).withColumn("phrases", F.array_append(hashes, 0))
+    rows = hashed.withColumn("goal_bit", F.explode(F.lit(list(GOAL_BITS.values()))))
+    tagged = F.transform("phrases", lambda phrase: phrase.bitwiseXOR(F.col("goal_bit")))
+    return rows.withColumn("features", tagged).drop("phrases")

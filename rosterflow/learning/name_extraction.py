@@ -27,7 +27,7 @@ def train_name_extractor(paired: DataFrame) -> Classifier:
     )
     in_name = (F.col("place") - F.col("first")).between(0, F.col("length") - 1)
     examples = _per_token(turns).withColumn("label", F.coalesce(in_name, F.lit(False)))
-    return Classifier.train(examples, shrinkage=1.0, hash_bits=18)
+    return Classifier.train(examples, shrinkage=1.0, hash_bits=15)
 
 
 def extract_names(classifier: Classifier, live: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def suggest_goals(views: DataFrame, as_of: date, is_test: Column) -> DataFrame:
     members = materialize(
         with_goals(views, as_of).select("id", is_test.alias("is_test"), "goal_mask", decade.alias("decade"))
     )
-    classifier = Classifier.train(_per_goal(members.where(~F.col("is_test"))), shrinkage=1.0, hash_bits=14)
+    classifier = Classifier.train(_per_goal(members.where(~F.col("is_test"))), shrinkage=1.0)
 
     scores = classifier.score(_per_goal(members.select("goal_mask", "decade").distinct()), "score")
     best_first = Window.partitionBy("goal_mask", "decade").orderBy("label", F.desc("score"), "place")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.skew import dealt_out
+
 
 def one_edit_pairs(values: DataFrame, column: str) -> DataFrame:
     """Each pair of the distinct values that one insertion, deletion or replacement turns into each other.
@@ -15,10 +17,12 @@ def one_edit_pairs(values: DataFrame, column: str) -> DataFrame:
     texts = values.select(F.col(column).alias("text"), F.xxhash64(column).alias("fingerprint"))
     cut = F.col("cut")
     remainder = F.when(cut == 0, F.col("text")).otherwise(F.overlay("text", F.lit(""), cut, 1))
-    variants = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text")))).select(
+    variants = dealt_out(texts, "fingerprint").withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text")))).select(
         F.xxhash64(remainder).alias("remainder"), "cut", "fingerprint"
     )
-    met = variants.toDF("remainder", "cut", "left").join(variants.toDF("remainder", "other_cut", "right"), "remainder")
+    # The planner does not see how much the deletions multiply the rows, and would broadcast them.
+    others = variants.toDF("remainder", "other_cut", "right").hint("merge")
+    met = variants.toDF("remainder", "cut", "left").join(others, "remainder")
     replaced = (cut == F.col("other_cut")) & (F.col("left") < F.col("right"))
     inserted = (cut == 0) & (F.col("other_cut") > 0)
     return (

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +61,9 @@ def link_people(sources: Mapping[str, DataFrame], threshold: float = 0.9, placeh
     people = nodes.join(connected_components(edges_by_shared_keys(nodes, "node", keys)), "node", "left").select(
         "source", "record_id", "email", "full_name", "date_of_birth", F.coalesce("root", "node").alias("person_id")
     )
-    learned = [(*pattern, float(pairs[pattern]), float(probability[pattern])) for pattern in np.ndindex(_LEVELS)]
-    levels = ", ".join(f"{field}_level int" for field in AGREEMENT_KEYS)
-    patterns = records.sparkSession.createDataFrame(learned, f"{levels}, pairs double, match_probability double")
-    return Linkage(people, patterns)
+    levels = {f"{field}_level": level.ravel() for field, level in zip(AGREEMENT_KEYS, np.indices(_LEVELS), strict=True)}
+    learned = pa.table({**levels, "pairs": pairs.astype(float).ravel(), "match_probability": probability.ravel()})
+    return Linkage(people, records.sparkSession.createDataFrame(learned))
 
 
 def _normalised(rows: DataFrame) -> DataFrame:

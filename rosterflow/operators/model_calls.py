@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterflow.domain import GOALS, REQUIRED_FIELDS
 from rosterflow.operators.conversations import conversation_contexts
 from rosterflow.operators.routing import REPLY_FIELDS, validate_model_replies
+from rosterflow.operators.skew import dealt_out
 from rosterflow.schemas import TURN_KEY
 from rosterflow.sources.batches import BatchLog
 from rosterflow.sources.folders import discarding_intermediates, materialize
@@ -38,11 +39,9 @@ def extract_intents_with_model(turns: DataFrame, model: Model, store: str, insta
         answered = calls.read().where(F.isnull("error"))
         unanswered = materialize(conversation_contexts(turns).join(answered, list(TURN_KEY), "left_anti"))
         installment = F.pmod(F.xxhash64(*TURN_KEY), installments)
-        # The work is in the calls and not in the bytes, so Spark's own sizing of partitions would starve it.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         first_batch = max(calls.batches(), default=-1) + 1
         for part in range(installments):
-            contexts = unanswered.where(installment == part).repartition(tasks, *TURN_KEY)
+            contexts = dealt_out(unanswered.where(installment == part), *TURN_KEY)
             calls.append(first_batch + part, _ask(contexts, model).withColumn("ts", F.current_timestamp()))
 
     last_call = F.max_by(F.struct("reply", "error"), "batch").alias("call")

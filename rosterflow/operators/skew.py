@@ -19,6 +19,11 @@ def hot_key_parts(spark: SparkSession) -> int:
     return _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Spread rows over all shuffle partitions before a step whose cost is far above what their bytes suggest."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``, by the planner's own measure."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

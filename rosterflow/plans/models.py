@@ -10,6 +10,7 @@ from rosterflow.functions.checks import is_ok
 from rosterflow.functions.profile import goal_set, goal_text
 from rosterflow.learning import goal_extraction, name_extraction, propensity, tastes
 from rosterflow.learning.classifier import Classifier
+from rosterflow.operators.skew import dealt_out
 from rosterflow.plans.chats import routed_turns
 from rosterflow.plans.defaults import SNAPSHOT_AT, SNAPSHOT_DAY, TEST_CHATS_EVERY, TEST_MEMBERS_FROM
 from rosterflow.plans.members import member_views
@@ -65,7 +66,8 @@ def suggest_goals(
 
 def _labelled_turns(tables: Tables, test_every: int) -> DataFrame:
     is_test = (F.col("conv_id") % test_every == 0).alias("is_test")
-    return materialize(routed_turns(tables).select(*TURN_KEY, is_test, "text", "code", "full_name", "goals"))
+    turns = routed_turns(tables).select(*TURN_KEY, is_test, "text", "code", "full_name", "goals")
+    return materialize(dealt_out(turns, *TURN_KEY))
 
 
 def _train_and_reload(train: Callable[[DataFrame], Classifier], turns: DataFrame, output: Output) -> Classifier:
