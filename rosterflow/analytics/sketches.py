@@ -1,5 +1,6 @@
 """Summaries of fixed size, for questions whose exact answer would take a shuffle of every distinct value."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,6 @@ from rosterflow.functions.identity import canonical_id, clean_email, is_valid_em
 from rosterflow.functions.instants import utc_date
 from rosterflow.operators.cleaning import with_valid_email
 from rosterflow.operators.frames import computed_once, stacked
-from rosterflow.sources.folders import materialize
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -25,9 +25,9 @@ def approx_distinct_applicants(channels: Mapping[str, DataFrame]) -> DataFrame:
 
     Totals merge the HyperLogLog sketches of their parts, so somebody who returns is not counted twice.
     """
-    applications = stacked(*(rows.select("ts", "email", F.lit(name).alias("channel")) for name, rows in channels.items()))
+    applications = (rows.select("ts", "email", F.lit(name).alias("channel")) for name, rows in channels.items())
     sketches = (
-        with_valid_email(applications)
+        with_valid_email(stacked(*applications))
         .groupBy(utc_date("ts").alias("utc_day"), "channel")
         .agg(F.hll_sketch_agg("email", _REGISTER_BITS).alias("sketch"))
     )
@@ -54,15 +54,19 @@ def approx_onboarding_delays(members: DataFrame, percentiles: Sequence[int] = (5
 
 
 def approx_hot_keys(requests: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The member ids and emails that hold at least ``min_share`` of the ingested requests that carry such a key."""
+    """The member ids and emails that hold ``min_share`` or more of the ingested requests that carry such a key.
+
+    A frequent-items sketch does the counting. Its error is below ``slack``, so reporting from a share that is
+    lower by the slack misses no key.
+    """
+    slack = min_share / 10
     registers = F.col("kind") == REGISTER
     key = F.when(~registers, canonical_id("member_id")).when(is_valid_email("email"), F.col("email"))
-    keyed = computed_once(requests.withColumn("email", clean_email("email")), "key_value", key)
-    counts = materialize(
-        keyed.where(F.isnotnull("key_value"))
-        .groupBy(F.when(registers, "email").otherwise("member_id").alias("key_kind"), "key_value")
-        .agg(F.count("*").alias("requests"))
+    keyed = computed_once(requests.withColumn("email", clean_email("email")), "key", key).where(F.isnotnull("key"))
+    most_that_qualify, counters = math.ceil(1 / (min_share - 2 * slack)), math.ceil(4 / slack)
+    kinds = keyed.groupBy(F.when(registers, "email").otherwise("member_id").alias("key_kind")).agg(
+        F.call_function("approx_top_k", "key", F.lit(most_that_qualify), F.lit(counters)).alias("top"),
+        F.count("*").alias("total_requests"),
     )
-    totals = counts.groupBy("key_kind").agg(F.sum("requests").alias("total_requests"))
-    # There are two kinds of key, so two rows to broadcast.
-    return counts.join(F.broadcast(totals), "key_kind").where(F.col("requests") / F.col("total_requests") >= min_share)
+    candidates = kinds.select("key_kind", F.inline("top").alias("key_value", "requests"), "total_requests")
+    return candidates.where(F.col("requests") >= F.col("total_requests") * (min_share - slack))

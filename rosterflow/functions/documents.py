@@ -81,3 +81,8 @@ def is_absent_or_list_of(value: Column, allowed: Iterable[str]) -> Column:
 def to_document(*fields: ColumnOrName) -> Column:
     """One line of JSON with the fields in order, nulls written out, and instants in UTC with six decimals."""
     return F.to_json(F.struct(*fields), _WRITE_OPTIONS)
+
+
+def iso_instant(instant: ColumnOrName) -> Column:
+    """The instant as ``to_document`` writes it. ``date_format`` would follow the session's time zone."""
+    return F.btrim(F.to_json(F.array(instant), _WRITE_OPTIONS), F.lit('["]'))

@@ -10,6 +10,9 @@ from rosterflow.functions.text import ColumnOrName, as_column
 # The service's wording, as format strings.
 WELCOME = "Welcome, %s! Member %s is now ONBOARDED. Goals: %s."
 FOLLOW_UP = "I still need your %s before I can register you."
+TASK_UNREADABLE = "Expected a JSON onboarding intent, got: %s"
+TASK_INCOMPLETE = "Onboarding intent is missing required field(s): %s"
+TASK_REJECTED = "Membership API rejected the request (%d): %s"
 
 # The message for each refusal that has one; %1$s stands for the email and %2$s for the member id.
 REFUSALS = {
@@ -41,12 +44,13 @@ def refusal_detail(code: ColumnOrName, email: ColumnOrName, member_id: ColumnOrN
     return F.printf(F.try_element_at(templates, as_column(code)), email, member_id)
 
 
+def refusal_status(code: ColumnOrName) -> Column:
+    """The HTTP status that goes with a refusal."""
+    code = as_column(code)
+    conflict = code.isin(codes.EMAIL_TAKEN, codes.ALREADY_ONBOARDED)
+    return F.when(code == codes.MEMBER_NOT_FOUND, 404).when(conflict, 409).otherwise(400)
+
+
 def http_status(kind: ColumnOrName, code: ColumnOrName) -> Column:
     """The HTTP status with which the web API answers a call that ends with this code."""
-    code = as_column(code)
-    return (
-        F.when(code == codes.OK, F.when(as_column(kind) == REGISTER, 201).otherwise(200))
-        .when(code == codes.MEMBER_NOT_FOUND, 404)
-        .when(code.isin(codes.EMAIL_TAKEN, codes.ALREADY_ONBOARDED), 409)
-        .otherwise(400)
-    )
+    return F.when(as_column(code) != codes.OK, refusal_status(code)).when(as_column(kind) == REGISTER, 201).otherwise(200)

@@ -13,12 +13,22 @@ from rosterflow.matching.edits import both_ways
 from rosterflow.operators.skew import lookup
 from rosterflow.sources.folders import materialize
 
+_ENTRY = "struct<kind: int, key: string, tied: boolean>"
 
-def edges_by_shared_keys(rows: DataFrame, node: str, keys: Sequence[Column]) -> DataFrame:
-    """Edges that connect all rows that agree on one of the non-null text keys: a star per key, not all pairs."""
-    keyed = rows.select(node, F.posexplode(F.array(*keys)).alias("kind", "key")).where(F.isnotnull("key"))
-    hubs = keyed.groupBy("kind", "key").agg(F.min(node).alias("hub"), F.count("*").alias("holders"))
-    return lookup(keyed, hubs.where("holders > 1"), ["kind", "key"], spread_by=[node], how="inner").select(node, "hub")
+
+def edges_by_shared_keys(
+    rows: DataFrame, node: str, keys: Sequence[Column], one_sided: Sequence[tuple[Column, Column]] = ()
+) -> DataFrame:
+    """Edges that connect all rows that agree on one of the non-null text keys: a star per key, not all pairs.
+
+    A ``one_sided`` key comes with a condition, and only the rows that meet it are tied to the centre of its star.
+    """
+    ties = [*((key, F.lit(True)) for key in keys), *one_sided]
+    entries = (F.struct(F.lit(kind), key, tied).cast(_ENTRY) for kind, (key, tied) in enumerate(ties))
+    keyed = rows.select(node, F.inline(F.array(*entries))).where(F.isnotnull("key"))
+    stars = keyed.groupBy("kind", "key").agg(F.min(node).alias("centre"), F.count("*").alias("holders"))
+    spokes = lookup(keyed.where("tied"), stars.where("holders > 1"), ["kind", "key"], spread_by=[node], how="inner")
+    return spokes.select(node, "centre")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -55,10 +55,13 @@ def link_people(sources: Mapping[str, DataFrame], threshold: float = 0.9, placeh
     pairs = match_model.exact_counts(_pairs_reaching_each_pattern(keyed))
     probability = match_model.match_probabilities(pairs)
     links = match_model.linking_patterns(probability, pairs, threshold)
+    incomplete = match_model.incomplete_patterns(probability, links, threshold)
 
     nodes = keyed.withColumn("node", F.concat_ws(":", "source", "record_id"))
     keys = [_pattern_key(pattern) for pattern in links] or [F.col("node")]
-    people = nodes.join(connected_components(edges_by_shared_keys(nodes, "node", keys)), "node", "left").select(
+    one_sided = [(_pattern_key(pattern), _lacks_fields_of(pattern)) for pattern in incomplete]
+    components = connected_components(edges_by_shared_keys(nodes, "node", keys, one_sided))
+    people = nodes.join(components, "node", "left").select(
         "source", "record_id", "email", "full_name", "date_of_birth", F.coalesce("root", "node").alias("person_id")
     )
     levels = {f"{field}_level": level.ravel() for field, level in zip(AGREEMENT_KEYS, np.indices(_LEVELS), strict=True)}
@@ -104,7 +107,7 @@ def _with_likely_mailbox(rows: DataFrame, records: DataFrame) -> DataFrame:
     return lookup(rows, likely, ["mailbox"], spread_by=["record_id"])
 
 
-def _pattern_key(pattern: tuple[int, ...]) -> Column:
+def _pattern_key(pattern: match_model.Pattern) -> Column:
     """A text that two records share exactly if they reach the pattern; null where a field that it needs is missing."""
     parts = ["''"]
     for keys, level in zip(AGREEMENT_KEYS.values(), pattern, strict=True):
@@ -113,6 +116,11 @@ def _pattern_key(pattern: tuple[int, ...]) -> Column:
     return F.expr(f"concat({', '.join(parts)})")
 
 
+def _lacks_fields_of(pattern: match_model.Pattern) -> Column:
+    missing = (keys[0] for keys, level in zip(AGREEMENT_KEYS.values(), pattern, strict=True) if level == 0)
+    return F.isnull(F.coalesce(*missing))
+
+
 def _pairs_reaching_each_pattern(keyed: DataFrame) -> np.ndarray:
     # Retries within one source are the same evidence again, so they count once.
     profiles = keyed.select("source", *(key for keys in AGREEMENT_KEYS.values() for key in keys)).distinct()

@@ -7,6 +7,8 @@ few dozen numbers however many records there are.
 
 import numpy as np
 
+Pattern = tuple[int, ...]
+
 _ITERATIONS = 200
 _SMOOTHING = 0.5
 
@@ -31,18 +33,28 @@ def match_probabilities(pairs: np.ndarray) -> np.ndarray:
     return probability
 
 
-def linking_patterns(probability: np.ndarray, pairs: np.ndarray, threshold: float) -> list[tuple[int, ...]]:
+def linking_patterns(probability: np.ndarray, pairs: np.ndarray, threshold: float) -> list[Pattern]:
     """The weakest patterns such that every pair that reaches one of them is a match with enough probability."""
-    patterns: list[tuple[int, ...]] = []
+    patterns: list[Pattern] = []
     for pattern in np.ndindex(pairs.shape):
         reaching = tuple(slice(level, None) for level in pattern)
         seen = probability[reaching][pairs[reaching] > 0]
-        implied = any(np.all(np.less_equal(weaker, pattern)) for weaker in patterns)
-        if max(pattern) > 1 and seen.size and seen.min() >= threshold and not implied:
+        if _adds_to(patterns, pattern) and seen.size and seen.min() >= threshold:
             patterns.append(pattern)
     return patterns
 
 
+def incomplete_patterns(probability: np.ndarray, linking: list[Pattern], threshold: float) -> list[Pattern]:
+    """The further patterns that are a match only as long as their missing fields cannot disagree."""
+    likely = (pattern for pattern in np.ndindex(probability.shape) if probability[pattern] >= threshold)
+    return [pattern for pattern in likely if 0 in pattern and _adds_to(linking, pattern)]
+
+
+def _adds_to(patterns: list[Pattern], pattern: Pattern) -> bool:
+    """Whether the pattern has a field that agrees, and does not already reach one of the others."""
+    return max(pattern) > 1 and not any(np.all(np.less_equal(weaker, pattern)) for weaker in patterns)
+
+
 def _expected_pairs(pairs: np.ndarray) -> np.ndarray:
     """How a class's pairs spread over the patterns if fields are independent. A missing field says nothing."""
     expected = np.array(pairs.sum() + _SMOOTHING)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.skew import lookup
+from rosterflow.operators.skew import dealt_out, lookup
 from rosterflow.sources.folders import materialize
 
 _ANCHOR_LENGTH = 8
@@ -19,8 +19,9 @@ def first_occurrences(needles: DataFrame, texts: DataFrame, key: str, order: str
         needles.withColumns({"anchor": F.left("needle", F.lit(_ANCHOR_LENGTH)), "length": F.length("needle")})
     )
     widths = anchored.groupBy(key, F.length("anchor").alias("width")).agg(F.max("length").alias("reach"))
+    searched = lookup(texts.select(key, order, "text"), widths, [key], spread_by=[order], how="inner")
     stretches = (
-        lookup(texts.select(key, order, "text"), widths, [key], spread_by=[order], how="inner")
+        dealt_out(searched, key, order)
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
         .select(key, order, "width", F.substr("text", "start", "reach").alias("stretch"))
         .withColumn("anchor", F.left("stretch", "width"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow import codes
@@ -71,10 +71,9 @@ def member_views(stored: DataFrame, as_of: date) -> DataFrame:
     return accepted(decode_members(stored, as_of)).withColumn("goals", F.coalesce("goals", F.array()))
 
 
-def member_documents(views: DataFrame) -> DataFrame:
-    """One column, ``document``, with each view as a line of JSON in the service's response format."""
-    fields = (F.col(name).alias(key) for name, key in RESPONSE_KEYS.items())
-    return views.select(to_document(*fields).alias("document"))
+def member_document() -> Column:
+    """The row's view as a line of JSON in the service's response format."""
+    return to_document(*(F.col(name).alias(key) for name, key in RESPONSE_KEYS.items())).alias("document")
 
 
 def member_summaries(views: DataFrame) -> DataFrame:

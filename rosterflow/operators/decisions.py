@@ -71,7 +71,7 @@ def decide_member_calls(
 
     unborn = is_not_past("date_of_birth", utc_date("ts"))
     attempts = calls.where(onboards & is_ok() & ~unborn).select("member_id", order)
-    facts = known.join(_first_onboardings(attempts, known, exists, order), "member_id", "left")
+    facts = _one_row_per_member(stacked(known, _first_onboardings(attempts, known, exists, order)))
 
     onboarded = F.col("_onboarded")
     checks = {
@@ -99,9 +99,9 @@ def _admissions(members: DataFrame, registrations: DataFrame, order: str) -> Dat
     An email also counts as taken when its id is in use, as happens after a member's email was edited by hand.
     Admitting it would replace that member.
     """
-    claims = registrations.where(is_ok()).groupBy("email", "member_id").agg(F.min(order).alias(order))
-    free = claims.join(members.select("email"), "email", "left_anti")
-    return free.join(members.select(F.col("id").alias("member_id")), "member_id", "left_anti").drop("email")
+    claims = registrations.where(is_ok()).groupBy("email").agg(F.min(F.struct(order, "member_id")).alias("first"))
+    free = claims.join(members.select("email"), "email", "left_anti").select("first.*")
+    return free.join(members.select(F.col("id").alias("member_id")), "member_id", "left_anti")
 
 
 def _mark_admitted(registrations: DataFrame, admissions: DataFrame, order: str) -> DataFrame:
@@ -120,6 +120,10 @@ def _first_onboardings(attempts: DataFrame, known: DataFrame, exists: Column, or
     return eligible.groupBy("member_id").agg(F.min(order).alias("_onboarded"))
 
 
+def _one_row_per_member(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("member_id").agg(*(F.max(name).alias(name) for name in facts.drop("member_id").columns))
+
+
 def _keep_profile(outcomes: DataFrame, onboarded: Column) -> DataFrame:
     stamped = outcomes.withColumn("onboarded_at", F.col("ts"))
     return null_unless(stamped, onboarded, ["goals", "date_of_birth", "onboarded_at"])

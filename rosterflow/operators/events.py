@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from rosterflow import codes
 from rosterflow.domain import GOALS, MEMBER_ONBOARDED, MEMBER_REGISTERED, ONBOARDED
 from rosterflow.functions.checks import all_that_apply, is_ok
+from rosterflow.functions.documents import iso_instant
 from rosterflow.functions.identity import ID_PATTERN
 from rosterflow.functions.profile import ISO_DATE_PATTERN
 from rosterflow.operators.codec import decode_members, encode_members
 from rosterflow.operators.frames import accepted, computed_once, null_unless, stacked, with_code
 from rosterflow.schemas import EVENT_COLUMNS
 
-# How the service prints an event. The groups are the type, member id, email, goals and time.
+# How the service prints an event. The pattern's groups are the type, member id, email, goals and time.
 EVENT_MARKER = "Domain event: "
+_EVENT_FORMAT = EVENT_MARKER + "%s[memberId=%s, %s, occurredAt=%s]"
 _GOAL = f"(?:{'|'.join(GOALS)})"
 _INSTANT = ISO_DATE_PATTERN + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?Z"
 _EVENT = (
@@ -28,7 +30,7 @@ _EVENT = (
 
 
 def implied_events(rows: DataFrame, *kept: str) -> DataFrame:
-    """A MemberRegistered event for each row with a ``registered_at``, and a MemberOnboarded for each ``onboarded_at``."""
+    """A MemberRegistered event for each ``registered_at``, and a MemberOnboarded for each ``onboarded_at``."""
     times = {MEMBER_REGISTERED: F.isnotnull("registered_at"), MEMBER_ONBOARDED: F.isnotnull("onboarded_at")}
     registers = F.col("event_type") == MEMBER_REGISTERED
     return rows.withColumn("event_type", F.explode(all_that_apply(times))).select(
@@ -47,6 +49,16 @@ def member_events(stored: DataFrame, as_of: date) -> DataFrame:
     return implied_events(null_unless(members, F.col("status") == ONBOARDED, ["onboarded_at"]))
 
 
+def as_log_lines(events: DataFrame) -> DataFrame:
+    """One column, ``log_text``, with each event as the service prints it. An onboarding needs goals to be printed."""
+    goals = F.concat(F.lit("goals=["), F.replace("goals", F.lit(","), F.lit(", ")), F.lit("]"))
+    payloads = events.withColumn("payload", F.coalesce(F.concat(F.lit("email="), "email"), goals))
+    # Decimals are printed in threes, as far as they are needed.
+    time = F.regexp_replace(iso_instant("occurred_at"), r"(?:\.000)?000Z", "Z")
+    line = F.format_string(_EVENT_FORMAT, "event_type", "member_id", "payload", time)
+    return payloads.where(F.isnotnull("payload")).select(line.alias("log_text"))
+
+
 def event_lines(lines: DataFrame) -> DataFrame:
     """The log lines that announce an event, readable or not."""
     return lines.where(F.col("log_text").contains(EVENT_MARKER))

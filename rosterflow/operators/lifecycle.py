@@ -15,7 +15,7 @@ from rosterflow.functions import messages
 from rosterflow.functions.checks import is_ok
 from rosterflow.operators import decisions, validation
 from rosterflow.operators.events import implied_events
-from rosterflow.operators.frames import refused, stacked
+from rosterflow.operators.frames import stacked
 from rosterflow.operators.ingest import ingest_requests
 from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_TYPES
 from rosterflow.sources.folders import materialize
@@ -38,21 +38,21 @@ class Result:
         """Only the rows of the new table that were created or onboarded."""
         return self._applied().where(F.col("_created") | F.isnotnull("_onboarding")).select(*MEMBER_COLUMNS)
 
+    def registered(self) -> DataFrame:
+        """The new members as they were when they had just registered, without the columns that were null then."""
+        created = self.outcomes.where(F.isnotnull("registered_at")).withColumn("status", F.lit(REGISTERED))
+        return created.select(F.col("member_id").alias("id"), "email", "full_name", "status", "registered_at")
+
     def events(self, *command_key: str) -> DataFrame:
         """One event per step that succeeded, with the columns that identify its command."""
         return implied_events(self.outcomes, *command_key)
 
     def _applied(self) -> DataFrame:
-        outcomes = self.outcomes.withColumnRenamed("member_id", "id")
-        created = (
-            outcomes.where(F.isnotnull("registered_at"))
-            .select("id", "email", "full_name", "registered_at")
-            .withColumns({"status": F.lit(REGISTERED), "_created": F.lit(True)})
-        )
+        created = self.registered().withColumn("_created", F.lit(True))
         onboardings = (
-            outcomes.where(F.isnotnull("onboarded_at"))
+            self.outcomes.where(F.isnotnull("onboarded_at"))
             .withColumn("status", F.lit(ONBOARDED))
-            .select("id", F.struct(*_ONBOARDING_COLUMNS).alias("_onboarding"))
+            .select(F.col("member_id").alias("id"), F.struct(*_ONBOARDING_COLUMNS).alias("_onboarding"))
         )
         updates = {name: F.nvl2("_onboarding", f"_onboarding.{name}", name) for name in _ONBOARDING_COLUMNS}
         return stacked(self.before, created).join(onboardings, "id", "left").withColumns(updates)
@@ -91,17 +91,6 @@ def replay_requests(members: DataFrame, raw_requests: DataFrame, id_prefix: str
     return Result(members, outcomes.withColumn("http_status", messages.http_status("kind", "code")))
 
 
-def rejection_report(members: DataFrame, raw_requests: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
-    """The dead-letter table: every refused call with its HTTP status, the service's message and its body."""
-    remembered = raw_requests.withColumn("sent", F.struct("member_id", "body"))
-    # A failed onboarding quotes an unknown id as it was sent; every other message uses the canonical form.
-    quotes_sent_id = (F.col("kind") == ONBOARD) & (F.col("code") == codes.MEMBER_NOT_FOUND)
-    quoted_id = F.when(quotes_sent_id, F.col("sent.member_id")).otherwise(F.col("member_id"))
-    detail = messages.refusal_detail("code", "email", quoted_id)
-    outcomes = replay_requests(members, remembered, id_prefix).outcomes
-    return refused(outcomes).select("seq", "kind", "code", "http_status", detail.alias("detail"), "sent.body")
-
-
 def repair_stranded_signups(members: DataFrame, intents: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
     """The members whom a half-failed task left without a profile, with the first valid profile among its retries."""
     commands = materialize(validation.validate_intents(intents, id_prefix))

@@ -78,24 +78,27 @@ def running(rows: DataFrame, key: str, order: str, folds: Mapping[str, Fold]) ->
     Counts the rows per key at once, to learn whether any key is hot.
     """
     valued = rows.withColumns({name: fold.value for name, fold in folds.items()})
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    hot_keys = rows.groupBy(key).agg((F.count("*") > limit).alias("_hot")).where("_hot")
-    if hot_keys.isEmpty():
+    if _hot_keys(rows, key).isEmpty():
         return _fold_rows(valued, [key], order, folds)
-    sliced = _slice(valued, materialize(hot_keys), key, order)
+    sliced = _slice(materialize(valued), key, order)
     seeded = stacked(sliced, _carry_ins(sliced, key, order, folds))
     return _fold_rows(seeded, [key, "_slice"], order, folds).where(F.isnotnull(order)).drop("_slice")
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    return rows.groupBy(key).agg((F.count("*") > limit).alias("_hot")).where("_hot")
+
+
 def _fold_rows(rows: DataFrame, partition: list[str], order: str, folds: Mapping[str, Fold]) -> DataFrame:
     return rows.withColumns(
         {name: fold.over(name, partition, order, 0 if fold.includes_own_row else -1) for name, fold in folds.items()}
     )
 
 
-def _slice(rows: DataFrame, hot_keys: DataFrame, key: str, order: str) -> DataFrame:
+def _slice(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Add ``_slice``, which rises with the order for hot keys and is null for the others."""
-    marked = lookup(rows, hot_keys, [key], spread_by=[order])
+    marked = lookup(rows, materialize(_hot_keys(rows, key)), [key], spread_by=[order])
     parts = hot_key_parts(rows.sparkSession)
     quantiles = QuantileDiscretizer(numBuckets=parts, relativeError=0.1 / parts, inputCol=order, outputCol="_slice")
     sliced = quantiles.fit(marked.where("_hot")).transform(marked)

@@ -54,4 +54,4 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says. Long runs of copies are dealt out in blocks first."""
     blocks = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_BLOCK))))
     block = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_BLOCK)))
-    return blocks.repartition(*blocks.columns).withColumn("_copy", F.explode(block)).drop(times, "_left", "_copy")
+    return dealt_out(blocks, *blocks.columns).withColumn("_copy", F.explode(block)).drop(times, "_left", "_copy")

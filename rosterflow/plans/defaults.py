@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 SNAPSHOT_AT = datetime(2026, 6, 1, tzinfo=UTC)
 TRAFFIC_ENDS_AT = datetime(2026, 7, 1, tzinfo=UTC)
 SNAPSHOT_DAY = SNAPSHOT_AT.date()
+TRAFFIC_ENDS_ON = TRAFFIC_ENDS_AT.date()
 
 # What models are tested on and never see in training: members registered since, and every so-manyth chat.
 TEST_MEMBERS_FROM = datetime(2026, 2, 1, tzinfo=UTC)

@@ -1,7 +1,7 @@
 """Jobs that work batch by batch, keep their tables in the output folder, and resume there after a stop.
 
-The ``stream_`` jobs backfill a stream from the data folder's archived tables. To follow live files, call
-``start`` on the stream's class.
+``apply_request_batches`` and ``follow`` take new files as they come. The others work through the archived
+tables of a data folder.
 """
 
 from datetime import date
@@ -21,19 +21,52 @@ from rosterflow.streaming.store import WEB_REQUESTS, MemberStore
 
 def apply_request_batches(
     spark: SparkSession, requests_dir: str, members_path: str, output_dir: str, id_prefix: str = ID_PREFIX
-) -> MemberStore:
-    """Apply the request files in the folders ``<requests_dir>/batch=<n>``, in order, from the first unfinished one.
+) -> DataFrame:
+    """The member table after the request files in ``<requests_dir>/batch=<n>`` have been applied in order.
 
-    The first run takes the member table over from ``members_path``. From then on it lives in ``output_dir``.
+    The first run takes the table over from ``members_path``. From then on it lives in ``output_dir``, and each
+    run starts with the first unfinished batch. A batch's folder must be complete when a run finds it.
     """
-    store = MemberStore(Output(spark, output_dir), WEB_REQUESTS, id_prefix)
-    store.start_from(scan_members(spark, MemberFiles(members_path)))
-    finished = store.events.batches()
-    for batch, folder in numbered_folders(spark, requests_dir).items():
-        if batch not in finished:
-            delivered = spark.read.schema(REQUESTS.schema).parquet(folder, recursiveFileLookup=True)
-            store.apply(batch, requests_of_kind(delivered))
-    return store
+    return _apply_folders(requests_dir, members_path, Output(spark, output_dir), id_prefix).members.read()
+
+
+def follow(
+    spark: SparkSession,
+    stream: str,
+    inbox: str,
+    output_dir: str,
+    members_path: str | None = None,
+    interval: str | None = None,
+    id_prefix: str = ID_PREFIX,
+) -> DataFrame:
+    """Run a stream on the files under ``<inbox>/<table>/``: for ever at an interval such as "1 minute", or once.
+
+    ``stream`` is the name of a ``stream_`` job without that prefix. Those that work on the member table need
+    ``members_path``.
+    """
+
+    def members() -> DataFrame:
+        if members_path is None:
+            raise ValueError(f"The stream {stream} needs members_path")
+        return scan_members(spark, MemberFiles(members_path))
+
+    streams = {
+        "commands": lambda: signups.CommandStream(spark, members(), output_dir, id_prefix),
+        "agent_tasks": lambda: signups.AgentTaskStream(spark, members(), output_dir, id_prefix),
+        "chat_signup": lambda: chats.ChatSignupStream(spark, members(), output_dir, id_prefix),
+        "intake": lambda: chats.IntakeStream(spark, output_dir),
+        "member_upserts": lambda: signups.MemberUpsertStream(spark, members(), output_dir),
+        "event_projection": lambda: log_consumers.EventProjectionStream(spark, output_dir),
+        "event_counts": lambda: log_consumers.EventCountStream(spark, output_dir),
+        "welcome_messages": lambda: log_consumers.WelcomeStream(spark, members(), output_dir),
+        "onboarding_deadlines": lambda: log_consumers.DeadlineStream(spark, output_dir),
+        "request_bursts": lambda: bursts.BurstStream(spark, output_dir),
+    }
+    if stream not in streams:
+        raise ValueError(f"There is no stream {stream}; choose one of {', '.join(streams)}")
+    job = streams[stream]()
+    job.start(inbox, interval).awaitTermination()
+    return job.result()
 
 
 def update_member_table(
@@ -112,7 +145,7 @@ def stream_welcome_messages(
 ) -> DataFrame:
     """The outbox, with one welcome message for each member whom the service's log shows to have onboarded."""
     tables = Tables(spark, data_dir)
-    return backfill(log_consumers.WelcomeStream(spark, tables.members(), as_of, output_dir), tables, batches)
+    return backfill(log_consumers.WelcomeStream(spark, tables.members(), output_dir, as_of), tables, batches)
 
 
 def stream_onboarding_deadlines(
@@ -133,4 +166,15 @@ def _apply_request_log(tables: Tables, output: Output, batches: int) -> MemberSt
     inbox = BatchLog(tables.spark, output.path("inbox"), REQUESTS.schema)
     for batch, rows in enumerate(consecutive_batches(tables, REQUESTS, batches)):
         inbox.append(batch, rows)
-    return apply_request_batches(tables.spark, inbox.folder, tables.path("members"), output.folder)
+    return _apply_folders(inbox.folder, tables.path("members"), output, ID_PREFIX)
+
+
+def _apply_folders(requests_dir: str, members_path: str, output: Output, id_prefix: str) -> MemberStore:
+    spark, store = output.spark, MemberStore(output, WEB_REQUESTS, id_prefix)
+    store.start_from(scan_members(spark, MemberFiles(members_path)))
+    finished = store.events.batches()
+    for batch, folder in numbered_folders(spark, requests_dir).items():
+        if batch not in finished:
+            delivered = spark.read.schema(REQUESTS.schema).parquet(folder, recursiveFileLookup=True)
+            store.apply(batch, requests_of_kind(delivered))
+    return store

@@ -41,7 +41,7 @@ def export_members(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Each sound member as a JSON document in the service's response format. Writes ``documents``, one per line."""
-    documents = codec.member_documents(member_views(spark, data_dir, as_of))
+    documents = member_views(spark, data_dir, as_of).select(codec.member_document())
     written = Output(spark, output_dir).write_lines("documents", documents)
     return written.select(F.get_json_object("document", "$.id").alias("id"), "document")
 
@@ -114,6 +114,13 @@ def member_events(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY
     return events.member_events(Tables(spark, data_dir).members(), as_of)
 
 
+def export_event_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """The member table's events as the service would have logged them, to refill a lost log. Writes ``event_log``."""
+    return Output(spark, output_dir).write_lines("event_log", events.as_log_lines(member_events(spark, data_dir, as_of)))
+
+
 def parse_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed event in each line of the service's log that announces one."""
     lines = LOG_LINES.once(events.event_lines(Tables(spark, data_dir).delivered(LOG_LINES)))

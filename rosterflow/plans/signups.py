@@ -5,16 +5,18 @@ None changes the member table that it reads. The table afterwards is written to
 """
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.domain import ID_PREFIX, ONBOARD, REGISTER
 from rosterflow.functions.documents import to_document
-from rosterflow.operators import channels, codec, extraction, ingest, lifecycle, routing
+from rosterflow.operators import channels, codec, extraction, ingest, lifecycle, responses, routing
 from rosterflow.operators.conversations import live_turns
 from rosterflow.operators.frames import accepted, refused
 from rosterflow.plans.chats import routed_turns
+from rosterflow.plans.defaults import TRAFFIC_ENDS_ON
 from rosterflow.schemas import MEMBER_COLUMNS, TURN_KEY
 from rosterflow.sources.folders import materialize
 from rosterflow.sources.output import Output
@@ -57,10 +59,18 @@ def rejection_report(
 ) -> DataFrame:
     """Each refused call with its HTTP status, message and body. Writes only ``dead_letters``."""
     tables = Tables(spark, data_dir)
-    report = lifecycle.rejection_report(tables.members(), tables.requests(), id_prefix)
+    report = responses.rejection_report(tables.members(), tables.requests(), id_prefix)
     return Output(spark, output_dir).write("dead_letters", report)
 
 
+def api_responses(
+    spark: SparkSession, data_dir: str, as_of: date = TRAFFIC_ENDS_ON, id_prefix: str = ID_PREFIX
+) -> DataFrame:
+    """The HTTP status and JSON body that each call would have got, showing members as they were at that moment."""
+    tables = Tables(spark, data_dir)
+    return responses.api_responses(tables.members(), tables.requests(), as_of, id_prefix)
+
+
 def register_and_onboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, id_prefix: str = ID_PREFIX
 ) -> DataFrame:
@@ -69,10 +79,16 @@ def register_and_onboard(
     result = lifecycle.register_and_onboard(tables.members(), ingest.ingest_intents(tables.read(TASKS)), id_prefix)
     outcomes = _save(result, output, "seq")
     views = _created_members(accepted(outcomes)).withColumn("goals", F.split("goals", ","))
-    output.write_lines("documents", codec.member_documents(views))
+    output.write_lines("documents", views.select(codec.member_document()))
     return outcomes.select("seq", *_TASK_OUTCOME)
 
 
+def task_replies(spark: SparkSession, data_dir: str, id_prefix: str = ID_PREFIX) -> DataFrame:
+    """The message that goes back to the agent for each task: a welcome, or what was wrong."""
+    tables = Tables(spark, data_dir)
+    return responses.task_replies(tables.members(), tables.read(TASKS), id_prefix)
+
+
 def repair_stranded_signups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, id_prefix: str = ID_PREFIX
 ) -> DataFrame:

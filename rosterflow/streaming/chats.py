@@ -18,7 +18,7 @@ from rosterflow.schemas import TURN_KEY
 from rosterflow.sources.batches import BatchLog, MergedTable
 from rosterflow.sources.folders import materialize
 from rosterflow.sources.tables import REPLIES, TURNS
-from rosterflow.streaming.job import StreamJob
+from rosterflow.streaming.job import StreamJob, remembered
 from rosterflow.streaming.signups import SignupStream
 from rosterflow.streaming.store import CHAT_HAND_OFFS
 
@@ -86,17 +86,16 @@ class ChatSignupStream(SignupStream):
         self.follow_ups = BatchLog(spark, self.output.path("follow_ups"), _FOLLOW_UPS)
 
     def prepare(self, turns: DataFrame, replies: DataFrame) -> DataFrame:
-        arrived = F.current_timestamp().alias("arrived")
         halves = stacked(
-            with_text(turns.where(is_user_turn())).select(*TURN_KEY, F.struct(arrived, "ts", "ends").alias("asked")),
-            replies.select(*TURN_KEY, F.struct(arrived, "ts", "reply").alias("answered")),
+            with_text(turns.where(is_user_turn())).select(*TURN_KEY, F.struct("ts", "ends").alias("asked")),
+            replies.select(*TURN_KEY, F.struct("ts", "reply").alias("answered")),
         )
-        now = F.max(F.coalesce("asked.arrived", "answered.arrived"))
-        return halves.groupBy(*TURN_KEY).agg(
+        return remembered(
+            halves,
+            TURN_KEY,
             F.min("asked").alias("asked"),
             F.min("answered").alias("answered"),
-            (F.min("asked.arrived") == now).alias("turn_is_new"),
-            (F.min("answered.arrived") == now).alias("reply_is_new"),
+            firsts={"turn_is_new": F.isnotnull("asked"), "reply_is_new": F.isnotnull("answered")},
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -116,5 +115,5 @@ class ChatSignupStream(SignupStream):
 
     def _before_their_end(self, turns: DataFrame, batch: int) -> DataFrame:
         endings = self.endings.read(before=batch + 1).join(turns.select("conv_id").distinct(), "conv_id", "left_semi")
-        ends = endings.groupBy("conv_id").agg(F.min("turn").alias("end"))
-        return lookup(turns, ends, ["conv_id"], spread_by=["turn"]).where(F.isnull("end") | (F.col("turn") < F.col("end")))
+        ends = endings.groupBy("conv_id").agg(F.min("turn").alias("ending"))
+        return lookup(turns, ends, ["conv_id"], spread_by=["turn"]).where("ending IS NULL OR turn < ending")

@@ -1,7 +1,7 @@
 """What all streaming jobs share: reading an inbox of files, checkpointing, and recognising repeats."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,11 +63,18 @@ class StreamJob(ABC):
             self.process(materialize(rows, self.spark) if self.stateful else rows, batch)
 
 
-def remembered(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+def remembered(
+    stream: DataFrame, key: Sequence[str], *aggregates: Column, firsts: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Aggregate a stream by key in Spark's state store, adding whether this batch ``is_first`` to bring the key.
 
+    ``firsts`` replaces that flag by others, each of which looks only at the rows that meet its condition.
+
     Unlike ``dropDuplicates`` on a stream, an aggregate merges copies before the shuffle. ``current_timestamp``
     is the time of the batch, which the checkpoint records, so a batch that runs again gets the same answer.
     """
-    arrivals = stream.withColumn("_arrived", F.current_timestamp())
-    return arrivals.groupBy(*key).agg((F.min("_arrived") == F.max("_arrived")).alias("is_first"), *aggregates)
+    firsts = firsts or {"is_first": F.lit(True)}
+    arrivals = {flag: F.when(condition, F.col("_arrived")) for flag, condition in firsts.items()}
+    only_arrivals = (F.when(F.min(at) == F.max(at), F.min(at)).alias(flag) for flag, at in arrivals.items())
+    state = stream.withColumn("_arrived", F.current_timestamp()).groupBy(*key).agg(*only_arrivals, *aggregates)
+    return state.withColumns({flag: F.equal_null(flag, F.current_timestamp()) for flag in firsts})

@@ -1,6 +1,6 @@
 """Streams that react to the domain events in the service's log."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +78,9 @@ class EventCountStream(StreamJob):
         self.counts = MergedTable(spark, self.output.path("counts"), _COUNTS, ["hour_start", "event_type"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return remembered(logged_events(stream), schemas.EVENT_COLUMNS).where("is_first").select(
-            instants.period_start(instants.period_number("occurred_at", instants.HOUR), instants.HOUR).alias("hour_start"),
-            "event_type",
-        )
+        hour_start = instants.period_start(instants.period_number("occurred_at", instants.HOUR), instants.HOUR)
+        new_events = remembered(logged_events(stream), schemas.EVENT_COLUMNS).where("is_first")
+        return new_events.select(hour_start.alias("hour_start"), "event_type")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         key = self.counts.key
@@ -94,12 +93,15 @@ class EventCountStream(StreamJob):
 
 
 class WelcomeStream(StreamJob):
-    """Puts one welcome message per member in an outbox, at the first onboarding event that the log has for them."""
+    """Puts one welcome message per member in an outbox, at the first onboarding event that the log has for them.
+
+    If the member is unknown, or corrupt on the day ``as_of`` (by default today), that event is set aside.
+    """
 
     feeds = (LOG_LINES,)
     stateful = True
 
-    def __init__(self, spark: SparkSession, members: DataFrame, as_of: date, folder: str | None = None):
+    def __init__(self, spark: SparkSession, members: DataFrame, folder: str | None = None, as_of: date | None = None):
         super().__init__(spark, folder)
         self.members = members
         self.as_of = as_of
@@ -112,7 +114,8 @@ class WelcomeStream(StreamJob):
         return remembered(onboardings, ["member_id"], event).where("is_first").select("member_id", "event.*")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        addressed = materialize(lookup_by_id(rows, self.members, self.as_of, row_id="line_id"))
+        today = self.as_of or datetime.now(UTC).date()
+        addressed = materialize(lookup_by_id(rows, self.members, today, row_id="line_id"))
         welcome = messages.welcome("full_name", "member_id", F.split("logged_goals", ","))
         self.set_aside.append(batch, refused(addressed))
         self.outbox.append(batch, accepted(addressed).withColumn("welcome", welcome))

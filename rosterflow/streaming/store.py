@@ -76,8 +76,14 @@ class MemberStore:
 
     def apply(self, batch: int, commands: DataFrame) -> None:
         """Apply a batch with one row per command. Commands that an earlier batch brought count only there."""
-        if batch in self.events.batches():
+        finished = self.events.batches()
+        if batch in finished:
             return
+        for other in self.outcomes.batches():
+            if other > batch:
+                raise ValueError(f"Batch {batch} comes too late: batch {other} was decided without it")
+            if other < batch and other not in finished:
+                raise ValueError(f"Batch {other} stopped halfway and must be applied again before batch {batch}")
         with discarding_intermediates(self.spark):
             unseen = self.outcomes.unseen(commands, self.commands.key, before=batch)
             validated = materialize(self.commands.validate(unseen, self.id_prefix))
