@@ -7,15 +7,16 @@ from datetime import datetime
 from tests.plain import rules
 from tests.plain.data import MEMBER_COLUMNS, SNAPSHOT_AT, Row, grouped
 
+RESPONSE_KEYS = ("id", "email", "fullName", "status", "goals", "dateOfBirth", "registeredAt", "onboardedAt")
 EVENT_COLUMNS = ("event_type", "member_id", "email", "goals", "occurred_at")
 
 
-def decode(member):
+def decode(member, now=SNAPSHOT_AT):
     goals, born, faults = None, None, []
     if not rules.is_blank(member.goals):
         goals, code = rules.check_goals([piece for piece in map(rules.trim, member.goals.split(",")) if piece])
         born = member.date_of_birth
-        faults += [code, "DOB_NOT_PAST" if born and born >= SNAPSHOT_AT.date() else "OK"]
+        faults += [code, "DOB_NOT_PAST" if born and born >= now.date() else "OK"]
     (email, email_code), (name, name_code) = rules.check_email(member.email), rules.check_name(member.full_name)
     faults += [rules.check_id(member.id)[1], email_code, name_code]
     faults += ["OK" if member.status in ("REGISTERED", "ONBOARDED") else "ROW_CORRUPT"]
@@ -45,8 +46,7 @@ def member_views(data):
 
 
 def export_members(data):
-    keys = ["id", "email", "fullName", "status", "goals", "dateOfBirth", "registeredAt", "onboardedAt"]
-    return [(view[0], rules.json_text(keys, view)) for view in member_views(data)]
+    return [(view[0], rules.json_text(RESPONSE_KEYS, view)) for view in member_views(data)]
 
 
 def member_summaries(data):
@@ -198,6 +198,14 @@ def member_events(data):
             yield "MemberOnboarded", view.id, None, ",".join(view.goals) or None, view.onboarded_at
 
 
+def export_event_log(data):
+    for event_type, member_id, email, goals, at in member_events(data):
+        if email or goals:
+            payload = f"email={email}" if email else f"goals=[{goals.replace(',', ', ')}]"
+            time = at.isoformat(timespec="milliseconds" if at.microsecond and at.microsecond % 1000 == 0 else "auto")
+            yield (f"Domain event: {event_type}[memberId={member_id}, {payload}, occurredAt={time[:-6]}Z]",)
+
+
 def _parse_event(text):
     form = r"(\w+)\[memberId=(.{36}), (\w+)=(.+), occurredAt=(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?Z)\]"
     if not (parts := re.fullmatch(form, text, re.ASCII | re.DOTALL)):

@@ -16,8 +16,9 @@ class Service:
             outcome = self.onboard(request.member_id, rules.read_onboarding(request.body), request.ts)
         else:
             outcome = self.find(request.member_id)
-        status = self.members[outcome.member_id].status if outcome.code == "OK" else None
-        return outcome.but(seq=request.seq, ts=request.ts, kind=request.kind, member_status=status, request=request)
+        member = self.members[outcome.member_id] if outcome.code == "OK" else Row()
+        afterwards = {"member": member, "member_status": member.status}
+        return outcome.but(seq=request.seq, ts=request.ts, kind=request.kind, request=request, **afterwards)
 
     def register(self, sent, now):
         if sent is None:

@@ -1,11 +1,13 @@
 """Jobs that register and onboard members."""
 
 from collections import Counter
+from datetime import datetime
 
-from tests.plain import chats, rules
+from tests.plain import chats, members, rules
 from tests.plain.data import MEMBER_COLUMNS, grouped
 from tests.plain.service import Service, replay
 
+PROBLEM_KEYS = ("status", "code", "detail")
 TASK_OUTCOME = ("task_state", "failed_step", "code", "member_id", "member_status", "goals", "date_of_birth")
 
 
@@ -29,23 +31,40 @@ def replay_requests(data):
         yield *outcome.pick("seq", "ts", "kind", "member_id", "code"), _http_status(outcome), outcome.member_status
 
 
+def _detail(outcome):
+    quoted_id = outcome.request.member_id if outcome.kind == "onboard" else outcome.member_id
+    return {
+        "EMAIL_BLANK": "Email must not be blank",
+        "EMAIL_INVALID": f"Email '{outcome.email}' is not a valid email address",
+        "NAME_BLANK": "Full name must not be blank",
+        "NAME_TOO_LONG": "Full name must be at most 120 characters",
+        "EMAIL_TAKEN": f"Email {outcome.email} is already registered",
+        "GOALS_EMPTY": "Onboarding requires at least one wellness goal",
+        "DOB_NOT_PAST": "Date of birth must be in the past",
+        "MEMBER_NOT_FOUND": f"Member {quoted_id} was not found",
+        "ALREADY_ONBOARDED": f"Member {outcome.member_id} has already completed onboarding",
+    }.get(outcome.code)
+
+
 def rejection_report(data):
-    for outcome in replay(data)[0]:
-        quoted_id = outcome.request.member_id if outcome.kind == "onboard" else outcome.member_id
-        details = {
-            "EMAIL_BLANK": "Email must not be blank",
-            "EMAIL_INVALID": f"Email '{outcome.email}' is not a valid email address",
-            "NAME_BLANK": "Full name must not be blank",
-            "NAME_TOO_LONG": "Full name must be at most 120 characters",
-            "EMAIL_TAKEN": f"Email {outcome.email} is already registered",
-            "GOALS_EMPTY": "Onboarding requires at least one wellness goal",
-            "DOB_NOT_PAST": "Date of birth must be in the past",
-            "MEMBER_NOT_FOUND": f"Member {quoted_id} was not found",
-            "ALREADY_ONBOARDED": f"Member {outcome.member_id} has already completed onboarding",
-        }
-        if outcome.code != "OK":
-            answer = _http_status(outcome), details.get(outcome.code)
-            yield outcome.seq, outcome.kind, outcome.code, *answer, outcome.request.body
+    for call in replay(data)[0]:
+        if call.code != "OK":
+            yield call.seq, call.kind, call.code, _http_status(call), _detail(call), call.request.body
+
+
+def api_responses(data):
+    for call in replay(data)[0]:
+        view = members.decode(call.member, datetime(2026, 7, 1))
+        if call.code != "OK":
+            status = _http_status(call)
+            yield call.seq, status, None, rules.json_text(PROBLEM_KEYS, [status, call.code, _detail(call)])
+        elif call.kind == "register":
+            yield call.seq, 201, f"/api/members/{call.member_id}", rules.json_text(["id"], [call.member_id])
+        elif view.code != "OK":
+            yield call.seq, 500, None, rules.json_text(PROBLEM_KEYS, [500, "ROW_CORRUPT", None])
+        else:
+            shown = view.but(goals=view.goals or []).pick(*MEMBER_COLUMNS)
+            yield call.seq, 200, None, rules.json_text(members.RESPONSE_KEYS, shown)
 
 
 def run_tasks(data):
@@ -59,6 +78,18 @@ def register_and_onboard(data):
     return [outcome.pick("seq", *TASK_OUTCOME) for outcome in run_tasks(data)[0]]
 
 
+def task_replies(data):
+    for task, outcome in zip(data.tasks, run_tasks(data)[0]):
+        message = f"Membership API rejected the request ({_http_status(outcome)}): {_detail(outcome) or outcome.code}"
+        if outcome.code == "OK":
+            message = members.welcome(outcome.full_name, outcome.member_id, outcome.goals.split(","))
+        elif outcome.code == "MALFORMED_JSON":
+            message = f"Expected a JSON onboarding intent, got: {task.body or ''}"
+        elif outcome.code == "INTENT_INCOMPLETE":
+            message = f"Onboarding intent is missing required field(s): {', '.join(rules.missing_fields(outcome.sent))}"
+        yield task.seq, outcome.task_state, message
+
+
 def repair_stranded_signups(data):
     outcomes, _ = run_tasks(data)
     retries_of = grouped((task for task in outcomes if task.code == "EMAIL_TAKEN"), lambda task: task.email)
