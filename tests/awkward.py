@@ -8,6 +8,7 @@ import json
 import random
 import uuid
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -65,11 +66,14 @@ class Awkward(random.Random):
         self.members = [self.member(self.mostly(known, [known.upper(), known[:30]], 0.95)) for known in self.ids[:120]]
         turns = [turn for conv_id in range(-2, 70) for turn in self.chat(conv_id)]
         answered = [turn for turn in turns if self.random() < 0.85] + [{"conv_id": 999, "turn": 0}]
+        requests = self.numbered("seq", self.request, 900)
+        for request, (kind, body) in zip(requests, product(("register", "onboard"), ODD_BODIES)):
+            request.update(kind=kind, body=body)
         return {
             "members": self.members,
             "member_dump": self.delivered([self.dump_row() for _ in range(200)]),
             "member_saves": self.delivered(self.numbered("seq", self.save, 150)),
-            "api_requests": self.delivered(self.numbered("seq", self.request, 900)),
+            "api_requests": self.delivered(requests),
             "email_checks": self.numbered("check_id", lambda: {"email": self.mostly(self.email(), [None])}, 150),
             "agent_tasks": self.delivered(self.numbered("seq", lambda: {"body": self.body(self.intent())}, 300)),
             "chat_turns": self.delivered(turns),

@@ -15,12 +15,16 @@ def comparable(value, digits=10):
     return float(f"{value:.{digits}g}") if isinstance(value, float) else value
 
 
-def rows_of(frame, *columns):
-    """The frame's rows as tuples, optionally of some columns only. Lists and structs become tuples too."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+def rows_in(table):
+    """An Arrow table's rows as tuples. Lists and structs become tuples too."""
     return [comparable(row, digits=17) for row in table.to_pylist()]
 
 
+def rows_of(frame, *columns):
+    """A DataFrame's rows as tuples, optionally of some columns only."""
+    return rows_in((frame.select(*columns) if columns else frame).toArrow())
+
+
 def assert_same_rows(actual, expected):
     """Compare two collections of rows, ignoring their order but not their repeats."""
     actual, expected = Counter(map(comparable, actual)), Counter(map(comparable, expected))

@@ -1,15 +1,25 @@
-"""Every job against its plain-Python version, on sample tables, on awkward ones and on empty ones."""
+"""Every job against its plain-Python version and its SQL, on sample tables, on awkward ones and on empty ones."""
 
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 
 from rosterflow.cli import jobs
 from rosterflow.operators.sequences import HOT_KEY_ROWS
+from rosterflow.plans import (
+    chats_sql,
+    fields_sql,
+    identities_sql,
+    incremental_sql,
+    members_sql,
+    reports_sql,
+    signups_sql,
+)
 from tests import tolerances
-from tests.awkward import Awkward, write_tables
-from tests.helpers import assert_same_rows, rows_of
+from tests.awkward import SCHEMAS, Awkward, write_tables
+from tests.helpers import assert_same_rows, rows_in
 from tests.plain import chats, fields, identities, incremental, members, reports, signups
 from tests.plain.data import Data
 
@@ -20,6 +30,12 @@ EXACT = {
     for name in JOBS
     if hasattr(module, name)
 }
+SQL = {
+    name: getattr(module, name.upper())
+    for module in (chats_sql, fields_sql, identities_sql, incremental_sql, members_sql, reports_sql, signups_sql)
+    for name in JOBS
+    if hasattr(module, name.upper())
+}
 ESTIMATED = {name: getattr(tolerances, name) for name in JOBS if hasattr(tolerances, name)}
 TESTED_ELSEWHERE = {"apply_request_batches", "follow", "extract_intents_with_model", "link_people_across_channels"}
 
@@ -39,21 +55,31 @@ def tables(request, spark, data_root, tmp_path_factory):
         session.conf.set(HOT_KEY_ROWS, "6")
 
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
-    names = [params["job"] for params in selected if params.get("tables") == request.param]
+    names = dict.fromkeys(params["job"] for params in selected if params.get("tables") == request.param)
     pool = ThreadPoolExecutor(max_workers=6)
-    running = {name: pool.submit(lambda job: rows_of(job(session, folder)), JOBS[name]) for name in names}
-    yield SimpleNamespace(data=Data(folder), result=lambda name: running[name].result())
+    running = {name: pool.submit(lambda job: job(session, folder).toArrow(), JOBS[name]) for name in names}
+    yield SimpleNamespace(folder=folder, data=Data(folder), result=lambda name: running[name].result())
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", EXACT)
 def test_job_equals_its_plain_version(tables, job):
-    assert_same_rows(tables.result(job), EXACT[job](tables.data))
+    assert_same_rows(rows_in(tables.result(job)), EXACT[job](tables.data))
+
+
+@pytest.mark.parametrize("job", SQL)
+def test_job_equals_its_sql(tables, job):
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.read_parquet(f"{tables.folder}/{name}.parquet").create_view(name)
+        expected = database.sql(SQL[job])
+        assert tables.result(job).column_names == expected.columns
+        assert_same_rows(rows_in(tables.result(job)), expected.fetchall())
 
 
 @pytest.mark.parametrize("job", ESTIMATED)
 def test_job_is_within_its_tolerances(tables, job):
-    ESTIMATED[job](tables.data, tables.result(job))
+    ESTIMATED[job](tables.data, rows_in(tables.result(job)))
 
 
 def test_no_job_goes_untested():
