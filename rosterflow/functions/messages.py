@@ -53,4 +53,5 @@ def refusal_status(code: ColumnOrName) -> Column:
 
 def http_status(kind: ColumnOrName, code: ColumnOrName) -> Column:
     """The HTTP status with which the web API answers a call that ends with this code."""
-    return F.when(as_column(code) != codes.OK, refusal_status(code)).when(as_column(kind) == REGISTER, 201).otherwise(200)
+    success = F.when(as_column(kind) == REGISTER, 201).otherwise(200)
+    return F.when(as_column(code) == codes.OK, success).otherwise(refusal_status(code))

@@ -17,8 +17,10 @@ def one_edit_pairs(values: DataFrame, column: str) -> DataFrame:
     texts = values.select(F.col(column).alias("text"), F.xxhash64(column).alias("fingerprint"))
     cut = F.col("cut")
     remainder = F.when(cut == 0, F.col("text")).otherwise(F.overlay("text", F.lit(""), cut, 1))
-    variants = dealt_out(texts, "fingerprint").withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text")))).select(
-        F.xxhash64(remainder).alias("remainder"), "cut", "fingerprint"
+    variants = (
+        dealt_out(texts, "fingerprint")
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .select(F.xxhash64(remainder).alias("remainder"), "cut", "fingerprint")
     )
     # The planner does not see how much the deletions multiply the rows, and would broadcast them.
     others = variants.toDF("remainder", "other_cut", "right").hint("merge")

@@ -58,7 +58,8 @@ def conversation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_up_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether asking for a missing field gets it or loses the applicant, by how often it has been asked for."""
-    return reports.follow_up_effect(materialize(routed_turns(Tables(spark, data_dir)).select(*TURN_KEY, "missing_info")))
+    routed = routed_turns(Tables(spark, data_dir))
+    return reports.follow_up_effect(materialize(routed.select(*TURN_KEY, "missing_info")))
 
 
 def extractor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

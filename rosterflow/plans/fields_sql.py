@@ -37,7 +37,8 @@ def name_units(name: str) -> str:
 
 
 def name_code(name: str) -> str:
-    return f"CASE WHEN {name} IS NULL THEN 'NAME_BLANK' WHEN {name_units(name)} > 120 THEN 'NAME_TOO_LONG' ELSE 'OK' END"
+    return f"""CASE WHEN {name} IS NULL THEN 'NAME_BLANK'
+        WHEN {name_units(name)} > 120 THEN 'NAME_TOO_LONG' ELSE 'OK' END"""
 
 
 def canonical(member_id: str) -> str:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.domain import ID_PREFIX
-from rosterflow.plans.defaults import BATCHES, SNAPSHOT_DAY
+from rosterflow.plans.defaults import BACKFILL_BATCHES, REQUEST_BATCHES, SNAPSHOT_DAY
 from rosterflow.sources.batches import BatchLog
 from rosterflow.sources.members import MemberFiles, scan_members
 from rosterflow.sources.output import Output
@@ -70,21 +70,21 @@ def follow(
 
 
 def update_member_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REQUEST_BATCHES
 ) -> DataFrame:
     """The member table after the whole request log has been applied to it in batches."""
     return _apply_request_log(Tables(spark, data_dir), Output(spark, output_dir), batches).members.read()
 
 
 def publish_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REQUEST_BATCHES
 ) -> DataFrame:
     """The event log after the whole request log has been applied in batches: one event per accepted command."""
     return _apply_request_log(Tables(spark, data_dir), Output(spark, output_dir), batches).events.read()
 
 
 def stream_commands(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """The outcome of each streamed registration and onboarding, with the status that its member ends up in."""
     tables = Tables(spark, data_dir)
@@ -92,7 +92,7 @@ def stream_commands(
 
 
 def stream_agent_tasks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """The members that the stream of agent tasks creates."""
     tables = Tables(spark, data_dir)
@@ -100,7 +100,7 @@ def stream_agent_tasks(
 
 
 def stream_chat_signup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """The members that chats create when turns and the model's replies arrive as two streams."""
     tables = Tables(spark, data_dir)
@@ -108,14 +108,14 @@ def stream_chat_signup(
 
 
 def stream_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """The answer that fixed rules give to each live turn of the stream of chats."""
     return backfill(chats.IntakeStream(spark, output_dir), Tables(spark, data_dir), batches)
 
 
 def stream_member_upserts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """A copy of the member table, kept current from the stream of saves."""
     tables = Tables(spark, data_dir)
@@ -123,14 +123,14 @@ def stream_member_upserts(
 
 
 def stream_event_projection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """A status table for other services, kept from the service's log alone."""
     return backfill(log_consumers.EventProjectionStream(spark, output_dir), Tables(spark, data_dir), batches)
 
 
 def stream_event_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """Registrations and onboardings per hour, counted from the service's log."""
     return backfill(log_consumers.EventCountStream(spark, output_dir), Tables(spark, data_dir), batches)
@@ -140,7 +140,7 @@ def stream_welcome_messages(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batches: int = BATCHES,
+    batches: int = BACKFILL_BATCHES,
     as_of: date = SNAPSHOT_DAY,
 ) -> DataFrame:
     """The outbox, with one welcome message for each member whom the service's log shows to have onboarded."""
@@ -149,14 +149,14 @@ def stream_welcome_messages(
 
 
 def stream_onboarding_deadlines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """Whether each member in the service's log onboarded within a day, is overdue, or still has time."""
     return backfill(log_consumers.DeadlineStream(spark, output_dir), Tables(spark, data_dir), batches)
 
 
 def stream_request_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """The bursts of calls for one member id in the stream of requests."""
     return backfill(bursts.BurstStream(spark, output_dir), Tables(spark, data_dir), batches)

@@ -118,7 +118,8 @@ def export_event_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """The member table's events as the service would have logged them, to refill a lost log. Writes ``event_log``."""
-    return Output(spark, output_dir).write_lines("event_log", events.as_log_lines(member_events(spark, data_dir, as_of)))
+    lines = events.as_log_lines(member_events(spark, data_dir, as_of))
+    return Output(spark, output_dir).write_lines("event_log", lines)
 
 
 def parse_event_log(spark: SparkSession, data_dir: str) -> DataFrame:

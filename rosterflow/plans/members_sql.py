@@ -36,7 +36,8 @@ WITH cleaned AS (
 )
 SELECT id, {", ".join(f"if(code = 'OK', {name}, NULL) AS {name}" for name in _VALUES)}, code FROM checked"""
 
-MEMBER_VIEWS = f"SELECT * EXCLUDE (code) REPLACE (coalesce(goals, []) AS goals) FROM ({DECODE_MEMBERS}) WHERE code = 'OK'"
+MEMBER_VIEWS = f"""
+SELECT * EXCLUDE (code) REPLACE (coalesce(goals, []) AS goals) FROM ({DECODE_MEMBERS}) WHERE code = 'OK'"""
 
 _FLAT_VIEWS = f"SELECT * REPLACE ({sql.joined('goals')} AS goals) FROM ({MEMBER_VIEWS})"
 

@@ -95,11 +95,10 @@ class EventCountStream(StreamJob):
 class WelcomeStream(StreamJob):
     """Puts one welcome message per member in an outbox, at the first onboarding event that the log has for them.
 
-    If the member is unknown, or corrupt on the day ``as_of`` (by default today), that event is set aside.
+    Events of members who are unknown, or corrupt on the day ``as_of`` (by default today), are set aside.
     """
 
     feeds = (LOG_LINES,)
-    stateful = True
 
     def __init__(self, spark: SparkSession, members: DataFrame, folder: str | None = None, as_of: date | None = None):
         super().__init__(spark, folder)
@@ -110,15 +109,18 @@ class WelcomeStream(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         onboardings = logged_events(stream).where(F.col("event_type") == MEMBER_ONBOARDED)
-        event = F.min(F.struct("line_id", F.col("goals").alias("logged_goals"), "occurred_at")).alias("event")
-        return remembered(onboardings, ["member_id"], event).where("is_first").select("member_id", "event.*")
+        return onboardings.select("line_id", "member_id", F.col("goals").alias("logged_goals"), "occurred_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         today = self.as_of or datetime.now(UTC).date()
-        addressed = materialize(lookup_by_id(rows, self.members, today, row_id="line_id"))
-        welcome = messages.welcome("full_name", "member_id", F.split("logged_goals", ","))
-        self.set_aside.append(batch, refused(addressed))
-        self.outbox.append(batch, accepted(addressed).withColumn("welcome", welcome))
+        onboardings = materialize(LOG_LINES.once(rows))
+        addressed = materialize(lookup_by_id(onboardings, self.members, today, row_id="line_id"))
+        self.set_aside.append(batch, self.set_aside.unseen(refused(addressed), ["line_id"], before=batch))
+
+        welcome = messages.welcome("full_name", "member_id", F.split("logged_goals", ",")).alias("welcome")
+        first = F.min(F.struct("line_id", "email", welcome)).alias("first")
+        greetings = accepted(addressed).groupBy("member_id").agg(first).select("member_id", "first.*")
+        self.outbox.append(batch, self.outbox.unseen(greetings, ["member_id"], before=batch))
 
     def result(self) -> DataFrame:
         """The outbox."""

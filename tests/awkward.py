@@ -66,6 +66,7 @@ class Awkward(random.Random):
         self.members = [self.member(self.mostly(known, [known.upper(), known[:30]], 0.95)) for known in self.ids[:120]]
         turns = [turn for conv_id in range(-2, 70) for turn in self.chat(conv_id)]
         answered = [turn for turn in turns if self.random() < 0.85] + [{"conv_id": 999, "turn": 0}]
+        replies = [turn | {"ts": self.instant(), "reply": self.reply()} for turn in answered]
         requests = self.numbered("seq", self.request, 900)
         for request, (kind, body) in zip(requests, product(("register", "onboard"), ODD_BODIES)):
             request.update(kind=kind, body=body)
@@ -77,7 +78,7 @@ class Awkward(random.Random):
             "email_checks": self.numbered("check_id", lambda: {"email": self.mostly(self.email(), [None])}, 150),
             "agent_tasks": self.delivered(self.numbered("seq", lambda: {"body": self.body(self.intent())}, 300)),
             "chat_turns": self.delivered(turns),
-            "model_replies": self.delivered([turn | {"ts": self.instant(), "reply": self.reply()} for turn in answered]),
+            "model_replies": self.delivered(replies),
             "service_logs": self.delivered(self.numbered("line_id", self.log_line, 500)),
         }
 
@@ -113,12 +114,14 @@ class Awkward(random.Random):
         return self.mostly(self.choice([None, *days]), [date(1970, 1, 1) + timedelta(days=self.randrange(9999))], 0.5)
 
     def member(self, member_id):
-        registered_at = JUNE - timedelta(days=self.choice([-1, 0, 1, 7, 30, 85, 151, 211]), hours=self.choice([0, 0, 1]))
+        days_ago = self.choice([-1, 0, 1, 7, 30, 85, 151, 211])
+        own_email = f"{member_id[:6]}@d{self.randrange(30)}.test"
+        registered_at = JUNE - timedelta(days=days_ago, hours=self.choice([0, 0, 1]))
         delay = timedelta(days=self.choice([0, 0, 1, 7, 30]), microseconds=self.choice([0, 0, 1, -1]))
         onboarded = self.random() < 0.5
         return {
             "id": member_id,
-            "email": self.mostly(self.email(people=30).replace("59", "5"), [f"{member_id[:6]}@d{self.randrange(30)}.x"]),
+            "email": self.mostly(self.email(people=30).replace("59", "5"), [own_email]),
             "full_name": self.name(),
             "status": self.mostly("ONBOARDED" if onboarded else "REGISTERED", ["", "onboarded", "ONBOARDED"], 0.9),
             "goals": self.mostly(",".join(self.sample(GOALS, 2)) if onboarded else None, ODD_STORED_GOALS),
@@ -139,7 +142,8 @@ class Awkward(random.Random):
         return row | self.mostly({}, damage, 0.6)
 
     def save(self):
-        profile = {"goals": self.mostly(["EAT_WELL"], ODD_GOALS), "date_of_birth": self.mostly(None, [date(1990, 1, 1)])}
+        born = self.mostly(None, [date(1990, 1, 1)])
+        profile = {"goals": self.mostly(["EAT_WELL"], ODD_GOALS), "date_of_birth": born}
         return self.edited_member() | {"profile": self.mostly(profile, [None])}
 
     def body(self, fields):
@@ -179,7 +183,8 @@ class Awkward(random.Random):
         missing = self.mostly([], [["email"], ["goals", "email", "goals"], ["full_name"], ["age"], None], 0.4)
         # Text after the object is only tried here, because request bodies are allowed to have it.
         text = self.body(self.intent() | {"missing_info": missing})
-        return self.mostly(text, [f"```json\n{text}\n```", f"{text} Done!", f"{text},1]", f"{text}{text}", f" {text}\n"], 0.9)
+        wrapped = [f"```json\n{text}\n```", f"{text} Done!", f"{text},1]", f"{text}{text}", f" {text}\n"]
+        return self.mostly(text, wrapped, 0.9)
 
     def log_line(self):
         member = self.edited_member()
@@ -187,7 +192,8 @@ class Awkward(random.Random):
         if self.random() < 0.5:
             goals = (member["goals"] or "EAT_WELL").replace(",", ", ")
             event, at = f"MemberOnboarded[memberId={member['id']}, goals=[{goals}]", member["onboarded_at"] or at
-        odd_times = ["2026-02-30T00:00:00", "2026-01-01T24:00:00", "2026-01-01T00:00:00.", "2026-01-01T00:00:00.123456789"]
+        odd_times = ["2026-02-30T00:00:00", "2026-01-01T24:00:00"]
+        odd_times += ["2026-01-01T00:00:00.", "2026-01-01T00:00:00.123456789"]
         text = f"INFO Domain event: {event}, occurredAt={self.mostly(at.isoformat()[:-6], odd_times, 0.9)}Z]"
         damage = [None, "", text[:-9], text + "\n", text.lower(), text.replace("Registered", "Onboarded"), text + text]
         return {"logged_at": self.instant(), "log_text": self.mostly(text, [*damage, "trace\n" + text])}

@@ -26,7 +26,7 @@ def decode(member, now=SNAPSHOT_AT):
 
 
 def views(data):
-    return {member.id: member.but(goals=member.goals or []) for member in map(decode, data.members) if member.code == "OK"}
+    return {row.id: row.but(goals=row.goals or []) for row in map(decode, data.members) if row.code == "OK"}
 
 
 def welcome(name, member_id, goals):

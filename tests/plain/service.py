@@ -35,7 +35,8 @@ class Service:
 
     def find(self, sent_id):
         member_id, code = rules.check_id(sent_id)
-        return Row(member_id=member_id, code="MEMBER_NOT_FOUND" if member_id and member_id not in self.members else code)
+        unknown = code == "OK" and member_id not in self.members
+        return Row(member_id=member_id, code="MEMBER_NOT_FOUND" if unknown else code)
 
     def onboard(self, sent_id, sent, now):
         found = self.find(sent_id)

@@ -26,7 +26,8 @@ def test_a_result_is_shown_unless_it_is_written(data_root, capsys):
 
 def test_options_take_the_types_of_their_parameters():
     parse = cli.build_parser().parse_args
-    assert parse(["stalled_members", "--data-dir", "x", "--as-of", "2026-08-01"]).as_of == datetime(2026, 8, 1, tzinfo=UTC)
+    august = datetime(2026, 8, 1, tzinfo=UTC)
+    assert parse(["stalled_members", "--data-dir", "x", "--as-of", "2026-08-01"]).as_of == august
     assert parse(["extract_intents_with_model", "--data-dir", "x", "--model", "builtins:max"]).model is max
 
 

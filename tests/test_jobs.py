@@ -1,5 +1,6 @@
 """Every job against its plain-Python version and its SQL, on sample tables, on awkward ones and on empty ones."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
@@ -54,10 +55,14 @@ def tables(request, spark, data_root, tmp_path_factory):
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         session.conf.set(HOT_KEY_ROWS, "6")
 
+    def run(job):
+        more_batches = request.param == "awkward" and "batches" in inspect.signature(job).parameters
+        return (job(session, folder, batches=4) if more_batches else job(session, folder)).toArrow()
+
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     names = dict.fromkeys(params["job"] for params in selected if params.get("tables") == request.param)
     pool = ThreadPoolExecutor(max_workers=6)
-    running = {name: pool.submit(lambda job: job(session, folder).toArrow(), JOBS[name]) for name in names}
+    running = {name: pool.submit(run, JOBS[name]) for name in names}
     yield SimpleNamespace(folder=folder, data=Data(folder), result=lambda name: running[name].result())
     pool.shutdown(cancel_futures=True)
 

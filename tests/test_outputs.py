@@ -62,7 +62,8 @@ def test_completed_tasks_get_documents_and_repairs_onboard_the_stranded(spark, f
     assert_same_rows([(document["id"], ",".join(document["goals"])) for document in documents], completed)
 
     repairable = signups.repair_stranded_signups(spark, folder, str(tmp_path)).where("repair_seq IS NOT NULL")
-    repaired = lifecycle.complete_onboarding(written("members"), ingest.ingest_onboardings(written("onboarding_requests")))
+    repairs = ingest.ingest_onboardings(written("onboarding_requests"))
+    repaired = lifecycle.complete_onboarding(written("members"), repairs)
     assert not repairable.isEmpty()
     assert_same_rows(
         rows_of(repaired.changed_members(), "id", "goals", "date_of_birth"),

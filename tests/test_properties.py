@@ -39,7 +39,8 @@ def test_cleaning_any_text_agrees_with_the_plain_rules(spark, values):
 @given(log=st.lists(calls, min_size=20, max_size=40))
 def test_deciding_all_calls_at_once_equals_deciding_them_in_turn(spark, log):
     stored, requests = [make.member("c@x.test")], make.in_sequence(*log)
-    result = lifecycle.replay_requests(make.frame(spark, "members", stored), make.frame(spark, "api_requests", requests))
+    members = make.frame(spark, "members", stored)
+    result = lifecycle.replay_requests(members, make.frame(spark, "api_requests", requests))
 
     service, columns = Service([Row(**row) for row in stored]), ("seq", "code", "member_id", "member_status")
     outcomes = [service.call(Row(**request)).pick(*columns) for request in requests]

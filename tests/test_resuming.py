@@ -79,7 +79,7 @@ def test_a_batch_that_stops_at_any_step_is_finished_once(spark, tmp_path, crash_
     members = apply_request_batches(spark, *paths)
     assert sorted(rows_of(members, "email", "status")) == [(ADA, "ONBOARDED"), (BO, "REGISTERED")]
     assert sorted(rows_of(store.outcomes.read(), "seq", "code")) == [(1, "OK"), (2, "EMAIL_TAKEN"), (3, "OK")]
-    assert sorted(rows_of(store.events.read(), "seq", "event_type")) == [(1, "MemberRegistered"), (3, "MemberOnboarded")]
+    assert sorted(rows_of(store.events.read(), "seq", "email", "goals")) == [(1, ADA, None), (3, None, "SLEEP_BETTER")]
 
     files = set(tmp_path.rglob("*"))
     apply_request_batches(spark, *paths)
@@ -173,10 +173,10 @@ def test_a_member_is_welcomed_once_and_strangers_are_set_aside(spark, tmp_path,
     crash_before_writing("outbox")
     with pytest.raises(StreamingQueryException, match="killed"):
         stream.deliver(service_logs=lines)
-    outbox = stream.deliver(service_logs=[*lines, log_line(3, NOW, "STRESS_LESS")])
+    outbox = stream.deliver(service_logs=[*lines, log_line(3, NOW, "STRESS_LESS"), lines[1] | {"line_id": 4}])
     welcome = f"Welcome, Existing Member! Member {ADA_ID} is now ONBOARDED. Goals: EAT_WELL, MOVE_MORE."
     assert rows_of(outbox) == [(ADA_ID, 1, ADA, welcome)]
-    assert stream.written("set_aside", "line_id", "code") == [(2, "MEMBER_NOT_FOUND")]
+    assert stream.written("set_aside", "line_id", "code") == [(2, "MEMBER_NOT_FOUND"), (4, "MEMBER_NOT_FOUND")]
 
 
 def test_a_verdict_follows_the_clock_and_late_lines(spark, tmp_path):

@@ -13,7 +13,7 @@ SCHEMA = "id bigint, value string"
 
 
 def rows(spark, value, *ids):
-    return spark.range(1).select(F.explode(F.lit(list(ids)).cast("array<bigint>")).alias("id"), F.lit(value).alias("value"))
+    return spark.range(10, numPartitions=1).where(F.col("id").isin(*ids)).withColumn("value", F.lit(value))
 
 
 def failing(spark):

@@ -87,7 +87,8 @@ def _last_labelled_test_turns(rows):
 
 def _goal_f1(rows):
     pairs = [[set(text.split(",")) - {""} for text in pair] for pair in _last_labelled_test_turns(rows)]
-    return sum(2 * len(label & guess) for label, guess in pairs) / sum(len(label) + len(guess) for label, guess in pairs)
+    hits = sum(len(label & guess) for label, guess in pairs)
+    return 2 * hits / sum(len(label) + len(guess) for label, guess in pairs)
 
 
 def learn_goal_extraction(data, rows):
@@ -162,7 +163,8 @@ def segment_members(data, rows):
 
 def suggest_goals(data, rows):
     views = [view for view in members.views(data).values() if view.goals]
-    held = [(v.id, goal, v.registered_at >= TEST_MEMBERS_FROM, goal in v.goals) for v, goal in product(views, rules.GOALS)]
+    choices = product(views, rules.GOALS)
+    held = [(view.id, goal, view.registered_at >= TEST_MEMBERS_FROM, goal in view.goals) for view, goal in choices]
     assert_same_rows([row[:4] for row in rows], held)
     assert all(0 <= row[4] <= 1 for row in rows)
     for scored in grouped(rows, lambda row: row[0]).values():
