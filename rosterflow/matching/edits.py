@@ -1,9 +1,10 @@
 """Finding texts that are one typing error apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.operators.skew import dealt_out
+from rosterflow.sources.folders import materialize
 
 
 def one_edit_pairs(values: DataFrame, column: str) -> DataFrame:
@@ -22,9 +23,10 @@ def one_edit_pairs(values: DataFrame, column: str) -> DataFrame:
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .select(F.xxhash64(remainder).alias("remainder"), "cut", "fingerprint")
     )
-    # The planner does not see how much the deletions multiply the rows, and would broadcast them.
-    others = variants.toDF("remainder", "other_cut", "right").hint("merge")
-    met = variants.toDF("remainder", "cut", "left").join(others, "remainder")
+    # Few values can share a remainder: at most one per position and letter of the alphabet.
+    sharing = variants.withColumn("sharers", F.count("*").over(Window.partitionBy("remainder")))
+    shared = materialize(sharing.where("sharers > 1").drop("sharers"))
+    met = shared.toDF("remainder", "cut", "left").join(shared.toDF("remainder", "other_cut", "right"), "remainder")
     replaced = (cut == F.col("other_cut")) & (F.col("left") < F.col("right"))
     inserted = (cut == 0) & (F.col("other_cut") > 0)
     return (
