@@ -12,13 +12,15 @@ from rosterflow.operators.skew import lookup
 
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _EMAILS_PER_BLOCK = 16
+_BLOCKS_PER_FILE = 1_000_000
 
 
 def build_email_filter(members: DataFrame) -> DataFrame:
     """The filter of all stored emails, exactly as stored. Every row tells the number of ``blocks``."""
     blocks = members.count() // _EMAILS_PER_BLOCK + 1
     words = (F.bit_or(_bits(word)).alias(word) for word in _WORDS)
-    return members.groupBy(_block(blocks).alias("block")).agg(*words).withColumn("blocks", F.lit(blocks).cast("bigint"))
+    filled = members.groupBy(_block(blocks).alias("block")).agg(*words)
+    return filled.withColumn("blocks", F.lit(blocks)).repartition(blocks // _BLOCKS_PER_FILE + 1, "block")
 
 
 def screen_emails(checks: DataFrame, email_filter: DataFrame, row_id: str = "check_id") -> DataFrame:

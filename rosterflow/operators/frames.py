@@ -40,6 +40,15 @@ def null_unless(rows: DataFrame, condition: Column, names: Iterable[str]) -> Dat
     return rows.withColumns({name: F.when(condition, F.col(name)) for name in names})
 
 
+def is_among(name: str, keys: DataFrame) -> Column:
+    """Whether the named column's value occurs in a one-column frame.
+
+    As a filter this is a semi join that Spark pushes all the way down to the scans, so a large table is cut down
+    to a few keys before any join or aggregate inside it.
+    """
+    return F.col(name).isin(keys.dropna().distinct())
+
+
 def stacked(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, matched by column name, with nulls for the columns that a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

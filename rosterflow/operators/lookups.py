@@ -15,10 +15,10 @@ from rosterflow.operators.skew import lookup
 
 def lookup_by_id(keys: DataFrame, members: DataFrame, as_of: date, row_id: str = "seq") -> DataFrame:
     """Add to each row the view of the member that its ``member_id`` names, or a ``code`` that says why not."""
-    views = _flat_views(members, as_of).withColumnRenamed("id", "member_id")
-    found = lookup(clean_member_ids(keys), views, ["member_id"], spread_by=[row_id])
-    checks = {codes.MEMBER_NOT_FOUND: F.isnull("is_sound"), codes.ROW_CORRUPT: ~F.col("is_sound")}
-    return with_code(found, checks).drop("is_sound")
+    stored = members.withColumn("member_id", F.col("id"))
+    found = _with_views(lookup(clean_member_ids(keys), stored, ["member_id"], spread_by=[row_id]), as_of)
+    checks = {codes.MEMBER_NOT_FOUND: F.isnull("id"), codes.ROW_CORRUPT: ~F.col("is_sound")}
+    return with_code(found, checks).drop("id", "is_sound")
 
 
 def lookup_by_email(keys: DataFrame, members: DataFrame, as_of: date, row_id: str = "check_id") -> DataFrame:
@@ -28,13 +28,15 @@ def lookup_by_email(keys: DataFrame, members: DataFrame, as_of: date, row_id: st
     Should a damaged table hold an email twice, the lowest id answers.
     """
     holders = members.groupBy(F.col("email").alias("address")).agg(F.min_by(F.struct("*"), "id").alias("member"))
-    views = _flat_views(holders.select("address", "member.*"), as_of).drop("email").withColumnRenamed("id", "member_id")
-    asked = clean_emails(keys).withColumn("address", F.when(is_ok(), F.col("email")))
-    found = lookup(asked, views, ["address"], spread_by=[row_id])
-    return found.withColumn("is_taken", F.when(is_ok(), F.isnotnull("member_id"))).drop("address", "is_sound")
-
-
-def _flat_views(members: DataFrame, as_of: date) -> DataFrame:
-    """Every member with goals as text. A corrupt one stays, since it still holds its id and its email."""
-    flat = {"is_sound": is_ok(), "goals": F.when(is_ok(), F.concat_ws(",", "goals"))}
-    return decode_members(members, as_of).withColumns(flat).drop("code")
+    cleaned = clean_emails(keys).withColumnRenamed("email", "typed")
+    asked = cleaned.withColumn("address", F.when(is_ok(), F.col("typed")))
+    found = _with_views(lookup(asked, holders.select("address", "member.*"), ["address"], spread_by=[row_id]), as_of)
+    answers = found.drop("address", "email", "is_sound").withColumnsRenamed({"typed": "email", "id": "member_id"})
+    return answers.withColumn("is_taken", F.when(is_ok(), F.isnotnull("member_id")))
+
+
+def _with_views(found: DataFrame, as_of: date) -> DataFrame:
+    """Decode the stored rows that keys have found, rather than the whole table. Goals become text."""
+    decoded = decode_members(found.withColumnRenamed("code", "key_code"), as_of)
+    flat = {"is_sound": is_ok(), "goals": F.when(is_ok(), F.concat_ws(",", "goals")), "code": F.col("key_code")}
+    return decoded.withColumns(flat).drop("key_code")

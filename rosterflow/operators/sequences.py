@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterflow.operators.frames import stacked
-from rosterflow.operators.skew import hot_key_parts, lookup
+from rosterflow.operators.skew import dealt_out, hot_key_parts, lookup
 from rosterflow.sources.folders import materialize
 
 # The session setting for the number of rows above which a key is cut into slices.
@@ -81,7 +81,7 @@ def running(rows: DataFrame, key: str, order: str, folds: Mapping[str, Fold]) ->
     if _hot_keys(rows, key).isEmpty():
         return _fold_rows(valued, [key], order, folds)
     sliced = _slice(materialize(valued), key, order)
-    seeded = stacked(sliced, _carry_ins(sliced, key, order, folds))
+    seeded = dealt_out(stacked(sliced, _carry_ins(sliced, key, order, folds)), key, "_slice")
     return _fold_rows(seeded, [key, "_slice"], order, folds).where(F.isnotnull(order)).drop("_slice")
 
 

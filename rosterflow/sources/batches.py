@@ -70,9 +70,9 @@ class BatchLog:
 class MergedTable:
     """A table with one row per key, kept as a snapshot plus the rows that later batches changed.
 
-    A merge writes only the changed rows, however large the table is. After ``compact_every`` merges a new
-    snapshot is written, which bounds the work of reading. Older snapshots stay, so the table can be read as
-    it was before any batch.
+    A merge writes only the changed rows, however large the table is. Every ``compact_every`` merges, a new
+    snapshot is written if the changes have reached a tenth of the table, which bounds the overhead of both
+    reading and writing. Older snapshots stay, so the table can be read as it was before any batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], compact_every: int = 16):
@@ -81,20 +81,17 @@ class MergedTable:
         self._snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
         self._changes = BatchLog(spark, f"{folder}/changes", schema)
 
-    def is_seeded(self) -> bool:
-        """Whether the table has been given its first contents."""
-        return bool(self._snapshots.batches())
-
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless it has them already."""
-        if not self.is_seeded():
+        if not self._snapshots.batches():
             self._snapshots.append(_SEED_BATCH, rows)
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace whole rows, of which there must be at most one per key."""
         self._changes.append(batch, rows)
-        _, pending = self._folders(before=batch + 1)
-        if len(pending) >= self.compact_every:
+        snapshot, pending = self._folders(before=batch + 1)
+        is_due = len(pending) % self.compact_every == 0
+        if is_due and self._changes.load(pending).count() * 10 >= self._snapshots.load(snapshot).count():
             self._snapshots.append(batch, self.read(before=batch + 1))
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from rosterflow.domain import ID_PREFIX
 from rosterflow.functions.profile import goal_text
 from rosterflow.operators import extraction, routing
 from rosterflow.operators.conversations import is_user_turn, with_text
-from rosterflow.operators.frames import refused, stacked
+from rosterflow.operators.frames import is_among, refused, stacked
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import TURN_KEY
 from rosterflow.sources.batches import BatchLog, MergedTable
@@ -52,7 +52,7 @@ class IntakeStream(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         said = materialize(TURNS.once(rows))
-        known = self.conversations.read(before=batch).join(said.select("conv_id").distinct(), "conv_id", "left_semi")
+        known = materialize(self.conversations.read(before=batch).where(is_among("conv_id", said.select("conv_id"))))
         progress = known.select("conv_id", F.col("turn").alias("reached"))
         news = lookup(said, progress, ["conv_id"], spread_by=["turn"]).where("reached IS NULL OR turn > reached")
         marked = news.drop("reached").withColumn("is_new", F.lit(True))
@@ -114,6 +114,6 @@ class ChatSignupStream(SignupStream):
         return self.store.created_members().select("id", "email", *TURN_KEY, "status", "goals")
 
     def _before_their_end(self, turns: DataFrame, batch: int) -> DataFrame:
-        endings = self.endings.read(before=batch + 1).join(turns.select("conv_id").distinct(), "conv_id", "left_semi")
+        endings = self.endings.read(before=batch + 1).where(is_among("conv_id", turns.select("conv_id")))
         ends = endings.groupBy("conv_id").agg(F.min("turn").alias("ending"))
         return lookup(turns, ends, ["conv_id"], spread_by=["turn"]).where("ending IS NULL OR turn < ending")

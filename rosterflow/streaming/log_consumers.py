@@ -150,7 +150,7 @@ class DeadlineStream(StreamJob):
         history = self.steps.read(before=batch + 1)
         is_past = F.col("deadline") < history.select(F.max("occurred_at")).scalar()
         expired = self.verdicts.read(before=batch).where((F.col("verdict") == "pending") & is_past)
-        concerned = stacked(news.select("member_id"), expired.select("member_id")).distinct()
+        concerned = materialize(stacked(news, expired).select("member_id").distinct())
         steps = materialize(lookup(history, concerned, ["member_id"], spread_by=["occurred_at"], how="inner"))
 
         verdicts = {"on_time": F.isnotnull("onboarded_at"), "overdue": is_past}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterflow import schemas
 from rosterflow.domain import ID_PREFIX
 from rosterflow.operators import decisions, ingest, validation
+from rosterflow.operators.frames import is_among
 from rosterflow.operators.lifecycle import Result
 from rosterflow.sources.batches import BatchLog, MergedTable
 from rosterflow.sources.folders import discarding_intermediates, materialize
@@ -100,5 +101,4 @@ class MemberStore:
 
 def _named_by(commands: DataFrame, members: DataFrame) -> DataFrame:
     """The members whose id or email the commands name: one scan, and for a small batch no shuffle of the table."""
-    ids, emails = (commands.select(name).dropna().distinct() for name in ("member_id", "email"))
-    return members.where(F.col("id").isin(ids) | F.col("email").isin(emails))
+    return members.where(is_among("id", commands.select("member_id")) | is_among("email", commands.select("email")))

@@ -59,6 +59,13 @@ def test_merges_give_the_same_versions_however_often_the_table_is_compacted(spar
     assert len(list(tmp_path.glob("snapshots/*"))) == 1 + 3 // compact_every
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), SCHEMA, ["id"], compact_every=1)
+    table.seed(spark.range(100).withColumn("value", F.lit("seed")))
+    table.merge(0, rows(spark, "changed", 1, 2))
+    assert len(list(tmp_path.glob("snapshots/*"))) == 1
+
+
 def test_a_failed_merge_leaves_the_table_readable(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.seed(rows(spark, "seed", 1))
