@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.text import ColumnOrName, as_column
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The closing quote is optional so that a cut-off string is passed over once, not once per escaped quote in it.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"?'
 _NUMBER_VALUE = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 
 _WRITE_OPTIONS = {

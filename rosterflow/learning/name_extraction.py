@@ -53,15 +53,14 @@ def _per_token(turns: DataFrame) -> DataFrame:
     described = turns.withColumn("pieces", pieces("text")).withColumn(
         "tokens", F.concat(margin, F.transform("pieces", _describe), margin)
     )
-    windows = F.transform(
-        "pieces",
-        lambda piece, place: F.struct(
-            place.alias("place"), piece.alias("piece"), F.slice("tokens", place + 1, 2 * _REACH + 1).alias("around")
-        ),
-    )
+    # The list of tokens, shifted once per offset and zipped, gives every token its neighbours in linear time.
+    count = F.array_size("pieces")
+    shifted = (F.slice("tokens", shift + 1, count).alias(f"_{shift}") for shift in range(2 * _REACH + 1))
+    places = F.transform("pieces", lambda _, place: place).alias("place")
+    windows = F.arrays_zip(places, F.col("pieces").alias("piece"), *shifted)
 
-    def at(part: str, *offsets: int) -> list[Column]:
-        return [F.expr(f"around[{_REACH + offset}].{part}") for offset in offsets]
+    def at(part: str, *offsets: int) -> list[str]:
+        return [f"_{_REACH + offset}.{part}" for offset in offsets]
 
     views = {
         "word": at("word", 0),
@@ -78,7 +77,7 @@ def _per_token(turns: DataFrame) -> DataFrame:
     }
     kept = [name for name in turns.columns if name != "text"]
     features = F.array(*(feature(name, *values) for name, values in views.items()))
-    return described.select(*kept, F.inline(windows)).withColumn("features", features).drop("around")
+    return described.select(*kept, F.inline(windows)).select(*kept, "place", "piece", features.alias("features"))
 
 
 def _describe(piece: Column) -> Column:

@@ -7,6 +7,7 @@ from rosterflow.operators.skew import dealt_out, lookup
 from rosterflow.sources.folders import materialize
 
 _ANCHOR_LENGTH = 8
+_BLOCK_LENGTH = 512
 
 
 def first_occurrences(needles: DataFrame, texts: DataFrame, key: str, order: str) -> DataFrame:
@@ -20,16 +21,19 @@ def first_occurrences(needles: DataFrame, texts: DataFrame, key: str, order: str
     )
     widths = anchored.groupBy(key, F.length("anchor").alias("width")).agg(F.max("length").alias("reach"))
     searched = lookup(texts.select(key, order, "text"), widths, [key], spread_by=[order], how="inner")
-    stretches = (
-        dealt_out(searched, key, order)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
-        .select(key, order, "width", F.substr("text", "start", "reach").alias("stretch"))
-        .withColumn("anchor", F.left("stretch", "width"))
-    )
+    # Finding a position in UTF-8 takes a scan from the start, so long texts are first cut into overlapping blocks.
+    blocks = _cut(dealt_out(searched, key, order), step=_BLOCK_LENGTH)
+    stretches = _cut(blocks, step=1).withColumn("anchor", F.left("text", "width"))
     lengths = anchored.select(key, "anchor", "length").distinct()
     found = (
         lookup(stretches, lengths, [key, "anchor"], spread_by=[order], how="inner")
-        .groupBy(key, F.left("stretch", "length").alias("needle"))
+        .groupBy(key, F.left("text", "length").alias("needle"))
         .agg(F.min(order).alias("found_at"))
     )
     return anchored.join(found, [key, "needle"], "left").drop("anchor", "length")
+
+
+def _cut(texts: DataFrame, step: int) -> DataFrame:
+    """One row for every ``step`` characters, with enough ``text`` for any needle that starts among them."""
+    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text") + 1, F.lit(step))))
+    return starts.withColumn("text", F.substr("text", "start", F.col("reach") + step - 1)).drop("start")

@@ -2,6 +2,7 @@
 
 Each operator replaces ``body`` with the fields as they were sent, adds ``code``, and passes the other columns
 through. The fields of a malformed body are null. A number or boolean in place of a text counts as its text.
+Text after the object is ignored, and a key that comes twice makes the body malformed.
 """
 
 from collections.abc import Mapping

@@ -181,7 +181,6 @@ class Awkward(random.Random):
 
     def reply(self):
         missing = self.mostly([], [["email"], ["goals", "email", "goals"], ["full_name"], ["age"], None], 0.4)
-        # Text after the object is only tried here, because request bodies are allowed to have it.
         text = self.body(self.intent() | {"missing_info": missing})
         wrapped = [f"```json\n{text}\n```", f"{text} Done!", f"{text},1]", f"{text}{text}", f" {text}\n"]
         return self.mostly(text, wrapped, 0.9)

@@ -85,15 +85,16 @@ def first_of(order, *found):
     return next((code for code in order.split() if code in found), "OK")
 
 
-def json_object(text, **options):
+def json_object(text, may_go_on=False, **options):
     def refuse(constant):
         raise ValueError(constant)
 
+    text = (text or "").strip(" \t\n\r")
     try:
-        value = json.loads(text or "", parse_constant=refuse, **options)
+        value, end = json.JSONDecoder(parse_constant=refuse, **options).raw_decode(text)
     except ValueError:
         return None
-    return value if isinstance(value, dict) else None
+    return value if isinstance(value, dict) and (may_go_on or end == len(text)) else None
 
 
 def json_text(keys, values):
@@ -119,7 +120,7 @@ def read_body(body, **keys):
             raise TypeError
         return values and [text(value) for value in values]
 
-    sent = json_object(body, parse_int=str, parse_float=str)
+    sent = json_object(body, may_go_on=True, parse_int=str, parse_float=str)
     try:
         return Row(**{name: (texts if name == "goals" else text)(sent.get(key)) for name, key in keys.items()})
     except (TypeError, AttributeError):

@@ -49,6 +49,8 @@ def test_first_occurrences_of_needles_of_any_length(large_scale_spark):
 
     texts = [(place % 3, place, word(30)) for place in range(60)]
     needles = {(draw.randrange(4), word(13)) for _ in range(300)}
+    texts += [(key, 60, "é" * key + "across blocks") for key in range(498, 515)] + [(0, 61, "")]
+    needles |= {(key, "across blocks") for key in range(498, 515)}
     haystacks = table(large_scale_spark, "key place text", texts)
     found = first_occurrences(table(large_scale_spark, "key needle", needles), haystacks, "key", "place")
     expected = [

@@ -3,11 +3,12 @@
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from rosterflow.operators import cleaning, lifecycle
+from rosterflow.operators import cleaning, ingest, lifecycle, routing
 from tests import builders as make
 from tests.helpers import assert_same_rows, rows_of
-from tests.plain import rules
+from tests.plain import chats, rules
 from tests.plain.data import MEMBER_COLUMNS, Row
+from tests.plain.fields import ingest_intents
 from tests.plain.service import Service
 
 # A Spark job takes seconds, so there are few examples, each is a whole table, and none is shrunk.
@@ -35,6 +36,29 @@ def test_cleaning_any_text_agrees_with_the_plain_rules(spark, values):
     assert rows_of(cleaning.clean_names(rows, "email"), "email", "code") == list(map(rules.check_name, values))
 
 
+@st.composite
+def damaged_documents(draw):
+    """A JSON object with one stretch of its text replaced."""
+    text = '{"email": "a\\"1,", "n": [-1.50e+3, 0], "goals": ["EAT_WELL"], "full_name": null, "date_of_birth": "7"}'
+    start = draw(st.integers(0, len(text)))
+    return text[:start] + draw(st.text('"\\\',:[]{ \n01.e-', max_size=2)) + text[start + draw(st.integers(0, 3)) :]
+
+
+@few_tables
+@given(documents=st.lists(damaged_documents(), min_size=200, max_size=200))
+def test_damaged_json_is_judged_like_a_strict_parser_does(spark, documents):
+    tasks = make.in_sequence(*({"body": text} for text in documents))
+    replies = [make.reply(turn, text) for turn, text in enumerate(documents)]
+    data = Row(tasks=[Row(**task) for task in tasks], replies=[Row(**reply) for reply in replies])
+
+    ingested = ingest.ingest_intents(make.frame(spark, "agent_tasks", tasks))
+    validated = routing.validate_model_replies(make.frame(spark, "model_replies", replies))
+    assert_same_rows(rows_of(ingested, "seq", "ts", *chats.FIELDS, "missing_fields", "code"), ingest_intents(data))
+    assert_same_rows(
+        rows_of(validated, "conv_id", "turn", "code", *routing.REPLY_FIELDS), chats.validate_model_replies(data)
+    )
+
+
 @few_tables
 @given(log=st.lists(calls, min_size=20, max_size=40))
 def test_deciding_all_calls_at_once_equals_deciding_them_in_turn(spark, log):
