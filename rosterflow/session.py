@@ -2,22 +2,27 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    # Streams remember their keys for good, so their state has to be able to outgrow the heap.
+    # Recording a Python call site for every column expression makes building one several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Streams remember their keys for good, so their state has to be able to outgrow the heap.
+_UNLESS_SET = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` override the defaults; the master comes from ``spark-submit``."""
-    conf = SparkConf().setAll(list({**_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("rosterflow").config(conf=conf).getOrCreate()
+    """Start or join a session. The master and the sizes come from ``settings`` or from ``spark-submit``."""
+    spark = SparkSession.builder.appName("rosterflow").config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

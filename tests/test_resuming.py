@@ -10,6 +10,7 @@ from rosterflow.plans.incremental import apply_request_batches, follow
 from rosterflow.sources.batches import BatchLog
 from rosterflow.sources.members import SchemaMismatch
 from rosterflow.sources.output import Output
+from rosterflow.streaming.log_consumers import EventCountStream
 from rosterflow.streaming.store import WEB_REQUESTS, MemberStore
 from tests import builders as make
 from tests.builders import ADA, ADA_ID, NOW, chat, in_sequence, log_line, onboard, register, reply
@@ -167,6 +168,22 @@ def test_counts_survive_a_crash_and_ignore_lines_shipped_again(spark, tmp_path,
     assert dict(rows_of(counts, "hour_start", "event_count")) == {NOW: 2, NOW - HOUR * 999: 1}
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    (tmp_path / "service_logs").mkdir()
+    job = EventCountStream(spark, str(tmp_path / "output"))
+    query = job.start(str(tmp_path), interval="100 milliseconds")
+    try:
+        for count in (1, 2):
+            line = log_line(count, NOW + timedelta(minutes=count))
+            pq.write_table(make.arrow_table("service_logs", [line]), tmp_path / "new")
+            (tmp_path / "new").rename(tmp_path / "service_logs" / f"{count}.parquet")
+            query.processAllAvailable()
+            assert rows_of(job.result(), "event_count") == [(count,)]
+        assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    finally:
+        query.stop()
+
+
 def test_a_member_is_welcomed_once_and_strangers_are_set_aside(spark, tmp_path, crash_before_writing):
     stream = Stream(spark, tmp_path, "welcome_messages", [make.member()])
     lines = [log_line(1, NOW, "EAT_WELL, MOVE_MORE"), log_line(2, NOW, "EAT_WELL", member_id=new_id(BO))]
