@@ -17,7 +17,7 @@ from rosterflow.operators.frames import computed_once, stacked
 # 2 ** 14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 1_000
 
 
 def approx_distinct_applicants(channels: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,11 +59,11 @@ def approx_hot_keys(requests: DataFrame, min_share: float = 0.005) -> DataFrame:
     A frequent-items sketch does the counting. Its error is below ``slack``, so reporting from a share that is
     lower by the slack misses no key.
     """
-    slack = min_share / 10
+    slack = min_share / 4
     registers = F.col("kind") == REGISTER
     key = F.when(~registers, canonical_id("member_id")).when(is_valid_email("email"), F.col("email"))
     keyed = computed_once(requests.withColumn("email", clean_email("email")), "key", key).where(F.isnotnull("key"))
-    most_that_qualify, counters = math.ceil(1 / (min_share - 2 * slack)), math.ceil(4 / slack)
+    most_that_qualify, counters = math.ceil(1 / (min_share - 2 * slack)), math.ceil(3 / slack)
     kinds = keyed.groupBy(F.when(registers, "email").otherwise("member_id").alias("key_kind")).agg(
         F.call_function("approx_top_k", "key", F.lit(most_that_qualify), F.lit(counters)).alias("top"),
         F.count("*").alias("total_requests"),

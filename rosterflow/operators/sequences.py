@@ -5,10 +5,11 @@ quantiles of the order column. Each slice is folded on its own, and then starts
 the fold of the slices before it. All other keys take the plain window.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from rosterflow.sources.folders import materialize
 # The session setting for the number of rows above which a key is cut into slices.
 HOT_KEY_ROWS = "spark.rosterflow.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
+_CANDIDATES_PER_CUT = 16
 
 
 @dataclass(frozen=True)
@@ -73,21 +75,23 @@ def following(value: Column) -> Fold:
 
 
 def running(rows: DataFrame, key: str, order: str, folds: Mapping[str, Fold]) -> DataFrame:
-    """Set one column per fold, computed over the rows of each key by a numeric, non-null ``order``.
+    """Set one column per fold, computed over the rows of each key by ``order``, a whole number unique in its key.
 
-    Counts the rows per key at once, to learn whether any key is hot.
+    Looks at the key and order columns at once, to learn whether any key is hot.
     """
     valued = rows.withColumns({name: fold.value for name, fold in folds.items()})
-    if _hot_keys(rows, key).isEmpty():
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    # No key has more rows than there are order values, and finding their range takes no shuffle of the keys.
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    if low is None or high - low < limit or _hot_keys(rows, key, limit).isEmpty():
         return _fold_rows(valued, [key], order, folds)
-    sliced = _slice(materialize(valued), key, order)
+    sliced = _slice(materialize(valued), key, order, limit)
     seeded = dealt_out(stacked(sliced, _carry_ins(sliced, key, order, folds)), key, "_slice")
     return _fold_rows(seeded, [key, "_slice"], order, folds).where(F.isnotnull(order)).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    return rows.groupBy(key).agg((F.count("*") > limit).alias("_hot")).where("_hot")
+def _hot_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
 
 
 def _fold_rows(rows: DataFrame, partition: list[str], order: str, folds: Mapping[str, Fold]) -> DataFrame:
@@ -96,13 +100,19 @@ def _fold_rows(rows: DataFrame, partition: list[str], order: str, folds: Mapping
     )
 
 
-def _slice(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """Add ``_slice``, which rises with the order for hot keys and is null for the others."""
-    marked = lookup(rows, materialize(_hot_keys(rows, key)), [key], spread_by=[order])
-    parts = hot_key_parts(rows.sparkSession)
-    quantiles = QuantileDiscretizer(numBuckets=parts, relativeError=0.1 / parts, inputCol=order, outputCol="_slice")
-    sliced = quantiles.fit(marked.where("_hot")).transform(marked)
-    return sliced.withColumn("_slice", F.when(F.col("_hot"), F.col("_slice").cast("int"))).drop("_hot")
+def _slice(rows: DataFrame, key: str, order: str, limit: int) -> DataFrame:
+    """Add ``_slice``, which rises with the order for hot keys and is null for the others.
+
+    The cuts are chosen among a few order values per slice. They decide how evenly the work spreads, never the result.
+    """
+    hot_keys, slices = materialize(_hot_keys(rows, key, limit)), hot_key_parts(rows.sparkSession)
+    marked, is_hot = lookup(rows, hot_keys, [key], spread_by=[order]), F.isnotnull("_rows")
+    stride = hot_keys.agg(F.sum("_rows")).first()[0] // (slices * _CANDIDATES_PER_CUT) + 1
+    picked = marked.where(is_hot & (F.pmod(F.xxhash64(key, order), stride) == 0)).select(order)
+    candidates = sorted({float(value) for (value,) in picked.collect()})
+    cuts = candidates[:: len(candidates) // slices + 1]
+    sliced = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="_slice").transform(marked)
+    return sliced.withColumn("_slice", F.when(is_hot, F.col("_slice").cast("int"))).drop("_rows")
 
 
 def _carry_ins(sliced: DataFrame, key: str, order: str, folds: Mapping[str, Fold]) -> DataFrame:
