@@ -1,7 +1,7 @@
 """A yes-or-no classifier over named features, which all the learning jobs share.
 
-Features are texts such as ``domain=example.com``. They are hashed, so no vocabulary is gathered, the model's
-size is fixed, and a feature that training never saw simply has no weight.
+A feature is the hash of a fact such as "the domain is example.com". So no vocabulary is gathered, the model's
+size is fixed, and a fact that training never saw needs no special care.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,7 @@ from rosterflow.sources.folders import materialize
 
 def feature(name: str, *values: ColumnOrName) -> Column:
     """The feature that says that ``name`` has these values."""
-    return F.concat_ws("=", F.lit(name), *values)
+    return F.hash(F.lit(name), *values)
 
 
 @dataclass(frozen=True)

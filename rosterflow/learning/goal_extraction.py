@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.profile import GOAL_BITS, goal_text, goals_of_mask, mask_of_goals
-from rosterflow.learning.classifier import Classifier
+from rosterflow.learning.classifier import Classifier, feature
 from rosterflow.learning.tokens import with_phrases
 from rosterflow.operators import sequences
 from rosterflow.operators.conversations import so_far
@@ -38,8 +38,6 @@ def extract_goals(classifier: Classifier, live: DataFrame) -> DataFrame:
 
 def _per_goal(turns: DataFrame) -> DataFrame:
     """One row per turn and goal. Features are tagged with the goal, so one model holds the weights of all five."""
-    hashes = F.transform(F.array_distinct("phrases"), lambda phrase: F.hash(phrase))
-    hashed = with_phrases(turns, longest=3).withColumn("phrases", F.array_append(hashes, 0))
-    rows = hashed.withColumn("goal_bit", F.explode(F.lit(list(GOAL_BITS.values()))))
-    tagged = F.transform("phrases", lambda phrase: phrase.bitwiseXOR(F.col("goal_bit")))
+    rows = with_phrases(turns, longest=3).withColumn("goal_bit", F.explode(F.lit(list(GOAL_BITS.values()))))
+    tagged = F.transform(F.array_append("phrases", feature("any turn")), lambda fact: F.hash(fact, "goal_bit"))
     return rows.withColumn("features", tagged).drop("phrases")

@@ -49,7 +49,7 @@ def extract_names(classifier: Classifier, live: DataFrame) -> DataFrame:
 
 def _per_token(turns: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per token, with its ``place``, its ``piece`` of the text and its features."""
-    margin = F.array_repeat(F.struct(F.lit("").alias("word"), F.lit("edge").alias("shape")), _REACH)
+    margin = F.array_repeat(F.struct(F.lit(0).alias("word"), F.lit(0).alias("shape")), _REACH)
     described = turns.withColumn("pieces", pieces("text")).withColumn(
         "tokens", F.concat(margin, F.transform("pieces", _describe), margin)
     )
@@ -81,7 +81,9 @@ def _per_token(turns: DataFrame) -> DataFrame:
 
 
 def _describe(piece: Column) -> Column:
+    """A token's word and its shape, as hashes, since they are only ever compared."""
     shapes = {"email": "@", "capital": r"\A\s*\p{Lu}", "small": r"\A\s*\p{Ll}", "letter": r"\p{L}", "number": "[0-9]"}
     token = trim(piece)
     shape = first_that_applies({name: piece.rlike(pattern) for name, pattern in shapes.items()}, otherwise=token)
-    return F.struct(generalised(token).alias("word"), shape.alias("shape"))
+    word = F.when(piece.rlike("[@0-9]"), generalised(token)).otherwise(F.lower(token))
+    return F.struct(F.hash(word).alias("word"), F.hash(shape).alias("shape"))

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import ColumnOrName
+from rosterflow.learning.classifier import feature
 from rosterflow.operators.extraction import EMAIL_MENTION
 
 # An email address, a word with its inner apostrophes and hyphens, or any other single mark.
@@ -22,10 +23,11 @@ def generalised(text: ColumnOrName) -> Column:
 
 
 def with_phrases(rows: DataFrame, longest: int) -> DataFrame:
-    """Replace ``text`` by ``phrases``, all runs of up to ``longest`` of its generalised tokens."""
+    """Replace ``text`` by ``phrases``, a feature for each run of up to ``longest`` of its generalised tokens."""
     lengths = range(1, longest + 1)
     rows = rows.withColumn("_runs_1", F.regexp_extract_all(generalised("text"), F.lit(_TOKEN), 0))
     for length in lengths[1:]:
         rows = NGram(n=length, inputCol="_runs_1", outputCol=f"_runs_{length}").transform(rows)
     runs = [f"_runs_{length}" for length in lengths]
-    return rows.withColumn("phrases", F.concat(*runs)).drop("text", *runs)
+    phrases = F.transform(F.array_distinct(F.concat(*runs)), lambda phrase: feature("phrase", phrase))
+    return rows.withColumn("phrases", phrases).drop("text", *runs)
