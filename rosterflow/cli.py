@@ -39,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterflow", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        summary = inspect.getdoc(job)
+        summary = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("--result-dir", help="write the result here as Parquet instead of showing its first rows")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -27,7 +27,7 @@ def train_name_extractor(paired: DataFrame) -> Classifier:
     )
     in_name = (F.col("place") - F.col("first")).between(0, F.col("length") - 1)
     examples = _per_token(turns).withColumn("label", F.coalesce(in_name, F.lit(False)))
-    return Classifier.train(examples, shrinkage=1.0, hash_bits=15)
+    return Classifier.train(examples, shrinkage=0.3, hash_bits=15)
 
 
 def extract_names(classifier: Classifier, live: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def extract_names(classifier: Classifier, live: DataFrame) -> DataFrame:
 
 def _per_token(turns: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per token, with its ``place``, its ``piece`` of the text and its features."""
-    margin = F.array_repeat(F.struct(F.lit(0).alias("word"), F.lit(0).alias("shape")), _REACH)
+    margin = F.array_repeat(F.struct(*(F.lit(-1).alias(part) for part in ("word", "shape", "size"))), _REACH)
     described = turns.withColumn("pieces", pieces("text")).withColumn(
         "tokens", F.concat(margin, F.transform("pieces", _describe), margin)
     )
@@ -68,12 +68,14 @@ def _per_token(turns: DataFrame) -> DataFrame:
         "words before": at("word", -2, -1),
         "word after": at("word", 1),
         "shapes": at("shape", -1, 0, 1),
-        "first of a name": at("word", -2, -1) + at("shape", 0),
-        "second of a name": at("word", -3, -2) + at("shape", -1, 0),
-        "second after a cue": at("word", -2) + at("shape", -1, 0),
-        "third after a cue": at("word", -3) + at("shape", -2, -1, 0),
-        "last but one": at("shape", 0, 1) + at("word", 2),
-        "last but two": at("shape", 0, 1, 2) + at("word", 3),
+        "shape": at("shape", 0),
+        "first of a name": at("word", -2, -1) + at("size", 0),
+        "second of a name": at("word", -3, -2) + at("size", -1, 0),
+        "second after a cue": at("word", -2) + at("size", -1, 0),
+        "third after a cue": at("word", -3) + at("size", -2, -1, 0),
+        "last of a name": at("size", -1, 0) + at("word", 1),
+        "last but one": at("size", 0, 1) + at("word", 2),
+        "last but two": at("size", 0, 1, 2) + at("word", 3),
     }
     kept = [name for name in turns.columns if name != "text"]
     features = F.array(*(feature(name, *values) for name, values in views.items()))
@@ -81,9 +83,10 @@ def _per_token(turns: DataFrame) -> DataFrame:
 
 
 def _describe(piece: Column) -> Column:
-    """A token's word and its shape, as hashes, since they are only ever compared."""
+    """A token's word and shape, as hashes, and whether it is a single character, short or long."""
     shapes = {"email": "@", "capital": r"\A\s*\p{Lu}", "small": r"\A\s*\p{Ll}", "letter": r"\p{L}", "number": "[0-9]"}
     token = trim(piece)
     shape = first_that_applies({name: piece.rlike(pattern) for name, pattern in shapes.items()}, otherwise=token)
     word = F.when(piece.rlike("[@0-9]"), generalised(token)).otherwise(F.lower(token))
-    return F.struct(F.hash(word).alias("word"), F.hash(shape).alias("shape"))
+    size = F.when(F.length(token) > 5, 2).when(F.length(token) > 1, 1).otherwise(0)
+    return F.struct(F.hash(word).alias("word"), F.hash(shape).alias("shape"), size.alias("size"))

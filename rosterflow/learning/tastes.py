@@ -31,9 +31,10 @@ def segment_members(views: DataFrame, as_of: date, segments: int = 4, seed: int
         segmented = members.withColumn("segment", F.lit(0))
     else:
         means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=seed)
-        # One sorted partition makes the random start, and so the segments, independent of the input's layout.
-        sample = points.coalesce(1).sortWithinPartitions("point").withColumn("features", array_to_vector("point"))
-        segmented = means.fit(sample).transform(members.withColumn("features", array_to_vector("point")))
+        # At most 31 sets of goals times 101 ages. As one sorted partition they give the same random start, and so
+        # the same segments, however the input is laid out.
+        weighted = points.coalesce(1).sortWithinPartitions("point").withColumn("features", array_to_vector("point"))
+        segmented = means.fit(weighted).transform(members.withColumn("features", array_to_vector("point")))
     return segmented.select("id", goal_text("goals").alias("goals"), "age", "segment")
 
 

@@ -23,7 +23,8 @@ from rosterflow.operators.skew import lookup
 from rosterflow.sources.folders import materialize
 
 # The keys on which each field can agree, from loose to strict. Agreeing on one implies agreeing on those before.
-AGREEMENT_KEYS = {"email": ("likely_mailbox", "mailbox"), "name": ("name",), "birth_date": ("born",)}
+AGREEMENT_KEYS = {"email": ("likely_mailbox", "mailbox"), "name": ("likely_name", "name"), "birth_date": ("born",)}
+_SPELLED_KEYS = ("mailbox", "name")
 _LEVELS = tuple(2 + len(keys) for keys in AGREEMENT_KEYS.values())
 
 _PLAIN_LETTERS = {
@@ -50,7 +51,8 @@ def link_people(sources: Mapping[str, DataFrame], threshold: float = 0.9, placeh
     records = materialize(
         stacked(*(_normalised(rows).withColumn("source", F.lit(source)) for source, rows in sources.items()))
     )
-    keyed = materialize(_with_likely_mailbox(_without_placeholders(records, placeholder_users), records))
+    corrections = _corrections(records)
+    keyed = materialize(_with_likely_spellings(_without_placeholders(records, placeholder_users), corrections))
 
     pairs = match_model.exact_counts(_pairs_reaching_each_pattern(keyed))
     probability = match_model.match_probabilities(pairs)
@@ -91,20 +93,26 @@ def _without_placeholders(records: DataFrame, max_users: int) -> DataFrame:
     masked = records
     for key, user in ((["mailbox"], "name"), (["name", "born"], "mailbox")):
         users = records.dropna(subset=key).groupBy(*key).agg(F.count_distinct(user).alias("users"))
-        marked = lookup(masked, users.where(F.col("users") > max_users), key, spread_by=["record_id"])
+        marked = lookup(masked, materialize(users.where(F.col("users") > max_users)), key, spread_by=["record_id"])
         masked = null_unless(marked, F.isnull("users"), key).drop("users")
     return masked
 
 
-def _with_likely_mailbox(rows: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the most used mailbox within one typing error of the row's own, under which its misspellings meet."""
-    uses = materialize(records.where(F.isnotnull("mailbox")).groupBy("mailbox").agg(F.count("*").alias("uses")))
-    neighbours = both_ways(one_edit_pairs(uses, "mailbox")).toDF("mailbox", "spelling")
-    spellings = stacked(
-        neighbours.join(uses.toDF("spelling", "uses"), "spelling"), uses.withColumn("spelling", F.col("mailbox"))
-    )
-    likely = spellings.groupBy("mailbox").agg(F.max(F.struct("uses", "spelling"))["spelling"].alias("likely_mailbox"))
-    return lookup(rows, likely, ["mailbox"], spread_by=["record_id"])
+def _corrections(records: DataFrame) -> DataFrame:
+    """For each mailbox or name that has a look-alike, the most used spelling within one typing error of it."""
+    spellings = records.select(F.explode(F.array(*_SPELLED_KEYS)).alias("spelling")).dropna()
+    uses = materialize(spellings.groupBy("spelling").count())
+    neighbours = both_ways(one_edit_pairs(uses, "spelling"))
+    options = neighbours.select("one", F.explode(F.array("one", "other")).alias("spelling")).join(uses, "spelling")
+    return materialize(options.groupBy("one").agg(F.max(F.struct("count", "spelling"))["spelling"].alias("likely")))
+
+
+def _with_likely_spellings(records: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Add the keys under which the misspellings of a mailbox, and of a name, meet."""
+    for key in _SPELLED_KEYS:
+        corrected = lookup(records, corrections.toDF(key, "likely"), [key], spread_by=["record_id"])
+        records = corrected.withColumn(f"likely_{key}", F.coalesce("likely", key)).drop("likely")
+    return records
 
 
 def _pattern_key(pattern: match_model.Pattern) -> Column:

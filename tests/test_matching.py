@@ -80,6 +80,7 @@ def made_up_records(people):
         for source in draw.sample(["member", "api", "agent", "chat"], draw.choice([1, 1, 2, 3])):
             emails = [email] * 6 + [email.upper(), email.replace("@", "+x@"), email[1:], f"{word()}@example.org"]
             names = [f"{first} {last}"] * 6 + [f"{last}, {first}", f"{first} X {last}".replace("e", "é"), None]
+            names += [f"{first}x {last}"]
             sent_email = draw.choice([*emails, "nobody@example.com"])
             yield source, f"{person}/{source}", sent_email, draw.choice(names), None if source == "api" else born
 

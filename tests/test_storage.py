@@ -96,3 +96,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folders.shared_folder(session)
+
+
+def test_a_single_machine_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    assert folders.shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith(str(tmp_path))
