@@ -30,7 +30,9 @@ def segment_members(views: DataFrame, as_of: date, segments: int = 4, seed: int
     if points.isEmpty():
         segmented = members.withColumn("segment", F.lit(0))
     else:
-        means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=seed)
+        # The default solver fails when there are fewer points than segments, and few seeding steps can miss one.
+        means = KMeans(k=segments, solver="row", initSteps=segments, maxIter=100, seed=seed)
+        means.setWeightCol("count").setPredictionCol("segment")
         # At most 31 sets of goals times 101 ages. As one sorted partition they give the same random start, and so
         # the same segments, however the input is laid out.
         weighted = points.coalesce(1).sortWithinPartitions("point").withColumn("features", array_to_vector("point"))

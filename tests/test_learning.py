@@ -1,15 +1,17 @@
 """Models learn only from their training rows and predict only from their inputs. The altered rows are made up."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.learning.classifier import Classifier
+from rosterflow.learning.tastes import segment_members
+from rosterflow.operators.codec import member_views
 from rosterflow.plans import models
 from tests.awkward import write_tables
-from tests.builders import intent
+from tests.builders import NOW, frame, intent, member
 from tests.helpers import rows_of
 
 
@@ -72,6 +74,14 @@ def test_a_goal_is_scored_without_knowing_whether_it_is_held(before_and_after):
     assert_same_predictions(*(run.where("goal = 'EAT_WELL'") for run in runs), "id", "score")
 
 
+@pytest.mark.parametrize("points", [1, 3, 4, 5])
+def test_few_points_use_as_many_segments_as_they_can(spark, points):
+    tastes = [("EAT_WELL", 1990), ("EAT_WELL", 1991), ("EAT_WELL", 1960), ("MOVE_MORE", 1990), ("MOVE_MORE", 1991)]
+    members = [member(goals=goals, date_of_birth=date(year, 1, 1)) for goals, year in tastes[:points]] * 3
+    segments = segment_members(member_views(frame(spark, "members", members), NOW.date()), NOW.date())
+    assert len(set(rows_of(segments, "segment"))) == min(points, 4)
+
+
 def test_a_classifier_with_one_class_gives_probabilities_and_survives_saving(spark, tmp_path):
     rows = spark.range(20).select("id", F.array(F.lit("x")).alias("features"), F.lit(False).alias("label"))
     classifier = Classifier.train(rows, shrinkage=1.0)
