@@ -71,7 +71,7 @@ def decide_member_calls(
 
     unborn = is_not_past("date_of_birth", utc_date("ts"))
     attempts = calls.where(onboards & is_ok() & ~unborn).select("member_id", order)
-    facts = _one_row_per_member(stacked(known, _first_onboardings(attempts, known, exists, order)))
+    facts = _with_first_onboarding(known, attempts, exists, order)
 
     onboarded = F.col("_onboarded")
     checks = {
@@ -114,14 +114,12 @@ def _mark_admitted(registrations: DataFrame, admissions: DataFrame, order: str)
     )
 
 
-def _first_onboardings(attempts: DataFrame, known: DataFrame, exists: Column, order: str) -> DataFrame:
+def _with_first_onboarding(known: DataFrame, attempts: DataFrame, exists: Column, order: str) -> DataFrame:
+    """Add to each known member ``_onboarded``, the order of the first valid attempt that finds them waiting."""
     waiting = known.where(F.col("member_status") != ONBOARDED)
     eligible = lookup(attempts, waiting, ["member_id"], spread_by=[order], how="inner").where(exists)
-    return eligible.groupBy("member_id").agg(F.min(order).alias("_onboarded"))
-
-
-def _one_row_per_member(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("member_id").agg(*(F.max(name).alias(name) for name in facts.drop("member_id").columns))
+    facts = stacked(known, eligible.select("member_id", F.col(order).alias("_onboarded")))
+    return facts.groupBy("member_id").agg(*(F.min(name).alias(name) for name in facts.drop("member_id").columns))
 
 
 def _keep_profile(outcomes: DataFrame, onboarded: Column) -> DataFrame:

@@ -97,6 +97,7 @@ def repair_stranded_signups(
     intents = ingest.ingest_intents(tables.read(TASKS))
     stranded = materialize(lifecycle.repair_stranded_signups(tables.members(), intents, id_prefix))
     body = to_document(F.split("goals", ",").alias("goals"), F.col("date_of_birth").alias("dateOfBirth"))
+    # Each request takes the number and the time of the retry whose profile it carries.
     requests = stranded.where(F.isnotnull("repair_seq")).select(
         F.col("repair_seq").alias("seq"), "ts", F.lit(ONBOARD).alias("kind"), "member_id", body.alias("body")
     )
