@@ -27,6 +27,10 @@ _LATEST_MENTIONS = ", ".join(
     f"last_value(nullif(regexp_extract(text, '{pattern}', 1), '') IGNORE NULLS) OVER {_SO_FAR} AS {name}"
     for name, pattern in _MENTIONS.items()
 )
+_GOALS_NAMED = ", ".join(
+    f"if(bool_or(contains(wording, '{phrase}')) OVER {_SO_FAR}, upper(replace('{phrase}', ' ', '_')), NULL)"
+    for phrase in ("sleep better", "move more", "eat well", "stress less", "build strength")
+)
 
 RULE_INTENTS = f"""
 WITH worded AS (
@@ -34,10 +38,7 @@ WITH worded AS (
               AS wording
     FROM ({_LIVE_TURNS})
 ), gathered AS (
-    SELECT conv_id, turn, ts, {_LATEST_MENTIONS},
-           flatten(list(list_filter({sql.CATALOGUE}, lambda it: contains(wording, lower(replace(it, '_', ' ')))))
-                   OVER {_SO_FAR}) AS named
-    FROM worded
+    SELECT conv_id, turn, ts, {_LATEST_MENTIONS}, [{_GOALS_NAMED}] AS named FROM worded
 )
 SELECT * EXCLUDE (named), {sql.goal_set("named")} AS goals, {sql.missing_fields()} AS missing_info FROM gathered"""
 
