@@ -62,7 +62,10 @@ class BatchLog:
         earlier = self.batches(before)
         if not earlier:
             return rows
-        recent = self.load(earlier.values()).where(F.col(key[0]) >= rows.select(F.min(key[0])).scalar())
+        (lowest,) = rows.agg(F.min(key[0])).first()
+        recent = self.load(earlier.values()).where(F.col(key[0]) >= F.lit(lowest))
+        if recent.isEmpty():
+            return rows
         repeats = recent.join(rows.select(*key), list(key), "left_semi")
         return rows.join(repeats, list(key), "left_anti")
 

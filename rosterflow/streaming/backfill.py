@@ -16,7 +16,7 @@ def backfill(job: StreamJob, tables: Tables, batches: int) -> DataFrame:
     """Deliver the job's feeds to its inbox batch by batch, run it after each delivery, and return its result.
 
     An archive's files are in no particular order, while the jobs need their rows in order of arrival. A
-    backfill that was stopped carries on when it is called again with the same number of batches.
+    backfill that was stopped carries on when it is called again with the same tables and number of batches.
     """
     inbox = job.output.path("inbox")
     parts = {feed: consecutive_batches(tables, feed, batches) for feed in job.feeds}
