@@ -14,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow import codes
 from rosterflow.functions import identity
+from rosterflow.functions.checks import first_that_applies
 from rosterflow.matching import match_model
 from rosterflow.matching.components import connected_components, edges_by_shared_keys
 from rosterflow.matching.edits import both_ways, one_edit_pairs
@@ -73,15 +75,15 @@ def link_people(sources: Mapping[str, DataFrame], threshold: float = 0.9, placeh
 
 def _normalised(rows: DataFrame) -> DataFrame:
     """Add the mailbox, the birth date as text, and the first and last word of the name, unaccented and sorted."""
-    plain = F.translate(F.lower("full_name"), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    cleaned = rows.withColumns(
-        {"email": identity.clean_email("email"), "words": F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]+"), 0)}
-    )
+    cleaned = rows.withColumns({"email": identity.clean_email("email"), "full_name": identity.clean_name("full_name")})
+    valid_name = F.when(first_that_applies(identity.name_checks("full_name")) == codes.OK, F.lower("full_name"))
+    plain = F.translate(valid_name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    worded = cleaned.withColumn("words", F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]+"), 0))
     ends = F.sort_array(F.array(F.get("words", 0), F.try_element_at("words", F.lit(-1))))
-    return cleaned.select(
+    return worded.select(
         F.col("record_id").cast("string"),
         "email",
-        identity.clean_name("full_name").alias("full_name"),
+        "full_name",
         "date_of_birth",
         F.when(identity.is_valid_email("email"), identity.mailbox("email")).alias("mailbox"),
         F.nullif(F.array_join(ends, " "), F.lit("")).alias("name"),
@@ -117,11 +119,13 @@ def _with_likely_spellings(records: DataFrame, corrections: DataFrame) -> DataFr
 
 def _pattern_key(pattern: match_model.Pattern) -> Column:
     """A text that two records share exactly if they reach the pattern; null where a field that it needs is missing."""
-    parts = ["''"]
+    parts = []
     for keys, level in zip(AGREEMENT_KEYS.values(), pattern, strict=True):
-        if level > 0:
-            parts += [keys[level - 2] if level > 1 else f"left({keys[0]}, 0)", "'\t'"]
-    return F.expr(f"concat({', '.join(parts)})")
+        if level == 1:
+            parts.append(F.when(F.isnotnull(keys[0]), "present\t"))
+        elif level > 1:
+            parts += [keys[level - 2], F.lit("\t")]
+    return F.concat(*parts)
 
 
 def _lacks_fields_of(pattern: match_model.Pattern) -> Column:

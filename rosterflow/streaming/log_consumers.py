@@ -143,10 +143,10 @@ class DeadlineStream(StreamJob):
         self.verdicts = MergedTable(spark, self.output.path("verdicts"), _VERDICTS, ["member_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return logged_events(stream)
+        return logged_events(stream).select("member_id", "event_type", "occurred_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        news = self.steps.append(batch, rows)
+        news = self.steps.append(batch, rows.distinct())
         history = self.steps.read(before=batch + 1)
         is_past = F.col("deadline") < history.select(F.max("occurred_at")).scalar()
         expired = self.verdicts.read(before=batch).where((F.col("verdict") == "pending") & is_past)
