@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.analytics import chats as reports
+from rosterflow.domain import ID_PREFIX
 from rosterflow.functions.profile import goal_text
 from rosterflow.operators import conversations, extraction, lifecycle, model_calls, routing
 from rosterflow.schemas import TURN_KEY
@@ -48,11 +49,11 @@ def route_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed_turns(Tables(spark, data_dir)).select(*TURN_KEY, "route", "follow_up", "payload")
 
 
-def conversation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversation_outcomes(spark: SparkSession, data_dir: str, id_prefix: str = ID_PREFIX) -> DataFrame:
     """How each chat ended, how many turns it took, and what was still missing."""
     tables = Tables(spark, data_dir)
     routed = materialize(routed_turns(tables).drop("text", "follow_up", "payload"))
-    signups = lifecycle.register_and_onboard(tables.members(), routing.hand_offs(routed), order="position")
+    signups = lifecycle.register_and_onboard(tables.members(), routing.hand_offs(routed), id_prefix, order="position")
     return reports.conversation_outcomes(tables.delivered(TURNS), routed, signups.outcomes)
 
 

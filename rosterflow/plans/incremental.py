@@ -70,41 +70,61 @@ def follow(
 
 
 def update_member_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REQUEST_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = REQUEST_BATCHES,
+    id_prefix: str = ID_PREFIX,
 ) -> DataFrame:
     """The member table after the whole request log has been applied to it in batches."""
-    return _apply_request_log(Tables(spark, data_dir), Output(spark, output_dir), batches).members.read()
+    return _apply_request_log(Tables(spark, data_dir), Output(spark, output_dir), batches, id_prefix).members.read()
 
 
 def publish_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REQUEST_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = REQUEST_BATCHES,
+    id_prefix: str = ID_PREFIX,
 ) -> DataFrame:
     """The event log after the whole request log has been applied in batches: one event per accepted command."""
-    return _apply_request_log(Tables(spark, data_dir), Output(spark, output_dir), batches).events.read()
+    return _apply_request_log(Tables(spark, data_dir), Output(spark, output_dir), batches, id_prefix).events.read()
 
 
 def stream_commands(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    id_prefix: str = ID_PREFIX,
 ) -> DataFrame:
     """The outcome of each streamed registration and onboarding, with the status that its member ends up in."""
     tables = Tables(spark, data_dir)
-    return backfill(signups.CommandStream(spark, tables.members(), output_dir), tables, batches)
+    return backfill(signups.CommandStream(spark, tables.members(), output_dir, id_prefix), tables, batches)
 
 
 def stream_agent_tasks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    id_prefix: str = ID_PREFIX,
 ) -> DataFrame:
     """The members that the stream of agent tasks creates."""
     tables = Tables(spark, data_dir)
-    return backfill(signups.AgentTaskStream(spark, tables.members(), output_dir), tables, batches)
+    return backfill(signups.AgentTaskStream(spark, tables.members(), output_dir, id_prefix), tables, batches)
 
 
 def stream_chat_signup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    id_prefix: str = ID_PREFIX,
 ) -> DataFrame:
     """The members that chats create when turns and the model's replies arrive as two streams."""
     tables = Tables(spark, data_dir)
-    return backfill(chats.ChatSignupStream(spark, tables.members(), output_dir), tables, batches)
+    return backfill(chats.ChatSignupStream(spark, tables.members(), output_dir, id_prefix), tables, batches)
 
 
 def stream_intake(
@@ -162,11 +182,11 @@ def stream_request_bursts(
     return backfill(bursts.BurstStream(spark, output_dir), Tables(spark, data_dir), batches)
 
 
-def _apply_request_log(tables: Tables, output: Output, batches: int) -> MemberStore:
+def _apply_request_log(tables: Tables, output: Output, batches: int, id_prefix: str) -> MemberStore:
     inbox = BatchLog(tables.spark, output.path("inbox"), REQUESTS.schema)
     for batch, rows in enumerate(consecutive_batches(tables, REQUESTS, batches)):
         inbox.append(batch, rows)
-    return _apply_folders(inbox.folder, tables.path("members"), output, ID_PREFIX)
+    return _apply_folders(inbox.folder, tables.path("members"), output, id_prefix)
 
 
 def _apply_folders(requests_dir: str, members_path: str, output: Output, id_prefix: str) -> MemberStore:

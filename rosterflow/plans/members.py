@@ -15,8 +15,12 @@ from rosterflow.sources.output import Output
 from rosterflow.sources.tables import LOG_LINES, SAVES, Tables
 
 
-def scan_members(spark: SparkSession, data_dir: str, jdbc_url: str | None = None, table: str = "member") -> DataFrame:
+def scan_members(
+    spark: SparkSession, data_dir: str | None = None, jdbc_url: str | None = None, table: str = "member"
+) -> DataFrame:
     """The member table exactly as stored, from the data folder or a database; fails if its schema does not match."""
+    if (data_dir is None) == (jdbc_url is None):
+        raise ValueError("Give either data_dir or jdbc_url")
     if jdbc_url:
         return member_sources.scan_members(spark, member_sources.MemberDatabase(jdbc_url, table))
     return Tables(spark, data_dir).members()

@@ -28,14 +28,14 @@ def request_outcomes_daily(spark: SparkSession, data_dir: str, id_prefix: str =
     return traffic.request_outcomes_daily(outcomes)
 
 
-def rejection_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_spikes(spark: SparkSession, data_dir: str, id_prefix: str = ID_PREFIX) -> DataFrame:
     """Refused registrations hour by hour, flagging jumps such as somebody probing for members' addresses."""
-    return traffic.rejection_spikes(_registration_outcomes(Tables(spark, data_dir)))
+    return traffic.rejection_spikes(_registration_outcomes(Tables(spark, data_dir), id_prefix))
 
 
-def registration_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+def registration_retries(spark: SparkSession, data_dir: str, id_prefix: str = ID_PREFIX) -> DataFrame:
     """Each email that was submitted more than once, with its attempts before and after admission."""
-    return traffic.registration_retries(materialize(_registration_outcomes(Tables(spark, data_dir))))
+    return traffic.registration_retries(materialize(_registration_outcomes(Tables(spark, data_dir), id_prefix)))
 
 
 def stalled_members(
@@ -108,6 +108,6 @@ def approx_email_taken(spark: SparkSession, data_dir: str, output_dir: str | Non
     return email_filter.screen_emails(with_valid_email(tables.email_checks()).drop("ts"), summary)
 
 
-def _registration_outcomes(tables: Tables) -> DataFrame:
+def _registration_outcomes(tables: Tables, id_prefix: str) -> DataFrame:
     registrations = ingest.ingest_registrations(tables.requests(REGISTER))
-    return lifecycle.register_members(tables.members(), registrations).outcomes
+    return lifecycle.register_members(tables.members(), registrations, id_prefix).outcomes

@@ -44,7 +44,10 @@ class MemberDatabase:
         return spark.read.jdbc(self.url, self.table, predicates=self._id_ranges(), properties=dict(self.properties))
 
     def save(self, members: DataFrame) -> None:
-        """Insert the members, leaving the rows that are there alone."""
+        """Insert the members, leaving the rows that are there alone.
+
+        Ids are sent as text, which PostgreSQL accepts for a UUID column given the property ``stringtype=unspecified``.
+        """
         writer = require_stored_layout(members).write.option("numPartitions", self.connections)
         writer.jdbc(self.url, self.table, mode="append", properties=dict(self.properties))
 

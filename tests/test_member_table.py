@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators import codec, events, saves
 from rosterflow.operators.frames import accepted
+from rosterflow.plans import members as jobs
 from rosterflow.sources.members import MemberDatabase, MemberFiles, SchemaMismatch, scan_members
 from rosterflow.sources.tables import SAVES, Tables
 from tests.builders import ADA, ADA_ID, NOW, frame, member
@@ -44,6 +45,7 @@ def test_a_database_gives_back_what_was_saved(spark, sample, connections):
     scanned = scan_members(spark, database)
     assert scanned.select(F.spark_partition_id()).distinct().count() == connections
     assert_same_rows(rows_of(scanned), rows_of(sample.members()))
+    assert_same_rows(rows_of(jobs.scan_members(spark, jdbc_url=url)), rows_of(scanned))
 
 
 def test_further_columns_and_their_order_do_not_matter(spark, sample, tmp_path):
