@@ -9,6 +9,14 @@ from rosterflow.session import build_session
 
 pytest.register_assert_rewrite("tests.helpers", "tests.tolerances")
 
+# Thousands of queries on a few rows each spend their time compiling code and allocating pages, not on the rows.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+FOR_TINY_TABLES = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,13 +25,14 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={scratch}/derby.log",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "2",
             # Far from UTC, with a half-hour offset and daylight saving, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
+            **FOR_TINY_TABLES,
         }
     )
     session.sparkContext.setLogLevel("ERROR")
