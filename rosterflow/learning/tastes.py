@@ -18,10 +18,11 @@ _OLDEST = 100
 _YEARS_PER_GOAL = 50
 
 
-def segment_members(views: DataFrame, as_of: date, segments: int = 4, seed: int = 0) -> DataFrame:
+def segment_members(views: DataFrame, as_of: date, segments: int = 4, starts: int = 3) -> DataFrame:
     """Divide the members who have goals into segments of similar goals and age, by k-means.
 
-    There are only a few thousand different points, so k-means runs on those, weighted by their members.
+    There are only a few thousand different points, so k-means runs on those, weighted by their members. One random
+    start can end in a poor optimum, so the best of several ``starts`` is kept.
     """
     held = (F.array_contains("goals", goal).cast("double") for goal in GOAL_BITS)
     age = F.least(F.coalesce("age", F.lit(_AGE_IF_UNKNOWN)), F.lit(_OLDEST)) / _YEARS_PER_GOAL
@@ -31,12 +32,14 @@ def segment_members(views: DataFrame, as_of: date, segments: int = 4, seed: int
         segmented = members.withColumn("segment", F.lit(0))
     else:
         # The default solver fails when there are fewer points than segments, and few seeding steps can miss one.
-        means = KMeans(k=segments, solver="row", initSteps=segments, maxIter=100, seed=seed)
+        means = KMeans(k=segments, solver="row", initSteps=segments, maxIter=100)
         means.setWeightCol("count").setPredictionCol("segment")
-        # At most 31 sets of goals times 101 ages. As one sorted partition they give the same random start, and so
+        # At most 31 sets of goals times 101 ages. As one sorted partition they give the same random starts, and so
         # the same segments, however the input is laid out.
         weighted = points.coalesce(1).sortWithinPartitions("point").withColumn("features", array_to_vector("point"))
-        segmented = means.fit(weighted).transform(members.withColumn("features", array_to_vector("point")))
+        fits = (means.setSeed(seed).fit(weighted) for seed in range(starts))
+        best = min(fits, key=lambda fit: fit.summary.trainingCost)
+        segmented = best.transform(members.withColumn("features", array_to_vector("point")))
     return segmented.select("id", goal_text("goals").alias("goals"), "age", "segment")
 
 
