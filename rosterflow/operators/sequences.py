@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterflow.operators.frames import stacked
-from rosterflow.operators.skew import dealt_out, hot_key_parts, lookup
+from rosterflow.operators.skew import dealt_out, hot_key_parts, hot_key_rows, lookup
 from rosterflow.sources.folders import materialize
 
-# The session setting for the number of rows above which a key is cut into slices.
-HOT_KEY_ROWS = "spark.rosterflow.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 20_000
 _CANDIDATES_PER_CUT = 16
 
 
@@ -80,7 +77,7 @@ def running(rows: DataFrame, key: str, order: str, folds: Mapping[str, Fold]) ->
     Looks at the key and order columns at once, to learn whether any key is hot.
     """
     valued = rows.withColumns({name: fold.value for name, fold in folds.items()})
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    limit = hot_key_rows(rows.sparkSession)
     # No key has more rows than there are order values, and finding their range takes no shuffle of the keys.
     low, high = rows.agg(F.min(order), F.max(order)).first()
     if low is None or high - low < limit or _hot_keys(rows, key, limit).isEmpty():

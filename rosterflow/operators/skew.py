@@ -7,13 +7,22 @@ does not split them when the other side of the join is an aggregate, which it us
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The session setting for the number of rows above which a key counts as hot.
+HOT_KEY_ROWS = "spark.rosterflow.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 20_000
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 _PARTS_PER_PARTITION = 4
 _COPIES_PER_BLOCK = 10_000
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is split."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_key_parts(spark: SparkSession) -> int:
     """Into how many parts a hot key is split: enough for every shuffle partition to get a few."""
     return _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -39,15 +48,31 @@ def lookup(
 ) -> DataFrame:
     """Join rows, whose keys may be hot or null, to a table that has one row per key, or a few.
 
-    A table within the broadcast threshold is broadcast. Otherwise the rows are salted by ``spread_by``,
-    columns that vary within a key. The table's rows are copied only for the salts that occur, so a cold key
-    costs one copy, and a key that nobody asks for costs none.
+    A table within the broadcast threshold is broadcast, and rows within it cut the table down before it is
+    shuffled. Otherwise the keys are counted at once. The rows of hot and null keys are salted by ``spread_by``,
+    columns that vary within a key, and only the table's rows for the hot keys are copied.
     """
+    keys = list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), hot_key_parts(rows.sparkSession)))
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), keys, how)
+    if fits_broadcast(rows):
+        return rows.join(table.join(F.broadcast(rows.select(*keys)), keys, "left_semi"), keys, how)
+    parts = hot_key_parts(rows.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    is_hot = key_hash.isin(_hottest(rows, key_hash, parts))
+    is_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    salted = rows.withColumn("_salt", F.when(is_hot | is_null, F.pmod(F.hash(*spread_by), parts)).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, parts - 1).otherwise(0))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hottest(rows: DataFrame, key_hash: Column, at_most: int) -> list[int]:
+    """The hashes of the hot keys, judged by a sample. A key that is left out has under 1/``at_most`` of the rows."""
+    limit = hot_key_rows(rows.sparkSession)
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    counts = rows.select(key_hash.alias("key")).sample(share, seed=0).groupBy("key").count()
+    hottest = counts.where(F.col("count") > limit * share).orderBy(F.desc("count")).limit(at_most)
+    return [row.key for row in hottest.collect()]
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from rosterflow.cli import jobs
-from rosterflow.operators.sequences import HOT_KEY_ROWS
+from rosterflow.operators.skew import HOT_KEY_ROWS
 from rosterflow.plans import (
     chats_sql,
     fields_sql,
