@@ -23,6 +23,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder that this run has written its final name, which must be free."""
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(f"Cannot write {new_path}, since something else is there")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a one-machine session may leave it unset."""
     context = spark.sparkContext

@@ -1,8 +1,11 @@
 """The folder into which one run of a job writes its tables."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.sources.folders import fresh_folder, write_table
+from rosterflow.sources.folders import find, fresh_folder, rename, write_table
 
 
 class Output:
@@ -23,6 +26,18 @@ class Output:
         """Write a Parquet table and return it as read back."""
         return write_table(rows, self.path(name))
 
+    def finish(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The named table as an earlier run finished it, or else as it is made and written now.
+
+        It is written under another name and renamed once whole, so a run that dies leaves nothing in the way.
+        """
+        if not find(self.spark, self.path(name), "_SUCCESS"):
+            attempt = self.path(f"_{name}-{uuid.uuid4().hex}")
+            schema = write_table(make(), attempt).schema
+            rename(self.spark, attempt, self.path(name))
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a Parquet table and return all of it as read back."""
         return write_table(rows, self.path(name), mode="append")
