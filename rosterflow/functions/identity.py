@@ -8,8 +8,9 @@ from rosterflow.domain import MAX_LENGTHS
 from rosterflow.functions.checks import Checks, first_that_applies
 from rosterflow.functions.text import ColumnOrName, matches, trim_to_null, utf16_length
 
-# The accepted shapes of an email address and of a member id.
-EMAIL_PATTERN = r"[^@\s]+@[^@\s]+\.[^@\s]+"
+# The accepted shapes of an email address and of a member id. An address has one @, no white space, and a dot inside
+# its domain. The pattern settles for the first such dot and never backtracks, so it is linear on any input.
+EMAIL_PATTERN = r"[^@\s]++@[^@\s][^@\s.]*+\.[^@\s]++"
 ID_PATTERN = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
 

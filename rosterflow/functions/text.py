@@ -47,7 +47,7 @@ def trim_to_null(text: ColumnOrName) -> Column:
 
 def split_trimmed(text: ColumnOrName) -> Column:
     """The trimmed, non-empty pieces of a comma-separated text, or null if the text is blank."""
-    return F.array_remove(F.split(trim_to_null(text), r"[\x00-\x20]*,[\x00-\x20]*"), "")
+    return F.array_remove(F.split(trim_to_null(text), r"(?:(?<![\x00-\x20])[\x00-\x20]++)?,[\x00-\x20]*+"), "")
 
 
 def utf16_length(text: ColumnOrName) -> Column:

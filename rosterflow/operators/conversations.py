@@ -38,8 +38,27 @@ def live_turns(turns: DataFrame, folds: Mapping[str, sequences.Fold] | None = No
     return marked.where(is_user_turn() & ~F.col("ends")).drop("speaker", "ends")
 
 
-def conversation_contexts(turns: DataFrame) -> DataFrame:
-    """Each live turn with the whole ``history`` up to it, in the two roles that a language model knows."""
+def conversation_contexts(turns: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Each live turn with the whole ``history`` up to it, in the two roles that a language model knows.
+
+    ``wanted`` narrows the result to the turns whose keys it holds once each. A history is built only for the turns
+    that get a row: all others first join the next such turn, as part of what is new there.
+    """
+    keys, asks = list(TURN_KEY), is_user_turn()
+    spoken = with_text(turns).select(*keys, "speaker", "text", "ends")
+    if wanted is not None:
+        spoken = spoken.join(wanted.select(*keys, F.lit(True).alias("wanted")), keys, "left")
+        asks &= F.isnotnull("wanted")
+    marked = sequences.running(
+        spoken, *keys, {"ends": sequences.greatest(F.col("ends")), "asked": sequences.total(asks)}, among=turns
+    )
     role = F.when(F.col("speaker") == ASSISTANT, "model").otherwise("user")
-    history = sequences.collected(F.struct(role.alias("role"), "text"))
-    return live_turns(turns, {"history": history}).select(*TURN_KEY, "history")
+    entries = F.sort_array(F.collect_list(F.struct("turn", F.struct(role.alias("role"), "text").alias("entry"))))
+    news = (
+        marked.where("NOT ends")
+        .groupBy("conv_id", F.col("asked") - asks.cast("int"))
+        .agg(F.max(F.when(asks, F.col("turn"))).alias("turn"), entries["entry"].alias("history"))
+        .select(*keys, "history")
+        .where(F.isnotnull("turn"))
+    )
+    return sequences.running(news, *keys, {"history": sequences.chained(F.col("history"))}, among=turns)

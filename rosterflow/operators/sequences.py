@@ -56,9 +56,9 @@ def bit_union(value: Column) -> Fold:
     return Fold(value, lambda name, window: F.bit_or(name).over(window))
 
 
-def collected(value: Column) -> Fold:
-    """The list of all values so far."""
-    return Fold(F.array(value), lambda name, window: F.flatten(F.collect_list(name).over(window)))
+def chained(values: Column) -> Fold:
+    """All lists so far, one after the other."""
+    return Fold(values, lambda name, window: F.flatten(F.collect_list(name).over(window)))
 
 
 def preceding(value: Column) -> Fold:
@@ -71,16 +71,20 @@ def following(value: Column) -> Fold:
     return replace(preceding(value), backwards=True)
 
 
-def running(rows: DataFrame, key: str, order: str, folds: Mapping[str, Fold]) -> DataFrame:
+def running(
+    rows: DataFrame, key: str, order: str, folds: Mapping[str, Fold], among: DataFrame | None = None
+) -> DataFrame:
     """Set one column per fold, computed over the rows of each key by ``order``, a whole number unique in its key.
 
-    Looks at the key and order columns at once, to learn whether any key is hot.
+    Looks at the key and order columns at once, to learn whether any key is hot. Where the rows are costly to
+    compute, it can look instead at a table that they are ``among``.
     """
+    among = rows if among is None else among
     valued = rows.withColumns({name: fold.value for name, fold in folds.items()})
     limit = hot_key_rows(rows.sparkSession)
     # No key has more rows than there are order values, and finding their range takes no shuffle of the keys.
-    low, high = rows.agg(F.min(order), F.max(order)).first()
-    if low is None or high - low < limit or _hot_keys(rows, key, limit).isEmpty():
+    low, high = among.agg(F.min(order), F.max(order)).first()
+    if low is None or high - low < limit or _hot_keys(among, key, limit).isEmpty():
         return _fold_rows(valued, [key], order, folds)
     sliced = _slice(materialize(valued), key, order, limit)
     seeded = dealt_out(stacked(sliced, _carry_ins(sliced, key, order, folds)), key, "_slice")
