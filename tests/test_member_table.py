@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterflow.operators import codec, events, saves
 from rosterflow.operators.frames import accepted
 from rosterflow.plans import members as jobs
+from rosterflow.plans.incremental import update_member_table
 from rosterflow.sources.members import MemberDatabase, MemberFiles, SchemaMismatch, scan_members
 from rosterflow.sources.tables import SAVES, Tables
 from tests.builders import ADA, ADA_ID, NOW, frame, member
@@ -60,6 +61,27 @@ def test_missing_and_mistyped_columns_are_named(spark, sample, tmp_path):
         scan_members(spark, MemberFiles(str(tmp_path / "members")))
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+@pytest.mark.parametrize(
+    ("column", "new_type"),
+    [("email", None), ("date_of_birth", None), ("onboarded_at", None), ("goals", "binary"), ("registered_at", "string")],
+)
+def test_one_odd_file_among_many_is_found(spark, sample, tmp_path, file_format, column, new_type):
+    members, files = sample.members(), MemberFiles(str(tmp_path / "members.parquet"), file_format)
+    members.withColumn("extra", F.lit(1)).write.save(f"{files.path}/load=1", file_format)
+    members.withColumn(column, F.when(F.lit(False), F.col(column))).write.save(f"{files.path}/load=3", file_format)
+    assert scan_members(spark, files).count() == 2 * members.count()
+
+    odd = members.withColumn(column, F.col(column).cast(new_type)) if new_type else members.drop(column)
+    odd.write.save(f"{files.path}/load=2", file_format)
+    with pytest.raises(SchemaMismatch, match=f"column {column} is {new_type or 'missing'}"):
+        scan_members(spark, files)
+    if file_format == "parquet":
+        with pytest.raises(SchemaMismatch, match=column):
+            update_member_table(spark, str(tmp_path), str(tmp_path / "output"))
+        assert not (tmp_path / "output").exists()
+
+
 def test_stored_goals_are_read_leniently_but_must_not_be_empty(spark):
     born = date(1990, 1, 1)
     stored = [member(goals=goals, date_of_birth=born) for goals in (" EAT_WELL, ,SLEEP_BETTER,", " ", ",")]
