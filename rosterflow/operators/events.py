@@ -50,13 +50,24 @@ def member_events(stored: DataFrame, as_of: date) -> DataFrame:
 
 
 def as_log_lines(events: DataFrame) -> DataFrame:
-    """One column, ``log_text``, with each event as the service prints it. An onboarding needs goals to be printed."""
+    """Each event as a line of the service's log, with its ``event_type``, ``member_id`` and a ``code``.
+
+    Lines are numbered in order of time, with gaps. The service cannot print an onboarding without goals, so that
+    event's line has no text, and the code GOALS_EMPTY.
+    """
     goals = F.concat(F.lit("goals=["), F.replace("goals", F.lit(","), F.lit(", ")), F.lit("]"))
-    payloads = events.withColumn("payload", F.coalesce(F.concat(F.lit("email="), "email"), goals))
+    payload = F.coalesce(F.concat(F.lit("email="), "email"), goals)
     # Decimals are printed in threes, as far as they are needed.
     time = F.regexp_replace(iso_instant("occurred_at"), r"(?:\.000)?000Z", "Z")
-    line = F.format_string(_EVENT_FORMAT, "event_type", "member_id", "payload", time)
-    return payloads.where(F.isnotnull("payload")).select(line.alias("log_text"))
+    line = F.format_string(_EVENT_FORMAT, "event_type", "member_id", payload, time)
+    return events.orderBy("occurred_at", "member_id", F.col("event_type") != MEMBER_REGISTERED).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("occurred_at").alias("logged_at"),
+        F.when(payload.isNotNull(), line).alias("log_text"),
+        "event_type",
+        "member_id",
+        F.when(payload.isNull(), codes.GOALS_EMPTY).otherwise(codes.OK).alias("code"),
+    )
 
 
 def event_lines(lines: DataFrame) -> DataFrame:

@@ -121,9 +121,12 @@ def member_events(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY
 def export_event_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = SNAPSHOT_DAY
 ) -> DataFrame:
-    """The member table's events as the service would have logged them, to refill a lost log. Writes ``event_log``."""
+    """The member table's events as the service would have logged them, to refill a lost log.
+
+    Writes ``service_logs.parquet``, so the output folder can serve the jobs that read the log as their data folder.
+    """
     lines = events.as_log_lines(member_events(spark, data_dir, as_of))
-    return Output(spark, output_dir).write_lines("event_log", lines)
+    return Output(spark, output_dir).write(f"{LOG_LINES.name}.parquet", lines)
 
 
 def parse_event_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,12 +198,14 @@ def member_events(data):
             yield "MemberOnboarded", view.id, None, ",".join(view.goals) or None, view.onboarded_at
 
 
-def export_event_log(data):
+def log_lines(data):
     for event_type, member_id, email, goals, at in member_events(data):
+        text = None
         if email or goals:
             payload = f"email={email}" if email else f"goals=[{goals.replace(',', ', ')}]"
             time = at.isoformat(timespec="milliseconds" if at.microsecond and at.microsecond % 1000 == 0 else "auto")
-            yield (f"Domain event: {event_type}[memberId={member_id}, {payload}, occurredAt={time[:-6]}Z]",)
+            text = f"Domain event: {event_type}[memberId={member_id}, {payload}, occurredAt={time[:-6]}Z]"
+        yield at, text, event_type, member_id, "OK" if text else "GOALS_EMPTY"
 
 
 def _parse_event(text):

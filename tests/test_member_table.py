@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.operators import codec, events, saves
+from rosterflow.operators import codec, saves
 from rosterflow.operators.frames import accepted
 from rosterflow.plans import members as jobs
+from rosterflow.plans.defaults import SNAPSHOT_DAY
 from rosterflow.plans.incremental import update_member_table
 from rosterflow.sources.members import MemberDatabase, MemberFiles, SchemaMismatch, scan_members
 from rosterflow.sources.tables import SAVES, Tables
@@ -118,10 +119,18 @@ def test_summaries(spark):
     assert rows_of(codec.member_summaries(views)) == [(ADA_ID, "Ada", "sleep better", welcome)]
 
 
-def test_parsing_undoes_logging(sample):
-    implied = events.member_events(sample.members(), TODAY).where("email IS NOT NULL OR goals IS NOT NULL")
-    parsed = events.parse_event_log(events.as_log_lines(implied))
-    assert_same_rows(rows_of(parsed, *implied.columns), rows_of(implied))
+def test_an_exported_log_is_read_back_and_lacks_only_what_it_flags(spark, data_root, tmp_path):
+    source, copy = str(data_root / "sf0.01"), str(tmp_path)
+    flagged = rows_of(jobs.export_event_log(spark, source, copy).where("code != 'OK'"), "member_id", "logged_at")
+    parsed = rows_of(jobs.parse_event_log(spark, copy).drop("line_id", "code"))
+    unprintable = [("MemberOnboarded", member_id, None, None, at) for member_id, at in flagged]
+    assert unprintable
+    assert_same_rows(parsed + unprintable, rows_of(jobs.member_events(spark, source)))
+
+    sound = codec.encode_members(accepted(codec.decode_members(Tables(spark, source).members(), SNAPSHOT_DAY)))
+    sound.where("(status = 'ONBOARDED') = (onboarded_at IS NOT NULL)").write.parquet(f"{copy}/members.parquet")
+    issues = [(member_id, "ONBOARDING_NOT_LOGGED") for member_id, _ in flagged]
+    assert_same_rows(rows_of(jobs.reconcile_event_log(spark, copy).where("issue != 'UNKNOWN_MEMBER'")), issues)
 
 
 def test_the_history_gives_the_table_as_of_any_save(sample):

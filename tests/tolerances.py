@@ -6,7 +6,7 @@ Each function is named after a job and takes the input ``Data`` and the job's ro
 import math
 from collections import Counter
 from datetime import UTC, datetime, timedelta
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 
@@ -175,3 +175,8 @@ def suggest_goals(data, rows):
         area = np.mean([area_under_curve([row[3:5] for row in scored]) for scored in held_out.values()])
         assert area >= 0.68
         return area
+
+
+def export_event_log(data, rows):
+    assert_same_rows([row[1:] for row in rows], members.log_lines(data))
+    assert all(one[0] < other[0] and one[1] <= other[1] for one, other in pairwise(sorted(rows)))
