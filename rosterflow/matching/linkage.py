@@ -3,6 +3,10 @@
 Every level of agreement is equality of some key. The pairs that reach a pattern of levels can therefore be
 counted from group sizes, over all pairs and without listing one. A model fitted to those counts says which
 patterns mean "same person", and each such pattern is again a key whose holders are joined up.
+
+Agreement on a common value weighs less. A mailbox that goes with many names is either one person with that many
+aliases, or a placeholder. So each name beyond a pair's own two multiplies the odds by the learned chance of one more
+alias, and likewise each further mailbox of a name or birth date. No value is dropped, and no count is a limit.
 """
 
 import unicodedata
@@ -20,15 +24,29 @@ from rosterflow.functions.checks import first_that_applies
 from rosterflow.matching import match_model
 from rosterflow.matching.components import connected_components, edges_by_shared_keys
 from rosterflow.matching.edits import both_ways, one_edit_pairs
-from rosterflow.operators.frames import null_unless, stacked
+from rosterflow.operators.frames import stacked
 from rosterflow.operators.skew import lookup
 from rosterflow.sources.folders import materialize
 
 # The keys on which each field can agree, from loose to strict. Agreeing on one implies agreeing on those before.
-AGREEMENT_KEYS = {"email": ("likely_mailbox", "mailbox"), "name": ("likely_name", "name"), "birth_date": ("born",)}
+AGREEMENT_KEYS = {
+    "email": ("likely_mailbox", "mailbox"),
+    "name": ("likely_name", "name", "whole_name"),
+    "birth_date": ("born",),
+}
 _SPELLED_KEYS = ("mailbox", "name")
 _LEVELS = tuple(2 + len(keys) for keys in AGREEMENT_KEYS.values())
 
+# How common a value is: the fields that it consists of, and the field whose distinct values count as its users.
+_USERS = {
+    "mailbox_users": (("email",), "name"),
+    "name_users": (("name",), "email"),
+    "birthday_users": (("birth_date",), "email"),
+    "person_users": (("name", "birth_date"), "email"),
+}
+# Pairs are counted in whole numbers, in which a record of rare values weighs this much.
+_FULL_WEIGHT = 1 << 20
+
 _PLAIN_LETTERS = {
     letter: parts[0]
     for letter in map(chr, range(0xC0, 0x250))
@@ -44,37 +62,36 @@ class Linkage:
     patterns: DataFrame
 
 
-def link_people(sources: Mapping[str, DataFrame], threshold: float = 0.9, placeholder_users: int = 50) -> Linkage:
-    """Link rows of ``record_id``, ``email``, ``full_name`` and ``date_of_birth``, given by the name of their source.
-
-    An email that goes with more than ``placeholder_users`` names identifies nobody, and neither does a name and
-    birth date that goes with that many emails. Such values count as missing.
-    """
+def link_people(sources: Mapping[str, DataFrame], threshold: float = 0.9) -> Linkage:
+    """Link rows of ``record_id``, ``email``, ``full_name`` and ``date_of_birth``, given by the name of their source."""
     records = materialize(
         stacked(*(_normalised(rows).withColumn("source", F.lit(source)) for source, rows in sources.items()))
     )
-    corrections = _corrections(records)
-    keyed = materialize(_with_likely_spellings(_without_placeholders(records, placeholder_users), corrections))
+    keyed = materialize(_with_users(materialize(_with_likely_spellings(records, _corrections(records)))))
+
+    pairs = (match_model.exact_counts(_pairs_reaching_each_pattern(keyed)) / _FULL_WEIGHT**2).astype(float)
+    log_odds = match_model.match_log_odds(pairs)
+    links = match_model.linking_margins(log_odds, pairs, threshold)
+    incomplete = match_model.incomplete_margins(log_odds, links, threshold)
+    alias_costs = dict(zip(AGREEMENT_KEYS, match_model.alias_costs(log_odds, pairs), strict=True))
 
-    pairs = match_model.exact_counts(_pairs_reaching_each_pattern(keyed))
-    probability = match_model.match_probabilities(pairs)
-    links = match_model.linking_patterns(probability, pairs, threshold)
-    incomplete = match_model.incomplete_patterns(probability, links, threshold)
+    def linking_key(pattern: match_model.Pattern, margin: float) -> Column:
+        return F.when(_cost_of_commonness(pattern, alias_costs) <= margin, _pattern_key(pattern))
 
     nodes = keyed.withColumn("node", F.concat_ws(":", "source", "record_id"))
-    keys = [_pattern_key(pattern) for pattern in links] or [F.col("node")]
-    one_sided = [(_pattern_key(pattern), _lacks_fields_of(pattern)) for pattern in incomplete]
+    keys = [linking_key(*link) for link in links.items()] or [F.col("node")]
+    one_sided = [(linking_key(pattern, margin), _lacks_fields_of(pattern)) for pattern, margin in incomplete.items()]
     components = connected_components(edges_by_shared_keys(nodes, "node", keys, one_sided))
     people = nodes.join(components, "node", "left").select(
         "source", "record_id", "email", "full_name", "date_of_birth", F.coalesce("root", "node").alias("person_id")
     )
     levels = {f"{field}_level": level.ravel() for field, level in zip(AGREEMENT_KEYS, np.indices(_LEVELS), strict=True)}
-    learned = pa.table({**levels, "pairs": pairs.astype(float).ravel(), "match_probability": probability.ravel()})
-    return Linkage(people, records.sparkSession.createDataFrame(learned))
+    learned = {"pairs": pairs.ravel(), "match_probability": match_model.probabilities(log_odds).ravel()}
+    return Linkage(people, records.sparkSession.createDataFrame(pa.table(levels | learned)))
 
 
 def _normalised(rows: DataFrame) -> DataFrame:
-    """Add the mailbox, the birth date as text, and the first and last word of the name, unaccented and sorted."""
+    """Add the mailbox, the birth date as text, and the outer and all words of the name, unaccented and sorted."""
     cleaned = rows.withColumns({"email": identity.clean_email("email"), "full_name": identity.clean_name("full_name")})
     valid_name = F.when(first_that_applies(identity.name_checks("full_name")) == codes.OK, F.lower("full_name"))
     plain = F.translate(valid_name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
@@ -87,17 +104,26 @@ def _normalised(rows: DataFrame) -> DataFrame:
         "date_of_birth",
         F.when(identity.is_valid_email("email"), identity.mailbox("email")).alias("mailbox"),
         F.nullif(F.array_join(ends, " "), F.lit("")).alias("name"),
+        F.when(F.size("words") > 0, F.array_join(F.concat(ends, F.sort_array("words")), " ")).alias("whole_name"),
         F.col("date_of_birth").cast("string").alias("born"),
     )
 
 
-def _without_placeholders(records: DataFrame, max_users: int) -> DataFrame:
-    masked = records
-    for key, user in ((["mailbox"], "name"), (["name", "born"], "mailbox")):
-        users = records.dropna(subset=key).groupBy(*key).agg(F.count_distinct(user).alias("users"))
-        marked = lookup(masked, materialize(users.where(F.col("users") > max_users)), key, spread_by=["record_id"])
-        masked = null_unless(marked, F.isnull("users"), key).drop("users")
-    return masked
+def _with_users(records: DataFrame) -> DataFrame:
+    """Add how many users each of a record's values has. A pair accounts for two, so fewer count as two."""
+    counted = records
+    for name, (fields, user) in _USERS.items():
+        key = [AGREEMENT_KEYS[field][0] for field in fields]
+        users = records.dropna(subset=key).groupBy(*key).agg(F.count_distinct(AGREEMENT_KEYS[user][0]).alias(name))
+        counted = lookup(counted, materialize(users.where(F.col(name) > 2)), key, spread_by=["record_id"])
+    return counted.fillna(2, list(_USERS))
+
+
+def _cost_of_commonness(pattern: match_model.Pattern, alias_costs: Mapping[str, float]) -> Column:
+    """The log odds that a pattern loses for a record, going by the rarest of the values that agree in it."""
+    agreeing = {field for field, level in zip(AGREEMENT_KEYS, pattern, strict=True) if level > 1}
+    costs = [(F.col(name) - 2) * alias_costs[user] for name, (fields, user) in _USERS.items() if agreeing >= {*fields}]
+    return F.array_min(F.array(*costs))
 
 
 def _corrections(records: DataFrame) -> DataFrame:
@@ -135,15 +161,18 @@ def _lacks_fields_of(pattern: match_model.Pattern) -> Column:
 
 def _pairs_reaching_each_pattern(keyed: DataFrame) -> np.ndarray:
     # Retries within one source are the same evidence again, so they count once.
-    profiles = keyed.select("source", *(key for keys in AGREEMENT_KEYS.values() for key in keys)).distinct()
-    size = F.col("count").cast("decimal(18, 0)")
+    # A record with a common value counts for little, or the pairs among a placeholder's users would swamp the fit.
+    others = F.greatest(F.greatest("mailbox_users", "person_users") - 1, F.lit(1))
+    weight = F.ceil(_FULL_WEIGHT / others).cast("decimal(8, 0)").alias("weight")
+    profiles = keyed.select("source", weight, *(key for keys in AGREEMENT_KEYS.values() for key in keys)).distinct()
+    all_keys = F.array(*map(_pattern_key, np.ndindex(_LEVELS)))
     totals = (
-        profiles.select(F.posexplode(F.array(*map(_pattern_key, np.ndindex(_LEVELS)))).alias("pattern", "key"))
+        profiles.select("weight", F.posexplode(all_keys).alias("pattern", "key"))
         .where(F.isnotnull("key"))
         .groupBy("pattern", F.xxhash64("key"))
-        .count()
+        .agg(F.expr("sum(weight) * sum(weight) - sum(weight * weight) AS ordered_pairs"))
         .groupBy("pattern")
-        .agg(F.sum(size * (size - 1)))
+        .sum("ordered_pairs")
     )
     # Python integers, because the pairs of a large table outnumber what 64 bits can count.
     reaching = np.zeros(_LEVELS, dtype=object)

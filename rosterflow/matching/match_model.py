@@ -20,45 +20,66 @@ def exact_counts(at_least: np.ndarray) -> np.ndarray:
     return at_least
 
 
-def match_probabilities(pairs: np.ndarray) -> np.ndarray:
-    """For each pattern, the probability that such a pair is one person. Fields count as independent given that.
+def match_log_odds(pairs: np.ndarray) -> np.ndarray:
+    """For each pattern, the log odds that such a pair is one person. Fields count as independent given that.
 
     The fit starts from the guess that the pairs which agree on at least two fields are the matches.
     """
-    pairs = pairs.astype(float)
-    probability = np.where((np.indices(pairs.shape) > 1).sum(axis=0) > 1, 1.0, 0.0)
+    log_odds = np.where((np.indices(pairs.shape) > 1).sum(axis=0) > 1, np.inf, -np.inf)
     for _ in range(_ITERATIONS):
-        same, different = _expected_pairs(pairs * probability), _expected_pairs(pairs * (1 - probability))
-        probability = same / (same + different)
-    return probability
+        same, different = (_expected_pairs(pairs * probabilities(sign * log_odds)) for sign in (1, -1))
+        log_odds = np.log(same / different)
+    return log_odds
 
 
-def linking_patterns(probability: np.ndarray, pairs: np.ndarray, threshold: float) -> list[Pattern]:
-    """The weakest patterns such that every pair that reaches one of them is a match with enough probability."""
-    patterns: list[Pattern] = []
+def probabilities(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities that have these log odds."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def linking_margins(log_odds: np.ndarray, pairs: np.ndarray, threshold: float) -> dict[Pattern, float]:
+    """The patterns such that every pair that reaches one is a match, with the log odds that it has to spare."""
+    margins: dict[Pattern, float] = {}
     for pattern in np.ndindex(pairs.shape):
         reaching = tuple(slice(level, None) for level in pattern)
-        seen = probability[reaching][pairs[reaching] > 0]
-        if _adds_to(patterns, pattern) and seen.size and seen.min() >= threshold:
-            patterns.append(pattern)
-    return patterns
+        seen = log_odds[reaching][pairs[reaching] > 0]
+        if seen.size and _adds_to(margins, pattern, margin := seen.min() - _logit(threshold)):
+            margins[pattern] = margin
+    return margins
 
 
-def incomplete_patterns(probability: np.ndarray, linking: list[Pattern], threshold: float) -> list[Pattern]:
+def incomplete_margins(log_odds: np.ndarray, linking: dict[Pattern, float], threshold: float) -> dict[Pattern, float]:
     """The further patterns that are a match only as long as their missing fields cannot disagree."""
-    likely = (pattern for pattern in np.ndindex(probability.shape) if probability[pattern] >= threshold)
-    return [pattern for pattern in likely if 0 in pattern and _adds_to(linking, pattern)]
+    margins = {pattern: log_odds[pattern] - _logit(threshold) for pattern in np.ndindex(log_odds.shape) if 0 in pattern}
+    return {pattern: margin for pattern, margin in margins.items() if _adds_to(linking, pattern, margin)}
+
+
+def alias_costs(log_odds: np.ndarray, pairs: np.ndarray) -> list[float]:
+    """Per field, minus the log of the chance that one person's records disagree on it."""
+    matches = pairs * probabilities(log_odds)
+    return [-np.log(_level_shares(matches, field)[0]) for field in range(pairs.ndim)]
+
+
+def _logit(probability: float) -> float:
+    return np.log(probability) - np.log1p(-probability)
+
+
+def _adds_to(margins: dict[Pattern, float], pattern: Pattern, margin: float) -> bool:
+    """Whether the pattern links, and no weaker one with the same agreeing fields has as much to spare."""
+    agreeing = np.greater(pattern, 1)
+    weaker = (other for other in margins if np.all(np.less_equal(other, pattern) & (np.greater(other, 1) == agreeing)))
+    return margin >= 0 and agreeing.any() and all(margins[other] < margin for other in weaker)
 
 
-def _adds_to(patterns: list[Pattern], pattern: Pattern) -> bool:
-    """Whether the pattern has a field that agrees, and does not already reach one of the others."""
-    return max(pattern) > 1 and not any(np.all(np.less_equal(weaker, pattern)) for weaker in patterns)
+def _level_shares(pairs: np.ndarray, field: int) -> np.ndarray:
+    """How the pairs in which both records have the field spread over its levels."""
+    by_level = np.moveaxis(pairs, field, 0).reshape(pairs.shape[field], -1).sum(axis=1)[1:] + _SMOOTHING
+    return by_level / by_level.sum()
 
 
 def _expected_pairs(pairs: np.ndarray) -> np.ndarray:
     """How a class's pairs spread over the patterns if fields are independent. A missing field says nothing."""
     expected = np.array(pairs.sum() + _SMOOTHING)
     for field in range(pairs.ndim):
-        by_level = np.moveaxis(pairs, field, 0).reshape(pairs.shape[field], -1).sum(axis=1)[1:] + _SMOOTHING
-        expected = np.multiply.outer(expected, [1.0, *by_level / by_level.sum()])
+        expected = np.multiply.outer(expected, [1.0, *_level_shares(pairs, field)])
     return expected

@@ -7,10 +7,11 @@ from rosterflow.domain import AGENT, API, CHAT, REGISTER
 from rosterflow.functions.profile import parse_birth_date
 from rosterflow.matching import duplicates, linkage
 from rosterflow.operators import ingest, routing
-from rosterflow.operators.frames import accepted
 from rosterflow.sources.output import Output
 from rosterflow.sources.tables import REPLIES, TASKS, Tables
 
+_PERSONAL_FIELDS = ("email", "full_name", "date_of_birth")
+
 
 def duplicate_member_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's cluster of accounts that share a mailbox, or a name and birth date."""
@@ -32,9 +33,9 @@ def link_people_across_channels(
 ) -> DataFrame:
     """A ``person_id`` for each member, web registration, agent task and chat. Writes the learned ``patterns``."""
     tables = Tables(spark, data_dir)
-    replies = accepted(routing.validate_model_replies(tables.delivered(REPLIES)))
-    last_word = F.max_by(F.struct("email", "full_name", "date_of_birth"), "turn").alias("intent")
-    chats = replies.groupBy("conv_id").agg(last_word).select("conv_id", "intent.*")
+    # A chat is one applicant, known by the latest value that any valid reply gave for each field.
+    latest = (F.max_by(name, F.when(F.isnotnull(name), F.col("turn"))).alias(name) for name in _PERSONAL_FIELDS)
+    chats = routing.validate_model_replies(tables.delivered(REPLIES)).groupBy("conv_id").agg(*latest)
     registrations = ingest.ingest_registrations(tables.requests(REGISTER))
     sources = {
         "member": tables.members().withColumnRenamed("id", "record_id"),

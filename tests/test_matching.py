@@ -17,7 +17,6 @@ from rosterflow.matching.substrings import first_occurrences
 from rosterflow.plans.identities import link_people_across_channels
 from tests.awkward import Awkward, write_tables
 from tests.helpers import assert_same_rows, rows_of
-from tests.plain import chats
 from tests.plain.data import Data, grouped
 from tests.plain.identities import is_one_edit
 
@@ -100,11 +99,32 @@ def test_linkage_finds_people_without_labels_and_is_not_fooled_by_placeholders(s
     assert len(found & true) / len(true) > 0.8
 
 
+def test_a_shared_value_merges_no_strangers_and_no_number_of_users_is_a_cliff(spark):
+    draw, records = random.Random(4), list(made_up_records(1000))
+
+    def word():
+        return "".join(draw.choices(string.ascii_lowercase, k=9))
+
+    for users in (12, 50, 51, 400):
+        mailbox, name = f"{word()}@example.com", f"{word()} {word()}"
+        for user in range(users):
+            records.append(("agent", f"name {users} {user}/1", f"{word()}@example.com", name, date(1900, 1, 1)))
+            records.append(("api", f"bare {users} {user}/1", mailbox, f"{word()} {word()}", None))
+            person = mailbox, f"{word()} {word()}", date(1950, 1, 1) + timedelta(days=draw.randrange(20_000))
+            records += [(source, f"mailbox {users} {user}/{source}", *person) for source in ("agent", "chat")]
+    everyone = table(spark, "source record_id email full_name date_of_birth", records)
+    linked = link_people({name: everyone.where(F.col("source") == name) for name in ("member", "api", "agent", "chat")})
+    planted = rows_of(linked.people.where("record_id LIKE '% %'"), "record_id", "person_id")
+    assert all(record_id.split("/")[0] == person_id.split(":")[1].split("/")[0] for record_id, person_id in planted)
+    assert len({person_id for _, person_id in planted}) == 3 * (12 + 50 + 51 + 400)
+    assert linked.patterns.where("name_level IN (3, 4) AND pairs > 0").select("name_level").distinct().count() == 2
+
+
 def test_every_record_of_every_channel_gets_a_person(spark, tmp_path):
     folder = write_tables(tmp_path, **Awkward(4).tables())
     data = Data(folder)
     records = [("member", row.id) for row in data.members] + [("agent", str(task.seq)) for task in data.tasks]
     records += [("api", str(call.seq)) for call in data.calls("register")]
-    records += {("chat", str(row.conv_id)) for row in data.replies if chats.validate(row.reply).code == "OK"}
+    records += {("chat", str(row.conv_id)) for row in data.replies}
     people = link_people_across_channels(spark, folder).where(F.isnotnull("person_id"))
     assert_same_rows(rows_of(people, "source", "record_id"), records)
