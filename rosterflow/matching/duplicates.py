@@ -1,5 +1,7 @@
 """Accounts that get around the rule of one member per email, on purpose or by a slip of the finger."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from rosterflow.matching.components import connected_components, edges_by_shared
 from rosterflow.matching.edits import both_ways, one_edit_pairs
 from rosterflow.operators.cleaning import with_valid_email
 from rosterflow.operators.frames import stacked
-from rosterflow.operators.skew import lookup
+from rosterflow.operators.skew import dealt_out, hot_key_rows, lookup
 from rosterflow.sources.folders import materialize
 
 
@@ -33,14 +35,26 @@ def duplicate_member_clusters(members: DataFrame) -> DataFrame:
 
 
 def similar_email_pairs(members: DataFrame) -> DataFrame:
-    """Every pair of members whose cleaned emails are equal or one edit apart, and whether their names agree."""
+    """Every pair of members whose cleaned emails are equal or one edit apart, and whether their names agree.
+
+    The holders of a popular email are dealt into blocks, and every two blocks make their pairs in a task of their own.
+    """
     accounts = materialize(with_valid_email(members).select("email", "id", F.lower(trim("full_name")).alias("name")))
-    emails = accounts.groupBy("email").count()
+    emails = materialize(accounts.groupBy("email").count())
     equal = emails.where("count > 1").select(F.col("email").alias("one"), F.col("email").alias("other"))
-    similar = materialize(stacked(equal, one_edit_pairs(emails, "email")))
+    tiles = stacked(equal, one_edit_pairs(emails, "email"))
 
-    halves = lookup(accounts.toDF("one", "id", "name"), similar, ["one"], spread_by=["id"], how="inner")
-    pairs = lookup(accounts.toDF("other", "other_id", "other_name"), halves, ["other"], ["other_id"], how="inner")
+    blocks = F.ceil(F.col("count") / math.isqrt(hot_key_rows(members.sparkSession))).alias("blocks")
+    popular = materialize(emails.select("email", blocks).where("blocks > 1"))
+    for side in ("one", "other"):
+        sized = tiles.join(popular.toDF(side, "blocks"), side, "left").fillna(1, "blocks")
+        tiles = sized.withColumn(f"{side}_block", F.expr("explode(sequence(0, blocks - 1))")).drop("blocks")
+    tiles = materialize(dealt_out(tiles, *tiles.columns))
+    dealt = lookup(accounts, popular, ["email"], spread_by=["id"]).fillna(1, "blocks")
+    blocked = dealt.select("email", F.pmod(F.xxhash64("id"), F.col("blocks")), "id", "name")
+    ones = tiles.join(blocked.toDF("one", "one_block", "id", "name"), ["one", "one_block"])
+    others = tiles.join(blocked.toDF("other", "other_block", "other_id", "other_name"), ["other", "other_block"])
+    pairs = dealt_out(ones, *tiles.columns).join(dealt_out(others, *tiles.columns), tiles.columns)
     return pairs.where("one != other OR id < other_id").select(
         F.least("id", "other_id").alias("id_a"),
         F.greatest("id", "other_id").alias("id_b"),
