@@ -31,8 +31,8 @@ def merge_signup_channels(
     )
     commands = materialize(validated.withColumn("position", position))
 
-    registers = F.col("kind") == REGISTER
-    admitted = decisions.decide_registrations(members, commands.where(registers), "position")
+    registers, ids = F.col("kind") == REGISTER, decisions.NewIds(id_prefix)
+    admitted = decisions.decide_registrations(members, commands.where(registers), ids, "position")
     signups = materialize(decisions.onboard_at_once(admitted))
     newcomers = signups.where(F.isnotnull("registered_at"))
     calls = decisions.decide_member_calls(members, commands.where(~registers), "position", newcomers)

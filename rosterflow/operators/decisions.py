@@ -9,12 +9,16 @@ pass them materialized. An outcome is its command with the final ``code``; ``reg
 those that created a member, and ``onboarded_at`` on exactly those that onboarded one.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow import codes
 from rosterflow.domain import ONBOARD, ONBOARDED, REGISTER, REGISTERED
 from rosterflow.functions.checks import first_that_applies, is_ok, unless_refused
+from rosterflow.functions.identity import derived_id
 from rosterflow.functions.instants import utc_date
 from rosterflow.functions.profile import is_not_past
 from rosterflow.operators.frames import null_unless, stacked, with_code
@@ -22,14 +26,38 @@ from rosterflow.operators.skew import lookup
 from rosterflow.sources.folders import materialize
 
 
-def decide_registrations(members: DataFrame, registrations: DataFrame, order: str = "seq") -> DataFrame:
+@dataclass(frozen=True)
+class NewIds:
+    """How new members get their ids. Should the id for an email be in use, as happens after a member's email was
+    edited by hand, another is derived from that id, and so on until one is free.
+
+    Where the commands are decided against only some of the members, ``holders`` finds those of any other ids.
+    """
+
+    prefix: str
+    holders: Callable[[DataFrame], DataFrame] | None = None
+
+    def made_free(self, claims: DataFrame, members: DataFrame) -> DataFrame:
+        """The claims, materialized, each with a ``member_id`` that no member has."""
+        settled = []
+        while True:
+            in_use = members.select(F.col("id").alias("member_id"), F.lit(True).alias("in_use"))
+            checked = materialize(claims.join(in_use, "member_id", "left"))
+            settled.append(checked.where("in_use IS NULL").drop("in_use"))
+            claims = checked.where("in_use").drop("in_use").withColumn("member_id", derived_id("member_id", self.prefix))
+            if claims.isEmpty():
+                return stacked(*settled)
+            members = self.holders(claims.select("member_id")) if self.holders else members
+
+
+def decide_registrations(members: DataFrame, registrations: DataFrame, ids: NewIds, order: str = "seq") -> DataFrame:
     """Admit the first valid registration of each free email. A refused one reserves nothing."""
-    return _mark_admitted(registrations, _admissions(members, registrations, order), order)
+    return _mark_admitted(registrations, _admissions(members, registrations, ids, order), order)
 
 
-def decide_intents(members: DataFrame, intents: DataFrame, order: str = "seq") -> DataFrame:
+def decide_intents(members: DataFrame, intents: DataFrame, ids: NewIds, order: str = "seq") -> DataFrame:
     """Register each intent and, if that worked, onboard it. A refused profile does not undo the registration."""
-    outcomes = onboard_at_once(decide_registrations(members, intents, order))
+    outcomes = onboard_at_once(decide_registrations(members, intents, ids, order))
     steps = {
         "intent": F.col("code").isin(codes.MALFORMED_JSON, codes.INTENT_INCOMPLETE),
         "register": F.isnull("registered_at"),
@@ -43,10 +71,10 @@ def decide_intents(members: DataFrame, intents: DataFrame, order: str = "seq") -
     )
 
 
-def decide_requests(members: DataFrame, requests: DataFrame, order: str = "seq") -> DataFrame:
+def decide_requests(members: DataFrame, requests: DataFrame, ids: NewIds, order: str = "seq") -> DataFrame:
     """Decide a mixed log, in which onboard and fetch calls also find the members registered earlier in it."""
     registers = F.col("kind") == REGISTER
-    admitted = materialize(_admissions(members, requests.where(registers), order))
+    admitted = _admissions(members, requests.where(registers), ids, order)
     newcomers = admitted.withColumn("member_status", F.lit(REGISTERED))
     return stacked(
         _mark_admitted(requests.where(registers), admitted, order),
@@ -93,15 +121,11 @@ def onboard_at_once(registrations: DataFrame) -> DataFrame:
     return _keep_profile(promoted, onboarded).drop("profile_code")
 
 
-def _admissions(members: DataFrame, registrations: DataFrame, order: str) -> DataFrame:
-    """The ``member_id`` and order of each registration that creates a member.
-
-    An email also counts as taken when its id is in use, as happens after a member's email was edited by hand.
-    Admitting it would replace that member.
-    """
-    claims = registrations.where(is_ok()).groupBy("email").agg(F.min(F.struct(order, "member_id")).alias("first"))
-    free = claims.join(members.select("email"), "email", "left_anti").select("first.*")
-    return free.join(members.select(F.col("id").alias("member_id")), "member_id", "left_anti")
+def _admissions(members: DataFrame, registrations: DataFrame, ids: NewIds, order: str) -> DataFrame:
+    """The ``member_id`` and order of each registration that creates a member."""
+    claims = registrations.where(is_ok()).groupBy("email").agg(F.min(order).alias(order))
+    free = claims.join(members.select("email"), "email", "left_anti")
+    return ids.made_free(free.select(order, derived_id("email", ids.prefix).alias("member_id")), members)
 
 
 def _mark_admitted(registrations: DataFrame, admissions: DataFrame, order: str) -> DataFrame:

@@ -61,7 +61,7 @@ class Result:
 def register_members(members: DataFrame, registrations: DataFrame, id_prefix: str = ID_PREFIX) -> Result:
     """Make a member of the first valid request for each free email, and give every other request a reason."""
     commands = materialize(validation.validate_registrations(registrations, id_prefix))
-    outcomes = decisions.decide_registrations(members, commands)
+    outcomes = decisions.decide_registrations(members, commands, decisions.NewIds(id_prefix))
     return Result(members, _with_nulls(outcomes, "goals", "date_of_birth", "onboarded_at"))
 
 
@@ -81,13 +81,13 @@ def register_and_onboard(
     is then refused as EMAIL_TAKEN; ``repair_stranded_signups`` finds those members.
     """
     commands = materialize(validation.validate_intents(intents, id_prefix))
-    return Result(members, decisions.decide_intents(members, commands, order))
+    return Result(members, decisions.decide_intents(members, commands, decisions.NewIds(id_prefix), order))
 
 
 def replay_requests(members: DataFrame, raw_requests: DataFrame, id_prefix: str = ID_PREFIX) -> Result:
     """Decide raw register, onboard and fetch calls exactly as the live service would have, call by call."""
     commands = materialize(validation.validate_requests(ingest_requests(raw_requests), id_prefix))
-    outcomes = decisions.decide_requests(members, commands)
+    outcomes = decisions.decide_requests(members, commands, decisions.NewIds(id_prefix))
     return Result(members, outcomes.withColumn("http_status", messages.http_status("kind", "code")))
 
 
@@ -95,7 +95,7 @@ def repair_stranded_signups(members: DataFrame, intents: DataFrame, id_prefix: s
     """The members whom a half-failed task left without a profile, with the first valid profile among its retries."""
     commands = materialize(validation.validate_intents(intents, id_prefix))
     # Without the onboarding step, OK means that the task created its member, and refused tasks keep their profile.
-    tasks = decisions.decide_registrations(members, commands)
+    tasks = decisions.decide_registrations(members, commands, decisions.NewIds(id_prefix))
     valid_profile, is_retry = F.col("profile_code") == codes.OK, F.col("code") == codes.EMAIL_TAKEN
     failure = F.struct(F.col("seq").alias("failed_seq"), F.col("profile_code").alias("failed_code"))
     repair = F.struct(F.col("seq").alias("repair_seq"), "ts", "goals", "date_of_birth")

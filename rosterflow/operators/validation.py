@@ -2,7 +2,7 @@
 
 Each operator takes commands with their fields as sent, and gives them cleaned, with goals as stored text, the
 birth date as a date, and the first refusal in ``code``. ``member_id`` is the member that the command is about:
-for a valid registration, the id that it would get.
+for a valid registration, the id that it gets unless that is in use.
 """
 
 from pyspark.sql import DataFrame

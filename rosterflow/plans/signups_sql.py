@@ -17,6 +17,11 @@ _PROFILE = f"{sql.joined(sql.goal_set('goals'))} AS sent_goals, {sql.parsed_date
 _ACCEPTED_PROFILE = """if(code = 'OK', sent_goals, NULL) AS goals, if(code = 'OK', born, NULL) AS date_of_birth,
     if(code = 'OK', ts, NULL) AS onboarded_at"""
 _NEW_ID = "md5('member:' || email)::UUID::VARCHAR"
+_FREE_ID_BY_TAKEN_ID = """
+    WITH RECURSIVE tries(taken_id, free_id) AS (
+        SELECT id, id FROM members
+        UNION ALL SELECT taken_id, md5('member:' || id)::UUID::VARCHAR FROM tries JOIN members ON id = free_id
+    ) FROM tries WHERE free_id NOT IN (SELECT id FROM members)"""
 _TASK_OUTCOME = "task_state, failed_step, code, member_id, member_status, goals, date_of_birth"
 
 
@@ -31,9 +36,9 @@ def registrations(ingested: str, order: str = "seq") -> str:
                   AND row_number() OVER (PARTITION BY email, code ORDER BY {order}) = 1 AS admitted
         FROM checked
     )
-    SELECT * REPLACE (if(code = 'OK' AND NOT admitted, 'EMAIL_TAKEN', code) AS code),
-           if(admitted, {_NEW_ID}, NULL) AS member_id, if(admitted, ts, NULL) AS registered_at
-    FROM ranked"""
+    SELECT ranked.* REPLACE (if(code = 'OK' AND NOT admitted, 'EMAIL_TAKEN', code) AS code),
+           if(admitted, coalesce(free_id, {_NEW_ID}), NULL) AS member_id, if(admitted, ts, NULL) AS registered_at
+    FROM ranked LEFT JOIN ({_FREE_ID_BY_TAKEN_ID}) ON taken_id = {_NEW_ID}"""
 
 
 def onboardings(known: str, order: str = "seq") -> str:

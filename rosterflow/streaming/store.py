@@ -31,7 +31,7 @@ class Commands:
     key: tuple[str, ...]
     outcome: str
     validate: Callable[[DataFrame, str], DataFrame]
-    decide: Callable[[DataFrame, DataFrame], DataFrame]
+    decide: Callable[[DataFrame, DataFrame, decisions.NewIds], DataFrame]
 
 
 WEB_REQUESTS = Commands(
@@ -89,7 +89,8 @@ class MemberStore:
             unseen = self.outcomes.unseen(commands, self.commands.key, before=batch)
             validated = materialize(self.commands.validate(unseen, self.id_prefix))
             concerned = materialize(_named_by(validated, self.members.read(before=batch)))
-            result = Result(concerned, self.outcomes.append(batch, self.commands.decide(concerned, validated)))
+            ids = decisions.NewIds(self.id_prefix, lambda _: self.members.read(before=batch))
+            result = Result(concerned, self.outcomes.append(batch, self.commands.decide(concerned, validated, ids)))
             self.members.merge(batch, result.changed_members())
             self.events.append(batch, result.events(*self.commands.key))
 

@@ -29,6 +29,8 @@ class Service:
         if code != "OK":
             return Row(code=code, email=email, full_name=name)
         member_id = rules.new_id(email)
+        while member_id in self.members:
+            member_id = rules.new_id(member_id)
         self.emails.add(email)
         self.members[member_id] = Row(id=member_id, email=email, full_name=name, status="REGISTERED", registered_at=now)
         return Row(code="OK", email=email, full_name=name, member_id=member_id, registered_at=now)

@@ -6,13 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rosterflow.plans.incremental import apply_request_batches, follow
+from rosterflow.plans.incremental import apply_request_batches, follow, update_member_table
+from rosterflow.plans.signups import register_members
 from rosterflow.sources.batches import BatchLog
 from rosterflow.sources.members import SchemaMismatch
 from rosterflow.sources.output import Output
 from rosterflow.streaming.log_consumers import EventCountStream
 from rosterflow.streaming.store import WEB_REQUESTS, MemberStore
 from tests import builders as make
+from tests.awkward import write_tables
 from tests.builders import ADA, ADA_ID, NOW, chat, in_sequence, log_line, onboard, register, reply
 from tests.helpers import rows_of
 from tests.plain.rules import new_id
@@ -91,6 +93,20 @@ def test_a_batch_that_stops_at_any_step_is_finished_once(spark, tmp_path, crash_
         apply_request_batches(spark, *paths)
 
 
+def test_a_registration_whose_id_is_in_use_gets_the_next_free_one(spark, tmp_path):
+    second_id = new_id(ADA_ID)
+    free_id = new_id(second_id)
+    edited = [make.member("edited@example.com", id=ADA_ID), make.member(BO, id=second_id)]
+    calls = in_sequence(register(), register(), onboard(member_id=free_id))
+    data = write_tables(tmp_path, members=edited, api_requests=calls)
+    assert sorted(rows_of(update_member_table(spark, data), "email", "id", "status")) == [
+        (ADA, free_id, "ONBOARDED"),
+        (BO, second_id, "REGISTERED"),
+        ("edited@example.com", ADA_ID, "REGISTERED"),
+    ]
+    assert sorted(rows_of(register_members(spark, data), "code", "member_id")) == [("EMAIL_TAKEN", None), ("OK", free_id)]
+
+
 def test_batches_are_not_applied_to_a_table_that_lacks_a_column(spark, tmp_path):
     pq.write_table(make.arrow_table("members", []).drop_columns("status"), tmp_path / "members.parquet")
     with pytest.raises(SchemaMismatch, match="status"):
