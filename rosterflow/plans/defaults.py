@@ -12,6 +12,6 @@ TRAFFIC_ENDS_ON = TRAFFIC_ENDS_AT.date()
 TEST_MEMBERS_FROM = datetime(2026, 2, 1, tzinfo=UTC)
 TEST_CHATS_EVERY = 5
 
-# In how many batches an archived table is worked through. Each is a point to resume from, and costs one more scan.
+# In how many batches an archived table is worked through. Each is a point to resume from.
 REQUEST_BATCHES = 3
 BACKFILL_BATCHES = 2

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.domain import ID_PREFIX
 from rosterflow.plans.defaults import BACKFILL_BATCHES, REQUEST_BATCHES, SNAPSHOT_DAY
-from rosterflow.sources.batches import BatchLog
 from rosterflow.sources.members import MemberFiles, scan_members
 from rosterflow.sources.output import Output
 from rosterflow.sources.tables import REQUESTS, Tables, requests_of_kind
 from rosterflow.streaming import bursts, chats, log_consumers, signups
-from rosterflow.streaming.backfill import backfill, consecutive_batches, numbered_folders
+from rosterflow.streaming.backfill import backfill, cut_into_batches, numbered_folders
 from rosterflow.streaming.store import WEB_REQUESTS, MemberStore
 
 
@@ -27,7 +26,8 @@ def apply_request_batches(
     The first run takes the table over from ``members_path``. From then on it lives in ``output_dir``, and each
     run starts with the first unfinished batch. A batch's folder must be complete when a run finds it.
     """
-    return _apply_folders(requests_dir, members_path, Output(spark, output_dir), id_prefix).members.read()
+    members = scan_members(spark, MemberFiles(members_path))
+    return _apply_folders(requests_dir, members, Output(spark, output_dir), id_prefix).members.read()
 
 
 def follow(
@@ -183,15 +183,14 @@ def stream_request_bursts(
 
 
 def _apply_request_log(tables: Tables, output: Output, batches: int, id_prefix: str) -> MemberStore:
-    inbox = BatchLog(tables.spark, output.path("inbox"), REQUESTS.schema)
-    for batch, rows in enumerate(consecutive_batches(tables, REQUESTS, batches)):
-        inbox.append(batch, rows)
-    return _apply_folders(inbox.folder, tables.path("members"), output, id_prefix)
+    members = tables.members()
+    cut_into_batches(tables, REQUESTS, batches, output, "inbox")
+    return _apply_folders(output.path("inbox"), members, output, id_prefix)
 
 
-def _apply_folders(requests_dir: str, members_path: str, output: Output, id_prefix: str) -> MemberStore:
+def _apply_folders(requests_dir: str, members: DataFrame, output: Output, id_prefix: str) -> MemberStore:
     spark, store = output.spark, MemberStore(output, WEB_REQUESTS, id_prefix)
-    store.start_from(scan_members(spark, MemberFiles(members_path)))
+    store.start_from(members)
     finished = store.events.batches()
     for batch, folder in numbered_folders(spark, requests_dir).items():
         if batch not in finished:

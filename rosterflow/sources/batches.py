@@ -3,16 +3,22 @@
 Both kinds expect one writer at a time, and batch numbers that rise.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.sources.folders import find, write_table
 
+# The session setting for the number of rows in one part of a merged table.
+ROWS_PER_PART = "spark.rosterflow.rowsPerPart"
+_DEFAULT_ROWS_PER_PART = 250_000
+
 _FINISHED_ATTEMPT = re.compile(r"batch=(-?\d+)/attempt=\w+(?=/_SUCCESS$)")
 _SEED_BATCH = -1
 
@@ -21,30 +27,51 @@ class BatchLog:
     """An append-only table laid out as ``batch=<n>/attempt=<id>/``.
 
     Every attempt writes to a folder of its own and counts once Spark has marked it ``_SUCCESS``. That needs
-    no overwriting and no atomic rename, so it holds on object stores too.
+    no overwriting and no atomic rename, so it holds on object stores too. The writer lists the folders once and
+    keeps track from then on; only reading the table as it is now lists them again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
+        self._highest_keys: dict[int, object] = {}
+
+    @cached_property
+    def _finished(self) -> dict[int, str]:
+        return self._listed()
+
+    def refresh(self) -> None:
+        """Take note of the batches that another process has written meanwhile."""
+        self._finished.update(self._listed())
 
     def batches(self, before: int | None = None) -> dict[int, str]:
         """The folder of each finished batch by its number, optionally only of those before a batch."""
-        markers = sorted(find(self.spark, self.folder, "batch=*/attempt=*/_SUCCESS"))
-        finished = {int(found[1]): f"{self.folder}/{found[0]}" for found in map(_FINISHED_ATTEMPT.search, markers)}
-        return {batch: path for batch, path in finished.items() if before is None or batch < before}
+        return {batch: path for batch, path in self._finished.copy().items() if before is None or batch < before}
 
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+    def append(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the batch unless it is there already. Either way, return what the log holds for it."""
-        if written := self.batches().get(batch):
-            return self.load([written]).drop("batch")
-        columns = StructType.fromDDL(self.schema).names
-        return write_table(rows.select(*columns), f"{self.folder}/batch={batch}/attempt=a{uuid.uuid4().hex}")
+        if batch not in self._finished:
+            attempt = f"{self.folder}/batch={batch}/attempt=a{uuid.uuid4().hex}"
+            write_table(rows.select(*self.columns, *partition_by), attempt, partition_by)
+            self._finished[batch] = attempt
+        return self.files([self._finished[batch]])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those before a batch."""
-        return self.load(self.batches(before).values()).drop("batch")
+        if before is None:
+            self.refresh()
+        return self.files(self.batches(before).values())
+
+    def latest(self, before: int) -> DataFrame:
+        """The rows of the last batch before a batch, for a log in which each batch replaces the one before."""
+        earlier = self.batches(before)
+        return self.files([earlier[max(earlier)]] if earlier else [])
+
+    def files(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the folders that ``batches`` lists, or in folders within those."""
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def load(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the folders that ``batches`` lists, with their ``batch`` number."""
@@ -54,67 +81,130 @@ class BatchLog:
         return reader.parquet(*paths).drop("attempt")
 
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int) -> DataFrame:
-        """Those of the rows whose key no earlier batch holds.
+        """Those of a batch's rows whose key no earlier batch holds. The batch must add no other keys to the log.
 
-        The log is read only from the rows' lowest key on, so where keys rise with time Parquet's statistics
-        skip nearly all of it. The rest is narrowed to the rows' keys first, so a small batch never shuffles it.
+        Only the batches that reach up to the rows' lowest key are read, which are few where keys rise with time.
+        They are narrowed to the rows' keys first, so a small batch never shuffles them.
         """
-        earlier = self.batches(before)
-        if not earlier:
+        earlier, highest = self.batches(before), self._highest_keys
+        if unknown := {batch: path for batch, path in earlier.items() if batch not in highest}:
+            highest |= dict.fromkeys(unknown)
+            highest.update(self.load(unknown.values()).groupBy("batch").agg(F.max(key[0])).collect())
+        lowest, highest[before] = rows.agg(F.min(key[0]), F.max(key[0])).first()
+        folders = [path for n, path in earlier.items() if None not in (lowest, highest[n]) and highest[n] >= lowest]
+        if not folders:
             return rows
-        (lowest,) = rows.agg(F.min(key[0])).first()
-        recent = self.load(earlier.values()).where(F.col(key[0]) >= F.lit(lowest))
-        if recent.isEmpty():
-            return rows
-        repeats = recent.join(rows.select(*key), list(key), "left_semi")
-        return rows.join(repeats, list(key), "left_anti")
+        recent = self.files(folders).where(F.col(key[0]) >= F.lit(lowest))
+        return rows.join(recent.join(rows.select(*key), list(key), "left_semi"), list(key), "left_anti")
+
+    def _listed(self) -> dict[int, str]:
+        markers = sorted(find(self.spark, self.folder, "batch=*/attempt=*/_SUCCESS"))
+        return {int(found[1]): f"{self.folder}/{found[0]}" for found in map(_FINISHED_ATTEMPT.search, markers)}
 
 
 class MergedTable:
     """A table with one row per key, kept as a snapshot plus the rows that later batches changed.
 
-    A merge writes only the changed rows, however large the table is. Every ``compact_every`` merges, a new
-    snapshot is written if the changes have reached a tenth of the table, which bounds the overhead of both
-    reading and writing. Older snapshots stay, so the table can be read as it was before any batch.
+    A merge writes only the changed rows. Once ``compact_every`` folders of them have gathered, they are compacted:
+    into a new snapshot if they have reached a tenth of the table, and otherwise into one rollup of all changes since
+    the snapshot. Snapshots and rollups are laid out in parts by a hash of the first key column, so ``get`` reads only
+    the parts that it needs. Older ones stay, so the table can be read as it was before any batch.
+
+    A row that fails the SQL condition ``alive`` removes its key.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        compact_every: int = 16,
+        alive: str = "true",
+        changes: BatchLog | None = None,
+    ):
+        """Given another table's ``changes``, this one is an index: some of the same columns under another key."""
+        self.spark = spark
         self.key = list(key)
         self.compact_every = compact_every
+        self.alive = alive
+        self.changes = changes or BatchLog(spark, f"{folder}/changes", schema)
         self._snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
-        self._changes = BatchLog(spark, f"{folder}/changes", schema)
+        self._rollups = BatchLog(spark, f"{folder}/rollups", schema)
+        self._parts: dict[str, dict[str, str]] = {}
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless it has them already."""
         if not self._snapshots.batches():
-            self._snapshots.append(_SEED_BATCH, rows)
-
-    def merge(self, batch: int, rows: DataFrame) -> None:
-        """Insert or replace whole rows, of which there must be at most one per key."""
-        self._changes.append(batch, rows)
-        snapshot, pending = self._folders(before=batch + 1)
-        is_due = len(pending) % self.compact_every == 0
-        if is_due and self._changes.load(pending).count() * 10 >= self._snapshots.load(snapshot).count():
-            self._snapshots.append(batch, self.read(before=batch + 1))
+            self._lay_out(self._snapshots, _SEED_BATCH, rows, rows.count())
+
+    def merge(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Insert or replace whole rows, of which there must be at most one per key. Returns them as written."""
+        written = self.changes.append(batch, rows)
+        snapshot, rollup, pending = self._folders(before=batch + 1)
+        if len(pending) >= self.compact_every:
+            size, changed = (self._snapshots.files(folders).count() for folders in (snapshot, rollup + pending))
+            if changed * 10 >= size:
+                self._lay_out(self._snapshots, batch, self.read(before=batch + 1), size + changed)
+            else:
+                rolled = self._overlaid([self._rollups.files([folder]) for folder in rollup], pending)
+                self._lay_out(self._rollups, batch, rolled, changed)
+        return written
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        snapshot, pending = self._folders(before)
-        rows = self._snapshots.load(snapshot).drop("batch")
-        if not pending:
-            return rows
-        changes = self._changes.load(pending)
-        latest = changes.drop("batch")
+        if before is None:
+            for log in (self._snapshots, self._rollups, self.changes):
+                log.refresh()
+        snapshot, rollup, pending = self._folders(before)
+        layers = [self._snapshots.files([folder]) for folder in snapshot + rollup]
+        return self._overlaid(layers, pending).where(self.alive)
+
+    def get(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows before a batch whose first key column has one of the values in a one-column frame."""
+        wanted = keys.toDF(self.key[0]).dropna().distinct()
+        snapshot, rollup, pending = self._folders(before)
+        layers = [self._snapshots.files(self._parts_with(wanted, folder)) for folder in snapshot + rollup]
+        return self._overlaid(layers, pending).where(self.alive).where(F.col(self.key[0]).isin(wanted))
+
+    def _folders(self, before: int | None) -> tuple[list[str], list[str], list[str]]:
+        """The folder of the latest snapshot and that of a later rollup, if any, and those of the changes since."""
+        reached, compacted = _SEED_BATCH - 1, []
+        for log in (self._snapshots, self._rollups):
+            later = {batch: path for batch, path in log.batches(before).items() if batch > reached}
+            reached = max(later, default=reached)
+            compacted.append([later[reached]] if later else [])
+        return *compacted, [path for batch, path in self.changes.batches(before).items() if batch > reached]
+
+    def _overlaid(self, layers: list[DataFrame], pending: list[str]) -> DataFrame:
+        """Each key's newest row among some layers, oldest first, and the folders of changes after them."""
+        columns = self._snapshots.columns
         if len(pending) > 1:
-            newest = F.max_by(F.struct(*rows.columns), "batch")
-            latest = changes.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
-        if not snapshot:
-            return latest
-        return latest.unionByName(rows.join(changes, self.key, "left_anti"))
-
-    def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The folder of the latest snapshot, if there is one, and those of the changes made since."""
-        snapshots = self._snapshots.batches(before)
-        taken_at = max(snapshots, default=_SEED_BATCH)
-        pending = [path for batch, path in self._changes.batches(before).items() if batch > taken_at]
-        return [snapshots[taken_at]] if snapshots else [], pending
+            newest = F.max_by(F.struct(*columns), "batch").alias("row")
+            layers = [*layers, self.changes.load(pending).groupBy(*self.key).agg(newest).select("row.*")]
+        elif pending or not layers:
+            layers = [*layers, self._snapshots.files(pending)]
+        rows = layers[0]
+        for newer in layers[1:]:
+            rows = newer.unionByName(rows.join(newer, self.key, "left_anti"))
+        return rows
+
+    def _part(self, parts: int) -> Column:
+        return F.concat(F.pmod(F.xxhash64(self.key[0]), parts).cast("string"), F.lit(f"of{parts}"))
+
+    def _lay_out(self, log: BatchLog, batch: int, rows: DataFrame, size: int) -> None:
+        parts = math.ceil(size / int(self.spark.conf.get(ROWS_PER_PART, str(_DEFAULT_ROWS_PER_PART))))
+        if parts > 1:
+            log.append(batch, rows.withColumn("part", self._part(parts)).repartition("part"), ["part"])
+        else:
+            log.append(batch, rows)
+        self._parts.clear()
+
+    def _parts_with(self, keys: DataFrame, folder: str) -> list[str]:
+        """The folders of those parts in which the keys may lie. At most one name per part is collected."""
+        if folder not in self._parts:
+            self._parts[folder] = {path.rpartition("=")[2]: path for path in find(self.spark, folder, "part=*")}
+        if not (parts := self._parts[folder]):
+            return [folder]
+        touched = keys.select(self._part(int(min(parts).rpartition("of")[2]))).distinct()
+        return [parts[name] for (name,) in touched.collect() if name in parts]

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -23,8 +23,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that a folder exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a folder that this run has written its final name, which must be free."""
+    """Give a folder that the library has written its final name, which must be free."""
     (file_system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
     if file_system.exists(target) or not file_system.rename(source, target):
         raise FileExistsError(f"Cannot write {new_path}, since something else is there")
@@ -47,10 +53,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rosterflow/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write the rows as Parquet, marked ``_SUCCESS`` once whole, and return them as read back."""
-    rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def intermediate_folder(spark: SparkSession) -> str:
+    """A fresh path for something that is not needed once the enclosing ``discarding_intermediates`` ends."""
+    path = fresh_folder(spark, "step")
+    if (made := _intermediates.get()) is not None:
+        made.append(path)
+    return path
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows as Parquet to a new folder, marked ``_SUCCESS`` once whole."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -59,11 +73,9 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     Unlike a cache, the table outlives any executor, lets each reader skip the columns that it does not
     need, and tells the planner its true size. It is read back in the session ``reader``, if one is given.
     """
-    path = fresh_folder(rows.sparkSession, "step")
-    if (made := _intermediates.get()) is not None:
-        made.append(path)
-    written = write_table(rows, path)
-    return reader.read.schema(written.schema).parquet(path) if reader else written
+    path = intermediate_folder(rows.sparkSession)
+    write_table(rows, path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -24,25 +24,25 @@ class Output:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        return write_table(rows, self.path(name))
+        write_table(rows, self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def write_lines(self, name: str, lines: DataFrame) -> DataFrame:
+        """Write a single text column as UTF-8 files with one row per line, and return it as read back."""
+        lines.write.text(self.path(name))
+        return self.spark.read.text(self.path(name)).toDF(*lines.columns)
 
     def finish(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        """The named table as an earlier run finished it, or else as it is made and written now.
+        """The named Parquet table as an earlier run finished it, or else as it is made and written now."""
+        self.unless_finished(name, lambda path: write_table(make(), path))
+        return self.spark.read.parquet(self.path(name))
+
+    def unless_finished(self, name: str, write: Callable[[str], None]) -> None:
+        """Have the named folder written, unless an earlier run did so.
 
         It is written under another name and renamed once whole, so a run that dies leaves nothing in the way.
         """
         if not find(self.spark, self.path(name), "_SUCCESS"):
-            attempt = self.path(f"_{name}-{uuid.uuid4().hex}")
-            schema = write_table(make(), attempt).schema
+            attempt = self.path(f"{name}-attempt-{uuid.uuid4().hex}")
+            write(attempt)
             rename(self.spark, attempt, self.path(name))
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a Parquet table and return all of it as read back."""
-        return write_table(rows, self.path(name), mode="append")
-
-    def write_lines(self, name: str, lines: DataFrame) -> DataFrame:
-        """Write a single text column as UTF-8 files with one row per line, and return it as read back."""
-        lines.write.text(self.path(name))
-        return self.spark.read.text(self.path(name)).toDF(*lines.columns)

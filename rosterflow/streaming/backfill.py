@@ -1,13 +1,12 @@
 """Bringing an incremental job up to date from an archived table, in batches that are stored one by one."""
 
 import re
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.sources.batches import BatchLog
-from rosterflow.sources.folders import find
+from rosterflow.sources.folders import find, make_folder, rename, write_table
+from rosterflow.sources.output import Output
 from rosterflow.sources.tables import REPLIES, TURNS, Feed, Tables
 from rosterflow.streaming.job import StreamJob
 
@@ -18,21 +17,28 @@ def backfill(job: StreamJob, tables: Tables, batches: int) -> DataFrame:
     An archive's files are in no particular order, while the jobs need their rows in order of arrival. A
     backfill that was stopped carries on when it is called again with the same tables and number of batches.
     """
-    inbox = job.output.path("inbox")
-    parts = {feed: consecutive_batches(tables, feed, batches) for feed in job.feeds}
+    for feed in job.feeds:
+        cut_into_batches(tables, feed, batches, job.output, f"waiting/{feed.name}")
     for batch in range(batches):
-        for feed, rows in parts.items():
-            BatchLog(job.spark, f"{inbox}/{feed.name}", feed.schema).append(batch, rows[batch])
-        job.start(inbox).awaitTermination()
+        for feed in job.feeds:
+            waiting, inbox = (job.output.path(f"{place}/{feed.name}") for place in ("waiting", "inbox"))
+            make_folder(job.spark, inbox)
+            for folder in find(job.spark, waiting, f"batch={batch}"):
+                rename(job.spark, folder, f"{inbox}/batch={batch}")
+        job.start(job.output.path("inbox")).awaitTermination()
     return job.result()
 
 
-def consecutive_batches(tables: Tables, feed: Feed, batches: int) -> list[DataFrame]:
-    """Every row of a feed, repeats included, in consecutive ranges of its order of arrival."""
-    rows, arrival = tables.delivered(feed), _arrival(feed)
-    low, high = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
-    cuts = [low + (high + 1 - low) * batch // batches for batch in range(batches + 1)]
-    return [rows.where(arrival.between(start, end - 1)) for start, end in pairwise(cuts)]
+def cut_into_batches(tables: Tables, feed: Feed, batches: int, output: Output, name: str) -> None:
+    """Copy a feed, repeats included, into folders ``batch=<n>`` by its order of arrival, in one pass."""
+
+    def write(path: str) -> None:
+        rows, arrival = tables.delivered(feed), _arrival(feed)
+        low, high = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
+        batch = F.call_function("div", arrival - low, F.lit((high - low) // batches + 1))
+        write_table(rows.withColumn("batch", batch), path, partition_by=["batch"])
+
+    output.unless_finished(name, write)
 
 
 def _arrival(feed: Feed) -> Column:

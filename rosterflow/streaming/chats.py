@@ -12,7 +12,7 @@ from rosterflow.domain import ID_PREFIX
 from rosterflow.functions.profile import goal_text
 from rosterflow.operators import extraction, routing
 from rosterflow.operators.conversations import is_user_turn, with_text
-from rosterflow.operators.frames import is_among, refused, stacked
+from rosterflow.operators.frames import refused, stacked
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import TURN_KEY
 from rosterflow.sources.batches import BatchLog, MergedTable
@@ -52,7 +52,7 @@ class IntakeStream(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         said = materialize(TURNS.once(rows))
-        known = materialize(self.conversations.read(before=batch).where(is_among("conv_id", said.select("conv_id"))))
+        known = materialize(self.conversations.get(said.select("conv_id"), before=batch))
         progress = known.select("conv_id", F.col("turn").alias("reached"))
         news = lookup(said, progress, ["conv_id"], spread_by=["turn"]).where("reached IS NULL OR turn > reached")
         marked = news.drop("reached").withColumn("is_new", F.lit(True))
@@ -81,7 +81,7 @@ class ChatSignupStream(SignupStream):
 
     def __init__(self, spark: SparkSession, members: DataFrame, folder: str | None = None, id_prefix: str = ID_PREFIX):
         super().__init__(spark, members, folder, id_prefix)
-        self.endings = BatchLog(spark, self.output.path("endings"), "conv_id bigint, turn bigint")
+        self.endings = MergedTable(spark, self.output.path("endings"), "conv_id bigint, turn bigint", TURN_KEY)
         self.quarantine = BatchLog(spark, self.output.path("quarantined_replies"), schemas.MODEL_REPLIES)
         self.follow_ups = BatchLog(spark, self.output.path("follow_ups"), _FOLLOW_UPS)
 
@@ -101,7 +101,7 @@ class ChatSignupStream(SignupStream):
     def process(self, rows: DataFrame, batch: int) -> None:
         news = rows.where("turn_is_new OR reply_is_new").select("*", "answered.reply")
         pairs = materialize(routing.validate_model_replies(news))
-        self.endings.append(batch, pairs.where("turn_is_new AND asked.ends"))
+        self.endings.merge(batch, pairs.where("turn_is_new AND asked.ends"))
         self.quarantine.append(batch, refused(pairs.where("reply_is_new")).select("*", "answered.ts"))
 
         complete = pairs.dropna(subset=["asked", "answered"]).select("*", "asked.ts")
@@ -114,6 +114,6 @@ class ChatSignupStream(SignupStream):
         return self.store.created_members().select("id", "email", *TURN_KEY, "status", "goals")
 
     def _before_their_end(self, turns: DataFrame, batch: int) -> DataFrame:
-        endings = self.endings.read(before=batch + 1).where(is_among("conv_id", turns.select("conv_id")))
+        endings = self.endings.get(turns.select("conv_id"), before=batch + 1)
         ends = endings.groupBy("conv_id").agg(F.min("turn").alias("ending"))
         return lookup(turns, ends, ["conv_id"], spread_by=["turn"]).where("ending IS NULL OR turn < ending")

@@ -14,7 +14,7 @@ from rosterflow.operators.frames import accepted, refused, stacked
 from rosterflow.operators.lookups import lookup_by_id
 from rosterflow.operators.skew import lookup
 from rosterflow.sources.batches import BatchLog, MergedTable
-from rosterflow.sources.folders import materialize
+from rosterflow.sources.folders import intermediate_folder, materialize
 from rosterflow.sources.tables import LOG_LINES
 from rosterflow.streaming.job import StreamJob, remembered
 
@@ -95,16 +95,21 @@ class EventCountStream(StreamJob):
 class WelcomeStream(StreamJob):
     """Puts one welcome message per member in an outbox, at the first onboarding event that the log has for them.
 
-    Events of members who are unknown, or corrupt on the day ``as_of`` (by default today), are set aside.
+    Events of members who are unknown, or corrupt on the day ``as_of`` (by default today), are set aside. The members
+    are laid out by id once per run, so that a batch reads only the parts that hold its own.
     """
 
     feeds = (LOG_LINES,)
 
     def __init__(self, spark: SparkSession, members: DataFrame, folder: str | None = None, as_of: date | None = None):
         super().__init__(spark, folder)
-        self.members = members
+        self.members = MergedTable(spark, intermediate_folder(spark), schemas.MEMBERS, ["id"])
+        self.members.seed(members)
         self.as_of = as_of
         self.outbox = BatchLog(spark, self.output.path("outbox"), _OUTBOX)
+        self.welcomed = MergedTable(
+            spark, self.output.path("welcomed"), "member_id string", ["member_id"], changes=self.outbox
+        )
         self.set_aside = BatchLog(spark, self.output.path("set_aside"), _SET_ASIDE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -114,13 +119,14 @@ class WelcomeStream(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         today = self.as_of or datetime.now(UTC).date()
         onboardings = materialize(LOG_LINES.once(rows))
-        addressed = materialize(lookup_by_id(onboardings, self.members, today, row_id="line_id"))
+        ids = onboardings.select("member_id")
+        addressed = materialize(lookup_by_id(onboardings, self.members.get(ids, before=batch), today, row_id="line_id"))
         self.set_aside.append(batch, self.set_aside.unseen(refused(addressed), ["line_id"], before=batch))
 
         welcome = messages.welcome("full_name", "member_id", F.split("logged_goals", ",")).alias("welcome")
         first = F.min(F.struct("line_id", "email", welcome)).alias("first")
         greetings = accepted(addressed).groupBy("member_id").agg(first).select("member_id", "first.*")
-        self.outbox.append(batch, self.outbox.unseen(greetings, ["member_id"], before=batch))
+        self.welcomed.merge(batch, greetings.join(self.welcomed.get(ids, before=batch), "member_id", "left_anti"))
 
     def result(self) -> DataFrame:
         """The outbox."""
@@ -132,6 +138,7 @@ class DeadlineStream(StreamJob):
 
     The clock is the latest event in the log. Lines arrive late and out of order, so a verdict is never final:
     each batch judges again the members that it mentions and those whose deadline the clock has just passed.
+    The clock and the members still ``waiting`` are kept apart, so a batch reads no other member's history.
     """
 
     feeds = (LOG_LINES,)
@@ -139,22 +146,26 @@ class DeadlineStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, allowance: timedelta = instants.DAY):
         super().__init__(spark, folder)
         self.allowance = allowance
-        self.steps = BatchLog(spark, self.output.path("steps"), _STEPS)
+        self.steps = MergedTable(spark, self.output.path("steps"), _STEPS, ["member_id", "event_type", "occurred_at"])
+        self.clock = BatchLog(spark, self.output.path("clock"), "occurred_at timestamp")
+        self.waiting = BatchLog(spark, self.output.path("waiting"), "member_id string, deadline timestamp")
         self.verdicts = MergedTable(spark, self.output.path("verdicts"), _VERDICTS, ["member_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return logged_events(stream).select("member_id", "event_type", "occurred_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        news = self.steps.append(batch, rows.distinct())
-        history = self.steps.read(before=batch + 1)
-        is_past = F.col("deadline") < history.select(F.max("occurred_at")).scalar()
-        expired = self.verdicts.read(before=batch).where((F.col("verdict") == "pending") & is_past)
-        concerned = materialize(stacked(news, expired).select("member_id").distinct())
-        steps = materialize(lookup(history, concerned, ["member_id"], spread_by=["occurred_at"], how="inner"))
-
-        verdicts = {"on_time": F.isnotnull("onboarded_at"), "overdue": is_past}
-        self.verdicts.merge(batch, self._timings(steps).withColumn("verdict", first_that_applies(verdicts, "pending")))
+        news = self.steps.merge(batch, rows.distinct())
+        latest = stacked(news, self.clock.latest(before=batch)).agg(F.max("occurred_at").alias("occurred_at"))
+        (now,) = self.clock.append(batch, latest).select(F.unix_micros("occurred_at")).first()
+        is_past, waiting = F.unix_micros("deadline") < F.lit(now), self.waiting.latest(before=batch)
+        concerned = stacked(news, waiting.where(is_past)).select("member_id")
+        steps = materialize(self.steps.get(concerned, before=batch + 1))
+
+        verdict = first_that_applies({"on_time": F.isnotnull("onboarded_at"), "overdue": is_past}, "pending")
+        judged = self.verdicts.merge(batch, self._timings(steps).withColumn("verdict", verdict))
+        untouched = waiting.join(judged, "member_id", "left_anti")
+        self.waiting.append(batch, stacked(untouched, judged.where("verdict = 'pending'")))
 
     def result(self) -> DataFrame:
         """One row per member whose registration the log has."""

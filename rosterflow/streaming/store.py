@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rosterflow import schemas
 from rosterflow.domain import ID_PREFIX
 from rosterflow.operators import decisions, ingest, validation
-from rosterflow.operators.frames import is_among
 from rosterflow.operators.lifecycle import Result
 from rosterflow.sources.batches import BatchLog, MergedTable
 from rosterflow.sources.folders import discarding_intermediates, materialize
@@ -60,6 +59,8 @@ class MemberStore:
     A batch's outcomes are written first, and the rest follows from them as written: then the changed members,
     and last their events. So an event never announces a member that is not saved, a batch that stopped halfway
     is finished with the same decisions, and the table stays readable throughout.
+
+    A batch reads only the parts of the table that hold the ids that it names. ``emails`` gives the ids for its emails.
     """
 
     def __init__(self, output: Output, commands: Commands, id_prefix: str = ID_PREFIX):
@@ -68,12 +69,16 @@ class MemberStore:
         self.id_prefix = id_prefix
         key = ", ".join(f"{name} bigint" for name in commands.key)
         self.members = MergedTable(self.spark, output.path("members"), schemas.MEMBERS, key=["id"])
+        self.emails = MergedTable(
+            self.spark, output.path("emails"), "email string, id string", key=["email"], changes=self.members.changes
+        )
         self.outcomes = BatchLog(self.spark, output.path("outcomes"), f"{key}, {commands.outcome}")
         self.events = BatchLog(self.spark, output.path("events"), f"{key}, {schemas.EVENTS}")
 
     def start_from(self, members: DataFrame) -> None:
         """Take over an existing member table, unless the store has its own already."""
         self.members.seed(require_stored_layout(members))
+        self.emails.seed(self.members.read())
 
     def apply(self, batch: int, commands: DataFrame) -> None:
         """Apply a batch with one row per command. Commands that an earlier batch brought count only there."""
@@ -88,18 +93,16 @@ class MemberStore:
         with discarding_intermediates(self.spark):
             unseen = self.outcomes.unseen(commands, self.commands.key, before=batch)
             validated = materialize(self.commands.validate(unseen, self.id_prefix))
-            concerned = materialize(_named_by(validated, self.members.read(before=batch)))
-            ids = decisions.NewIds(self.id_prefix, lambda _: self.members.read(before=batch))
+            holders = self.emails.get(validated.select("email"), before=batch).select("id")
+            concerned = materialize(self.members.get(validated.select("member_id").union(holders), before=batch))
+            ids = decisions.NewIds(self.id_prefix, partial(self.members.get, before=batch))
             result = Result(concerned, self.outcomes.append(batch, self.commands.decide(concerned, validated, ids)))
-            self.members.merge(batch, result.changed_members())
+            changed = result.changed_members()
+            self.members.merge(batch, changed)
+            self.emails.merge(batch, changed)
             self.events.append(batch, result.events(*self.commands.key))
 
     def created_members(self) -> DataFrame:
         """The current row of each member that a command created, with that command's key."""
         creations = self.outcomes.read().where(F.isnotnull("registered_at"))
         return self.members.read().join(creations.select(F.col("member_id").alias("id"), *self.commands.key), "id")
-
-
-def _named_by(commands: DataFrame, members: DataFrame) -> DataFrame:
-    """The members whose id or email the commands name: one scan, and for a small batch no shuffle of the table."""
-    return members.where(is_among("id", commands.select("member_id")) | is_among("email", commands.select("email")))

@@ -18,6 +18,7 @@ from rosterflow.plans import (
     reports_sql,
     signups_sql,
 )
+from rosterflow.sources.batches import ROWS_PER_PART
 from tests import tolerances
 from tests.awkward import SCHEMAS, Awkward, write_tables
 from tests.helpers import assert_same_rows, rows_in
@@ -54,6 +55,7 @@ def tables(request, spark, data_root, tmp_path_factory):
         folder = write_tables(tmp_path_factory.mktemp("awkward"), **Awkward(1).tables())
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         session.conf.set(HOT_KEY_ROWS, "6")
+        session.conf.set(ROWS_PER_PART, "20")
 
     def run(job):
         more_batches = request.param == "awkward" and "batches" in inspect.signature(job).parameters

@@ -30,11 +30,11 @@ def crash_before_writing(monkeypatch):
     def arm(table):
         append = BatchLog.append
 
-        def crashing(log, batch, rows):
+        def crashing(log, *arguments):
             if log.folder.endswith(table):
                 monkeypatch.setattr(BatchLog, "append", append)
                 raise RuntimeError("killed")
-            return append(log, batch, rows)
+            return append(log, *arguments)
 
         monkeypatch.setattr(BatchLog, "append", crashing)
 

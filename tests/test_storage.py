@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.sources import folders
+from rosterflow.sources import batches, folders
 from rosterflow.sources.batches import BatchLog, MergedTable
 from tests.helpers import rows_of
 
@@ -66,6 +66,32 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     assert len(list(tmp_path.glob("snapshots/*"))) == 1
 
 
+def test_a_small_batch_reads_few_parts_and_folders_however_many_batches_came_before(spark, tmp_path, monkeypatch):
+    session, listings = spark.newSession(), []
+    session.conf.set(batches.ROWS_PER_PART, "20")
+    monkeypatch.setattr(batches, "find", lambda *where: listings.append(where[-1]) or folders.find(*where))
+    table = MergedTable(session, str(tmp_path), SCHEMA, ["id"], compact_every=3, alive="value IS NOT NULL")
+    table.seed(session.range(1000).withColumn("value", F.lit("seed")))
+    expected = {1: "seed", 2: "seed"}
+    for batch in range(11):
+        expected[1 + batch % 2] = None if batch % 5 == 0 else f"batch {batch}"
+        table.merge(batch, rows(session, expected[1 + batch % 2], 1 + batch % 2).selectExpr("id", "string(value) value"))
+        found = table.get(session.range(1, 3), before=batch + 1)
+        assert dict(rows_of(found)) == {key: value for key, value in expected.items() if value}
+        assert len({file.rpartition("/")[0] for file in found.inputFiles()}) <= 2 + 1 + 2
+    assert len(list(tmp_path.glob("snapshots/*/*/part=*"))) == 50
+    assert sum("batch" in pattern for pattern in listings) == 3
+    assert table.read().count() == 999
+
+
+def test_repeats_are_sought_only_in_batches_that_can_hold_them(spark, tmp_path):
+    for batch in range(4):
+        BatchLog(spark, str(tmp_path), SCHEMA).append(batch, rows(spark, "old", 2 * batch))
+    unseen = BatchLog(spark, str(tmp_path), SCHEMA).unseen(rows(spark, "new", 5, 6, 7), ["id"], before=4)
+    assert sorted(rows_of(unseen, "id")) == [(5,), (7,)]
+    assert all("batch=3" in file for file in unseen.inputFiles())
+
+
 def test_a_failed_merge_leaves_the_table_readable(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.seed(rows(spark, "seed", 1))
