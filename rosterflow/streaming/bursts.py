@@ -1,29 +1,30 @@
 """Detecting bursts of calls for one member id, such as retry storms and stuck clients."""
 
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.domain import FETCH, ONBOARD
 from rosterflow.functions.instants import micros, micros_between, period_number
+from rosterflow.operators import sequences
 from rosterflow.operators.cleaning import clean_member_ids
-from rosterflow.operators.frames import accepted
-from rosterflow.sources.batches import BatchLog
+from rosterflow.operators.frames import accepted, stacked
+from rosterflow.sources.batches import MergedTable
+from rosterflow.sources.folders import materialize
 from rosterflow.sources.tables import REQUESTS
 from rosterflow.streaming.job import StreamJob, remembered
 
-_SLOTS = (
-    "member_id string, slot bigint, first_ts timestamp, last_ts timestamp, requests bigint, onboard_requests bigint"
-)
+_SESSIONS = "member_id string, first_ts timestamp, last_ts timestamp, requests bigint, onboard_requests bigint"
+_KEY = ["member_id", "first_ts"]
 
 
 class BurstStream(StreamJob):
-    """Finds sessions of at least ``min_requests`` calls for one id, each at most ``gap`` after the one before.
+    """Keeps ``bursts`` current: sessions of at least ``min_requests`` calls for one id, at most ``gap`` apart.
 
-    Time is cut into slots as long as the gap. Calls in one slot are always in one session, so only a summary
-    of each slot is kept, and a client that floods costs no more than one that calls once per slot. Sessions are
-    put together from the slots on reading, so a late call can still join two of them.
+    Each batch's calls are merged with the stored ``sessions`` of the same ids, so a late call can join two of them.
+    A session that another absorbs is written once more, without requests, which removes it.
     """
 
     feeds = (REQUESTS,)
@@ -39,7 +40,8 @@ class BurstStream(StreamJob):
         super().__init__(spark, folder)
         self.gap = gap
         self.min_requests = min_requests
-        self.slots = BatchLog(spark, self.output.path("slots"), _SLOTS)
+        self.sessions = MergedTable(spark, self.output.path("sessions"), _SESSIONS, _KEY, alive="requests > 0")
+        self.bursts = MergedTable(spark, self.output.path("bursts"), _SESSIONS, _KEY, alive="requests > 0")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         calls = accepted(clean_member_ids(stream.where(F.col("kind").isin(ONBOARD, FETCH))))
@@ -54,21 +56,28 @@ class BurstStream(StreamJob):
             F.lit(1).alias("requests"),
             (F.col("kind") == ONBOARD).cast("int").alias("onboard_requests"),
         )
-        self.slots.append(batch, calls.groupBy("member_id", "slot").agg(*_merged()))
+        # Calls in one slot as long as the gap are always in one session, so a flood shrinks before the shuffle.
+        slots = calls.groupBy("member_id", "slot").agg(*_merged()).drop("slot")
+        known = materialize(self.sessions.get(rows.select("member_id"), before=batch))
+        sessions = materialize(joined_up(stacked(slots, known), self.gap))
+        changed, absorbed = sessions.subtract(known), known.join(sessions, _KEY, "left_anti")
+        for table, least in ((self.sessions, 1), (self.bursts, self.min_requests)):
+            counts = F.col("requests") >= least
+            table.merge(batch, stacked(changed.where(counts), absorbed.where(counts).select(*_KEY)))
 
     def result(self) -> DataFrame:
         """One row per burst, those still going on included."""
-        slots = self.slots.read().groupBy("member_id", "slot").agg(*_merged())
-        in_time = Window.partitionBy("member_id").orderBy("slot")
-        pause = micros_between(F.lag("last_ts").over(in_time), "first_ts")
-        return (
-            slots.withColumn("starts_anew", pause > micros(self.gap))
-            .withColumn("session", F.count_if("starts_anew").over(in_time))
-            .groupBy("member_id", "session")
-            .agg(*_merged())
-            .where(F.col("requests") >= self.min_requests)
-            .drop("session")
-        )
+        return self.bursts.read()
+
+
+def joined_up(stretches: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge each id's summaries of calls where they overlap or lie at most ``gap`` apart. A hot id is sliced."""
+    distinct = materialize(stretches.groupBy("member_id", F.unix_micros("first_ts").alias("start")).agg(*_merged()))
+    reached = replace(sequences.greatest(F.col("last_ts")), includes_own_row=False)
+    followed = sequences.running(distinct, "member_id", "start", {"reached": reached})
+    starts_anew = F.coalesce(micros_between("reached", "first_ts") > micros(gap), F.lit(True))
+    numbered = sequences.running(followed, "member_id", "start", {"session": sequences.total(starts_anew)}, distinct)
+    return numbered.groupBy("member_id", "session").agg(*_merged()).drop("session")
 
 
 def _merged() -> list[Column]:

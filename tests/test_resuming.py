@@ -11,6 +11,7 @@ from rosterflow.plans.signups import register_members
 from rosterflow.sources.batches import BatchLog
 from rosterflow.sources.members import SchemaMismatch
 from rosterflow.sources.output import Output
+from rosterflow.streaming.bursts import BurstStream
 from rosterflow.streaming.log_consumers import EventCountStream
 from rosterflow.streaming.store import WEB_REQUESTS, MemberStore
 from tests import builders as make
@@ -229,3 +230,17 @@ def test_a_late_call_joins_two_sessions_into_a_burst(spark, tmp_path):
     calls = in_sequence(*(make.fetch(ts=NOW + timedelta(minutes=minute)) for minute in (0, 1, 3, 4, 2)))
     assert stream.deliver(api_requests=calls[:4] * 2).isEmpty()
     assert rows_of(stream.deliver(api_requests=calls)) == [(ADA_ID, NOW, NOW + timedelta(minutes=4), 5, 0)]
+
+
+def test_a_running_stream_writes_bursts_and_a_late_call_merges_two_of_them(spark, tmp_path):
+    (tmp_path / "api_requests").mkdir()
+    calls = in_sequence(*(make.fetch(ts=NOW + timedelta(minutes=minute)) for minute in (*range(5), *range(6, 11), 5)))
+    query = BurstStream(spark, str(tmp_path / "output")).start(str(tmp_path), interval="100 milliseconds")
+    try:
+        for delivery, sizes in ((calls[:10], [(5,), (5,)]), (calls[10:], [(11,)])):
+            pq.write_table(make.arrow_table("api_requests", delivery), tmp_path / "new")
+            (tmp_path / "new").rename(tmp_path / "api_requests" / f"{len(delivery)}.parquet")
+            query.processAllAvailable()
+            assert rows_of(BurstStream(spark, str(tmp_path / "output")).bursts.read(), "requests") == sizes
+    finally:
+        query.stop()
