@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterflow import codes
 from rosterflow.domain import REGISTER
+from rosterflow.functions.documents import to_document
 from rosterflow.functions.text import ColumnOrName, as_column
 
 # The service's wording, as format strings.
@@ -27,6 +28,9 @@ REFUSALS = {
     codes.ALREADY_ONBOARDED: "Member %2$s has already completed onboarding",
 }
 
+# The reason phrases of the HTTP statuses with which a call can fail.
+STATUS_TITLES = {400: "Bad Request", 404: "Not Found", 409: "Conflict", 500: "Internal Server Error"}
+
 
 def welcome(full_name: ColumnOrName, member_id: ColumnOrName, goals: ColumnOrName) -> Column:
     """The greeting for a member who has onboarded with a list of goals."""
@@ -55,3 +59,10 @@ def http_status(kind: ColumnOrName, code: ColumnOrName) -> Column:
     """The HTTP status with which the web API answers a call that ends with this code."""
     success = F.when(as_column(kind) == REGISTER, 201).otherwise(200)
     return F.when(as_column(code) == codes.OK, success).otherwise(refusal_status(code))
+
+
+def problem_details(status: str, detail: str, path: str) -> Column:
+    """The JSON body of a failed call (RFC 7807), from the columns of its status, message and path."""
+    title = F.map_from_arrays(F.lit(list(STATUS_TITLES)), F.lit(list(STATUS_TITLES.values())))[F.col(status)]
+    fields = {"type": F.lit("about:blank"), "title": title, "status": status, "detail": detail, "instance": path}
+    return to_document(*(as_column(value).alias(key) for key, value in fields.items()))

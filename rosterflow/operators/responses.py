@@ -10,13 +10,14 @@ from rosterflow.domain import ID_PREFIX, ONBOARD, REGISTER
 from rosterflow.functions import messages
 from rosterflow.functions.checks import is_ok
 from rosterflow.functions.documents import to_document
+from rosterflow.functions.identity import clean_email
 from rosterflow.operators import codec, lifecycle
-from rosterflow.operators.frames import refused, stacked
+from rosterflow.operators.frames import null_unless, refused, stacked
 from rosterflow.operators.ingest import ingest_intents
 from rosterflow.operators.skew import lookup
 from rosterflow.sources.folders import materialize
 
-MEMBER_PATH = "/api/members/"
+MEMBERS_PATH = "/api/members"
 
 
 def rejection_report(members: DataFrame, raw_requests: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
@@ -28,11 +29,13 @@ def rejection_report(members: DataFrame, raw_requests: DataFrame, id_prefix: str
 def api_responses(members: DataFrame, raw_requests: DataFrame, as_of: date, id_prefix: str = ID_PREFIX) -> DataFrame:
     """The HTTP status, ``location`` and JSON ``response`` of every call.
 
-    A registration is answered with the new id, an onboarding or fetch with the member as it was just after the
-    call, and a refusal with its code and message. A member who is corrupt cannot be shown, which gives a 500.
+    A registration is answered with the new id, an onboarding or fetch with the member as it was just after the call,
+    and a refusal with problem details (RFC 7807). A call that has to load a stored member who is corrupt on the day
+    ``as_of`` fails there and changes nothing: with 400 if the row breaks a rule that has a message, else with 500.
     """
     replayed = _replay_keeping_what_was_sent(members, raw_requests, id_prefix).outcomes
-    result = lifecycle.Result(members, materialize(replayed.select("*", _call_detail()).drop("sent")))
+    described = materialize(replayed.select("*", _call_detail(), _call_path()).drop("sent"))
+    result = lifecycle.Result(members, materialize(_with_failed_loads(described, members, as_of)))
 
     # A member changes only by changing status, so id and status together name one version of it.
     onboarded = result.changed_members().where(F.isnotnull("onboarded_at"))
@@ -41,31 +44,56 @@ def api_responses(members: DataFrame, raw_requests: DataFrame, as_of: date, id_p
     answered = lookup(result.outcomes, materialize(documents), ["member_id", "member_status"], spread_by=["seq"])
 
     created = is_ok() & (F.col("kind") == REGISTER)
-    corrupt = is_ok() & ~created & F.isnull("document")
-    status = F.when(corrupt, 500).otherwise(F.col("http_status"))
-    code = F.when(corrupt, codes.ROW_CORRUPT).otherwise(F.col("code"))
     response = (
-        F.when(status >= 400, to_document(status.alias("status"), code.alias("code"), "detail"))
-        .when(created, to_document(F.col("member_id").alias("id")))
-        .otherwise(F.col("document"))
+        F.when(created, to_document(F.col("member_id").alias("id")))
+        .when(is_ok(), F.col("document"))
+        .otherwise(messages.problem_details("http_status", "detail", "path"))
     )
-    location = F.when(created, F.concat(F.lit(MEMBER_PATH), "member_id"))
-    return answered.select("seq", status.alias("http_status"), location.alias("location"), response.alias("response"))
+    location = F.when(created, F.concat_ws("/", F.lit(MEMBERS_PATH), "member_id"))
+    return answered.select("seq", "http_status", location.alias("location"), response.alias("response"))
 
 
 def task_replies(members: DataFrame, raw_tasks: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
     """The closing ``message`` of every agent task: a welcome, or what was wrong."""
     intents = ingest_intents(raw_tasks.withColumn("sent", F.col("body")))
+    outcomes = lifecycle.register_and_onboard(members, intents, id_prefix).outcomes
+    unreadable = F.format_string(messages.TASK_UNREADABLE, F.coalesce("sent", F.lit("")))
+    message = F.when(F.col("code") == codes.MALFORMED_JSON, unreadable).otherwise(_closing_message())
+    return outcomes.select("seq", "task_state", message.alias("message"))
+
+
+def _closing_message() -> Column:
     code = F.col("code")
     detail = F.coalesce(messages.refusal_detail(code, "email", "member_id"), code)
-    message = (
+    return (
         F.when(is_ok(), messages.welcome("full_name", "member_id", F.split("goals", ",")))
-        .when(code == codes.MALFORMED_JSON, F.format_string(messages.TASK_UNREADABLE, F.coalesce("sent", F.lit(""))))
         .when(code == codes.INTENT_INCOMPLETE, F.format_string(messages.TASK_INCOMPLETE, "missing_fields"))
         .otherwise(F.format_string(messages.TASK_REJECTED, messages.refusal_status(code), detail))
     )
-    outcomes = lifecycle.register_and_onboard(members, intents, id_prefix).outcomes
-    return outcomes.select("seq", "task_state", message.alias("message"))
+
+
+def _with_failed_loads(outcomes: DataFrame, members: DataFrame, as_of: date) -> DataFrame:
+    """Refuse the calls that load a corrupt member, by its id or by its email. No other call depends on them."""
+    corrupt = refused(codec.decode_members(members.withColumn("stored_email", F.col("email")), as_of))
+    message = messages.refusal_detail("code", clean_email("stored_email"), "id")
+    faults = corrupt.select(F.struct("id", "code", message.alias("detail")).alias("fault"), "id", "stored_email")
+    by_key = faults.unpivot("fault", ["id", "stored_email"], "by", "key").groupBy("by", "key")
+
+    registers, code = F.col("kind") == REGISTER, F.col("code")
+    finds_member = ~registers & code.isin(codes.OK, codes.DOB_NOT_PAST, codes.ALREADY_ONBOARDED)
+    key = F.when(code == codes.EMAIL_TAKEN, F.col("email")).when(finds_member, F.col("member_id"))
+    loading = outcomes.withColumns({"by": F.when(registers, "stored_email").otherwise("id"), "key": key})
+    loaded = lookup(loading, materialize(by_key.agg(F.min("fault").alias("fault"))), ["by", "key"], spread_by=["seq"])
+
+    sound, status = F.isnull("fault"), F.when(F.isnull("fault.detail"), 500).otherwise(400)
+    failure = {"code": F.col("fault.code"), "detail": F.col("fault.detail"), "http_status": status}
+    failed = loaded.withColumns({name: F.when(sound, F.col(name)).otherwise(new) for name, new in failure.items()})
+    return null_unless(failed, sound, ["member_status", "onboarded_at"]).drop("by", "key", "fault")
+
+
+def _call_path() -> Column:
+    sent_id = F.when(F.col("kind") != REGISTER, F.coalesce("sent.member_id", F.lit("")))
+    return F.concat_ws("/", F.lit(MEMBERS_PATH), sent_id, F.when(F.col("kind") == ONBOARD, "onboarding")).alias("path")
 
 
 def _replay_keeping_what_was_sent(members: DataFrame, raw_requests: DataFrame, id_prefix: str) -> lifecycle.Result:

@@ -5,9 +5,10 @@ from tests.plain.data import Row
 
 
 class Service:
-    def __init__(self, members):
+    def __init__(self, members, load=lambda member: Row(code="OK")):
+        self.load = load
         self.members = {member.id: member.but() for member in members}
-        self.emails = {member.email for member in members}
+        self.emails = {member.email: member.id for member in sorted(members, key=lambda row: row.id, reverse=True)}
 
     def call(self, request):
         if request.kind == "register":
@@ -26,19 +27,25 @@ class Service:
         (email, email_code), (name, name_code) = rules.check_email(sent.email), rules.check_name(sent.full_name)
         order = "EMAIL_BLANK NAME_BLANK EMAIL_INVALID NAME_TOO_LONG EMAIL_TOO_LONG EMAIL_TAKEN"
         code = rules.first_of(order, email_code, name_code, email in self.emails and "EMAIL_TAKEN")
+        if code == "EMAIL_TAKEN" and (failure := self.failed_load(self.emails[email])):
+            return failure
         if code != "OK":
             return Row(code=code, email=email, full_name=name)
         member_id = rules.new_id(email)
         while member_id in self.members:
             member_id = rules.new_id(member_id)
-        self.emails.add(email)
+        self.emails[email] = member_id
         self.members[member_id] = Row(id=member_id, email=email, full_name=name, status="REGISTERED", registered_at=now)
         return Row(code="OK", email=email, full_name=name, member_id=member_id, registered_at=now)
 
+    def failed_load(self, member_id):
+        if member_id in self.members and (code := self.load(self.members[member_id]).code) != "OK":
+            return Row(code=code, corrupt=self.members[member_id])
+
     def find(self, sent_id):
         member_id, code = rules.check_id(sent_id)
         unknown = code == "OK" and member_id not in self.members
-        return Row(member_id=member_id, code="MEMBER_NOT_FOUND" if unknown else code)
+        return self.failed_load(member_id) or Row(member_id=member_id, code="MEMBER_NOT_FOUND" if unknown else code)
 
     def onboard(self, sent_id, sent, now):
         found = self.find(sent_id)
@@ -47,6 +54,8 @@ class Service:
         member = self.members.get(found.member_id, Row())
         goals, goals_code = rules.check_goals(sent.goals)
         born, date_code = rules.check_birth_date(sent.date_of_birth, now)
+        if found.corrupt and rules.first_of("GOAL_UNKNOWN DOB_INVALID GOALS_EMPTY", goals_code, date_code) == "OK":
+            return found
         order = "GOAL_UNKNOWN DOB_INVALID GOALS_EMPTY ID_INVALID MEMBER_NOT_FOUND DOB_NOT_PAST ALREADY_ONBOARDED"
         again = member.status == "ONBOARDED" and "ALREADY_ONBOARDED"
         if (code := rules.first_of(order, goals_code, date_code, found.code, again)) != "OK":

@@ -2,12 +2,13 @@
 
 from collections import Counter
 from datetime import datetime
+from http import HTTPStatus
 
 from tests.plain import chats, members, rules
 from tests.plain.data import MEMBER_COLUMNS, grouped
 from tests.plain.service import Service, replay
 
-PROBLEM_KEYS = ("status", "code", "detail")
+PROBLEM_KEYS = ("type", "title", "status", "detail", "instance")
 TASK_OUTCOME = ("task_state", "failed_step", "code", "member_id", "member_status", "goals", "date_of_birth")
 
 
@@ -53,16 +54,19 @@ def rejection_report(data):
 
 
 def api_responses(data):
-    for call in replay(data)[0]:
-        view = members.decode(call.member, datetime(2026, 7, 1))
+    service = Service(data.members, load=lambda member: members.decode(member, datetime(2026, 7, 1)))
+    for call in map(service.call, data.calls("register", "onboard", "fetch")):
         if call.code != "OK":
-            status = _http_status(call)
-            yield call.seq, status, None, rules.json_text(PROBLEM_KEYS, [status, call.code, _detail(call)])
+            detail = _detail(call.but(email=rules.check_email(call.corrupt.email)[0]) if call.corrupt else call)
+            status = 500 if call.corrupt and not detail else _http_status(call)
+            suffix = {"register": "", "fetch": "/{}", "onboard": "/{}/onboarding"}[call.kind]
+            path = "/api/members" + suffix.format(call.request.member_id or "")
+            problem = "about:blank", HTTPStatus(status).phrase, status, detail, path
+            yield call.seq, status, None, rules.json_text(PROBLEM_KEYS, problem)
         elif call.kind == "register":
             yield call.seq, 201, f"/api/members/{call.member_id}", rules.json_text(["id"], [call.member_id])
-        elif view.code != "OK":
-            yield call.seq, 500, None, rules.json_text(PROBLEM_KEYS, [500, "ROW_CORRUPT", None])
         else:
+            view = service.load(call.member)
             shown = view.but(goals=view.goals or []).pick(*MEMBER_COLUMNS)
             yield call.seq, 200, None, rules.json_text(members.RESPONSE_KEYS, shown)
 
