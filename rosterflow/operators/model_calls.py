@@ -1,5 +1,6 @@
 """Asking the caller's own language model for the intent at each live turn, and keeping its answers."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -7,52 +8,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.domain import GOALS, REQUIRED_FIELDS
-from rosterflow.operators.conversations import conversation_contexts
-from rosterflow.operators.routing import REPLY_FIELDS, validate_model_replies
+from rosterflow.operators.conversations import conversation_contexts, is_user_turn, live_turns
+from rosterflow.operators.routing import REPLY_FIELDS, REPLY_SCHEMA, validate_model_replies
 from rosterflow.operators.skew import dealt_out
 from rosterflow.schemas import TURN_KEY
 from rosterflow.sources.batches import BatchLog
 from rosterflow.sources.folders import discarding_intermediates, materialize
 
-# Takes the instructions and a history of {"role", "text"} entries, and returns the model's raw answer.
-Model = Callable[[str, list[dict[str, str | None]]], str | None]
+# Takes the instructions, a history of {"role", "text"} entries and the answer's JSON Schema; gives the raw answer.
+Model = Callable[[str, list[dict[str, str | None]], dict], str | None]
 
 INSTRUCTIONS = (
-    "Read this sign-up chat and answer with one JSON object and nothing else. Its keys are full_name, email and "
-    f"date_of_birth (yyyy-MM-dd), each a string or null; goals, a list of the best fits among {', '.join(GOALS)}; "
-    f"and missing_info, a list of those among {', '.join(REQUIRED_FIELDS)} that the applicant has yet to give."
+    "Read this whole sign-up chat and give the applicant's sign-up intent as one JSON object and nothing else. "
+    "full_name, email and at least one goal are required; date_of_birth (YYYY-MM-DD) is optional. Each text is a "
+    f"string or null. goals is a list of the best fits among {', '.join(GOALS)}. missing_info is a list of those "
+    f"among {', '.join(REQUIRED_FIELDS)} that the applicant has yet to give."
 )
+CALLS_PER_INSTALLMENT = 5_000
 
 _CALLS = "conv_id bigint, turn bigint, ts timestamp, reply string, error string"
 
 
-def extract_intents_with_model(turns: DataFrame, model: Model, store: str, installments: int = 2) -> DataFrame:
+def extract_intents_with_model(
+    turns: DataFrame, model: Model, store: str, calls_per_installment: int = CALLS_PER_INSTALLMENT
+) -> DataFrame:
     """The model's validated intent at each live turn. Answers are kept in the folder ``store``.
 
-    Calls cost money and may not repeat themselves, so a turn that has an answer in the store is never sent
-    again. The open turns are sent in ``installments`` that are stored one by one, which bounds what a crash
-    loses. A call that raises is stored with its ``error`` and tried again by the next run.
+    Calls cost money and may not repeat themselves, so a turn that has an answer in the store is never sent again. The
+    open turns are sent in installments of about ``calls_per_installment`` that are stored one by one, so a crash loses
+    one of them at most. A call that raises is stored with its ``error`` and tried again by the next run.
     """
-    spark = turns.sparkSession
-    calls = BatchLog(spark, store, _CALLS)
+    spark, keys = turns.sparkSession, list(TURN_KEY)
+    calls, live = BatchLog(spark, store, _CALLS), materialize(live_turns(turns.where(is_user_turn())).select(*keys))
     with discarding_intermediates(spark):
-        answered = calls.read().where(F.isnull("error"))
-        unanswered = materialize(conversation_contexts(turns).join(answered, list(TURN_KEY), "left_anti"))
-        installment = F.pmod(F.xxhash64(*TURN_KEY), installments)
+        unanswered = materialize(live.join(calls.read().where(F.isnull("error")), keys, "left_anti"))
+        installments = math.ceil(unanswered.count() / calls_per_installment)
+        installment = F.pmod(F.xxhash64(*keys), max(installments, 1)).alias("installment")
+        # Sorted, so that an installment reads only its own stretch of the table.
+        contexts = materialize(conversation_contexts(turns, unanswered).select("*", installment).orderBy("installment"))
         first_batch = max(calls.batches(), default=-1) + 1
         for part in range(installments):
-            contexts = dealt_out(unanswered.where(installment == part), *TURN_KEY)
-            calls.append(first_batch + part, _ask(contexts, model).withColumn("ts", F.current_timestamp()))
+            due = dealt_out(contexts.where(F.col("installment") == part), *keys)
+            calls.append(first_batch + part, _ask(due, model).withColumn("ts", F.current_timestamp()))
 
     last_call = F.max_by(F.struct("reply", "error"), "batch").alias("call")
-    answers = calls.load(calls.batches().values()).groupBy(*TURN_KEY).agg(last_call).select(*TURN_KEY, "call.*")
-    return validate_model_replies(answers).select(*TURN_KEY, "code", *REPLY_FIELDS, "error")
+    stored = calls.load(calls.batches().values()).join(live, keys, "left_semi")
+    answers = stored.groupBy(*keys).agg(last_call).select(*keys, "call.*")
+    return validate_model_replies(answers).select(*keys, "code", *REPLY_FIELDS, "error")
 
 
 def _ask(contexts: DataFrame, model: Model) -> DataFrame:
     def call(history) -> tuple[str | None, str | None]:
         try:
-            return model(INSTRUCTIONS, list(history)), None
+            return model(INSTRUCTIONS, list(history), REPLY_SCHEMA), None
         except Exception as error:
             return None, f"{type(error).__name__}: {error}"
 

@@ -20,6 +20,13 @@ HAND_OFF = "hand_off"
 REPLY_FIELDS = (*INTENT_FIELDS, "missing_info")
 _WORDS_OF_LISTS = {"goals": GOALS, "missing_info": REQUIRED_FIELDS}
 
+# The JSON Schema of exactly those replies that ``validate_model_replies`` accepts.
+REPLY_SCHEMA = {
+    "type": "object",
+    "properties": {name: {"type": ["string", "null"]} for name in REPLY_FIELDS}
+    | {name: {"type": "array", "items": {"type": "string", "enum": [*words]}} for name, words in _WORDS_OF_LISTS.items()},
+}
+
 
 def validate_model_replies(replies: DataFrame) -> DataFrame:
     """Add the typed intent to each raw ``reply``, or the ``code`` EXTRACTION_FAILED.

@@ -31,11 +31,15 @@ def extract_intents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_intents_with_model(
-    spark: SparkSession, data_dir: str, model: model_calls.Model, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: model_calls.Model,
+    output_dir: str | None = None,
+    calls_per_installment: int = model_calls.CALLS_PER_INSTALLMENT,
 ) -> DataFrame:
     """What the given model reads out of each chat by each live turn. Keeps ``model_calls`` and never repeats one."""
-    store = Output(spark, output_dir).path("model_calls")
-    return model_calls.extract_intents_with_model(Tables(spark, data_dir).read(TURNS), model, store)
+    turns, store = Tables(spark, data_dir).read(TURNS), Output(spark, output_dir).path("model_calls")
+    return model_calls.extract_intents_with_model(turns, model, store, calls_per_installment)
 
 
 def validate_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:

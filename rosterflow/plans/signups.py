@@ -1,7 +1,8 @@
 """Jobs that register and onboard members from web requests, agent tasks and chats.
 
 None changes the member table that it reads. The table afterwards is written to the output folder as
-``members``, with ``outcomes`` for every command, the ``refused`` ones apart, and the ``events``.
+``members``, with ``outcomes`` for every command, the ``refused`` ones apart, and the ``events``. After a crash, the
+same call writes the tables that are still missing, so an output folder belongs to one input.
 """
 
 from dataclasses import replace
@@ -79,7 +80,7 @@ def register_and_onboard(
     result = lifecycle.register_and_onboard(tables.members(), ingest.ingest_intents(tables.read(TASKS)), id_prefix)
     outcomes = _save(result, output, "seq")
     views = _created_members(accepted(outcomes)).withColumn("goals", F.split("goals", ","))
-    output.write_lines("documents", views.select(codec.member_document()))
+    output.unless_finished("documents", views.select(codec.member_document()).write.text)
     return outcomes.select("seq", *_TASK_OUTCOME)
 
 
@@ -111,7 +112,7 @@ def chat_signup(
     """How each hand-off ends when a model reads the chats. Also writes ``follow_ups`` and ``quarantined_replies``."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     replies = materialize(routing.validate_model_replies(tables.read(REPLIES)))
-    output.write("quarantined_replies", refused(replies).select(*TURN_KEY, "ts", "reply", "code"))
+    output.finish("quarantined_replies", lambda: refused(replies).select(*TURN_KEY, "ts", "reply", "code"))
     intents = routing.pair_with_replies(live_turns(tables.user_turns()).drop("text"), replies)
     return _sign_up_chats(intents, tables, output, id_prefix).select(*TURN_KEY, *_TASK_OUTCOME)
 
@@ -143,17 +144,17 @@ def merge_signup_channels(
 
 def _sign_up_chats(intents: DataFrame, tables: Tables, output: Output, id_prefix: str) -> DataFrame:
     routed = routing.route_intents(materialize(intents))
-    output.write("follow_ups", routing.follow_up_questions(routed))
+    output.finish("follow_ups", lambda: routing.follow_up_questions(routed))
     result = lifecycle.register_and_onboard(tables.members(), routing.hand_offs(routed), id_prefix, order="position")
     return _save(result, output, *TURN_KEY)
 
 
 def _save(result: lifecycle.Result, output: Output, *command_key: str) -> DataFrame:
     """Write a result and return its outcomes as read back. Events come last, so none announces an unsaved member."""
-    written = replace(result, outcomes=output.write("outcomes", result.outcomes))
-    output.write("refused", refused(written.outcomes))
-    output.write("members", written.members())
-    output.append("events", written.events(*command_key))
+    written = replace(result, outcomes=output.finish("outcomes", lambda: result.outcomes))
+    output.finish("refused", lambda: refused(written.outcomes))
+    output.finish("members", written.members)
+    output.finish("events", lambda: written.events(*command_key))
     return written.outcomes
 
 

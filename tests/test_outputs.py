@@ -45,6 +45,16 @@ def test_sign_up_jobs_write_members_refusals_and_events(spark, folder, tmp_path,
     assert_same_rows(rows_of(written("events"), "event_type", "member_id", "occurred_at"), events)
 
 
+def test_a_run_that_died_before_its_events_is_finished_and_writes_them_once(spark, folder, tmp_path, written, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="killed"):
+        patch.setattr(lifecycle.Result, "events", lambda *_: spark.range(1).selectExpr("string(raise_error('killed')) x"))
+        signups.register_members(spark, folder, str(tmp_path))
+    assert (tmp_path / "members").exists() and not (tmp_path / "events").exists()
+    for _ in range(2):
+        admitted = signups.register_members(spark, folder, str(tmp_path)).where("code = 'OK'")
+        assert_same_rows(rows_of(written("events"), "seq", "member_id"), rows_of(admitted, "seq", "member_id"))
+
+
 def test_chat_sign_up_writes_questions_and_quarantines_bad_replies(spark, folder, tmp_path, written):
     signups.chat_signup(spark, folder, str(tmp_path))
     data = Data(folder)
