@@ -142,8 +142,7 @@ def _with_first_onboarding(known: DataFrame, attempts: DataFrame, exists: Column
     """Add to each known member ``_onboarded``, the order of the first valid attempt that finds them waiting."""
     waiting = known.where(F.col("member_status") != ONBOARDED)
     eligible = lookup(attempts, waiting, ["member_id"], spread_by=[order], how="inner").where(exists)
-    facts = stacked(known, eligible.select("member_id", F.col(order).alias("_onboarded")))
-    return facts.groupBy("member_id").agg(*(F.min(name).alias(name) for name in facts.drop("member_id").columns))
+    return known.join(eligible.groupBy("member_id").agg(F.min(order).alias("_onboarded")), "member_id", "left")
 
 
 def _keep_profile(outcomes: DataFrame, onboarded: Column) -> DataFrame:

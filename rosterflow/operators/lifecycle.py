@@ -85,8 +85,9 @@ def register_and_onboard(
 
 
 def replay_requests(members: DataFrame, raw_requests: DataFrame, id_prefix: str = ID_PREFIX) -> Result:
-    """Decide raw register, onboard and fetch calls exactly as the live service would have, call by call."""
-    commands = materialize(validation.validate_requests(ingest_requests(raw_requests), id_prefix))
+    """Decide raw register, onboard and fetch calls exactly as the live service would have. Repeats count once."""
+    calls = ingest_requests(raw_requests).dropDuplicates(["seq"])
+    commands = materialize(validation.validate_requests(calls, id_prefix))
     outcomes = decisions.decide_requests(members, commands, decisions.NewIds(id_prefix))
     return Result(members, outcomes.withColumn("http_status", messages.http_status("kind", "code")))
 

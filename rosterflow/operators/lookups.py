@@ -9,7 +9,7 @@ from rosterflow import codes
 from rosterflow.functions.checks import is_ok
 from rosterflow.operators.cleaning import clean_emails, clean_member_ids
 from rosterflow.operators.codec import decode_members
-from rosterflow.operators.frames import with_code
+from rosterflow.operators.frames import is_among, with_code
 from rosterflow.operators.skew import lookup
 
 
@@ -27,9 +27,10 @@ def lookup_by_email(keys: DataFrame, members: DataFrame, as_of: date, row_id: st
     Stored emails are matched as they are, like the service does, so one stored with capitals is never found.
     Should a damaged table hold an email twice, the lowest id answers.
     """
-    holders = members.groupBy(F.col("email").alias("address")).agg(F.min_by(F.struct("*"), "id").alias("member"))
     cleaned = clean_emails(keys).withColumnRenamed("email", "typed")
     asked = cleaned.withColumn("address", F.when(is_ok(), F.col("typed")))
+    named = members.where(is_among("email", asked.select("address")))
+    holders = named.groupBy(F.col("email").alias("address")).agg(F.min_by(F.struct("*"), "id").alias("member"))
     found = _with_views(lookup(asked, holders.select("address", "member.*"), ["address"], spread_by=[row_id]), as_of)
     answers = found.drop("address", "email", "is_sound").withColumnsRenamed({"typed": "email", "id": "member_id"})
     return answers.withColumn("is_taken", F.when(is_ok(), F.isnotnull("member_id")))

@@ -49,8 +49,8 @@ def lookup(
     """Join rows, whose keys may be hot or null, to a table that has one row per key, or a few.
 
     A table within the broadcast threshold is broadcast, and rows within it cut the table down before it is
-    shuffled. Otherwise the keys are counted at once. The rows of hot and null keys are salted by ``spread_by``,
-    columns that vary within a key, and only the table's rows for the hot keys are copied.
+    shuffled. Otherwise the keys are counted at once. The rows of a hot key, null included, are salted by
+    ``spread_by``, columns that vary within a key, and only the table's rows for the hot keys are copied.
     """
     keys = list(on)
     if fits_broadcast(table):
@@ -59,9 +59,10 @@ def lookup(
         return rows.join(table.join(F.broadcast(rows.select(*keys)), keys, "left_semi"), keys, how)
     parts = hot_key_parts(rows.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    is_hot = key_hash.isin(_hottest(rows, key_hash, parts))
-    is_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    salted = rows.withColumn("_salt", F.when(is_hot | is_null, F.pmod(F.hash(*spread_by), parts)).otherwise(0))
+    if not (hottest := _hottest(rows, key_hash, parts)):
+        return rows.join(table, keys, how)
+    is_hot = key_hash.isin(hottest)
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), parts)).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, parts - 1).otherwise(0))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

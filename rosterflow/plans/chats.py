@@ -15,7 +15,7 @@ from rosterflow.sources.tables import REPLIES, TURNS, Tables
 
 def routed_turns(tables: Tables) -> DataFrame:
     """Each live turn with the model's stored reply and its route."""
-    replies = routing.validate_model_replies(tables.read(REPLIES))
+    replies = tables.read(REPLIES, parse=routing.validate_model_replies)
     return routing.route_intents(routing.pair_with_replies(conversations.live_turns(tables.user_turns()), replies))
 
 

@@ -12,19 +12,19 @@ from rosterflow.sources.tables import TASKS, Tables
 
 def ingest_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registration request with its fields as sent, flagged if its JSON is broken or a field is blank."""
-    commands = ingest.ingest_registrations(Tables(spark, data_dir).requests(REGISTER))
+    commands = Tables(spark, data_dir).requests(REGISTER, parse=ingest.ingest_registrations)
     return commands.select("seq", "ts", "email", "full_name", "code")
 
 
 def ingest_onboardings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each onboarding request with its fields as sent, flagged for broken JSON, bad goals or an unreadable date."""
-    commands = ingest.ingest_onboardings(Tables(spark, data_dir).requests(ONBOARD))
+    commands = Tables(spark, data_dir).requests(ONBOARD, parse=ingest.ingest_onboardings)
     return commands.select("seq", "ts", "member_id", "goals", "date_of_birth", "code")
 
 
 def ingest_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent task with its fields as sent and the required fields that it lacks."""
-    intents = ingest.ingest_intents(Tables(spark, data_dir).read(TASKS))
+    intents = Tables(spark, data_dir).read(TASKS, parse=ingest.ingest_intents)
     return intents.select("seq", "ts", *INTENT_FIELDS, "missing_fields", "code")
 
 
@@ -55,5 +55,5 @@ def check_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readable(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    commands = ingest.ingest_requests(Tables(spark, data_dir).requests(kind))
+    commands = Tables(spark, data_dir).requests(kind, parse=ingest.ingest_requests)
     return commands.where(F.col("code") != codes.MALFORMED_JSON).drop("code")

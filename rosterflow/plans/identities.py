@@ -36,11 +36,11 @@ def link_people_across_channels(
     # A chat is one applicant, known by the latest value that any valid reply gave for each field.
     latest = (F.max_by(name, F.when(F.isnotnull(name), F.col("turn"))).alias(name) for name in _PERSONAL_FIELDS)
     chats = routing.validate_model_replies(tables.delivered(REPLIES)).groupBy("conv_id").agg(*latest)
-    registrations = ingest.ingest_registrations(tables.requests(REGISTER))
+    registrations = tables.requests(REGISTER, parse=ingest.ingest_registrations)
     sources = {
         "member": tables.members().withColumnRenamed("id", "record_id"),
         API: _as_records(registrations.withColumn("date_of_birth", F.lit("")), "seq"),
-        AGENT: _as_records(ingest.ingest_intents(tables.read(TASKS)), "seq"),
+        AGENT: _as_records(tables.read(TASKS, parse=ingest.ingest_intents), "seq"),
         CHAT: _as_records(chats, "conv_id"),
     }
     linked = linkage.link_people(sources, threshold)

@@ -18,13 +18,13 @@ from rosterflow.sources.tables import REPLIES, REQUESTS, TASKS, Tables
 def signup_funnel(spark: SparkSession, data_dir: str, id_prefix: str = ID_PREFIX) -> DataFrame:
     """How many of each day's web applicants were admitted, tried to onboard, onboarded and came back."""
     tables = Tables(spark, data_dir)
-    return traffic.signup_funnel(lifecycle.replay_requests(tables.members(), tables.requests(), id_prefix).outcomes)
+    return traffic.signup_funnel(lifecycle.replay_requests(tables.members(), tables.calls(), id_prefix).outcomes)
 
 
 def request_outcomes_daily(spark: SparkSession, data_dir: str, id_prefix: str = ID_PREFIX) -> DataFrame:
     """How each day's calls of each kind ended, and how each reason's share moved since the day before."""
     tables = Tables(spark, data_dir)
-    outcomes = lifecycle.replay_requests(tables.members(), tables.requests(), id_prefix).outcomes
+    outcomes = lifecycle.replay_requests(tables.members(), tables.calls(), id_prefix).outcomes
     return traffic.request_outcomes_daily(outcomes)
 
 
@@ -43,7 +43,7 @@ def stalled_members(
 ) -> DataFrame:
     """The members to remind: not onboarded after a week, with what went wrong when they last tried."""
     tables = Tables(spark, data_dir)
-    replayed = lifecycle.replay_requests(tables.members(), tables.requests(REGISTER, ONBOARD), id_prefix)
+    replayed = lifecycle.replay_requests(tables.members(), tables.calls(REGISTER, ONBOARD), id_prefix)
     result = lifecycle.Result(replayed.before, materialize(replayed.outcomes))
     return traffic.stalled_members(result.members(), result.outcomes, as_of)
 
@@ -98,7 +98,7 @@ def approx_onboarding_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """The member ids and emails that dominate the traffic, such as stuck clients and placeholder addresses."""
-    return sketches.approx_hot_keys(ingest.ingest_requests(Tables(spark, data_dir).requests()), min_share)
+    return sketches.approx_hot_keys(Tables(spark, data_dir).requests(parse=ingest.ingest_requests), min_share)
 
 
 def approx_email_taken(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,5 +109,5 @@ def approx_email_taken(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _registration_outcomes(tables: Tables, id_prefix: str) -> DataFrame:
-    registrations = ingest.ingest_registrations(tables.requests(REGISTER))
+    registrations = tables.requests(REGISTER, parse=ingest.ingest_registrations)
     return lifecycle.register_members(tables.members(), registrations, id_prefix).outcomes

@@ -31,7 +31,7 @@ def register_members(
 ) -> DataFrame:
     """Which registration requests become members, one per email, and why each of the others is refused."""
     tables = Tables(spark, data_dir)
-    registrations = ingest.ingest_registrations(tables.requests(REGISTER))
+    registrations = tables.requests(REGISTER, parse=ingest.ingest_registrations)
     result = lifecycle.register_members(tables.members(), registrations, id_prefix)
     outcomes = _save(result, Output(spark, output_dir), "seq")
     return outcomes.select("seq", "email", "full_name", "code", "member_id", "registered_at")
@@ -40,7 +40,7 @@ def register_members(
 def complete_onboarding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which onboarding requests give a stored member their profile, and why each of the others is refused."""
     tables = Tables(spark, data_dir)
-    result = lifecycle.complete_onboarding(tables.members(), ingest.ingest_onboardings(tables.requests(ONBOARD)))
+    result = lifecycle.complete_onboarding(tables.members(), tables.requests(ONBOARD, parse=ingest.ingest_onboardings))
     outcomes = _save(result, Output(spark, output_dir), "seq")
     return outcomes.select("seq", "member_id", "code", "goals", "date_of_birth", "onboarded_at")
 
@@ -50,7 +50,7 @@ def replay_requests(
 ) -> DataFrame:
     """The answer that the live service would have given to each call of the request log. Writes only ``outcomes``."""
     tables = Tables(spark, data_dir)
-    outcomes = lifecycle.replay_requests(tables.members(), tables.requests(), id_prefix).outcomes
+    outcomes = lifecycle.replay_requests(tables.members(), tables.calls(), id_prefix).outcomes
     answers = outcomes.select("seq", "ts", "kind", "member_id", "code", "http_status", "member_status")
     return Output(spark, output_dir).write("outcomes", answers)
 
@@ -60,7 +60,7 @@ def rejection_report(
 ) -> DataFrame:
     """Each refused call with its HTTP status, message and body. Writes only ``dead_letters``."""
     tables = Tables(spark, data_dir)
-    report = responses.rejection_report(tables.members(), tables.requests(), id_prefix)
+    report = responses.rejection_report(tables.members(), tables.calls(), id_prefix)
     return Output(spark, output_dir).write("dead_letters", report)
 
 
@@ -69,7 +69,7 @@ def api_responses(
 ) -> DataFrame:
     """The HTTP status and JSON body that each call would have got, showing members as they were at that moment."""
     tables = Tables(spark, data_dir)
-    return responses.api_responses(tables.members(), tables.requests(), as_of, id_prefix)
+    return responses.api_responses(tables.members(), tables.calls(), as_of, id_prefix)
 
 
 def register_and_onboard(
@@ -77,7 +77,7 @@ def register_and_onboard(
 ) -> DataFrame:
     """Each agent task as completed, or failed at a step. Also writes ``documents``, the members of completed tasks."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    result = lifecycle.register_and_onboard(tables.members(), ingest.ingest_intents(tables.read(TASKS)), id_prefix)
+    result = lifecycle.register_and_onboard(tables.members(), tables.read(TASKS, parse=ingest.ingest_intents), id_prefix)
     outcomes = _save(result, output, "seq")
     views = _created_members(accepted(outcomes)).withColumn("goals", F.split("goals", ","))
     output.unless_finished("documents", views.select(codec.member_document()).write.text)
@@ -95,7 +95,7 @@ def repair_stranded_signups(
 ) -> DataFrame:
     """The members whom an agent task left without a profile. Writes only the ``onboarding_requests`` that fix them."""
     tables = Tables(spark, data_dir)
-    intents = ingest.ingest_intents(tables.read(TASKS))
+    intents = tables.read(TASKS, parse=ingest.ingest_intents)
     stranded = materialize(lifecycle.repair_stranded_signups(tables.members(), intents, id_prefix))
     body = to_document(F.split("goals", ",").alias("goals"), F.col("date_of_birth").alias("dateOfBirth"))
     # Each request takes the number and the time of the retry whose profile it carries.
@@ -134,8 +134,8 @@ def merge_signup_channels(
     tables = Tables(spark, data_dir)
     result = channels.merge_signup_channels(
         tables.members(),
-        ingest.ingest_requests(tables.requests(REGISTER, ONBOARD)),
-        ingest.ingest_intents(tables.read(TASKS)),
+        tables.requests(REGISTER, ONBOARD, parse=ingest.ingest_requests),
+        tables.read(TASKS, parse=ingest.ingest_intents),
         routing.hand_offs(routed_turns(tables)),
         id_prefix,
     )

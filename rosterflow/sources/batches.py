@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterflow.sources.folders import find, write_table
+from rosterflow.sources.folders import find, materialize, write_table
 
 # The session setting for the number of rows in one part of a merged table.
 ROWS_PER_PART = "spark.rosterflow.rowsPerPart"
@@ -95,7 +95,8 @@ class BatchLog:
         if not folders:
             return rows
         recent = self.files(folders).where(F.col(key[0]) >= F.lit(lowest))
-        return rows.join(recent.join(rows.select(*key), list(key), "left_semi"), list(key), "left_anti")
+        repeats = recent.join(rows.select(*key), list(key), "left_semi")
+        return materialize(rows.join(repeats, list(key), "left_anti"))
 
     def _listed(self) -> dict[int, str]:
         markers = sorted(find(self.spark, self.folder, "batch=*/attempt=*/_SUCCESS"))

@@ -1,5 +1,6 @@
 """The input tables of one data folder, each of which is a Parquet file or folder called ``<name>.parquet``."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from rosterflow import schemas
 from rosterflow.domain import FETCH, ONBOARD, REGISTER, USER
 from rosterflow.sources.members import MemberFiles, scan_members
 
+Parse = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -32,8 +35,8 @@ LOG_LINES = Feed("service_logs", schemas.SERVICE_LOGS, ("line_id",))
 
 
 def requests_of_kind(delivered: DataFrame, *kinds: str) -> DataFrame:
-    """Each call of the given kinds once; by default those of the three kinds that concern members."""
-    return REQUESTS.once(delivered.where(F.col("kind").isin(*kinds or (REGISTER, ONBOARD, FETCH))))
+    """The calls of the given kinds, repeats included; by default those of the three kinds that concern members."""
+    return delivered.where(F.col("kind").isin(*kinds or (REGISTER, ONBOARD, FETCH)))
 
 
 @dataclass(frozen=True)
@@ -59,14 +62,18 @@ class Tables:
         """A feed with its repeated rows, which saves a shuffle where they cannot change the result."""
         return self.spark.read.schema(feed.schema).parquet(self.path(feed.name))
 
-    def read(self, feed: Feed) -> DataFrame:
-        """A feed with each row once."""
-        return feed.once(self.delivered(feed))
+    def read(self, feed: Feed, parse: Parse = lambda rows: rows) -> DataFrame:
+        """A feed with each row once. ``parse`` runs first, so that what it drops, such as a body, is not shuffled."""
+        return feed.once(parse(self.delivered(feed)))
 
-    def requests(self, *kinds: str) -> DataFrame:
-        """Each web API call of the given kinds once."""
+    def calls(self, *kinds: str) -> DataFrame:
+        """The web API calls of the given kinds, with their repeated rows."""
         return requests_of_kind(self.delivered(REQUESTS), *kinds)
 
+    def requests(self, *kinds: str, parse: Parse = lambda rows: rows) -> DataFrame:
+        """Each web API call of the given kinds once, parsed as in ``read``."""
+        return REQUESTS.once(parse(self.calls(*kinds)))
+
     def user_turns(self) -> DataFrame:
         """Each chat turn of an applicant once, without those of other speakers."""
         return TURNS.once(self.delivered(TURNS).where(F.col("speaker") == USER))

@@ -51,7 +51,7 @@ class AgentTaskStream(SignupStream):
     commands = AGENT_TASKS
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.store.apply(batch, TASKS.once(rows))
+        self.store.apply(batch, rows)
 
     def result(self) -> DataFrame:
         """The members that tasks created, each with its ``task_seq``."""

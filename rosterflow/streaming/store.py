@@ -81,7 +81,7 @@ class MemberStore:
         self.emails.seed(self.members.read())
 
     def apply(self, batch: int, commands: DataFrame) -> None:
-        """Apply a batch with one row per command. Commands that an earlier batch brought count only there."""
+        """Apply a batch. A repeated command counts once, in the first batch that brings it."""
         finished = self.events.batches()
         if batch in finished:
             return
@@ -91,8 +91,8 @@ class MemberStore:
             if other < batch and other not in finished:
                 raise ValueError(f"Batch {other} stopped halfway and must be applied again before batch {batch}")
         with discarding_intermediates(self.spark):
-            unseen = self.outcomes.unseen(commands, self.commands.key, before=batch)
-            validated = materialize(self.commands.validate(unseen, self.id_prefix))
+            delivered = self.commands.validate(commands, self.id_prefix).dropDuplicates(list(self.commands.key))
+            validated = self.outcomes.unseen(materialize(delivered), self.commands.key, before=batch)
             holders = self.emails.get(validated.select("email"), before=batch).select("id")
             concerned = materialize(self.members.get(validated.select("member_id").union(holders), before=batch))
             ids = decisions.NewIds(self.id_prefix, partial(self.members.get, before=batch))

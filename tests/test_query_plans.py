@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from rosterflow.operators import lifecycle
+from rosterflow.operators.skew import HOT_KEY_ROWS
 from rosterflow.plans import chats, fields, members, reports
+from rosterflow.sources.tables import Tables
 
 
 @pytest.fixture
@@ -41,3 +44,21 @@ def test_rule_extraction_folds_all_fields_in_one_window(plan):
 @pytest.mark.parametrize("job", [reports.top_email_domains, members.audit_member_saves])
 def test_ranked_groups_are_cut_down_before_the_shuffle(plan, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan(job))
+
+
+@pytest.mark.parametrize("job", [fields.ingest_registrations, fields.ingest_onboardings, fields.ingest_intents])
+def test_bodies_are_parsed_before_the_shuffle(plan, job):
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan(job))
+    assert "body" not in shuffled and "partial_first(body" not in plan(job)
+
+
+@pytest.mark.parametrize(("hot_key_rows", "fetching", "replaying"), [("20000", 3, 9), ("6", 3, 11)])
+def test_lookups_need_few_exchanges_without_broadcasts(large_scale_spark, data_root, capsys, hot_key_rows, fetching, replaying):
+    def exchanges(result):
+        result.explain()
+        return capsys.readouterr().out.count("Exchange ")
+
+    large_scale_spark.conf.set(HOT_KEY_ROWS, hot_key_rows)
+    tables = Tables(large_scale_spark, str(data_root / "sf0.001"))
+    assert exchanges(members.fetch_members(tables.spark, tables.folder)) <= fetching
+    assert exchanges(lifecycle.replay_requests(tables.members(), tables.calls()).outcomes) <= replaying

@@ -84,12 +84,13 @@ def test_a_small_batch_reads_few_parts_and_folders_however_many_batches_came_bef
     assert table.read().count() == 999
 
 
-def test_repeats_are_sought_only_in_batches_that_can_hold_them(spark, tmp_path):
+def test_repeats_are_sought_only_in_batches_that_can_hold_them(spark, tmp_path, monkeypatch):
     for batch in range(4):
         BatchLog(spark, str(tmp_path), SCHEMA).append(batch, rows(spark, "old", 2 * batch))
+    monkeypatch.setattr(batches, "materialize", lambda planned: planned)
     unseen = BatchLog(spark, str(tmp_path), SCHEMA).unseen(rows(spark, "new", 5, 6, 7), ["id"], before=4)
     assert sorted(rows_of(unseen, "id")) == [(5,), (7,)]
-    assert all("batch=3" in file for file in unseen.inputFiles())
+    assert {"batch=3" in file for file in unseen.inputFiles()} == {True}
 
 
 def test_a_failed_merge_leaves_the_table_readable(spark, tmp_path):
