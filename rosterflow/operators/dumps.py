@@ -7,11 +7,15 @@ from rosterflow import codes
 from rosterflow.domain import ONBOARDED, REGISTERED
 from rosterflow.functions.checks import all_that_apply, first_that_applies
 from rosterflow.functions.identity import canonical_id, id_checks
+from rosterflow.functions.profile import goal_set, goal_text
 from rosterflow.operators.audits import row_constraints
+from rosterflow.operators.events import earliest_events, logged_statuses
 from rosterflow.operators.frames import stacked
 from rosterflow.schemas import MEMBER_COLUMNS
+from rosterflow.sources.folders import materialize
 
 RESTORED = "RESTORED"
+RECOVERED = "RECOVERED"
 
 # A dump row's verdict by the number of hurdles that it clears.
 _VERDICTS = ["INVALID", "SUPERSEDED", "EMAIL_TAKEN", RESTORED]
@@ -59,3 +63,30 @@ def restore_member_dump(dump: DataFrame) -> DataFrame:
     progress = stacked(*(left.select("row", F.lit(count).alias("cleared")) for count, left in enumerate(hurdles)))
     verdicts = progress.groupBy("row").agg(F.get(F.lit(_VERDICTS), F.max("cleared")).alias("verdict"))
     return verdicts.select("row.*", "verdict")
+
+
+def recover_members(restored: DataFrame, events: DataFrame) -> DataFrame:
+    """Roll restored members forward by the logged events, and give each an ``origin`` and a ``verdict``.
+
+    Events carry neither name nor birth date, so a member whom only the log knows cannot be brought back whole.
+    """
+    logged = logged_statuses(events.groupBy("member_id").agg(*earliest_events())).withColumnRenamed("member_id", "id")
+    from_log = {name: F.col(name) if name in logged.columns else F.lit(None) for name in MEMBER_COLUMNS[1:]}
+    from_log["goals"] = goal_text(goal_set(F.split("goals", ",")))
+    both = restored.select(F.lower("id").alias("id"), F.struct("*").alias("dump")).join(logged, "id", "full")
+
+    only_logged = F.isnull("dump")
+    advanced = (F.col("status") == ONBOARDED) & (F.col("dump.status") != ONBOARDED)
+    onboarding = ("status", "goals", "date_of_birth", "onboarded_at")
+    values = (
+        F.when(only_logged | (advanced & F.lit(name in onboarding)), value).otherwise(F.col("dump")[name]).alias(name)
+        for name, value in from_log.items()
+    )
+    origin = first_that_applies({"log": only_logged, "rolled_forward": advanced}, otherwise="dump")
+    members = materialize(both.select("id", *values, origin.alias("origin")))
+
+    first_holder = F.min(F.struct("registered_at", "id"))["id"].alias("id")
+    holders = members.groupBy("email").agg(first_holder).select("id", F.lit(True).alias("holds_email"))
+    losses = {"REGISTRATION_LOST": "email", codes.EMAIL_TAKEN: "holds_email", "NAME_LOST": "full_name"}
+    verdict = first_that_applies({loss: F.isnull(name) for loss, name in losses.items()}, otherwise=RECOVERED)
+    return members.join(holders, "id", "left").withColumn("verdict", verdict).drop("holds_email")

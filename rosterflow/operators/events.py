@@ -5,11 +5,11 @@ An event holds neither name nor birth date, so the member table cannot be rebuil
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow import codes
-from rosterflow.domain import GOALS, MEMBER_ONBOARDED, MEMBER_REGISTERED, ONBOARDED
+from rosterflow.domain import GOALS, MEMBER_ONBOARDED, MEMBER_REGISTERED, ONBOARDED, REGISTERED
 from rosterflow.functions.checks import all_that_apply, is_ok
 from rosterflow.functions.documents import iso_instant
 from rosterflow.functions.identity import ID_PATTERN
@@ -94,6 +94,25 @@ def logged_events(lines: DataFrame) -> DataFrame:
     return accepted(parse_event_log(lines)).select("line_id", *EVENT_COLUMNS)
 
 
+def earliest_events() -> list[Column]:
+    """The aggregates that find a member's earliest logged ``registration`` and ``onboarding``."""
+    event, event_type = F.struct("occurred_at", "line_id", "email", "goals"), F.col("event_type")
+    steps = {"registration": MEMBER_REGISTERED, "onboarding": MEMBER_ONBOARDED}
+    return [F.min(F.when(event_type == wanted, event)).alias(step) for step, wanted in steps.items()]
+
+
+def logged_statuses(earliest: DataFrame) -> DataFrame:
+    """What the log tells of each ``member_id``, given the aggregates of ``earliest_events``."""
+    return earliest.select(
+        "member_id",
+        "registration.email",
+        F.when(F.isnull("onboarding"), REGISTERED).otherwise(ONBOARDED).alias("status"),
+        "onboarding.goals",
+        F.col("registration.occurred_at").alias("registered_at"),
+        F.col("onboarding.occurred_at").alias("onboarded_at"),
+    )
+
+
 def reconcile_event_log(events: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per member and way in which the log and the table disagree. Equal events count once.
 

@@ -1,5 +1,6 @@
 """Asking the caller's own language model for the intent at each live turn, and keeping its answers."""
 
+import json
 import math
 from collections.abc import Callable, Iterator
 
@@ -8,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.domain import GOALS, REQUIRED_FIELDS
+from rosterflow.functions.documents import to_document
 from rosterflow.operators.conversations import conversation_contexts, is_user_turn, live_turns
-from rosterflow.operators.routing import REPLY_FIELDS, REPLY_SCHEMA, validate_model_replies
+from rosterflow.operators.frames import computed_once
+from rosterflow.operators.routing import FAILED, NO_REPLY, REPLY_FIELDS, REPLY_SCHEMA, validate_model_replies
 from rosterflow.operators.skew import dealt_out
 from rosterflow.schemas import TURN_KEY
 from rosterflow.sources.batches import BatchLog
@@ -57,6 +60,27 @@ def extract_intents_with_model(
     return validate_model_replies(answers).select(*keys, "code", *REPLY_FIELDS, "error")
 
 
+def model_requests(turns: DataFrame, routed: DataFrame) -> DataFrame:
+    """One line of JSON for each routed turn without a usable reply: all that a batch of model calls needs for it."""
+    unanswered = materialize(routed.where(F.col("route").isin(NO_REPLY, FAILED)).select(*TURN_KEY, "route"))
+    contents = F.transform("history", lambda said: F.struct(said.role, F.array(F.struct(said.text)).alias("parts")))
+    request = F.struct(
+        contents.alias("contents"),
+        F.lit(INSTRUCTIONS).alias("instruction"),
+        F.lit("application/json").alias("response_mime_type"),
+        F.parse_json(F.lit(json.dumps(REPLY_SCHEMA))).alias("response_schema"),
+    )
+    asked = conversation_contexts(turns, unanswered).join(unanswered, list(TURN_KEY))
+    return asked.select(to_document(*TURN_KEY, "route", request.alias("request")).alias("line"))
+
+
+def read_model_requests(lines: DataFrame) -> DataFrame:
+    """The fields of such lines, with ``contents`` and ``response_schema`` still as JSON."""
+    request = "struct<contents: string, instruction: string, response_schema: string>"
+    parsed = F.from_json("line", f"conv_id bigint, turn bigint, route string, request {request}")
+    return computed_once(lines, "parsed", parsed).select("parsed.*").select(*TURN_KEY, "route", "request.*")
+
+
 def _ask(contexts: DataFrame, model: Model) -> DataFrame:
     def call(history) -> tuple[str | None, str | None]:
         try:

@@ -11,10 +11,11 @@ from rosterflow.functions import messages
 from rosterflow.functions.checks import is_ok
 from rosterflow.functions.documents import to_document
 from rosterflow.functions.identity import clean_email
-from rosterflow.operators import codec, lifecycle
+from rosterflow.operators import codec, lifecycle, routing
 from rosterflow.operators.frames import null_unless, refused, stacked
 from rosterflow.operators.ingest import ingest_intents
 from rosterflow.operators.skew import lookup
+from rosterflow.schemas import TURN_KEY
 from rosterflow.sources.folders import materialize
 
 MEMBERS_PATH = "/api/members"
@@ -62,6 +63,17 @@ def task_replies(members: DataFrame, raw_tasks: DataFrame, id_prefix: str = ID_P
     return outcomes.select("seq", "task_state", message.alias("message"))
 
 
+def chat_replies(members: DataFrame, routed: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
+    """What the applicant hears at each routed turn: a question, or after a hand-off the welcome or the refusal."""
+    outcomes = lifecycle.register_and_onboard(members, routing.hand_offs(routed), id_prefix, order="position").outcomes
+    view = {"id": F.col("member_id"), "status": F.col("member_status"), "goals": F.split("goals", ",")}
+    closed = outcomes.withColumn("closing", _closing_message()).withColumns(view)
+    document = F.when(is_ok(), codec.member_document()).alias("member_document")
+    answered = routed.select(*TURN_KEY, "route", "follow_up").join(closed, list(TURN_KEY), "left")
+    message = F.coalesce("closing", "follow_up").alias("message")
+    return answered.select(*TURN_KEY, "route", "task_state", "code", message, document)
+
+
 def _closing_message() -> Column:
     code = F.col("code")
     detail = F.coalesce(messages.refusal_detail(code, "email", "member_id"), code)

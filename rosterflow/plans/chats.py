@@ -42,6 +42,13 @@ def extract_intents_with_model(
     return model_calls.extract_intents_with_model(turns, model, store, calls_per_installment)
 
 
+def export_model_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A whole model request for each live turn that lacks a usable reply. Writes ``requests``, one per line."""
+    tables = Tables(spark, data_dir)
+    lines = model_calls.model_requests(tables.read(TURNS), routed_turns(tables))
+    return model_calls.read_model_requests(Output(spark, output_dir).write_lines("requests", lines))
+
+
 def validate_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored reply of the model as a typed intent, or flagged if it does not fit the intent's schema."""
     replies = routing.validate_model_replies(Tables(spark, data_dir).read(REPLIES))

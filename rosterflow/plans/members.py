@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.domain import FETCH
 from rosterflow.operators import audits, codec, dumps, events, lookups, saves
+from rosterflow.operators.frames import accepted, refused
 from rosterflow.plans.defaults import SNAPSHOT_DAY
 from rosterflow.schemas import EVENT_COLUMNS, MEMBER_COLUMNS
 from rosterflow.sources import members as member_sources
@@ -113,6 +114,23 @@ def restore_member_dump(spark: SparkSession, data_dir: str, output_dir: str | No
     return judged
 
 
+def recover_member_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each member that the dump and the log know, with a verdict on whether they can be brought back whole.
+
+    Writes the recovered ``members``, the ``incomplete`` ones, ``quarantined_rows`` and ``quarantined_lines``.
+    """
+    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    judged = materialize(dumps.restore_member_dump(tables.member_dump()))
+    lines = materialize(events.parse_event_log(tables.delivered(LOG_LINES)))
+    restored, recovered = F.col("verdict") == dumps.RESTORED, F.col("verdict") == dumps.RECOVERED
+    members = materialize(dumps.recover_members(judged.where(restored), accepted(lines)))
+    output.write("quarantined_rows", judged.where(~restored))
+    output.write("quarantined_lines", LOG_LINES.once(refused(lines).drop(*EVENT_COLUMNS)))
+    output.write("incomplete", members.where(~recovered))
+    output.write("members", members.where(recovered).select(*MEMBER_COLUMNS))
+    return members
+
+
 def member_events(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """The registration and onboarding events that the member table implies."""
     return events.member_events(Tables(spark, data_dir).members(), as_of)

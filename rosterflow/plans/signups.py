@@ -117,6 +117,13 @@ def chat_signup(
     return _sign_up_chats(intents, tables, output, id_prefix).select(*TURN_KEY, *_TASK_OUTCOME)
 
 
+def chat_replies(spark: SparkSession, data_dir: str, id_prefix: str = ID_PREFIX) -> DataFrame:
+    """The answer to each live turn of a chat: a follow-up question, a welcome, or the reason for a refusal."""
+    tables = Tables(spark, data_dir)
+    routed = materialize(routed_turns(tables).drop("text", "payload"))
+    return responses.chat_replies(tables.members(), routed, id_prefix)
+
+
 def chat_signup_by_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, id_prefix: str = ID_PREFIX
 ) -> DataFrame:

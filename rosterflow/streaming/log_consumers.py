@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import schemas
-from rosterflow.domain import MEMBER_ONBOARDED, MEMBER_REGISTERED, ONBOARDED, REGISTERED
+from rosterflow.domain import MEMBER_ONBOARDED, MEMBER_REGISTERED
 from rosterflow.functions import instants, messages
 from rosterflow.functions.checks import first_that_applies, is_ok
-from rosterflow.operators.events import logged_events, parse_event_log
+from rosterflow.operators.events import earliest_events, logged_events, logged_statuses, parse_event_log
 from rosterflow.operators.frames import accepted, refused, stacked
 from rosterflow.operators.lookups import lookup_by_id
 from rosterflow.operators.skew import lookup
@@ -42,25 +42,12 @@ class EventProjectionStream(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A line that cannot be read has no member, and is remembered under a key of its own.
         bad_line = F.when(~is_ok(), F.struct(*stream.columns))
-        event, event_type = F.struct("occurred_at", "line_id", "email", "goals"), F.col("event_type")
-        return remembered(
-            parse_event_log(stream).withColumn("bad_line", bad_line),
-            ["member_id", "bad_line"],
-            F.min(F.when(event_type == MEMBER_REGISTERED, event)).alias("registration"),
-            F.min(F.when(event_type == MEMBER_ONBOARDED, event)).alias("onboarding"),
-        )
+        lines = parse_event_log(stream).withColumn("bad_line", bad_line)
+        return remembered(lines, ["member_id", "bad_line"], *earliest_events())
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self.quarantine.append(batch, rows.where("is_first AND bad_line IS NOT NULL").select("bad_line.*"))
-        statuses = rows.where(F.isnull("bad_line")).select(
-            "member_id",
-            "registration.email",
-            F.when(F.isnull("onboarding"), REGISTERED).otherwise(ONBOARDED).alias("status"),
-            "onboarding.goals",
-            F.col("registration.occurred_at").alias("registered_at"),
-            F.col("onboarding.occurred_at").alias("onboarded_at"),
-        )
-        self.statuses.merge(batch, statuses)
+        self.statuses.merge(batch, logged_statuses(rows.where(F.isnull("bad_line"))))
 
     def result(self) -> DataFrame:
         """One row per member that the log mentions."""

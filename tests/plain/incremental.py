@@ -89,3 +89,20 @@ def stream_request_bursts(data):
             if len(session) >= 5:
                 onboardings = sum(call.kind == "onboard" for call in session)
                 yield member_id, session[0].ts, session[-1].ts, len(session), onboardings
+
+
+def recover_member_table(data):
+    restored = [Row(**dict(zip(MEMBER_COLUMNS, row))) for row in members.restore_member_dump(data) if "RESTORED" in row]
+    table = {row.id.lower(): row.but(id=row.id.lower(), origin="dump") for row in restored}
+    for member_id, email, status, goals, registered_at, onboarded_at in stream_event_projection(data):
+        step = {"status": status, "goals": goals and ",".join(rules.check_goals(goals.split(","))[0])}
+        step |= {"date_of_birth": None, "onboarded_at": onboarded_at}
+        if member_id not in table:
+            table[member_id] = Row(id=member_id, email=email, registered_at=registered_at, origin="log", **step)
+        elif status == "ONBOARDED" != table[member_id].status:
+            table[member_id] = table[member_id].but(origin="rolled_forward", **step)
+    for email, holders in grouped(table.values(), lambda row: row.email).items():
+        for row in holders:
+            taken = email and any((other.registered_at, other.id) < (row.registered_at, row.id) for other in holders)
+            losses = {"REGISTRATION_LOST": email is None, "EMAIL_TAKEN": taken, "NAME_LOST": row.full_name is None}
+            yield *row.pick(*MEMBER_COLUMNS, "origin"), next((loss for loss in losses if losses[loss]), "RECOVERED")

@@ -82,16 +82,30 @@ def register_and_onboard(data):
     return [outcome.pick("seq", *TASK_OUTCOME) for outcome in run_tasks(data)[0]]
 
 
+def _closing_message(outcome, sent):
+    if outcome.code == "OK":
+        return members.welcome(outcome.full_name, outcome.member_id, outcome.goals.split(","))
+    if outcome.code == "INTENT_INCOMPLETE":
+        return f"Onboarding intent is missing required field(s): {', '.join(rules.missing_fields(sent))}"
+    return f"Membership API rejected the request ({_http_status(outcome)}): {_detail(outcome) or outcome.code}"
+
+
 def task_replies(data):
     for task, outcome in zip(data.tasks, run_tasks(data)[0]):
-        message = f"Membership API rejected the request ({_http_status(outcome)}): {_detail(outcome) or outcome.code}"
-        if outcome.code == "OK":
-            message = members.welcome(outcome.full_name, outcome.member_id, outcome.goals.split(","))
-        elif outcome.code == "MALFORMED_JSON":
-            message = f"Expected a JSON onboarding intent, got: {task.body or ''}"
-        elif outcome.code == "INTENT_INCOMPLETE":
-            message = f"Onboarding intent is missing required field(s): {', '.join(rules.missing_fields(outcome.sent))}"
-        yield task.seq, outcome.task_state, message
+        unreadable = outcome.code == "MALFORMED_JSON" and f"Expected a JSON onboarding intent, got: {task.body or ''}"
+        yield task.seq, outcome.task_state, unreadable or _closing_message(outcome, outcome.sent)
+
+
+def chat_replies(data):
+    outcomes, service = chats.sign_up(data, chats.routed(data))
+    tasks = {(task.conv_id, task.turn): task for task in outcomes}
+    for turn in chats.routed(data):
+        answer = None, None, chats.question(turn.missing_info), None
+        if task := tasks.get((turn.conv_id, turn.turn)):
+            view = task.code == "OK" and service.members[task.member_id].but(goals=task.goals.split(","))
+            document = rules.json_text(members.RESPONSE_KEYS, view.pick(*MEMBER_COLUMNS)) if view else None
+            answer = task.task_state, task.code, _closing_message(task, turn), document
+        yield turn.conv_id, turn.turn, turn.route, *answer
 
 
 def repair_stranded_signups(data):

@@ -87,6 +87,15 @@ def test_a_restored_table_passes_the_audit_and_no_row_is_lost(spark, folder, tmp
     assert written("members").count() + written("quarantine").count() == judged.count()
 
 
+def test_a_recovered_table_passes_the_audit_and_no_member_is_lost(spark, folder, tmp_path, written):
+    judged = members.recover_member_table(spark, folder, str(tmp_path))
+    assert audits.audit_members(written("members")).isEmpty()
+    assert written("members").count() + written("incomplete").count() == judged.count()
+    assert not written("quarantined_rows").isEmpty()
+    unreadable = members.parse_event_log(spark, folder).where("code != 'OK'")
+    assert_same_rows(rows_of(written("quarantined_lines"), "line_id"), rows_of(unreadable, "line_id"))
+
+
 def test_a_second_run_leaves_the_first_result_alone(spark, folder, tmp_path, written):
     first = rows_of(members.upsert_members(spark, folder, str(tmp_path)))
     with pytest.raises(AnalysisException, match="already exists"):

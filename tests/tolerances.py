@@ -3,6 +3,7 @@
 Each function is named after a job and takes the input ``Data`` and the job's rows.
 """
 
+import json
 import math
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -180,3 +181,16 @@ def suggest_goals(data, rows):
 def export_event_log(data, rows):
     assert_same_rows([row[1:] for row in rows], members.log_lines(data))
     assert all(one[0] < other[0] and one[1] <= other[1] for one, other in pairwise(sorted(rows)))
+
+
+def export_model_requests(data, rows):
+    routes = {(turn.conv_id, turn.turn): turn.route for turn in chats.routed(data) if turn.code != "OK"}
+    expected = []
+    for conv_id, turn, history in chats.conversation_contexts(data):
+        if route := routes.get((conv_id, turn)):
+            entries = (rules.json_text(["role", "parts"], [role, [{"text": text}]]) for role, text in history)
+            expected.append((conv_id, turn, route, f"[{','.join(entries)}]"))
+    assert_same_rows([row[:4] for row in rows], expected)
+    for instruction, schema in {row[4:] for row in rows}:
+        assert all(word in instruction for word in (*rules.GOALS, *chats.FIELDS, "missing_info"))
+        assert json.loads(schema)["properties"]["goals"]["items"]["enum"] == list(rules.GOALS)
