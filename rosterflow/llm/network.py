@@ -16,10 +16,10 @@ _TEMPERATURES = np.geomspace(1 / 8, 8, 121)
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, one layer of rectified units, and one logit."""
+    """Centred and scaled inputs, one layer of rectified units, and one logit."""
 
     centre: np.ndarray
-    scale: np.ndarray
+    scale: float
     parameters: tuple[np.ndarray, ...]
     temperature: float = 1.0
 
@@ -40,11 +40,12 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
     width = features.shape[1]
     if len(set(labels)) < 2:
         odds = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-        return Network(np.zeros(width), np.ones(width), (np.zeros((width, 1)), np.zeros(1), np.zeros(1), odds))
+        return Network(np.zeros(width), 1.0, (np.zeros((width, 1)), np.zeros(1), np.zeros(1), odds))
     spare = np.zeros(len(labels), bool)
     for label in (0, 1):
         spare[np.flatnonzero(labels == label)[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-4
+    # One scale for all inputs: stretching the directions that hardly vary would only amplify noise.
+    centre, scale = features.mean(axis=0), float(np.sqrt(features.var(axis=0).mean())) or 1.0
     network = Network(centre, scale, _descend((features[~spare] - centre) / scale, labels[~spare], seed))
     return replace(network, temperature=best_temperature(network.logits(features[spare]), labels[spare]))
 
