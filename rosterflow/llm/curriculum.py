@@ -75,7 +75,7 @@ def _planned(docs: DataFrame, recipe: Recipe, carry: Sequence[str] | None = None
     rows = docs.select(
         packed(docs, carry),
         F.struct(F.col("source").cast("string").alias("name")).alias("source"),
-        F.pmod(lot, hot_key_parts(docs.sparkSession)).alias("slice"),
+        F.shiftright(lot, 64 - hot_key_parts(docs.sparkSession).bit_length()).alias("slice"),
         lot.alias("lot"),
         word_count().alias("size"),
     )
