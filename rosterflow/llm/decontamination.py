@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import packed, text_or_empty, unpacked
 from rosterflow.llm.simhash import HammingIndex, with_simhash
-from rosterflow.operators.frames import stacked
+from rosterflow.operators.frames import computed_once, stacked
 from rosterflow.operators.skew import lookup
 from rosterflow.sources.folders import materialize
 
@@ -56,11 +56,17 @@ def benchmark_matches(
     items = materialize(named.where(F.size("words") >= overlap.shingle_words).select("item", "words").distinct())
     candidates = _candidates(docs, items, index, index_rows)
     judged = lookup(candidates, _weighted_shingles(items, overlap.shingle_words), ["item"], _DOCUMENT, how="inner")
-    held = F.filter("shingles", lambda shingle: F.contains("stretch", shingle.text))
-    scored = judged.withColumn("similarity", _weight(held) / _weight(F.col("shingles")))
+    held = computed_once(judged, "held", F.filter("shingles", lambda shingle: F.contains("stretch", shingle.text)))
+    before = F.left("stretch", F.array_min(F.transform("held", lambda shingle: F.position(shingle.text, "stretch"))))
+    scored = held.withColumns(
+        {
+            "similarity": _weight(F.col("held")) / _weight(F.col("shingles")),
+            "first_word": F.col("stretch_start") + F.regexp_count(before, F.lit(" ")) - 1,
+        }
+    )
     best = scored.groupBy(*_DOCUMENT, "item").agg(
         F.max("similarity").alias("similarity"),
-        F.min_by("first_word", F.struct(-F.col("similarity"), "distance", "first_word")).alias("first_word"),
+        F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word"),
     )
     matches = best.where(F.round("similarity", 9) >= overlap.similarity)
     ids = materialize(named.select("item", "item_id").distinct())
@@ -140,17 +146,12 @@ def _candidates(docs: DataFrame, items: DataFrame, index: HammingIndex, index_ro
     probes = _fingerprinted(texts, all_shapes, widest).withColumn("key", F.explode(index.probes("fingerprint", "width")))
     part = F.pmod(F.xxhash64("item", "offset"), parts)
     met = stacked(*(_aligned(probes.join(F.broadcast(entries.where(part == n)), "key"), index) for n in range(parts)))
-    return materialize(met.groupBy(*_DOCUMENT, "item", "first_word", "stretch").agg(F.min("distance").alias("distance")))
+    return materialize(met.distinct())
 
 
 def _aligned(pairs: DataFrame, index: HammingIndex) -> DataFrame:
-    distance = F.expr("bit_count(fingerprint ^ wanted)")
     first_word, slack = F.col("start") - F.col("offset"), F.floor(F.col("length") / 8).cast("int")
     low, high = F.greatest(first_word - slack, F.lit(0)), first_word + F.col("length") + slack
-    return pairs.where(distance <= index.radius).select(
-        *_DOCUMENT,
-        "item",
-        F.greatest(first_word, F.lit(0)).alias("first_word"),
-        _spaced(F.slice("words", low + 1, high - low)).alias("stretch"),
-        distance.alias("distance"),
-    )
+    stretch = _spaced(F.slice("words", low + 1, high - low)).alias("stretch")
+    near = pairs.where(F.expr("bit_count(fingerprint ^ wanted)") <= index.radius)
+    return near.select(*_DOCUMENT, "item", low.alias("stretch_start"), stretch)
