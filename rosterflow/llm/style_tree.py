@@ -24,7 +24,7 @@ from rosterflow.sources.folders import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+:(?=//))?(?://)?(?:[^/?#@]*+@)?([^/?#:\s]*+)"
 # A node is presumed important, with the weight of this many pages, until its site shows otherwise.
-_PRESUMPTION = 0.25
+_PRESUMPTION = 0.1
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
