@@ -10,9 +10,11 @@ from rosterflow.learning.classifier import Classifier
 from rosterflow.learning.tastes import segment_members
 from rosterflow.operators.codec import member_views
 from rosterflow.plans import models
+from tests import tolerances
 from tests.awkward import write_tables
 from tests.builders import NOW, frame, intent, member
 from tests.helpers import rows_of
+from tests.plain.data import Data
 
 
 @pytest.fixture
@@ -29,6 +31,11 @@ def before_and_after(spark, data_root, tmp_path):
     return run
 
 
+@pytest.fixture(scope="module")
+def largest_sample(data_root):
+    return Data(data_root / "sf0.1")
+
+
 def assert_same_predictions(one, other, *key_and_prediction):
     predictions = [{row[:-1]: row[-1] for row in rows_of(frame, *key_and_prediction)} for frame in (one, other)]
     assert predictions[0] and predictions[0] == pytest.approx(predictions[1], abs=1e-6)
@@ -88,3 +95,9 @@ def test_a_classifier_with_one_class_gives_probabilities_and_survives_saving(spa
     classifier.save(str(tmp_path / "model"))
     assert_same_predictions(classifier.score(rows), Classifier.load(str(tmp_path / "model")).score(rows), "probability")
     assert 0 < classifier.score(rows).first().probability < 0.2
+
+
+@pytest.mark.parametrize("job", ["predict_onboarding", "predict_chat_completion", "suggest_goals"])
+def test_models_rank_better_on_the_largest_sample(spark, data_root, largest_sample, job):
+    rows = rows_of(getattr(models, job)(spark, str(data_root / "sf0.1")))
+    assert getattr(tolerances, job)(largest_sample, rows) >= 0.66
