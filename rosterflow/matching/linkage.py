@@ -120,10 +120,14 @@ def _with_users(records: DataFrame) -> DataFrame:
 
 
 def _cost_of_commonness(pattern: match_model.Pattern, alias_costs: Mapping[str, float]) -> Column:
-    """The log odds that a pattern loses for a record, going by the rarest of the values that agree in it."""
+    """The log odds that a pattern loses for a record: as few as its rarer one of mailbox and name with birth date.
+
+    A name or a birth date alone identifies nobody, so it cannot make up for a common mailbox.
+    """
     agreeing = {field for field, level in zip(AGREEMENT_KEYS, pattern, strict=True) if level > 1}
-    costs = [(F.col(name) - 2) * alias_costs[user] for name, (fields, user) in _USERS.items() if agreeing >= {*fields}]
-    return F.array_min(F.array(*costs))
+    costs = {name: alias_costs[user] for name, (fields, user) in _USERS.items() if agreeing.issuperset(fields)}
+    deciding = [name for name in ("mailbox_users", "person_users") if name in costs] or costs
+    return F.array_min(F.array(*((F.col(name) - 2) * costs[name] for name in deciding)))
 
 
 def _corrections(records: DataFrame) -> DataFrame:
