@@ -53,11 +53,10 @@ class MemberFiles:
         try:
             spark.read.load(self.path, format=self.format, mergeSchema=True)
         except Py4JJavaError as error:
-            printed = re.findall(r"(?m)^ \|-- (\w+): (\S+)", str(error))
-            if not printed:
+            if not (printed := re.findall(r'"(STRUCT<.*>)"', str(error))):
                 raise
-            wrong = {name.lower(): kind for name, kind in printed if MEMBER_TYPES.get(name.lower(), kind) != kind}
-            _require_types(MEMBER_TYPES | wrong)
+            for schema in map(StructType.fromDDL, printed):
+                _require_types(MEMBER_TYPES | {each.name.lower(): each.dataType.simpleString() for each in schema})
 
     def _require_all_columns(self, spark: SparkSession) -> None:
         """Spark fills a column that a file lacks with the column's default, so search the files for telltale defaults.
