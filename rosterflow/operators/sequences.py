@@ -108,10 +108,10 @@ def _slice(rows: DataFrame, key: str, order: str, limit: int) -> DataFrame:
     """
     hot_keys, slices = materialize(_hot_keys(rows, key, limit)), hot_key_parts(rows.sparkSession)
     marked, is_hot = lookup(rows, hot_keys, [key], spread_by=[order]), F.isnotnull("_rows")
-    stride = hot_keys.agg(F.sum("_rows")).first()[0] // (slices * _CANDIDATES_PER_CUT) + 1
+    stride = (hot_keys.agg(F.sum("_rows")).first()[0] or 0) // (slices * _CANDIDATES_PER_CUT) + 1
     picked = marked.where(is_hot & (F.pmod(F.xxhash64(key, order), stride) == 0)).select(order)
     candidates = sorted({float(value) for (value,) in picked.collect()})
-    cuts = candidates[:: len(candidates) // slices + 1]
+    cuts = candidates[:: len(candidates) // slices + 1] or [0.0]
     sliced = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="_slice").transform(marked)
     return sliced.withColumn("_slice", F.when(is_hot, F.col("_slice").cast("int"))).drop("_rows")
 
