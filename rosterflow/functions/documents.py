@@ -79,11 +79,16 @@ def is_absent_or_list_of(value: Column, allowed: Iterable[str]) -> Column:
     return F.isnull(value) | (F.array_size(strangers) == 0)
 
 
+def json_text(value: ColumnOrName) -> Column:
+    """An array or a struct as JSON, written as ``to_document`` does."""
+    return F.to_json(value, _WRITE_OPTIONS)
+
+
 def to_document(*fields: ColumnOrName) -> Column:
     """One line of JSON with the fields in order, nulls written out, and instants in UTC with six decimals."""
-    return F.to_json(F.struct(*fields), _WRITE_OPTIONS)
+    return json_text(F.struct(*fields))
 
 
 def iso_instant(instant: ColumnOrName) -> Column:
     """The instant as ``to_document`` writes it. ``date_format`` would follow the session's time zone."""
-    return F.btrim(F.to_json(F.array(instant), _WRITE_OPTIONS), F.lit('["]'))
+    return F.btrim(json_text(F.array(instant)), F.lit('["]'))

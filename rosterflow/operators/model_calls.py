@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.domain import GOALS, REQUIRED_FIELDS
-from rosterflow.functions.documents import to_document
+from rosterflow.functions.documents import json_text, to_document
 from rosterflow.operators.conversations import conversation_contexts, is_user_turn, live_turns
 from rosterflow.operators.frames import computed_once
 from rosterflow.operators.routing import FAILED, NO_REPLY, REPLY_FIELDS, REPLY_SCHEMA, validate_model_replies
@@ -76,9 +76,11 @@ def model_requests(turns: DataFrame, routed: DataFrame) -> DataFrame:
 
 def read_model_requests(lines: DataFrame) -> DataFrame:
     """The fields of such lines, with ``contents`` and ``response_schema`` still as JSON."""
-    request = "struct<contents: string, instruction: string, response_schema: string>"
+    contents = "array<struct<role: string, parts: array<struct<text: string>>>>"
+    request = f"struct<contents: {contents}, instruction: string, response_schema: string>"
     parsed = F.from_json("line", f"conv_id bigint, turn bigint, route string, request {request}")
-    return computed_once(lines, "parsed", parsed).select("parsed.*").select(*TURN_KEY, "route", "request.*")
+    fields = computed_once(lines, "parsed", parsed).select("parsed.*").select(*TURN_KEY, "route", "request.*")
+    return fields.withColumn("contents", json_text("contents"))
 
 
 def _ask(contexts: DataFrame, model: Model) -> DataFrame:
