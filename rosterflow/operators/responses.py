@@ -40,7 +40,7 @@ def api_responses(members: DataFrame, raw_requests: DataFrame, as_of: date, id_p
 
     # A member changes only by changing status, so id and status together name one version of it.
     onboarded = result.changed_members().where(F.isnotnull("onboarded_at"))
-    versions = codec.member_views(stacked(members, result.registered(), onboarded), as_of)
+    versions = codec.member_views(stacked(members, result.registered(), onboarded), date.max)
     documents = versions.select("id", "status", codec.member_document()).toDF("member_id", "member_status", "document")
     answered = lookup(result.outcomes, materialize(documents), ["member_id", "member_status"], spread_by=["seq"])
 

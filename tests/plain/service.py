@@ -6,9 +6,10 @@ from tests.plain.data import Row
 
 class Service:
     def __init__(self, members, load=lambda member: Row(code="OK")):
-        self.load = load
+        self.faults = {member.id: load(member).code for member in members}
         self.members = {member.id: member.but() for member in members}
-        self.emails = {member.email: member.id for member in sorted(members, key=lambda row: row.id, reverse=True)}
+        corrupt_first = sorted(members, key=lambda member: (load(member).code == "OK", member.id))
+        self.emails = {member.email: member.id for member in reversed(corrupt_first)}
 
     def call(self, request):
         if request.kind == "register":
@@ -39,7 +40,7 @@ class Service:
         return Row(code="OK", email=email, full_name=name, member_id=member_id, registered_at=now)
 
     def failed_load(self, member_id):
-        if member_id in self.members and (code := self.load(self.members[member_id]).code) != "OK":
+        if (code := self.faults.get(member_id, "OK")) != "OK":
             return Row(code=code, corrupt=self.members[member_id])
 
     def find(self, sent_id):
@@ -50,12 +51,13 @@ class Service:
     def onboard(self, sent_id, sent, now):
         found = self.find(sent_id)
         if sent is None:
-            return found.but(code="MALFORMED_JSON")
+            return found.but(code="MALFORMED_JSON", corrupt=None)
         member = self.members.get(found.member_id, Row())
         goals, goals_code = rules.check_goals(sent.goals)
         born, date_code = rules.check_birth_date(sent.date_of_birth, now)
-        if found.corrupt and rules.first_of("GOAL_UNKNOWN DOB_INVALID GOALS_EMPTY", goals_code, date_code) == "OK":
-            return found
+        if found.corrupt:
+            unreadable = rules.first_of("GOAL_UNKNOWN DOB_INVALID GOALS_EMPTY", goals_code, date_code)
+            return found if unreadable == "OK" else Row(code=unreadable)
         order = "GOAL_UNKNOWN DOB_INVALID GOALS_EMPTY ID_INVALID MEMBER_NOT_FOUND DOB_NOT_PAST ALREADY_ONBOARDED"
         again = member.status == "ONBOARDED" and "ALREADY_ONBOARDED"
         if (code := rules.first_of(order, goals_code, date_code, found.code, again)) != "OK":

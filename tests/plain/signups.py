@@ -66,7 +66,7 @@ def api_responses(data):
         elif call.kind == "register":
             yield call.seq, 201, f"/api/members/{call.member_id}", rules.json_text(["id"], [call.member_id])
         else:
-            view = service.load(call.member)
+            view = members.decode(call.member, datetime.max)
             shown = view.but(goals=view.goals or []).pick(*MEMBER_COLUMNS)
             yield call.seq, 200, None, rules.json_text(members.RESPONSE_KEYS, shown)
 
