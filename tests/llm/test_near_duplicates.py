@@ -52,6 +52,11 @@ def test_the_threshold_itself_links(spark):
     assert sorted(rows_of(found)) == [(0, 100, 0, True), (1, 85, 0, False), (2, 84, 2, True)]
 
 
+def test_short_texts_link_only_if_their_words_are_the_same(spark):
+    texts = ["a b c", "a b b c", "A  b\tC", "a", "a a", "a a a", "a a a a", "a a a a a", "a a a a a a", "ab c"]
+    assert_same_rows(rows_of(near_duplicate_groups(numbered(spark, texts))), brute_force(list(enumerate(texts)), 80))
+
+
 def test_a_large_family_costs_linear_work_in_small_tiles(spark, monkeypatch):
     tile_sizes, map_groups = [], near_duplicates.map_groups
 
