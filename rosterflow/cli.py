@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,8 @@ from rosterflow.plans import chats, fields, identities, incremental, members, mo
 from rosterflow.session import build_session
 from rosterflow.sources.folders import discarding_intermediates
 
+Jobs = dict[str, Callable]
+
 
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
@@ -21,11 +24,16 @@ def _instant(text: str) -> datetime:
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, datetime: _instant}
 
 
-def jobs() -> dict[str, Callable]:
-    """Every job by name: the public functions of ``rosterflow.plans`` that take a session first."""
+def jobs() -> Jobs:
+    """Every job of ``rosterflow.plans`` by name."""
+    return jobs_in(signups, incremental, members, fields, chats, reports, identities, models)
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of the modules that take a session first, by name."""
     return {
         name: function
-        for module in (signups, incremental, members, fields, chats, reports, identities, models)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -34,11 +42,11 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """One command per job, with one option per parameter of its function."""
     parser = argparse.ArgumentParser(prog="rosterflow", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         summary = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("--result-dir", help="write the result here as Parquet instead of showing its first rows")
@@ -54,17 +62,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, job: str, result_dir: str | None = None, **options) -> None:
+def run(spark: SparkSession, job: Callable, result_dir: str | None = None, **options) -> None:
     """Run a job, write or show its result, and remove the intermediate tables that it made."""
     with discarding_intermediates(spark):
-        result = jobs()[job](spark, **options)
+        result = job(spark, **options)
         if result_dir:
             result.write.parquet(result_dir)
         else:
             result.show(truncate=60)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    run(SparkSession.getActiveSession() or build_session(), **options)
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run the job that the arguments name, among those ``offered`` or else the library's own."""
+    options = vars(build_parser(offered).parse_args(arguments))
+    run(SparkSession.getActiveSession() or build_session(), (offered or jobs())[options.pop("job")], **options)
