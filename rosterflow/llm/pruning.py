@@ -1,6 +1,7 @@
 """Removing the branches of low importance from one page, given what its site's style tree knows of its elements."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 from rosterflow.llm.dom import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, PROSE, Element, Page
@@ -9,29 +10,45 @@ from rosterflow.llm.dom import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, PROSE
 _ATTENUATION = 0.9
 # Even text that a whole site repeats counts a little, so that a site of copies still has articles.
 _LEAST_IMPORTANCE = 0.02
-# The share of a branch's worth that one child must have to be the main branch in its place.
-_DOMINANT = 0.6
-# Within the main branch, whatever is less important than this share of the whole is removed.
+# Whatever is less important than this share of the article's core is removed.
 _NOISE = 0.3
+# By how much text is favoured as the core for lying in an article element, in the main one, or under the headline.
+_FAVOUR = 8
+# So many like siblings without parts are paragraphs, whatever their tag.
+_PARAGRAPH_SIBLINGS = 3
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Branch:
     """An element with all that lies below it, other than furniture. ``worth`` is characters times importance."""
 
     element: Element
+    parent: "_Branch | None"
+    in_article: bool = False
+    in_main: bool = False
     chars: int = 0
     worth: float = 0.0
+    own_worth: float = 0.0
     has_headline: bool = False
     has_article: bool = False
     has_main: bool = False
-    kept: bool = False
     children: list["_Branch"] = field(default_factory=list)
 
     @property
     def is_prose(self) -> bool:
         return self.element.label in PROSE or self.element.tag in HEADINGS
 
+    @property
+    def running_text(self) -> float:
+        """The worth of the element's own text and paragraphs. Comments and teasers each lie in a box of their own."""
+        like = Counter(child.element.label for child in self.children if not child.children)
+        return self.own_worth + sum(
+            child.worth
+            for child in self.children
+            if child.element.tag not in HEADINGS
+            and (child.element.tag in PROSE or not child.children and like[child.element.label] >= _PARAGRAPH_SIBLINGS)
+        )
+
     def adopt(self, child: "_Branch") -> None:
         self.children.append(child)
         self.chars += child.chars
@@ -40,60 +57,92 @@ class _Branch:
         self.has_article |= child.has_article
         self.has_main |= child.has_main
 
+    def lineage(self) -> Iterator["_Branch"]:
+        """This branch and those around it, from the inside out."""
+        branch = self
+        while branch:
+            yield branch
+            branch = branch.parent
+
 
 def main_text(page: Page, importance: Sequence[tuple[float, float]]) -> str:
     """The blocks that are left, given each element's importance by presentation and by content, from 0 to 1."""
     branches = _weighed(page, importance)
-    main = branches[0]
-    while better := _dominant_child(main):
-        main = better
-    pending = [main]
+    core = _core(branches[0])
+    kept, pending = set(), [_article_around(core)]
     while pending:
-        branch = pending.pop()
-        branch.kept = True
-        pending += [c for c in branch.children if c.is_prose or c.worth * main.chars >= _NOISE * main.worth * c.chars]
-    return " ".join(block.text for block in page.blocks if branches[block.element].kept)
+        kept.add(branch := pending.pop())
+        pending += [c for c in branch.children if c.is_prose or c.worth * core.chars >= _NOISE * core.worth * c.chars]
+    return " ".join(block.text for block in page.blocks if branches[block.element] in kept)
 
 
 def _weighed(page: Page, importance: Sequence[tuple[float, float]]) -> list[_Branch]:
     """The composite importance of every branch, from the leaves up. Link text and furniture have none."""
-    branches, in_article = [_Branch(element) for element in page.elements], [False]
+    branches = [_Branch(page.elements[0], None)]
     for element in page.elements[1:]:
-        in_article.append(in_article[element.parent] or element.role in (ARTICLE, MAIN))
+        parent, role = branches[element.parent], element.role
+        branches.append(_Branch(element, parent, parent.in_article or role == ARTICLE, parent.in_main or role == MAIN))
     for n, text, linked in page.blocks:
+        counted = len(text) - linked * (page.elements[n].tag != "h1")
         branches[n].chars += len(text)
-        branches[n].worth += (len(text) - linked) * max(importance[n][1], _LEAST_IMPORTANCE)
+        branches[n].worth = branches[n].own_worth = branches[n].worth + counted * max(importance[n][1], _LEAST_IMPORTANCE)
     page_worth = sum(branch.worth for branch in branches)
-    for n in range(len(branches) - 1, 0, -1):
-        branch, (parent, tag, _, role) = branches[n], page.elements[n]
+    for n, branch in reversed(list(enumerate(branches))):
+        branch.children.reverse()
         if len(branch.children) > 1:
             branch.worth = _ATTENUATION * branch.worth + (1 - _ATTENUATION) * importance[n][0] * branch.chars
-        branch.has_headline |= tag == "h1" and branch.worth > _NOISE * branch.chars
-        branch.has_article |= tag == "article"
-        branch.has_main |= role == MAIN
-        # Whole pages come wrapped in forms, and in elements named for the sidebar beside the article.
-        wraps_article = branch.has_main or branch.has_headline and (
-            branch.has_article or role != HEADER and branch.worth > page_worth / 2
-        )
-        is_furniture = role == FURNITURE or role == HEADER and not in_article[n]
-        if branch.chars and (wraps_article or not is_furniture):
-            branches[parent].adopt(branch)
+        branch.has_headline |= branch.element.tag == "h1" and branch.worth > _NOISE * branch.chars
+        branch.has_article |= branch.element.tag == "article"
+        branch.has_main |= branch.element.role == MAIN
+        if branch.parent and branch.chars and not _is_furniture(branch, page_worth):
+            branch.parent.adopt(branch)
     return branches
 
 
-def _dominant_child(branch: _Branch) -> _Branch | None:
-    """The child that holds all of the branch's article, if there is one."""
-    if branch.element.tag == "article" or not (containers := [c for c in branch.children if c.element.tag not in PROSE]):
-        return None
-    best = max(containers, key=lambda child: (child.has_main, child.has_article and child.has_headline, child.worth))
-    declared = max(containers, key=lambda child: child.worth * child.has_article)
-    if best.has_main or best.has_article:
-        return best
-    if declared.has_article and not branch.has_headline:
-        return declared
-    if best.worth < _DOMINANT * branch.worth or best.has_headline != branch.has_headline:
-        return None
-    alike = (c for c in branch.children if c.is_prose or c.element.label == best.element.label and c is not best)
-    own_text = branch.chars - sum(child.chars for child in branch.children)
-    continued = own_text or any(c.worth * best.chars >= _NOISE * best.worth * c.chars for c in alike)
-    return None if continued and (not best.has_headline or best.element.tag == "section") else best
+def _is_furniture(branch: _Branch, page_worth: float) -> bool:
+    """By what the element calls itself, except that whole pages come wrapped in forms and in "with-sidebar" boxes."""
+    role = branch.element.role
+    if branch.has_main or branch.has_headline and branch.has_article:
+        return False
+    if role == HEADER:
+        return not (branch.in_article or branch.in_main)
+    return role == FURNITURE and not (branch.has_headline and branch.worth > page_worth / 2)
+
+
+def _core(root: _Branch) -> _Branch:
+    """The element with the most important running text."""
+
+    def claim(branch: _Branch) -> float:
+        beside = branch.parent.children[:2] if branch.parent else ()
+        under_headline = branch.has_headline or any(other.has_headline and other.is_prose for other in beside)
+        heading = branch.has_headline and any(child.has_headline and child.is_prose for child in branch.children)
+        return (branch.running_text + heading) * _FAVOUR ** (2 * branch.in_article + branch.in_main + under_headline)
+
+    containers = [root]
+    for branch in containers:
+        containers += [child for child in branch.children if child.element.tag not in PROSE]
+    declared = [branch for branch in containers if branch.element.role == ARTICLE and branch.has_headline]
+    return max(declared, key=lambda branch: branch.worth) if declared else max(containers, key=claim)
+
+
+def _article_around(core: _Branch) -> _Branch:
+    """The core widened to its article element, or else to its headline and to the sections that go on from it."""
+    if core.in_article:
+        return next(branch for branch in core.lineage() if branch.element.role == ARTICLE)
+    top = next((branch for branch in core.lineage() if branch.has_headline), core.parent or core)
+    if top is core and core.element.tag == "section":
+        top = core.parent
+    inner = core
+    while inner is not top:
+        outer = inner.parent
+        parts = [n for n, child in enumerate(outer.children) if child is inner or _belongs_with(child, inner)]
+        outer.children = outer.children[parts[0] : parts[-1] + 1]
+        outer.worth, outer.chars, inner = core.worth, core.chars, outer
+    return top
+
+
+def _belongs_with(sibling: _Branch, branch: _Branch) -> bool:
+    """A headline, a like section, or a paragraph in an element that has a heading of its own."""
+    if sibling.is_prose:
+        return sibling.has_headline or sibling.parent.children[0].element.tag in HEADINGS
+    return sibling.has_headline or sibling.element.label == branch.element.label and sibling.running_text > 0

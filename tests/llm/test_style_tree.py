@@ -17,12 +17,17 @@ from tests.llm.corpus import Writer, sample_rows, table, with_clashing_columns
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 SMALL_PRINT = "We keep records of your visit and pass them to our partners. " * 6
 
-# No tag or class of the first three says what is furniture; only the repetition across a site does.
+# No tag or class of the first seven says what is furniture; only repetition and structure do.
 TEMPLATES = {
     "divs": "<div class=a><div>Our motto</div></div><div class=b><h1>{title}</h1>{body}"
     "<div class=c>Tell a friend about us</div></div><div class=d><p>{fixed}</p></div>",
     "table": "<table><tr><td>{fixed}<tr><td><a href=/>{noise}</a><td><h1>{title}</h1>{body}</table>",
     "split": "<p class=x>{fixed}</p><div id=w><div id=t><h1>{title}</h1></div><div id=u>{body}</div></div><div>Hi</div>",
+    "talk": "<div class=k><div class=m><h1>{title}</h1><div class=n>{body}</div></div><div class=o><h3>Your say</h3>"
+    "{comments}</div></div><div class=p>{noise}</div>",
+    "flat": "<div>{noise}</div><h1>{title}</h1><div class=n>{body}</div><div class=o>{comments}</div><div>{noise}</div>",
+    "sections": "<div><h1>{title}</h1>{sections}</div><div>{noise}</div>",
+    "lines": "<div class=p>{noise}</div><div class=q><b>{title}</b><br>{lines}</div><div class=r>{fixed}</div>",
     "semantic": "<header><h1>Site</h1>{noise}</header><main><article><header><h1>{title}</h1></header>{body}"
     "<aside>{noise}</aside></article><section id=comments><article><p>{noise} {fixed}</article></section></main>",
     "named": '<form><div class="page has-sidebar"><div class=post><h1>{title}</h1><div class=adBox>{noise}</div>{body}'
@@ -55,8 +60,12 @@ def test_sites_of_many_designs(large_scale_spark, pages_per_site):
         for n in range(pages_per_site):
             title, paragraphs = writer.text(5), [*(writer.text(30) for _ in range(1 + n % 4)), "Thanks for reading."]
             body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+            parts = {"title": title, "body": body, "noise": writer.text(6), "fixed": SMALL_PRINT}
+            parts["comments"] = "".join(f"<div class=s><p>{writer.text(40)}</p></div>" for _ in range(n % 5))
+            parts["sections"] = "".join(f"<section><p>{paragraph}</p></section>" for paragraph in paragraphs[:-1])
+            parts |= {"sections": f"{parts['sections']}<p>{paragraphs[-1]}", "lines": "<br>".join(paragraphs)}
             url = f"https://{site}.example/{n}"
-            rows.append((n, url, template.format(title=title, body=body, noise=writer.text(6), fixed=SMALL_PRINT)))
+            rows.append((n, url, template.format(**parts)))
             expected.append((url, " ".join([title, *paragraphs])))
     assert_same_rows(rows_of(extract_main_text(pages(large_scale_spark, rows)), "url", "text"), expected)
 
