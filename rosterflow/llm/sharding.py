@@ -1,6 +1,6 @@
 """Shards of nearly equal bytes, cut at sampled splitters. All in Spark SQL.
 
-Records are ordered by a hash of their text, so a shard is a fair shuffle of the corpus and equal texts lie together.
+By default records are ordered by a hash of their text, so a shard is a fair shuffle and equal texts lie together.
 Keys are sampled with a probability in proportion to size, and the sample's quantiles cut the key space into many
 more ranges than there are shards. The ranges are then measured exactly, and overfull ones are sampled and cut again,
 by id where one text fills them. Consecutive ranges make up a shard. Only the sample and one row per range reach the
@@ -11,7 +11,8 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate, groupby, pairwise
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import count_up_to, long_literal, packed, unpacked, utf8
@@ -28,11 +29,16 @@ Splitter = tuple[int, int]
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, carry: Sequence[str] | None = None, ranges_per_shard: int = 64
+    docs: DataFrame,
+    shards: int,
+    carry: Sequence[str] | None = None,
+    order: tuple[Column, Column] | None = None,
+    ranges_per_shard: int = 64,
 ) -> DataFrame:
     """Each row's columns to ``carry``, its ``size`` in bytes, its ``shard``, and its ``slot`` there, gapless from 0.
 
-    A shard misses the mean size by less than three of its ``ranges_per_shard``, or else than the largest record.
+    ``order`` replaces the default by two whole numbers, of which the second breaks ties in the first. A shard misses
+    the mean size by less than three of its ``ranges_per_shard``, or else than the largest record.
 
     A null text has no bytes, and a long one is never cut. Rows without an id are records like any other. Repeated rows
     take consecutive slots. With fewer records than shards, some shards stay empty; an empty table gives no rows. A
@@ -40,7 +46,7 @@ def assign_shards(
     """
     rows = docs.select(
         packed(docs, carry),
-        F.array(F.xxhash64("text"), F.xxhash64("doc_id")).alias("key"),
+        F.array(*(order or (F.xxhash64("text"), F.xxhash64("doc_id")))).cast("array<bigint>").alias("key"),
         (F.length(utf8()).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
     )
     wanted = max(shards * ranges_per_shard, hot_key_parts(docs.sparkSession))
@@ -57,6 +63,17 @@ def assign_shards(
     return unpacked(placed.withColumn("slot", slot), "size", "shard", "slot")
 
 
+def stored_order(docs: DataFrame) -> tuple[Column, Column] | None:
+    """The order in which Spark wrote the rows to Parquet: file number, then row. None if they come from elsewhere."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+        docs.select(stored.row_index)
+    except AnalysisException:
+        return None
+    number = F.regexp_extract(stored.file_name, r"^part-(\d+)", 1).try_cast("bigint")
+    return F.coalesce(number, F.xxhash64(stored.file_name)), stored.row_index
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write what ``assign_shards`` returned as Parquet, one folder ``shard=<n>`` per shard, each file in slot order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
