@@ -1,4 +1,4 @@
-"""Whole jobs over a corpus folder, which holds ``documents``, ``pages``, ``labels`` and ``benchmark`` as Parquet."""
+"""Whole jobs over a corpus folder."""
 
 import warnings
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm import credentials, curriculum, decontamination, quality, sharding
 from rosterflow.llm.columns import utf8
+from rosterflow.llm.corpus import read_table
 from rosterflow.llm.feistel import Feistel
 from rosterflow.llm.fingerprints import fingerprint_documents
 from rosterflow.llm.near_duplicates import Resemblance, near_duplicate_groups
@@ -25,11 +26,6 @@ PSEUDONYM_SECRET = "spark.rosterflow.pseudonymSecret"
 _TRIAL_KEY = "a key that anybody can read here"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def near_duplicates(spark: SparkSession, data_dir: str, similarity: float = 0.85) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Resemblance(similarity))

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from rosterflow.llm import jobs
+from rosterflow.llm.corpus import read_table
 from rosterflow.sources.folders import write_table
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, sample_rows, with_clashing_columns
@@ -26,7 +27,7 @@ def test_each_stage_works_on_what_the_last_one_kept_and_a_rerun_goes_on(spark, d
     sharded = corpus_pipeline.run(spark, sample, str(tmp_path))
 
     tables = [spark.read.parquet(str(tmp_path / name)) for name, _ in stages[:4]]
-    assert all(table.dtypes == jobs.read_table(spark, sample, "documents").dtypes for table in tables)
+    assert all(table.dtypes == read_table(spark, sample, "documents").dtypes for table in tables)
     good, unique, clean, mixed = (rows_of(table, "doc_id", "text") for table in tables)
     labels = sample_rows(data_root, "labels", "doc_id", "quality")
     assert sum((doc_id in dict(good)) != label for doc_id, label in labels) <= 2
@@ -40,6 +41,7 @@ def test_each_stage_works_on_what_the_last_one_kept_and_a_rerun_goes_on(spark, d
     assert leaking and set(dict(clean)) == set(dict(unique)) - leaking
     assert set(mixed) < set(clean) and 1 < max(Counter(mixed).values()) <= 3
     assert_same_rows(rows_of(sharded, "doc_id", "text"), mixed)
+    assert rows_of(sharded.orderBy("shard", "slot"), "doc_id") == rows_of(stages[3][1](spark, tables[2], sample), "doc_id")
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])

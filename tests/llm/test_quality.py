@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from rosterflow.llm import jobs
+from rosterflow.llm.corpus import read_table
 from rosterflow.llm.network import best_temperature, fit_network
 from rosterflow.llm.quality import keep_good_documents, score_quality, train_quality_model
 from rosterflow.llm.word_vectors import learn_word_vectors, pooled
@@ -30,7 +31,7 @@ def test_held_out_labels_do_not_reach_the_model(spark, data_root, tmp_path):
     sample = data_root / "sf0.001"
     (tmp_path / "documents.parquet").symlink_to(sample / "documents.parquet")
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
-    jobs.read_table(spark, sample, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, sample, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(rows_of(jobs.quality_scores(spark, tmp_path)), rows_of(jobs.quality_scores(spark, sample)))
 
 
