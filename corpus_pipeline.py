@@ -11,13 +11,14 @@ passed on untouched, whatever their names. The stages say what becomes of null i
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.llm import curriculum, decontamination, jobs, near_duplicates, quality, sharding
+from rosterflow.llm.corpus import read_table
 from rosterflow.sources.folders import discarding_intermediates
 from rosterflow.sources.output import Output
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that a classifier, trained on the folder's ``labels``, accepts. Each row is judged by its text alone."""
-    model = quality.train_quality_model(docs, jobs.read_table(spark, sf_dir, "labels"))
+    model = quality.train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return quality.keep_good_documents(docs, model, jobs.QUALITY_THRESHOLD)
 
 
@@ -28,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that hold no item of the folder's ``benchmark``. Each row is judged by its text alone."""
-    return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, repeats and null ids too, with its ``size``, ``shard`` and ``slot``, which replace columns so named."""
-    return sharding.assign_shards(docs, jobs.SHARDS)
+    """Every row, repeats and null ids too, with its ``size``, ``shard`` and ``slot``, which replace columns so named.
+
+    The rows stay in the order in which they were stored, so reading shard after shard follows the curriculum.
+    """
+    return sharding.assign_shards(docs, jobs.SHARDS, order=sharding.stored_order(docs))
 
 
 STAGES = [
@@ -53,7 +57,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, writing one table per stage, and return the last."""
     output = Output(spark, output_dir)
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with discarding_intermediates(spark):
             docs = output.finish(name, lambda stage=stage, docs=docs: stage(spark, docs, sf_dir))
