@@ -52,4 +52,8 @@ def count_up_to(ascending: Sequence, element_type: str, value: Column) -> Column
     """How many of the given values are at most ``value``, by binary search."""
     table = long_literal(ascending, element_type)
     steps = long_literal([2**bit for bit in reversed(range(len(ascending).bit_length()))], "int")
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= value, n + step).otherwise(n))
+
+    def advanced(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advanced)

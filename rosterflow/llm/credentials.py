@@ -29,9 +29,12 @@ BASE_PATTERNS = {
     "hex": re.compile(r"(?P<secret>[0-9a-f]{24,})"),
 }
 _SHORTEST_SECRET = 6
+_FEWEST_EXAMPLES = 10
+_FINDING = "struct<kind: string, start: int, end: int, bits: double>"
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}+=*")
 
 # The documented shapes of well-known tokens. In braces stand an alphabet and a length.
+_SLOT = re.compile(r"{(\w+) (\d+)}")
 _ALPHABETS = {
     "digits": string.digits,
     "base32": string.ascii_uppercase + "234567",
@@ -62,7 +65,7 @@ def learn_formats(
 ) -> dict[str, FormatAutomaton]:
     """An automaton per kind of credential, for the base kinds, the published formats and the caller's own.
 
-    ``credentials`` has a ``kind`` and a ``value``. Each kind is learned from at most ``max_examples`` distinct values of
+    ``credentials`` has a ``kind`` and a ``value``. Each kind is learned from at most ``max_examples`` values of
     up to ``max_length`` characters, chosen by hash; null kinds and values are left out. A kind with only a few examples
     would generalise to anything, and gets no automaton.
     """
@@ -78,7 +81,7 @@ def learn_formats(
     examples = defaultdict(list, published_examples(max_examples))
     for kind, value, _ in sample.where(F.col("place") <= max_examples).collect():
         examples[kind].append(value)
-    return {kind: FormatAutomaton(examples[kind]) for kind in sorted(examples) if len(examples[kind]) >= 10}
+    return {kind: FormatAutomaton(values) for kind, values in examples.items() if len(values) >= _FEWEST_EXAMPLES}
 
 
 def published_examples(per_kind: int, seed: int = 0) -> dict[str, list[str]]:
@@ -86,7 +89,7 @@ def published_examples(per_kind: int, seed: int = 0) -> dict[str, list[str]]:
     generator = random.Random(seed)
 
     def filled(shape: str) -> str:
-        return re.sub(r"{(\w+) (\d+)}", lambda slot: "".join(generator.choices(_ALPHABETS[slot[1]], k=int(slot[2]))), shape)
+        return _SLOT.sub(lambda slot: "".join(generator.choices(_ALPHABETS[slot[1]], k=int(slot[2]))), shape)
 
     return {
         kind: [filled(shapes[n % len(shapes)]) for n in range(per_kind)] for kind, shapes in PUBLISHED_FORMATS.items()
@@ -94,7 +97,7 @@ def published_examples(per_kind: int, seed: int = 0) -> dict[str, list[str]]:
 
 
 def scan_secrets(docs: DataFrame, formats: Mapping[str, FormatAutomaton], least_bits: float = 8.0) -> DataFrame:
-    """For each row, ``doc_id`` and its ``findings``: ``kind``, ``start``, ``end`` (exclusive, in code points), ``bits``.
+    """Each row's ``doc_id`` and ``findings``: ``kind``, ``start``, ``end`` (exclusive, in code points) and ``bits``.
 
     Base findings always stay, and have no ``bits``. Any other candidate is added under the kind whose automaton beats
     the rivals by most, if that is ``least_bits`` or more. Findings are ordered by start, then as the base kinds are.
@@ -116,7 +119,7 @@ def scan_secrets(docs: DataFrame, formats: Mapping[str, FormatAutomaton], least_
         return doc_id, sorted(found, key=lambda finding: finding[1])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()))
-    return map_rows(texts, findings, "doc_id bigint, findings array<struct<kind: string, start: int, end: int, bits: double>>")
+    return map_rows(texts, findings, f"doc_id bigint, findings array<{_FINDING}>")
 
 
 def _base_matches(text: str) -> Iterator[tuple[str, re.Match]]:

@@ -106,7 +106,8 @@ def _targets(slices: DataFrame, recipe: Recipe) -> DataFrame:
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source.name"))) - 1
     sources = slices.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("place", place)
     trapezoid = "(knots[n - 1] + knots[n]) / 2 / (size(knots) - 1)"
-    areas = f"aggregate(sequence(1, size(knots) - 1), array(0D), (so_far, n) -> so_far || array(so_far[n - 1] + {trapezoid}))"
+    extended = f"(so_far, n) -> so_far || array(so_far[n - 1] + {trapezoid})"
+    areas = f"aggregate(sequence(1, size(knots) - 1), array(0D), {extended})"
     weighed = (
         sources.withColumn("knots", recipe.schedules(F.col("source.name"), F.col("place")))
         .withColumn("areas", F.expr(areas))

@@ -12,7 +12,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("p li dt dd pre blockquote figcaption caption".split())
 _FURNITURE_TAGS = frozenset("nav menu footer aside form button select dialog".split())
 _ROLE_OF_TAG = {"article": ARTICLE, "main": MAIN, "header": HEADER} | dict.fromkeys(_FURNITURE_TAGS, FURNITURE)
-_CONTAINERS = "div section center address details summary fieldset figure hgroup ul ol dl table tbody thead tfoot tr td th"
+_CONTAINERS = """div section center address details summary fieldset figure hgroup
+    ul ol dl table tbody thead tfoot tr td th"""
 _BLOCKS = PROSE | frozenset(_ROLE_OF_TAG) | frozenset(_CONTAINERS.split())
 _WITHOUT_CONTENT = frozenset("html head body area base col embed img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.

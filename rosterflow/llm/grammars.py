@@ -97,9 +97,9 @@ def _compatible(kept: _State, tree: _State, confidence: float) -> bool:
         m, n = one.counts.total(), other.counts.total()
         bound = confidence * (m**-0.5 + n**-0.5)
         if bound < 1:
-            if any(abs(one.counts[symbol] / m - other.counts[symbol] / n) > bound for symbol in one.counts | other.counts):
+            if any(abs(one.counts[s] / m - other.counts[s] / n) > bound for s in one.counts | other.counts):
                 return False
-            pending += [(one.targets[symbol], target) for symbol, target in other.targets.items() if symbol in one.targets]
+            pending += [(one.targets[s], other.targets[s]) for s in other.targets if s in one.targets]
     return True
 
 

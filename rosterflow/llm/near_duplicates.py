@@ -69,12 +69,13 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The first document of each group with all its columns: one row per id, and one per text where there is none."""
-    dropped = near_duplicate_groups(docs, resemblance).where("NOT kept").select(F.struct("doc_id").alias("id"))
-    rows = docs.select(packed(docs), F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"))
-    nameless = F.when(F.isnull("doc_id"), F.col("text_hash")).otherwise(0)
-    keyed = rows.withColumns({"id": F.struct("doc_id"), "nameless": nameless})
-    kept = keyed.join(dropped.withColumn("nameless", F.lit(0).cast("bigint")).hint("shuffle_hash"), ["id", "nameless"], "left_anti")
-    copy = F.row_number().over(Window.partitionBy("id", "nameless").orderBy("text_hash"))
+    groups = near_duplicate_groups(docs, resemblance)
+    dropped = groups.where("NOT kept").select(F.array("doc_id").alias("key"))
+    doc_id, text_hash = F.col("doc_id").cast("bigint"), F.xxhash64("text")
+    key = F.when(doc_id.isNull(), F.array(doc_id, text_hash)).otherwise(F.array(doc_id))
+    keyed = docs.select(packed(docs), key.alias("key"), text_hash.alias("text_hash"))
+    kept = keyed.join(dropped.hint("shuffle_hash"), "key", "left_anti")
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("text_hash"))
     return unpacked(kept.withColumn("copy", copy).where("copy = 1"))
 
 
@@ -149,7 +150,8 @@ def _tiles(members: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def _confirmed(candidates: DataFrame, tiles: DataFrame, resemblance: Resemblance) -> DataFrame:
-    dealt = candidates.join(tiles.hint("shuffle_hash"), "doc_id").select(F.explode("tiles").alias("tile"), "doc_id", "text")
+    placed = candidates.join(tiles.hint("shuffle_hash"), "doc_id")
+    dealt = placed.select(F.explode("tiles").alias("tile"), "doc_id", "text")
     return map_groups(dealt, "tile", lambda rows: _spanning_links(rows, resemblance), "node bigint, root bigint")
 
 

@@ -74,7 +74,8 @@ def _gradients(parameters: tuple[np.ndarray, ...], inputs: np.ndarray, labels: n
     hidden, logits = _forward(parameters, inputs)
     errors = (_sigmoid(logits) - labels) / len(labels)
     blame = np.outer(errors, outer) * (hidden > 0)
-    return inputs.T @ blame + _WEIGHT_DECAY * inner, blame.sum(axis=0), errors @ hidden + _WEIGHT_DECAY * outer, errors.sum()
+    of_inner, of_outer = inputs.T @ blame + _WEIGHT_DECAY * inner, errors @ hidden + _WEIGHT_DECAY * outer
+    return of_inner, blame.sum(axis=0), of_outer, errors.sum()
 
 
 def _descend(inputs: np.ndarray, labels: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:

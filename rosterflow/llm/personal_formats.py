@@ -64,7 +64,9 @@ def _is_issued(number: int) -> bool:
 
 def _social_security(written: str, cipher: Feistel) -> str | None:
     number = int(_digits(written))
-    return _with_digits(written, f"{cipher.number(number, 10**9, 'ssn', _is_issued):09}") if _is_issued(number) else None
+    if not _is_issued(number):
+        return None
+    return _with_digits(written, f"{cipher.number(number, 10**9, 'ssn', _is_issued):09}")
 
 
 def _phone(written: str, cipher: Feistel) -> str | None:

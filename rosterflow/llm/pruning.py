@@ -85,7 +85,8 @@ def _weighed(page: Page, importance: Sequence[tuple[float, float]]) -> list[_Bra
     for n, text, linked in page.blocks:
         counted = len(text) - linked * (page.elements[n].tag != "h1")
         branches[n].chars += len(text)
-        branches[n].worth = branches[n].own_worth = branches[n].worth + counted * max(importance[n][1], _LEAST_IMPORTANCE)
+        branches[n].own_worth += counted * max(importance[n][1], _LEAST_IMPORTANCE)
+        branches[n].worth = branches[n].own_worth
     page_worth = sum(branch.worth for branch in branches)
     for n, branch in reversed(list(enumerate(branches))):
         branch.children.reverse()

@@ -14,6 +14,7 @@ from rosterflow.llm.feistel import Feistel
 from rosterflow.llm.personal_formats import PersonalFormat, personal_formats
 from rosterflow.llm.tasks import map_rows
 
+_SPAN = "struct<kind: string, start: int, end: int>"
 _IN_EVERY_FORMAT = re.compile(r"[0-9@]")
 # A value is no part of a longer word or number, although the time of day may follow a date.
 _BEFORE, _AFTER = r"(?<![A-Za-z0-9_])", r"(?:(?![A-Za-z0-9_])|(?=T[0-9]{2}:))"
@@ -44,4 +45,4 @@ def pseudonymise(docs: DataFrame, cipher: Feistel, formats: Sequence[PersonalFor
         return doc_id, "".join([*pieces, text[copied:]]), spans
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.col("text").cast("string")))
-    return map_rows(texts, rewritten, "doc_id bigint, text string, spans array<struct<kind: string, start: int, end: int>>")
+    return map_rows(texts, rewritten, f"doc_id bigint, text string, spans array<{_SPAN}>")

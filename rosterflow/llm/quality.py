@@ -29,7 +29,8 @@ class QualityModel:
         vectors, network = spark.sparkContext.broadcast(self.vectors), self.network
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array([network.probabilities(pooled(each.as_py(), vectors.value)) for each in texts], pa.float64())
+            features = (pooled(each.as_py(), vectors.value) for each in texts)
+            return pa.array(map(network.probabilities, features), pa.float64())
 
         return F.arrow_udf(probabilities, "double")(utf8(text))
 

@@ -102,11 +102,14 @@ def _ranges(keys: DataFrame, wanted: int) -> tuple[list[Splitter], list[Row]]:
     return splitters, ranges
 
 
-def _sampled_cuts(keys: DataFrame, splitters: list[Splitter], overfull: list[Row], range_bytes: float) -> list[Splitter]:
+def _sampled_cuts(
+    keys: DataFrame, splitters: list[Splitter], overfull: list[Row], range_bytes: float
+) -> list[Splitter]:
     """Quantiles of a size-weighted sample of the overfull ranges. A cut falls between two texts where it can."""
     bytes_per_sample = range_bytes / _SAMPLES_PER_RANGE
     luck = F.pmod(F.xxhash64("key", F.lit(len(splitters))), 2**52) / 2**52
-    inside = _with_range(keys, splitters).where(F.array_contains(long_literal([r.range for r in overfull], "int"), F.col("range")))
+    numbers = long_literal([measured.range for measured in overfull], "int")
+    inside = _with_range(keys, splitters).where(F.array_contains(numbers, F.col("range")))
     drawn = inside.where(luck * bytes_per_sample < F.col("size"))
     sample = drawn.groupBy("range", "key").agg(F.sum(F.greatest("size", F.lit(bytes_per_sample))).alias("stands_for"))
     cuts = []

@@ -23,6 +23,7 @@ from rosterflow.operators.skew import lookup
 from rosterflow.sources.folders import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+:(?=//))?(?://)?(?:[^/?#@]*+@)?([^/?#:\s]*+)"
+_SHAPE = "layout bigint, nodes array<struct<path: bigint, style: bigint, content: bigint>>"
 # A node is presumed important, with the weight of this many pages, until its site shows otherwise.
 _PRESUMPTION = 0.1
 
@@ -38,7 +39,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.make_valid_utf8(text_or_empty("url")), _HOST, 1)).alias("host")
     source = F.make_valid_utf8(text_or_empty("html")).alias("html")
-    shapes = map_rows(pages.select(host, source), _shape, "layout bigint, nodes array<struct<path: bigint, style: bigint, content: bigint>>")
+    shapes = map_rows(pages.select(host, source), _shape, _SHAPE)
     distinct_shapes = materialize(shapes.distinct())
     paths = distinct_shapes.select("layout", "nodes.path").distinct().withColumn("path", F.explode("path"))
     known = lookup(paths, materialize(_site_style_trees(distinct_shapes)), ["path"], spread_by=["layout"], how="inner")
@@ -52,7 +53,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def _site_style_trees(shapes: DataFrame) -> DataFrame:
-    """Each node that several pages have, with the entropies of its styles and its contents, to the base of its pages."""
+    """Each node that several pages have, with the entropies of its styles and contents to the base of their number."""
     seen = shapes.select(F.inline("nodes")).unpivot("path", ["style", "content"], "aspect", "value")
     counts = seen.groupBy("path", "aspect", "value").count()
 

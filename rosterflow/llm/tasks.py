@@ -66,4 +66,4 @@ def _tuples(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
 
 def _table(rows: Rows, layout: pa.Schema) -> pa.Table:
     columns = list(zip(*rows, strict=True)) or [()] * len(layout)
-    return pa.table([pa.array(values, field.type) for values, field in zip(columns, layout, strict=True)], schema=layout)
+    return pa.table(dict(zip(layout.names, columns, strict=True)), schema=layout)

@@ -73,14 +73,16 @@ def test_fingerprints_are_bitwise_majorities(spark):
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(3, 4), HammingIndex(1, 1)])
 def test_fingerprints_within_the_radius_always_share_a_key(spark, index):
     writer = Writer(19)
-    changes = [(writer.getrandbits(64), sum(1 << bit for bit in writer.sample(range(64), index.radius))) for _ in range(3000)]
-    pairs = spark.createDataFrame([(signed(one), signed(one ^ flips)) for one, flips in changes], "one long, other long")
+    flips = [sum(1 << bit for bit in writer.sample(range(64), index.radius)) for _ in range(3000)]
+    rows = [(signed(one := writer.getrandbits(64)), signed(one ^ flipped)) for flipped in flips]
+    pairs = spark.createDataFrame(rows, "one long, other long")
     assert pairs.where(~F.arrays_overlap(index.probes("one", "7"), index.entries("other", "7"))).isEmpty()
 
 
 def test_odd_rows(spark):
     rows = odd_rows()
-    docs, leaked, end_of_long = with_clashing_columns(documents(spark, rows)), rows[8][1], rows[7][1].split(" ", 119_000)[-1]
+    docs = with_clashing_columns(documents(spark, rows))
+    leaked, end_of_long = rows[8][1], rows[7][1].split(" ", 119_000)[-1]
     items = [(1, None), (2, ""), (3, "three words"), (4, leaked), (4, leaked), (5, leaked), (None, end_of_long)]
     wanted = with_clashing_columns(benchmark(spark, items))
     expected = [(n, text == leaked or n == 7, (4, 5) if text == leaked else ()) for n, text, _ in rows]

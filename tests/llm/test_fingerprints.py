@@ -12,7 +12,12 @@ from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import Writer, documents, numbered, odd_rows, sample_rows, with_clashing_columns, words_of
 
 # How often each of a few words occurs in one text and in the other.
-COUNTS = [((1,), (4,)), ((10, 1), (1, 10)), ((1, 1, 1, 0), (0, 1, 1, 1)), ((50, 3, 2, *[1] * 40), (35, 9, 0, *[1] * 40))]
+COUNTS = [
+    ((1,), (4,)),
+    ((10, 1), (1, 10)),
+    ((1, 1, 1, 0), (0, 1, 1, 1)),
+    ((50, 3, 2, *[1] * 40), (35, 9, 0, *[1] * 40)),
+]
 
 
 def test_samples_collide_at_the_generalised_jaccard_similarity(spark):

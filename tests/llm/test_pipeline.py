@@ -41,7 +41,8 @@ def test_each_stage_works_on_what_the_last_one_kept_and_a_rerun_goes_on(spark, d
     assert leaking and set(dict(clean)) == set(dict(unique)) - leaking
     assert set(mixed) < set(clean) and 1 < max(Counter(mixed).values()) <= 3
     assert_same_rows(rows_of(sharded, "doc_id", "text"), mixed)
-    assert rows_of(sharded.orderBy("shard", "slot"), "doc_id") == rows_of(stages[3][1](spark, tables[2], sample), "doc_id")
+    curriculum = corpus_pipeline.mix_sources(spark, tables[2], sample)
+    assert rows_of(sharded.orderBy("shard", "slot"), "doc_id") == rows_of(curriculum, "doc_id")
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])

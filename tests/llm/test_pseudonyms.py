@@ -59,7 +59,10 @@ def test_invalid_values_stay(spark):
 
 
 def test_a_value_has_one_pseudonym_however_it_is_written_and_another_under_another_key(spark):
-    texts = ["4111111111111111, +1 202-555-0143, 1990-04-12T10:00", "4111-1111-1111-1111, (202) 555-0143, April 12, 1990"]
+    texts = [
+        "4111111111111111, +1 202-555-0143, 1990-04-12T10:00",
+        "4111-1111-1111-1111, (202) 555-0143, April 12, 1990",
+    ]
     one, other = (re.sub("[^0-9,]", "", text).split(",") for text, _ in rewritten(spark, texts))
     assert one[0] == other[0] and one[1] == "1" + other[1]
     assert (one[2][:4], int(one[2][6:8])) == (other[3], int(other[2]))
@@ -69,7 +72,8 @@ def test_a_value_has_one_pseudonym_however_it_is_written_and_another_under_anoth
 def test_the_sample_corpus_loses_its_addresses_and_comes_back_whole(spark, data_root):
     keyed = spark.newSession()
     keyed.conf.set(jobs.PSEUDONYM_SECRET, CIPHER.key.decode())
-    rows, hidden = sample_rows(data_root, "documents", "doc_id", "text"), jobs.pseudonymised_documents(keyed, data_root / "sf0.01")
+    rows = sample_rows(data_root, "documents", "doc_id", "text")
+    hidden = jobs.pseudonymised_documents(keyed, data_root / "sf0.01")
 
     def addresses(texts):
         return set(re.findall(r"\S+@\S+|\d+\.\d+\.\d+\.\d+|\(\d+\) \d+-\d+", " ".join(text for _, text in texts)))

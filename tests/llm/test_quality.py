@@ -22,7 +22,8 @@ def test_held_out_documents_of_both_kinds_are_recognised(spark, data_root, scale
     scored = rows_of(jobs.quality_scores(spark, str(data_root / scale)))
     labels = dict(sample_rows(data_root, "labels", *LABELS.names, scale=scale))
     for doc_id, held_out, score, predicted in scored:
-        assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) and 0 <= score <= 1 and predicted == (score >= 0.3)
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
+        assert 0 <= score <= 1 and predicted == (score >= 0.3)
     for label in (0, 1):
         assert np.mean([row[3] == label for row in scored if row[1] and labels.get(row[0]) == label]) >= 0.97
 

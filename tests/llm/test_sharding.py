@@ -34,7 +34,8 @@ def test_the_sample_corpus(spark, data_root):
 @pytest.mark.parametrize("same_id", [False, True])
 def test_a_third_of_the_rows_with_one_text_is_subdivided(spark, same_id):
     writer = Writer(9)
-    rows = [(n, writer.text(writer.randrange(40))) if n % 3 else (0 if same_id else n, "same " * 40) for n in range(9000)]
+    rows = [(n, writer.text(writer.randrange(40))) for n in range(9000) if n % 3]
+    rows += [(0 if same_id else n, "same " * 40) for n in range(0, 9000, 3)]
     sizes = bytes_per_shard(assign_shards(documents(spark, rows), 8))
     assert len(sizes) == 8 and max(sizes.values()) < 1.1 * min(sizes.values())
 

@@ -22,17 +22,20 @@ TEMPLATES = {
     "divs": "<div class=a><div>Our motto</div></div><div class=b><h1>{title}</h1>{body}"
     "<div class=c>Tell a friend about us</div></div><div class=d><p>{fixed}</p></div>",
     "table": "<table><tr><td>{fixed}<tr><td><a href=/>{noise}</a><td><h1>{title}</h1>{body}</table>",
-    "split": "<p class=x>{fixed}</p><div id=w><div id=t><h1>{title}</h1></div><div id=u>{body}</div></div><div>Hi</div>",
+    "split": "<p class=x>{fixed}</p><div id=w><div id=t><h1>{title}</h1></div><div id=u>{body}</div></div>"
+    "<div>Hi</div>",
     "talk": "<div class=k><div class=m><h1>{title}</h1><div class=n>{body}</div></div><div class=o><h3>Your say</h3>"
     "{comments}</div></div><div class=p>{noise}</div>",
-    "flat": "<div>{noise}</div><h1>{title}</h1><div class=n>{body}</div><div class=o>{comments}</div><div>{noise}</div>",
+    "flat": "<div>{noise}</div><h1>{title}</h1><div class=n>{body}</div><div class=o>{comments}</div>"
+    "<div>{noise}</div>",
     "sections": "<div><h1>{title}</h1>{sections}</div><div>{noise}</div>",
     "lines": "<div class=p>{noise}</div><div class=q><b>{title}</b><br>{lines}</div><div class=r>{fixed}</div>",
     "semantic": "<header><h1>Site</h1>{noise}</header><main><article><header><h1>{title}</h1></header>{body}"
     "<aside>{noise}</aside></article><section id=comments><article><p>{noise} {fixed}</article></section></main>",
     "named": '<form><div class="page has-sidebar"><div class=post><h1>{title}</h1><div class=adBox>{noise}</div>{body}'
     "<ul><li><a href=/x>{noise}</a></ul></div><div class=sidebar>{noise}</div></div></form>",
-    "teasers": "<div><article><h2>{title}</h2>{body}</article><article><p>{noise}</article></div><footer>{noise}</footer>",
+    "teasers": "<div><article><h2>{title}</h2>{body}</article><article><p>{noise}</article></div>"
+    "<footer>{noise}</footer>",
 }
 
 
@@ -47,7 +50,8 @@ def alone(source):
 
 def test_the_sample_pages(spark, data_root):
     def article(source):
-        return " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>(.*)</article>", source)[1])).split())
+        inside = re.search("(?s)<article>(.*)</article>", source)[1]
+        return " ".join(html.unescape(re.sub("<.*?>", " ", inside)).split())
 
     texts = [(n, url, article(source)) for n, url, source in sample_rows(data_root, "pages", *PAGES.names)]
     assert_same_rows(rows_of(jobs.page_texts(spark, str(data_root / "sf0.01"))), [(*row, len(row[2])) for row in texts])
@@ -86,7 +90,7 @@ def test_a_template_is_learned_per_host_and_not_from_copies(spark):
         ("<p>Fish &amp;amp; <b>chi</b>ps&#33; &lt;b&gt;<br>&#x1F600;", "Fish &amp; chips! <b> 😀"),
         ("<P title='a > b'>one\n\t two<p>three</div></p>four", "one two three four"),
         ('<script>x = "</p><p>no"</script><style>p{}</style><!-- <p>no --><p>yes', "yes"),
-        ("<p>1 < 2 and 3 > 2 <a href=x>see</a> it<span class=ad>buy <span>it</span> now</span>", "1 < 2 and 3 > 2 see it"),
+        ("<p>1 < 2 > 0 <a href=x>see</a> it<span class=ad>buy <span>it</span> now</span>", "1 < 2 > 0 see it"),
         ("<div hidden>no</div><div style='display: none'>no</div><p>yes<!-- never closed", "yes"),
         ("<nav>only furniture</nav>", ""),
         ("just text &#" + "9" * 5000 + ";", "just text �"),
