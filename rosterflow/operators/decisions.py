@@ -44,7 +44,8 @@ class NewIds:
             in_use = members.select(F.col("id").alias("member_id"), F.lit(True).alias("in_use"))
             checked = materialize(claims.join(in_use, "member_id", "left"))
             settled.append(checked.where("in_use IS NULL").drop("in_use"))
-            claims = checked.where("in_use").drop("in_use").withColumn("member_id", derived_id("member_id", self.prefix))
+            claims = checked.where("in_use").drop("in_use")
+            claims = claims.withColumn("member_id", derived_id("member_id", self.prefix))
             if claims.isEmpty():
                 return stacked(*settled)
             members = self.holders(claims.select("member_id")) if self.holders else members

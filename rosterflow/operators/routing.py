@@ -23,8 +23,12 @@ _WORDS_OF_LISTS = {"goals": GOALS, "missing_info": REQUIRED_FIELDS}
 # The JSON Schema of exactly those replies that ``validate_model_replies`` accepts.
 REPLY_SCHEMA = {
     "type": "object",
-    "properties": {name: {"type": ["string", "null"]} for name in REPLY_FIELDS}
-    | {name: {"type": "array", "items": {"type": "string", "enum": [*words]}} for name, words in _WORDS_OF_LISTS.items()},
+    "properties": {
+        name: {"type": "array", "items": {"type": "string", "enum": list(_WORDS_OF_LISTS[name])}}
+        if name in _WORDS_OF_LISTS
+        else {"type": ["string", "null"]}
+        for name in REPLY_FIELDS
+    },
 }
 
 

@@ -77,7 +77,8 @@ def register_and_onboard(
 ) -> DataFrame:
     """Each agent task as completed, or failed at a step. Also writes ``documents``, the members of completed tasks."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    result = lifecycle.register_and_onboard(tables.members(), tables.read(TASKS, parse=ingest.ingest_intents), id_prefix)
+    intents = tables.read(TASKS, parse=ingest.ingest_intents)
+    result = lifecycle.register_and_onboard(tables.members(), intents, id_prefix)
     outcomes = _save(result, output, "seq")
     views = _created_members(accepted(outcomes)).withColumn("goals", F.split("goals", ","))
     output.unless_finished("documents", views.select(codec.member_document()).write.text)

@@ -18,9 +18,10 @@ def timed(make):
 
 
 def test_the_email_pattern_accepts_what_the_obvious_one_does(spark):
-    texts = ["".join(letters) for size in range(1, 8) for letters in product("a.@", repeat=size)] + ["a b@c.d", "a@b. c"]
+    texts = ["a b@c.d", "a@b. c", *("".join(word) for size in range(1, 8) for word in product("a.@", repeat=size))]
     judged = clean_emails(spark.createDataFrame(zip(texts), "email string")).where("code = 'OK'")
-    assert {email for (email,) in rows_of(judged, "email")} == set(filter(re.compile(r"[^@ ]+@[^@ ]+\.[^@ ]+").fullmatch, texts))
+    obvious = re.compile(r"[^@ ]+@[^@ ]+\.[^@ ]+")
+    assert {email for (email,) in rows_of(judged, "email")} == set(filter(obvious.fullmatch, texts))
 
 
 def test_an_address_of_45_000_dots(spark):

@@ -65,7 +65,13 @@ def test_missing_and_mistyped_columns_are_named(spark, sample, tmp_path):
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 @pytest.mark.parametrize(
     ("column", "new_type"),
-    [("email", None), ("date_of_birth", None), ("onboarded_at", None), ("goals", "binary"), ("registered_at", "string")],
+    [
+        ("email", None),
+        ("date_of_birth", None),
+        ("onboarded_at", None),
+        ("goals", "binary"),
+        ("registered_at", "string"),
+    ],
 )
 def test_one_odd_file_among_many_is_found(spark, sample, tmp_path, file_format, column, new_type):
     members, files = sample.members(), MemberFiles(str(tmp_path / "members.parquet"), file_format)

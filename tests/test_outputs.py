@@ -45,9 +45,10 @@ def test_sign_up_jobs_write_members_refusals_and_events(spark, folder, tmp_path,
     assert_same_rows(rows_of(written("events"), "event_type", "member_id", "occurred_at"), events)
 
 
-def test_a_run_that_died_before_its_events_is_finished_and_writes_them_once(spark, folder, tmp_path, written, monkeypatch):
+def test_a_run_that_died_before_its_events_writes_them_once(spark, folder, tmp_path, written, monkeypatch):
+    dying = spark.range(1).selectExpr("string(raise_error('killed')) AS event")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="killed"):
-        patch.setattr(lifecycle.Result, "events", lambda *_: spark.range(1).selectExpr("string(raise_error('killed')) x"))
+        patch.setattr(lifecycle.Result, "events", lambda *_: dying)
         signups.register_members(spark, folder, str(tmp_path))
     assert (tmp_path / "members").exists() and not (tmp_path / "events").exists()
     for _ in range(2):

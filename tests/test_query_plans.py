@@ -53,7 +53,7 @@ def test_bodies_are_parsed_before_the_shuffle(plan, job):
 
 
 @pytest.mark.parametrize(("hot_key_rows", "fetching", "replaying"), [("20000", 3, 9), ("6", 3, 11)])
-def test_lookups_need_few_exchanges_without_broadcasts(large_scale_spark, data_root, capsys, hot_key_rows, fetching, replaying):
+def test_lookups_need_few_exchanges(large_scale_spark, data_root, capsys, hot_key_rows, fetching, replaying):
     def exchanges(result):
         result.explain()
         return capsys.readouterr().out.count("Exchange ")

@@ -105,7 +105,8 @@ def test_a_registration_whose_id_is_in_use_gets_the_next_free_one(spark, tmp_pat
         (BO, second_id, "REGISTERED"),
         ("edited@example.com", ADA_ID, "REGISTERED"),
     ]
-    assert sorted(rows_of(register_members(spark, data), "code", "member_id")) == [("EMAIL_TAKEN", None), ("OK", free_id)]
+    outcomes = sorted(rows_of(register_members(spark, data), "code", "member_id"))
+    assert outcomes == [("EMAIL_TAKEN", None), ("OK", free_id)]
 
 
 def test_batches_are_not_applied_to_a_table_that_lacks_a_column(spark, tmp_path):

@@ -75,7 +75,8 @@ def test_a_small_batch_reads_few_parts_and_folders_however_many_batches_came_bef
     expected = {1: "seed", 2: "seed"}
     for batch in range(11):
         expected[1 + batch % 2] = None if batch % 5 == 0 else f"batch {batch}"
-        table.merge(batch, rows(session, expected[1 + batch % 2], 1 + batch % 2).selectExpr("id", "string(value) value"))
+        change = rows(session, expected[1 + batch % 2], 1 + batch % 2)
+        table.merge(batch, change.selectExpr("id", "string(value) AS value"))
         found = table.get(session.range(1, 3), before=batch + 1)
         assert dict(rows_of(found)) == {key: value for key, value in expected.items() if value}
         assert len({file.rpartition("/")[0] for file in found.inputFiles()}) <= 2 + 1 + 2
