@@ -34,8 +34,14 @@ class Output:
 
     def finish(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """The named Parquet table as an earlier run finished it, or else as it is made and written now."""
-        self.unless_finished(name, lambda path: write_table(make(), path))
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+
+        def write(path: str) -> None:
+            write_table(rows := make(), path)
+            reader.schema(rows.schema)
+
+        self.unless_finished(name, write)
+        return reader.parquet(self.path(name))
 
     def unless_finished(self, name: str, write: Callable[[str], None]) -> None:
         """Have the named folder written, unless an earlier run did so.
