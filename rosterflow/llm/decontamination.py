@@ -22,6 +22,8 @@ from rosterflow.sources.folders import materialize
 
 # The shortest item of each length class, in words; each class is a quarter longer than the one before.
 _CLASSES = sorted({round(1.25**n) for n in range(20)})
+# Short words are so common that they would pull all fingerprints together, so they are hashed with the next word.
+_SHORT_WORD_BYTES = 3
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -74,7 +76,7 @@ def benchmark_matches(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """For each row: ``doc_id``, whether it is ``contaminated``, the ``item_ids`` in it and their best ``similarity``."""
+    """Each row's ``doc_id``, whether it is ``contaminated``, the ``item_ids`` in it and their best ``similarity``."""
     found = benchmark_matches(docs, benchmark, overlap).groupBy(F.struct(*_DOCUMENT).alias("document"))
     summaries = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("best"))
     return docs.select("doc_id", _document()).join(summaries, "document", "left").select(
@@ -120,19 +122,23 @@ def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
 
 def _fingerprinted(texts: DataFrame, shapes: Column, widest: int) -> DataFrame:
     """A row with a fingerprint for each window of the ``words``, for each ``width`` and ``stride`` in ``shapes``."""
-    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    shaped = hashed.select("*", F.inline(shapes)).where(F.size("hashes") >= F.col("width"))
-    starts = F.sequence(F.lit(0), F.size("hashes") - F.col("width"), "stride")
+
+    def feature(word: Column, n: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", n + 1)))
+
+    hashed = texts.withColumn("hashes", F.transform("words", feature))
+    shaped = hashed.select("*", F.inline(shapes)).where(F.size("hashes") > F.col("width"))
+    starts = F.sequence(F.lit(0), F.size("hashes") - 1 - F.col("width"), "stride")
     return with_simhash(shaped.withColumn("start", F.explode(starts)), widest)
 
 
 def _candidates(docs: DataFrame, items: DataFrame, index: HammingIndex, index_rows: int) -> DataFrame:
     """Each ``stretch`` of a document that a near fingerprint aligns with an item, with room for inserted words."""
     shortest = F.array_max(F.filter(F.lit(_CLASSES), lambda length: length <= F.size("words")))
-    width = (shortest - F.floor(shortest / 4)).cast("int").alias("width")
-    stride = F.greatest(F.floor(shortest / 6), F.lit(1)).cast("int").alias("stride")
+    width = (shortest - F.greatest(F.floor(shortest / 4), F.lit(1))).cast("int").alias("width")
+    stride = F.greatest(F.floor(shortest / 4), F.lit(1)).cast("int").alias("stride")
     shapes = sorted(items.select(width, stride).distinct().collect()) or [(1, 1)]
-    widest = shapes[-1][0]
+    widest = max(shapes[-1][0], 1)
 
     windows = _fingerprinted(items, F.array(F.struct(width, F.lit(1).alias("stride"))), widest)
     filed = materialize(
@@ -143,15 +149,23 @@ def _candidates(docs: DataFrame, items: DataFrame, index: HammingIndex, index_ro
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
     all_shapes = F.array(*(F.struct(F.lit(w).alias("width"), F.lit(s).alias("stride")) for w, s in shapes))
-    probes = _fingerprinted(texts, all_shapes, widest).withColumn("key", F.explode(index.probes("fingerprint", "width")))
+    key = F.explode(index.probes("fingerprint", "width"))
+    probes = _fingerprinted(texts, all_shapes, widest).withColumn("key", key)
     part = F.pmod(F.xxhash64("item", "offset"), parts)
-    met = stacked(*(_aligned(probes.join(F.broadcast(entries.where(part == n)), "key"), index) for n in range(parts)))
+    met = stacked(*(_aligned(_within_radius(probes, entries.where(part == n), index)) for n in range(parts)))
     return materialize(met.distinct())
 
 
-def _aligned(pairs: DataFrame, index: HammingIndex) -> DataFrame:
+def _within_radius(probes: DataFrame, entries: DataFrame, index: HammingIndex) -> DataFrame:
+    """A key's fingerprints lie side by side in one array, which is far quicker to search than as many joined rows."""
+    by_key = entries.groupBy("key").agg(F.collect_list(F.struct("wanted", "item", "length", "offset")).alias("filed"))
+    met = probes.join(F.broadcast(by_key.select("*", "filed.wanted")), "key").select("*", F.posexplode("wanted"))
+    near = met.where(F.expr("bit_count(fingerprint ^ col)") <= index.radius)
+    return near.withColumn("found", F.expr("filed[pos]")).select(*probes.columns, "found.*")
+
+
+def _aligned(near: DataFrame) -> DataFrame:
     first_word, slack = F.col("start") - F.col("offset"), F.floor(F.col("length") / 8).cast("int")
     low, high = F.greatest(first_word - slack, F.lit(0)), first_word + F.col("length") + slack
     stretch = _spaced(F.slice("words", low + 1, high - low)).alias("stretch")
-    near = pairs.where(F.expr("bit_count(fingerprint ^ wanted)") <= index.radius)
     return near.select(*_DOCUMENT, "item", low.alias("stretch_start"), stretch)

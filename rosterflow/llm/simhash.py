@@ -3,12 +3,15 @@
 SimHash: Charikar, STOC 2002. Multi-index hashing: Norouzi, Punjani and Fleet, CVPR 2012.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations, count, pairwise
+from itertools import batched, combinations, count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_INPUTS_PER_METHOD = 16
+
 
 def with_simhash(windows: DataFrame, widest: int) -> DataFrame:
     """Add ``fingerprint``, the bitwise majority of the ``width`` word ``hashes`` from index ``start`` on.
@@ -16,29 +19,35 @@ def with_simhash(windows: DataFrame, widest: int) -> DataFrame:
     All 64 bits are counted at once by a tree of full adders, which compiles to straight-line code. The tree has
     2**k - 1 inputs, so the majority is the top bit of the count. Spare inputs vote for and against in turn.
     """
-    top = widest.bit_length() - 1
-    kept, names = windows.columns, (f"_plane{n}" for n in count())
-    votes = {
-        next(names): f"coalesce(if({n} < width, get(hashes, start + {n}), NULL), {-(n % 2)}L)"
-        if n < widest
-        else f"{-(n % 2)}L"
-        for n in range(2 ** (top + 1) - 1)
-    }
-    counted = windows.selectExpr(*kept, *(f"{vote} AS {name}" for name, vote in votes.items()))
-    planes = [list(votes), *([] for _ in range(top))]
-    while not planes[top]:
-        added, later = {}, [[] for _ in planes]
-        for weight, plane in enumerate(planes):
-            while len(plane) >= 3:
-                a, b, c, *plane = plane
-                total, carry = next(names), next(names)
-                added |= {total: f"{a} ^ {b} ^ {c}", carry: f"({a} & {b}) | ({c} & ({a} | {b}))"}
-                later[weight].append(total)
-                later[weight + 1].append(carry)
-            later[weight] += plane
-        planes = later
-        counted = counted.selectExpr(*kept, *(f"{added.get(name, name)} AS {name}" for plane in planes for name in plane))
-    return counted.select(*kept, F.col(planes[top][0]).alias("fingerprint"))
+    names = (f"_plane{n}" for n in count())
+    counted, planes = windows, [[] for _ in range(widest.bit_length())]
+    for some_inputs in batched(range(2 ** len(planes) - 1), _INPUTS_PER_METHOD):
+        added = {next(names): _vote(n, widest) for n in some_inputs}
+        planes[0] += added
+        while added:
+            columns = (f"{added.get(name, name)} AS {name}" for plane in planes for name in plane)
+            counted = counted.selectExpr(*windows.columns, *columns)
+            planes, added = _layer_of_adders(planes, names)
+        # Spark starts a new Java method at each generator. One method for the whole tree is too long for the JIT.
+        counted = counted.withColumn("_once", F.explode(F.array(F.lit(0))))
+    return counted.select(*windows.columns, F.col(planes[-1][0]).alias("fingerprint"))
+
+
+def _vote(n: int, widest: int) -> str:
+    spare = f"{-(n % 2)}L"
+    return f"if({n} < width, coalesce(get(hashes, start + {n}), 0L), {spare})" if n < widest else spare
+
+
+def _layer_of_adders(planes: list[list[str]], names: Iterator[str]) -> tuple[list[list[str]], dict[str, str]]:
+    """Turn every three columns of one weight into their sum and their carry. Gives the new columns' SQL too."""
+    later, added = [plane[len(plane) // 3 * 3 :] for plane in planes], {}
+    for weight, plane in enumerate(planes):
+        for a, b, c in zip(plane[::3], plane[1::3], plane[2::3], strict=False):
+            total, carry = next(names), next(names)
+            added |= {total: f"{a} ^ {b} ^ {c}", carry: f"({a} & {b}) | ({c} & ({a} | {b}))"}
+            later[weight].append(total)
+            later[weight + 1].append(carry)
+    return later, added
 
 
 @dataclass(frozen=True)
