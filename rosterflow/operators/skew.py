@@ -10,6 +10,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.sources.folders import materialize
+
 # The session setting for the number of rows above which a key counts as hot.
 HOT_KEY_ROWS = "spark.rosterflow.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
@@ -59,7 +61,7 @@ def lookup(
         return rows.join(table.join(F.broadcast(rows.select(*keys)), keys, "left_semi"), keys, how)
     parts = hot_key_parts(rows.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    if not (hottest := _hottest(rows, key_hash, parts)):
+    if not (hottest := hot_hashes(rows, key_hash)):
         return rows.join(table, keys, how)
     is_hot = key_hash.isin(hottest)
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), parts)).otherwise(0))
@@ -67,15 +69,27 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hottest(rows: DataFrame, key_hash: Column, at_most: int) -> list[int]:
-    """The hashes of the hot keys, judged by a sample. A key that is left out has under 1/``at_most`` of the rows."""
-    limit = hot_key_rows(rows.sparkSession)
+def hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the hot keys, judged by a sample. Of very many, the ``hot_key_parts`` hottest are enough."""
+    limit, at_most = hot_key_rows(rows.sparkSession), hot_key_parts(rows.sparkSession)
     share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     counts = rows.select(key_hash.alias("key")).sample(share, seed=0).groupBy("key").count()
     hottest = counts.where(F.col("count") > limit * share).orderBy(F.desc("count")).limit(at_most)
     return [row.key for row in hottest.collect()]
 
 
+def with_even_hash(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a hash of a key that should be unique, which also tells apart the rows of a key that turns out to be hot.
+
+    Such rows may be equal in every column, so they are numbered, and then written down to keep their numbers.
+    """
+    key_hash = F.xxhash64(key)
+    if not (hot := hot_hashes(rows, key_hash)):
+        return rows.withColumn(name, key_hash)
+    numbered = F.when(key_hash.isin(hot), F.xxhash64(key, F.monotonically_increasing_id())).otherwise(key_hash)
+    return materialize(rows.withColumn(name, numbered))
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says. Long runs of copies are dealt out in blocks first."""
     blocks = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_BLOCK))))

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from rosterflow.plans.incremental import apply_request_batches, follow, update_member_table
 from rosterflow.plans.signups import register_members
-from rosterflow.sources.batches import BatchLog
+from rosterflow.sources.batches import ROWS_PER_PART, BatchLog
 from rosterflow.sources.members import SchemaMismatch
 from rosterflow.sources.output import Output
 from rosterflow.streaming.bursts import BurstStream
@@ -109,6 +109,19 @@ def test_a_registration_whose_id_is_in_use_gets_the_next_free_one(spark, tmp_pat
     assert outcomes == [("EMAIL_TAKEN", None), ("OK", free_id)]
 
 
+def test_a_small_batch_reads_only_the_parts_of_the_store_that_it_touches(spark, tmp_path, monkeypatch):
+    session, read, files = spark.newSession(), set(), BatchLog.files
+    session.conf.set(ROWS_PER_PART, "20")
+    store = MemberStore(Output(session, str(tmp_path)), WEB_REQUESTS)
+    store.start_from(make.frame(session, "members", [make.member(f"{n}@example.com") for n in range(600)]))
+    monkeypatch.setattr(BatchLog, "files", lambda log, folders: read.update(folders) or files(log, folders))
+    calls = in_sequence(register("7@example.com"), onboard(member_id=new_id("8@example.com")))
+    store.apply(0, make.frame(session, "api_requests", calls))
+    assert sorted(rows_of(store.outcomes.read(), "seq", "code")) == [(1, "EMAIL_TAKEN"), (2, "OK")]
+    snapshots = [folder for folder in read if "/snapshots/" in folder]
+    assert 0 < len(snapshots) <= 3 and all(folder.endswith("of30") for folder in snapshots)
+
+
 def test_batches_are_not_applied_to_a_table_that_lacks_a_column(spark, tmp_path):
     pq.write_table(make.arrow_table("members", []).drop_columns("status"), tmp_path / "members.parquet")
     with pytest.raises(SchemaMismatch, match="status"):
