@@ -38,5 +38,5 @@ def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nd
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every run of ``width`` consecutive words, given the words' hashes. Widths never collide."""
+    """A hash of every run of ``width`` consecutive words, given the words' hashes. The width is part of it."""
     return sliding(hashes, width, lambda left, right: scrambled(left * _GOLDEN + right)) ^ np.uint64(width)

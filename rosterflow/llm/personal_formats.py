@@ -16,6 +16,8 @@ _MONTH = f"(?:{'|'.join(_MONTHS)})"
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _NATIONAL_DIGITS = 10
+_MAIL_ALPHABETS = string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+_MAIL_SYMBOL = re.compile("[0-9a-zA-Zà-öø-þÀ-ÖØ-Þ]")
 
 
 def _digits(written: str) -> str:
@@ -88,13 +90,13 @@ def _ip_address(written: str, cipher: Feistel) -> str | None:
 
 
 def _email(written: str, cipher: Feistel) -> str:
-    """The mailbox and each label of the domain but the last. Letters stay letters of their case, and digits digits."""
+    """The mailbox and each label of the domain but the last. Letters keep their alphabet and their case."""
 
     def permuted(part: str, tweak: str) -> str:
-        symbols = re.findall(r"[a-z0-9]", part.lower())
-        alphabets = [string.digits if symbol.isdigit() else string.ascii_lowercase for symbol in symbols]
+        symbols = [symbol.lower() for symbol in _MAIL_SYMBOL.findall(part)]
+        alphabets = [next(each for each in _MAIL_ALPHABETS if symbol in each) for symbol in symbols]
         image = iter(cipher.symbols(symbols, alphabets, tweak))
-        return re.sub(r"[A-Za-z0-9]", lambda old: next(image).upper() if old[0].isupper() else next(image), part)
+        return _MAIL_SYMBOL.sub(lambda old: next(image).upper() if old[0].isupper() else next(image), part)
 
     mailbox, domain = written.split("@")
     *labels, top = domain.split(".")
@@ -122,7 +124,10 @@ def _dated(order: str) -> Callable[[str, Feistel], str | None]:
 
 
 class PersonalFormat(NamedTuple):
-    """A kind of personal data, a pattern without capturing groups, and the function that gives its pseudonyms."""
+    """A kind of personal data, its pattern, and the function that gives its pseudonyms.
+
+    The pattern has no capturing groups, and each of its matches holds a digit or an @.
+    """
 
     kind: str
     pattern: str
