@@ -117,7 +117,9 @@ def _core(root: _Branch) -> _Branch:
         beside = branch.parent.children[:2] if branch.parent else ()
         under_headline = branch.has_headline or any(other.has_headline and other.is_prose for other in beside)
         heading = branch.has_headline and any(child.has_headline and child.is_prose for child in branch.children)
-        return (branch.running_text + heading) * _FAVOUR ** (2 * branch.in_article + branch.in_main + under_headline)
+        # An article element counts double unless the headline lies elsewhere, which makes it look like a teaser.
+        signs = branch.in_article * (2 - root.has_headline) + branch.in_main + under_headline
+        return (branch.running_text + heading) * _FAVOUR**signs
 
     containers = [root]
     for branch in containers:
