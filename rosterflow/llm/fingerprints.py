@@ -16,6 +16,8 @@ from rosterflow.operators.frames import computed_once
 
 _HEX_PER_SAMPLE = 4
 _SAMPLE_BITS = 4 * _HEX_PER_SAMPLE
+# Every contender updates each minimum of its group, so small groups are quick, and large ones shuffle fewer rows.
+_SAMPLES_PER_GROUP = 8
 
 # The least a of a text is exponential at the rate of the text's total weight, so it exceeds this many times its
 # mean twice in a billion samples. Words that provably lie beyond it are passed over before any logarithm is taken.
@@ -32,14 +34,15 @@ def fingerprint_documents(docs: DataFrame, keys: Sequence[str] = ("doc_id",), sa
     names = [f"key{n}" for n in range(len(keys))]
     texts = docs.select(*keys, "text").toDF(*names, "text").withColumn("text_hash", F.xxhash64("text"))
     draws = _draws(_weighted_terms(texts), samples)
-    winners = [F.expr(f"min(if(sample = {n}, draw, NULL)) AS winner{n}") for n in range(samples)]
-    sampled = draws.groupBy(*names, "text_hash").agg(*winners)
+    winners = F.array(*(F.expr(f"min(if(sample = {n}, draw, NULL))") for n in range(_SAMPLES_PER_GROUP)))
+    sampled = draws.groupBy(*names, "text_hash", "first_sample").agg(winners.alias("winners"))
 
     def digits(winner: Column) -> Column:
         return F.lpad(F.lower(F.hex(F.coalesce(winner, F.lit(0)) % 2**_SAMPLE_BITS)), _HEX_PER_SAMPLE, "0")
 
-    fingerprint = F.array_join(F.transform(F.array(*(f"winner{n}" for n in range(samples))), digits), "")
-    return sampled.select(*names, fingerprint).toDF(*keys, "fingerprint")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("first_sample", "winners")))["winners"])
+    fingerprint = F.array_join(F.transform(F.slice(in_order, 1, samples), digits), "")
+    return sampled.groupBy(*names, "text_hash").agg(fingerprint).drop("text_hash").toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -65,25 +68,37 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
     ).drop("hashes", "bounds", "run")
 
 
-def _uniform(bits: Column, low: int, width: int) -> Column:
-    return (F.shiftrightunsigned(bits, low).bitwiseAND(2**width - 1) + 0.5) * 2.0**-width
+def _fraction(bits: Column, low: int, width: int) -> Column:
+    return F.shiftrightunsigned(bits, low).bitwiseAND(2**width - 1) * 2.0**-width
 
 
 def _draws(terms: DataFrame, samples: int) -> DataFrame:
-    """Each ``sample``'s contenders as one number ``draw``: a in the high bits, a hash of (word, t) in the low ones."""
-    first = F.xxhash64("term", "sample")
-    second = F.xxhash64(first)
-    # A Gamma(2, 1) variable is minus the logarithm of the product of two uniform ones.
-    exp_minus_r = _uniform(first, 0, 32) * _uniform(first, 32, 32)
-    exp_minus_c = _uniform(second, 0, 21) * _uniform(second, 21, 21)
-    b, r, t = _uniform(second, 42, 21), F.col("r"), F.col("t")
-
-    tries = terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-    # c is at least 1 - exp(-c), and the divisor of a at most weight * exp(r).
-    hopeful = tries.where((1 - exp_minus_c) * exp_minus_r * F.col("rate") < F.col("weight"))
-    stepped = hopeful.withColumn("r", -F.log(exp_minus_r)).withColumn(
+    """The contenders for sample number ``first_sample + sample``, each as one number ``draw``, which has a in its high
+    bits and a hash of (word, t) in its low ones.
+
+    A Gamma(2, 1) variable is minus the logarithm of the product of two uniform ones. One hash gives the leading bits
+    of all four, which are enough to rule most words out; a second gives the rest.
+    """
+    seeds = ", ".join(f"xxhash64(term ^ (first_sample + {n}))" for n in range(_SAMPLES_PER_GROUP))
+    groups = terms.withColumn("first_sample", F.expr(f"explode(sequence(0, {samples - 1}, {_SAMPLES_PER_GROUP}))"))
+    tries = groups.selectExpr("*", f"posexplode(array({seeds})) AS (sample, seed)")
+
+    seed, r, t = F.col("seed"), F.col("r"), F.col("t")
+    coarse = [_fraction(seed, 16 * n, 16) for n in range(4)]
+    u = [leading + (_fraction(F.xxhash64(seed), 11 * n, 11) + 2.0**-12) * 2.0**-16 for n, leading in enumerate(coarse)]
+    b = _fraction(F.xxhash64(seed), 44, 20)
+
+    # With x = exp(-r) and y = exp(-c): c is at least 1 - y, and the divisor of a at most weight / x.
+    x, y = coarse[0] * coarse[1], (coarse[2] + 2.0**-16) * (coarse[3] + 2.0**-16)
+    possible = (1 - y) * x * F.col("rate") < F.col("weight")
+    # More closely, c is at least 2 (1 - y) / (1 + y). At weight 1, a is c * x / x**b, and z**b at most 1 - b (1 - z).
+    fourth_root = F.sqrt(F.sqrt(2 * (1 - y) / (1 + y) * x * F.col("rate")))
+    likely = (F.col("weight") > 1) | (fourth_root < 1 - b * (1 - F.sqrt(F.sqrt(x))))
+    hopeful = tries.where(F.when(possible, likely))
+
+    stepped = hopeful.withColumn("r", -F.log(u[0] * u[1])).withColumn(
         "t", F.when(F.col("weight") > 1, F.floor(F.log("weight") / r + b)).otherwise(0)
     )
-    ranked = computed_once(stepped, "rank", -F.log(exp_minus_c) * F.exp(-r * (t - b + 1)) * F.col("rate"))
-    chosen = F.pmod(F.xxhash64("term", "sample", "t"), 2**_SAMPLE_BITS)
+    ranked = computed_once(stepped, "rank", -F.log(u[2] * u[3]) * F.exp(-r * (t - b + 1)) * F.col("rate"))
+    chosen = F.pmod(F.xxhash64(seed, t), 2**_SAMPLE_BITS)
     return ranked.where("rank < 1").withColumn("draw", F.floor(F.col("rank") * 2.0**32) * 2**_SAMPLE_BITS + chosen)
