@@ -16,7 +16,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, repeat
+from itertools import chain, compress, repeat
 
 import ahocorasick
 import numpy as np
@@ -75,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, windows: Windows = Windows(), shar
     shards = max(hot_key_parts(docs.sparkSession), math.ceil(total_bytes / shard_bytes))
     sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), shards))
     passages = _confirmed(_nominees(sharded, windows), windows.words)
-    scanned = map_cogroups(sharded, passages, "shard", lambda _, rows, found: _scan(rows, found, windows.words), _RESULT)
+    scanned = map_cogroups(sharded, passages, "shard", lambda _, *sides: _scan(*sides, windows.words), _RESULT)
     return scanned.withColumn("text", F.col("text").cast("string"))
 
 
@@ -143,26 +143,41 @@ def _scan(rows: Rows, passages: Rows, width: int) -> Rows:
 
 
 class _PhraseAutomaton:
-    """An Aho-Corasick automaton over whole words, for phrases of one window each that tile the given passages."""
+    """An Aho-Corasick automaton for phrases of one window each that tile the given passages.
+
+    A state searches its edges one by one, so each word is spelt as two letters, which keeps the edges of a state few.
+    The first letters are never second ones, so a match always begins with a whole word.
+    """
+
+    _FIRST_LETTERS = 64
+    _UNKNOWN_WORD = chr(_FIRST_LETTERS) * 2
 
     def __init__(self, passages: list[bytes], width: int):
+        worded = [passage.split() for passage in passages]
         self._width = width
-        self._codes: dict[bytes, int] = {}
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-        for passage in passages:
-            coded = tuple([self._codes.setdefault(word, len(self._codes) + 1) for word in passage.split()])
-            for start in (*range(0, len(coded) - width, width), len(coded) - width):
-                self._automaton.add_word(coded[start : start + width])
+        self._spellings = {
+            word: chr(n % self._FIRST_LETTERS) + chr(self._FIRST_LETTERS + n // self._FIRST_LETTERS)
+            for n, word in enumerate(set(chain.from_iterable(worded)))
+        }
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for words in worded:
+            spelt = self._spelt(words)
+            for start in (*range(0, len(words) - width, width), len(words) - width):
+                self._automaton.add_word(spelt[2 * start : 2 * (start + width)])
         self._automaton.make_automaton()
 
     def covered(self, words: list[bytes]) -> np.ndarray:
         """For each word, whether it lies in an occurrence of a phrase."""
         inside = np.zeros(len(words), bool)
-        if self._codes and len(words) >= self._width:
-            for last, _ in self._automaton.iter(tuple(map(self._codes.get, words, repeat(0)))):
-                inside[last + 1 - self._width : last + 1] = True
+        if self._spellings:
+            for last_letter, _ in self._automaton.iter(self._spelt(words)):
+                end = last_letter // 2 + 1
+                inside[end - self._width : end] = True
         return inside
 
+    def _spelt(self, words: list[bytes]) -> str:
+        return "".join(map(self._spellings.get, words, repeat(self._UNKNOWN_WORD)))
+
 
 def _stretches(flags: np.ndarray) -> Iterator[tuple[int, int]]:
     """The start and exclusive end of each run of set flags."""
