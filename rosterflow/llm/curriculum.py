@@ -53,7 +53,7 @@ def plan_curriculum(docs: DataFrame, recipe: Recipe, carry: Sequence[str] | None
     whole. Repeated rows and rows without an id are documents like any other. An empty table gives no rows. A carried
     column with the name of an added one is replaced.
     """
-    planned = materialize(_planned(docs, recipe, carry)).orderBy(F.asc_nulls_last(F.get("positions", 0)))
+    planned = materialize(_planned(docs, recipe, carry)).orderBy(F.asc_nulls_last(F.get("positions", 0)), "lot")
     return unpacked(planned, "size", "source_size", "target", "taken", "positions")
 
 
