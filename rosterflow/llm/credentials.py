@@ -12,7 +12,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import text_or_empty
@@ -76,10 +76,11 @@ def learn_formats(
     values = flat_map_rows(docs.select(F.make_valid_utf8(text_or_empty())), labelled, "kind string, value string")
     if credentials is not None:
         values = values.union(credentials.select("kind", "value").dropna())
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    sample = values.where(F.length("value").between(1, max_length)).distinct().withColumn("place", place)
+    # One example per hash slot bounds the sample without bringing a kind's values together in one task.
+    lot = F.xxhash64("value")
+    slots = values.where(F.length("value").between(1, max_length)).groupBy("kind", F.pmod(lot, max_examples))
     examples = defaultdict(list, published_examples(max_examples))
-    for kind, value, _ in sample.where(F.col("place") <= max_examples).collect():
+    for kind, _, value in slots.agg(F.min_by("value", lot)).collect():
         examples[kind].append(value)
     return {kind: FormatAutomaton(values) for kind, values in examples.items() if len(values) >= _FEWEST_EXAMPLES}
 
