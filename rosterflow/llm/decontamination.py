@@ -43,7 +43,7 @@ def benchmark_matches(
     benchmark: DataFrame,
     overlap: Overlap = Overlap(),
     index: HammingIndex = HammingIndex(),
-    index_rows: int = 2_000_000,
+    index_rows: int = 1_000_000,
 ) -> DataFrame:
     """Each item that occurs in a document: ``doc_id``, ``text_hash``, ``item_id``, ``similarity`` and ``first_word``.
 
@@ -136,7 +136,7 @@ def _candidates(docs: DataFrame, items: DataFrame, index: HammingIndex, index_ro
     """Each ``stretch`` of a document that a near fingerprint aligns with an item, with room for inserted words."""
     shortest = F.array_max(F.filter(F.lit(_CLASSES), lambda length: length <= F.size("words")))
     width = (shortest - F.greatest(F.floor(shortest / 4), F.lit(1))).cast("int").alias("width")
-    stride = F.greatest(F.floor(shortest / 4), F.lit(1)).cast("int").alias("stride")
+    stride = F.greatest(F.floor(shortest / 6), F.lit(1)).cast("int").alias("stride")
     shapes = sorted(items.select(width, stride).distinct().collect()) or [(1, 1)]
     widest = max(shapes[-1][0], 1)
 
