@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import packed, unpacked, word_count
-from rosterflow.operators.skew import hot_key_parts
+from rosterflow.operators.skew import hot_key_parts, with_even_hash
 from rosterflow.sources.folders import materialize
 
 # From a source's name and its place among the sources (by code point, from 0, null last) to its weights.
@@ -70,15 +70,12 @@ def _knots(weights: Sequence[float]) -> Column:
 
 
 def _planned(docs: DataFrame, recipe: Recipe, carry: Sequence[str] | None = None) -> DataFrame:
+    source = F.struct(F.col("source").cast("string").alias("name")).alias("source")
+    text_hash = F.xxhash64("text", F.lit(recipe.seed)).alias("text_hash")
+    sized = docs.select(packed(docs, carry), source, word_count().alias("size"), "doc_id", text_hash)
+    drawn = with_even_hash(sized, "doc_id", "id_hash").withColumn("lot", F.xxhash64("id_hash", "text_hash"))
     # Each source's queue is cut into slices that are summed up apart, so a huge source spreads over all tasks.
-    lot = F.xxhash64("doc_id", "text", F.lit(recipe.seed))
-    rows = docs.select(
-        packed(docs, carry),
-        F.struct(F.col("source").cast("string").alias("name")).alias("source"),
-        F.shiftright(lot, 64 - hot_key_parts(docs.sparkSession).bit_length()).alias("slice"),
-        lot.alias("lot"),
-        word_count().alias("size"),
-    )
+    rows = drawn.withColumn("slice", F.shiftright("lot", 64 - hot_key_parts(docs.sparkSession).bit_length()))
     slices = materialize(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")))
     earlier = F.sum("size").over(Window.partitionBy("source").orderBy("slice")) - F.col("size")
     starts = slices.select("source", "slice", earlier.alias("earlier")).join(_targets(slices, recipe), "source")

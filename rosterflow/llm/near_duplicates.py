@@ -20,7 +20,7 @@ from rosterflow.llm.columns import packed, unpacked, utf8
 from rosterflow.llm.minhash import CirculantMinHash, shingle_set
 from rosterflow.llm.tasks import Rows, map_groups, map_rows
 from rosterflow.matching.components import connected_components
-from rosterflow.operators.skew import lookup
+from rosterflow.operators.skew import hot_hashes, lookup
 from rosterflow.sources.folders import materialize
 
 # In a block, a document takes one place per so many shingles, and at least one.
@@ -74,9 +74,9 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     doc_id, text_hash = F.col("doc_id").cast("bigint"), F.xxhash64("text")
     key = F.when(doc_id.isNull(), F.array(doc_id, text_hash)).otherwise(F.array(doc_id))
     keyed = docs.select(packed(docs), key.alias("key"), text_hash.alias("text_hash"))
-    kept = keyed.join(dropped.hint("shuffle_hash"), "key", "left_anti")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("text_hash"))
-    return unpacked(kept.withColumn("copy", copy).where("copy = 1"))
+    firsts = keyed.withColumn("copy", copy).where("copy = 1")
+    return unpacked(firsts.join(dropped.hint("shuffle_hash"), "key", "left_anti"))
 
 
 def _sketches(texts: DataFrame, shingle_words: int, minhash: CirculantMinHash) -> DataFrame:
@@ -99,6 +99,8 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, members: DataFrame, resemblance: Resemblance, block_size: int) -> DataFrame:
     """Confirmed links that connect whatever the links among all pairs with a shared bucket would connect."""
     families = members.groupBy("doc_id").agg(F.min("centre").alias("family"), F.max("places").alias("places"))
+    if hot_hashes(texts, F.xxhash64("doc_id")):
+        texts = texts.distinct()
     candidates = materialize(texts.join(families.hint("shuffle_hash"), "doc_id").distinct())
     seats = _seated(candidates.select("doc_id", "family", F.lit(False).alias("crowd"), "places"), block_size)
     in_large_family = seats.where("blocks > 1")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rosterflow.llm.columns import utf8
 from rosterflow.llm.hashing import run_hashes, sliding, wide_word_hashes, word_hashes
 from rosterflow.llm.tasks import Rows, map_cogroups, map_rows
-from rosterflow.operators.skew import hot_key_parts
+from rosterflow.operators.skew import hot_key_parts, with_even_hash
 
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text binary, spans array<struct<start: int, end: int>>"
 
@@ -73,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, windows: Windows = Windows(), shar
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(hot_key_parts(docs.sparkSession), math.ceil(total_bytes / shard_bytes))
-    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), shards))
+    sharded = with_even_hash(texts, "doc_id", "shard").withColumn("shard", F.pmod("shard", shards))
     passages = _confirmed(_nominees(sharded, windows), windows.words)
     scanned = map_cogroups(sharded, passages, "shard", lambda _, *sides: _scan(*sides, windows.words), _RESULT)
     return scanned.withColumn("text", F.col("text").cast("string"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import count_up_to, long_literal, packed, unpacked, utf8
 from rosterflow.operators.frames import computed_once
-from rosterflow.operators.skew import hot_key_parts
+from rosterflow.operators.skew import hot_key_parts, with_even_hash
 from rosterflow.sources.folders import materialize
 
 RECORD_OVERHEAD_BYTES = 16
@@ -40,17 +40,20 @@ def assign_shards(
     ``order`` replaces the default by two whole numbers, of which the second breaks ties in the first. A shard misses
     the mean size by less than three of its ``ranges_per_shard``, or else than the largest record.
 
-    A null text has no bytes, and a long one is never cut. Rows without an id are records like any other. Repeated rows
-    take consecutive slots. With fewer records than shards, some shards stay empty; an empty table gives no rows. A
-    carried column with the name of an added one is replaced.
+    A null text has no bytes, and a long one is never cut. Repeated rows and rows without an id are records like any
+    other. With fewer records than shards, some shards stay empty; an empty table gives no rows. A carried column with
+    the name of an added one is replaced.
     """
-    rows = docs.select(
-        packed(docs, carry),
-        F.array(*(order or (F.xxhash64("text"), F.xxhash64("doc_id")))).cast("array<bigint>").alias("key"),
-        (F.length(utf8()).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
-    )
+    size = F.length(utf8()).cast("bigint") + RECORD_OVERHEAD_BYTES
+    major, minor = order or (F.xxhash64("text"), F.col("doc_id"))
+    records = docs.select(packed(docs, carry), size.alias("size"), major.alias("major"), minor.alias("minor"))
+    if order is None:
+        records = with_even_hash(records, "minor", "minor")
+    rows = records.select("row", "size", F.array("major", "minor").cast("array<bigint>").alias("key"))
     wanted = max(shards * ranges_per_shard, hot_key_parts(docs.sparkSession))
-    splitters, ranges = _ranges(materialize(rows.select("key", "size")), wanted)
+    # Repeated rows are summed up first, so that the sample cannot miss a key that has many.
+    keys = materialize(rows.groupBy("key").agg(F.count("*").alias("rows"), F.sum("size").alias("size")))
+    splitters, ranges = _ranges(keys, wanted)
 
     counts = {measured.range: measured.rows for measured in ranges}
     range_starts = long_literal([0, *accumulate(counts.get(n, 0) for n in range(len(splitters)))], "bigint")
@@ -85,7 +88,7 @@ def _with_range(rows: DataFrame, splitters: list[Splitter]) -> DataFrame:
 
 
 def _measured(keys: DataFrame, splitters: list[Splitter]) -> list[Row]:
-    aggregates = "count(*) AS rows", "sum(size) AS bytes", "min(key) AS low", "max(key) AS high"
+    aggregates = "sum(rows) AS rows", "sum(size) AS bytes", "min(key) AS low", "max(key) AS high"
     return sorted(_with_range(keys, splitters).groupBy("range").agg(*map(F.expr, aggregates)).collect())
 
 
@@ -111,7 +114,7 @@ def _sampled_cuts(
     numbers = long_literal([measured.range for measured in overfull], "int")
     inside = _with_range(keys, splitters).where(F.array_contains(numbers, F.col("range")))
     drawn = inside.where(luck * bytes_per_sample < F.col("size"))
-    sample = drawn.groupBy("range", "key").agg(F.sum(F.greatest("size", F.lit(bytes_per_sample))).alias("stands_for"))
+    sample = drawn.select("range", "key", F.greatest("size", F.lit(bytes_per_sample)).alias("stands_for"))
     cuts = []
     for _, of_range in groupby(sorted(sample.collect()), lambda sampled: sampled.range):
         filled = same_text = 0.0
