@@ -8,6 +8,10 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression makes building one several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch runs the same few hundred generated classes. They are compiled once if the cache can hold them all,
+    # and if a stream's copy of the session does not get a class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Streams remember their keys for good, so their state has to be able to outgrow the heap.

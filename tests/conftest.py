@@ -11,11 +11,7 @@ pytest.register_assert_rewrite("tests.helpers", "tests.tolerances")
 
 # Thousands of queries on a few rows each spend their time compiling code and allocating pages, not on the rows.
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
-FOR_TINY_TABLES = {
-    "spark.buffer.pageSize": "2m",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "3000",
-}
+FOR_TINY_TABLES = {"spark.buffer.pageSize": "2m"}
 
 
 @pytest.fixture(scope="session")
