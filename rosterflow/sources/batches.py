@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterflow.operators.frames import stacked
 from rosterflow.sources.folders import find, materialize, write_table
 
 # The session setting for the number of rows in one part of a merged table.
@@ -163,10 +164,19 @@ class MergedTable:
 
     def get(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows before a batch whose first key column has one of the values in a one-column frame."""
+        return self._newest(self.versions(keys, before)).where(self.alive)
+
+    def versions(self, keys: DataFrame, before: int) -> DataFrame:
+        """Like ``get``, but with replaced rows too, told apart by ``batch``. Enough where rows never change."""
         wanted = keys.toDF(self.key[0]).dropna().distinct()
         snapshot, rollup, pending = self._folders(before)
-        layers = [self._snapshots.files(self._parts_with(wanted, folder)) for folder in snapshot + rollup]
-        return self._overlaid(layers, pending).where(self.alive).where(F.col(self.key[0]).isin(wanted))
+        # Only their order matters, so the snapshot and the rollup are numbered to come before every batch.
+        compacted = (
+            self._snapshots.files(self._parts_with(wanted, folder)).withColumn("batch", F.lit(number))
+            for number, folder in enumerate(snapshot + rollup, start=_SEED_BATCH - 1)
+        )
+        rows = stacked(self.changes.load(pending).select(*self._snapshots.columns, "batch"), *compacted)
+        return rows.where(F.col(self.key[0]).isin(wanted))
 
     def _folders(self, before: int | None) -> tuple[list[str], list[str], list[str]]:
         """The folder of the latest snapshot and that of a later rollup, if any, and those of the changes since."""
@@ -179,10 +189,8 @@ class MergedTable:
 
     def _overlaid(self, layers: list[DataFrame], pending: list[str]) -> DataFrame:
         """Each key's newest row among some layers, oldest first, and the folders of changes after them."""
-        columns = self._snapshots.columns
         if len(pending) > 1:
-            newest = F.max_by(F.struct(*columns), "batch").alias("row")
-            layers = [*layers, self.changes.load(pending).groupBy(*self.key).agg(newest).select("row.*")]
+            layers = [*layers, self._newest(self.changes.load(pending))]
         elif pending or not layers:
             layers = [*layers, self._snapshots.files(pending)]
         rows = layers[0]
@@ -190,6 +198,10 @@ class MergedTable:
             rows = newer.unionByName(rows.join(newer, self.key, "left_anti"))
         return rows
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self._snapshots.columns), "batch").alias("row")
+        return versions.groupBy(*self.key).agg(newest).select("row.*")
+
     def _part(self, parts: int) -> Column:
         return F.concat(F.pmod(F.xxhash64(self.key[0]), parts).cast("string"), F.lit(f"of{parts}"))
 
