@@ -49,9 +49,9 @@ def conversation_contexts(turns: DataFrame, wanted: DataFrame | None = None) ->
     if wanted is not None:
         spoken = spoken.join(wanted.select(*keys, F.lit(True).alias("wanted")), keys, "left")
         asks &= F.isnotnull("wanted")
-    marked = sequences.running(
-        spoken, *keys, {"ends": sequences.greatest(F.col("ends")), "asked": sequences.total(asks)}, among=turns
-    )
+    hot = sequences.has_hot_key(turns, *keys)
+    counters = {"ends": sequences.greatest(F.col("ends")), "asked": sequences.total(asks)}
+    marked = sequences.running(spoken, *keys, counters, hot)
     role = F.when(F.col("speaker") == ASSISTANT, "model").otherwise("user")
     entries = F.sort_array(F.collect_list(F.struct("turn", F.struct(role.alias("role"), "text").alias("entry"))))
     news = (
@@ -61,4 +61,4 @@ def conversation_contexts(turns: DataFrame, wanted: DataFrame | None = None) ->
         .select(*keys, "history")
         .where(F.isnotnull("turn"))
     )
-    return sequences.running(news, *keys, {"history": sequences.chained(F.col("history"))}, among=turns)
+    return sequences.running(news, *keys, {"history": sequences.chained(F.col("history"))}, hot)

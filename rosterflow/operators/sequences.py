@@ -71,26 +71,27 @@ def following(value: Column) -> Fold:
     return replace(preceding(value), backwards=True)
 
 
-def running(
-    rows: DataFrame, key: str, order: str, folds: Mapping[str, Fold], among: DataFrame | None = None
-) -> DataFrame:
+def running(rows: DataFrame, key: str, order: str, folds: Mapping[str, Fold], hot: bool | None = None) -> DataFrame:
     """Set one column per fold, computed over the rows of each key by ``order``, a whole number unique in its key.
 
-    Looks at the key and order columns at once, to learn whether any key is hot. Where the rows are costly to
-    compute, it can look instead at a table that they are ``among``.
+    Unless told whether any key may be ``hot``, it looks at the key and order columns at once to find out.
     """
-    among = rows if among is None else among
     valued = rows.withColumns({name: fold.value for name, fold in folds.items()})
-    limit = hot_key_rows(rows.sparkSession)
-    # No key has more rows than there are order values, and finding their range takes no shuffle of the keys.
-    low, high = among.agg(F.min(order), F.max(order)).first()
-    if low is None or high - low < limit or _hot_keys(among, key, limit).isEmpty():
+    if not (has_hot_key(rows, key, order) if hot is None else hot):
         return _fold_rows(valued, [key], order, folds)
-    sliced = _slice(materialize(valued), key, order, limit)
+    sliced = _slice(materialize(valued), key, order, hot_key_rows(rows.sparkSession))
     seeded = dealt_out(stacked(sliced, _carry_ins(sliced, key, order, folds)), key, "_slice")
     return _fold_rows(seeded, [key, "_slice"], order, folds).where(F.isnotnull(order)).drop("_slice")
 
 
+def has_hot_key(rows: DataFrame, key: str, order: str) -> bool:
+    """Whether any key has so many rows that ``running`` would slice it."""
+    limit = hot_key_rows(rows.sparkSession)
+    # No key has more rows than there are order values, and finding their range takes no shuffle of the keys.
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    return low is not None and high - low >= limit and not _hot_keys(rows, key, limit).isEmpty()
+
+
 def _hot_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
 

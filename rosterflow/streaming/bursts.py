@@ -74,9 +74,10 @@ def joined_up(stretches: DataFrame, gap: timedelta) -> DataFrame:
     """Merge each id's summaries of calls where they overlap or lie at most ``gap`` apart. A hot id is sliced."""
     distinct = materialize(stretches.groupBy("member_id", F.unix_micros("first_ts").alias("start")).agg(*_merged()))
     reached = replace(sequences.greatest(F.col("last_ts")), includes_own_row=False)
-    followed = sequences.running(distinct, "member_id", "start", {"reached": reached})
+    hot = sequences.has_hot_key(distinct, "member_id", "start")
+    followed = sequences.running(distinct, "member_id", "start", {"reached": reached}, hot)
     starts_anew = F.coalesce(micros_between("reached", "first_ts") > micros(gap), F.lit(True))
-    numbered = sequences.running(followed, "member_id", "start", {"session": sequences.total(starts_anew)}, distinct)
+    numbered = sequences.running(followed, "member_id", "start", {"session": sequences.total(starts_anew)}, hot)
     return numbered.groupBy("member_id", "session").agg(*_merged()).drop("session")
 
 
