@@ -7,7 +7,6 @@ by id where one text fills them. Consecutive ranges make up a shard. Only the sa
 coordinating process, and no task sorts more than a few ranges, however few the shards are.
 """
 
-import math
 from collections.abc import Sequence
 from itertools import accumulate, groupby, pairwise
 

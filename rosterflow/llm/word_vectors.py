@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import utf8
 from rosterflow.llm.hashing import word_hashes
