@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import batched
 from typing import NamedTuple
 
 # What an element says of itself.
@@ -22,7 +23,7 @@ _IMPLIED_ENDS |= {tag: tags for tags in ({"dt", "dd"}, {"td", "th"}, HEADINGS) f
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-        | (script|style|title|noscript|template|textarea|iframe|svg)(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)
+        | (script|style|title|noscript|template|textarea|iframe|svg)(?=[\s>])[^>]*+(?<!/)>(.*?)(?:</\1\s*>|\Z)
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
         | [!?][^>]*+(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -41,6 +42,8 @@ _FURNITURE_NAMES = frozenset(
     share sharing social comment comments reply replies discussion
     cookie cookies consent notice alert popup modal dialog newsletter subscribe signup login search""".split()
 )
+# A class such as has-sidebar, category-social or comments-open tells a state or a topic, not what the element is.
+_QUALIFIER = re.compile(r"(?:has|with|without|no|category|tag)[-_].*|.*[-_](?:open|closed|enabled|disabled|free)")
 
 
 class Element(NamedTuple):
@@ -65,21 +68,25 @@ class Page(NamedTuple):
 
     elements: list[Element]
     blocks: list[Block]
+    title: str
 
 
 def parse_page(source: str) -> Page:
     """Read any text as HTML. Unclosed elements end with their parent, and stray end tags are skipped."""
-    builder, parts = _PageBuilder(), _MARKUP.split(source)
-    builder.add_text(parts[0])
-    for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
+    builder, title = _PageBuilder(), ""
+    opening, *parts = _MARKUP.split(source)
+    builder.add_text(opening)
+    for unseen_tag, unseen_text, slash, tag, attributes, text in batched(parts, _MARKUP.groups + 1):
         if tag and slash:
             builder.end(tag.lower())
         elif tag:
             builder.start(tag.lower(), attributes)
+        elif unseen_tag and unseen_tag.lower() == "title":
+            title = title or " ".join(_decoded(unseen_text).split())
         if text:
             builder.add_text(text)
     builder.end_block()
-    return builder.page
+    return builder.page._replace(title=title)
 
 
 def _label_and_role(tag: str, attributes: str) -> tuple[str, int]:
@@ -87,8 +94,8 @@ def _label_and_role(tag: str, attributes: str) -> tuple[str, int]:
     if not attributes:
         return tag, role
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = {part.lower() for part in _NAME_PART.findall(naming)}
+    naming = " ".join(values.get(name, "").strip("\"'") for name in ("class", "id", "role")).split()
+    names = {part.lower() for name in naming if not _QUALIFIER.fullmatch(name) for part in _NAME_PART.findall(name)}
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         role = FURNITURE
     elif names & _FURNITURE_NAMES and role != MAIN and tag not in HEADINGS:
@@ -104,7 +111,7 @@ class _PageBuilder:
     """Keeps the stack of open elements. An inline tag makes no element unless it is named as furniture."""
 
     def __init__(self):
-        self.page = Page([Element(0, "", "", UNMARKED)], [])
+        self.page = Page([Element(0, "", "", UNMARKED)], [], "")
         self._open = [("", 0)]
         self._open_tags = Counter()
         self._pieces: list[str] = []

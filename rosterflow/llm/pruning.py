@@ -1,5 +1,6 @@
 """Removing the branches of low importance from one page, given what its site's style tree knows of its elements."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -16,11 +17,20 @@ _NOISE = 0.3
 _FAVOUR = 8
 # So many like siblings without parts are paragraphs, whatever their tag.
 _PARAGRAPH_SIBLINGS = 3
+# The usual headings of what follows an article.
+_APPENDIX = re.compile(
+    r"(?:\d+ |no |readers?'? |user )?(?:comments?|replies)(?: \(\d+\))?:?|\d+ responses?|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like",
+    re.IGNORECASE,
+)
 
 
 @dataclass(slots=True, eq=False)
 class _Branch:
-    """An element with all that lies below it, other than furniture. ``worth`` is characters times importance."""
+    """An element with all that lies below it, other than furniture. ``worth`` is characters times importance.
+
+    Only ``gross_worth`` counts the furniture too.
+    """
 
     element: Element
     parent: "_Branch | None"
@@ -29,7 +39,10 @@ class _Branch:
     chars: int = 0
     worth: float = 0.0
     own_worth: float = 0.0
+    gross_worth: float = 0.0
+    opens_appendix: bool = False
     has_headline: bool = False
+    has_text_of_its_own: bool = False
     has_article: bool = False
     has_main: bool = False
     children: list["_Branch"] = field(default_factory=list)
@@ -54,9 +67,21 @@ class _Branch:
         self.chars += child.chars
         self.worth += child.worth
         self.has_headline |= child.has_headline
+        self.has_text_of_its_own |= child.has_text_of_its_own and child.element.role not in (ARTICLE, HEADER)
         self.has_article |= child.has_article
         self.has_main |= child.has_main
 
+    def drop_appendices(self) -> None:
+        """Give up the closing sections that are headed as comments or further reading."""
+        for n in reversed(range(len(self.children))):
+            child = self.children[n]
+            if child.has_headline or child.element.tag in HEADINGS and not child.opens_appendix:
+                return
+            if child.opens_appendix:
+                self.chars -= sum(each.chars for each in self.children[n:])
+                self.worth -= sum(each.worth for each in self.children[n:])
+                del self.children[n:]
+
     def lineage(self) -> Iterator["_Branch"]:
         """This branch and those around it, from the inside out."""
         branch = self
@@ -69,10 +94,18 @@ def main_text(page: Page, importance: Sequence[tuple[float, float]]) -> str:
     """The blocks that are left, given each element's importance by presentation and by content, from 0 to 1."""
     branches = _weighed(page, importance)
     core = _core(branches[0])
-    kept, pending = set(), [_article_around(core)]
+    article = _article_around(core)
+
+    def belongs(branch: _Branch) -> bool:
+        # HTML marks a comment on an article as an article inside it.
+        if branch.element.role == ARTICLE and article.has_text_of_its_own and not branch.has_headline:
+            return not article.in_article
+        return branch.is_prose or branch.worth * core.chars >= _NOISE * core.worth * branch.chars
+
+    kept, pending = set(), [article]
     while pending:
         kept.add(branch := pending.pop())
-        pending += [c for c in branch.children if c.is_prose or c.worth * core.chars >= _NOISE * core.worth * c.chars]
+        pending += filter(belongs, branch.children)
     return " ".join(block.text for block in page.blocks if branches[block.element] in kept)
 
 
@@ -82,32 +115,49 @@ def _weighed(page: Page, importance: Sequence[tuple[float, float]]) -> list[_Bra
     for element in page.elements[1:]:
         parent, role = branches[element.parent], element.role
         branches.append(_Branch(element, parent, parent.in_article or role == ARTICLE, parent.in_main or role == MAIN))
+    headlines = _headlines(page)
     for n, text, linked in page.blocks:
-        counted = len(text) - linked * (page.elements[n].tag != "h1")
-        branches[n].chars += len(text)
-        branches[n].own_worth += counted * max(importance[n][1], _LEAST_IMPORTANCE)
-        branches[n].worth = branches[n].own_worth
+        branch = branches[n]
+        branch.chars += len(text)
+        branch.own_worth += (len(text) - linked * (n not in headlines)) * max(importance[n][1], _LEAST_IMPORTANCE)
+        branch.worth = branch.gross_worth = branch.own_worth
+        branch.has_text_of_its_own = branch.element.tag not in HEADINGS
+        branch.opens_appendix = branch.element.tag in HEADINGS and bool(_APPENDIX.fullmatch(text))
     page_worth = sum(branch.worth for branch in branches)
     for n, branch in reversed(list(enumerate(branches))):
         branch.children.reverse()
+        branch.drop_appendices()
         if len(branch.children) > 1:
             branch.worth = _ATTENUATION * branch.worth + (1 - _ATTENUATION) * importance[n][0] * branch.chars
-        branch.has_headline |= branch.element.tag == "h1" and branch.worth > _NOISE * branch.chars
+        branch.has_headline |= n in headlines and branch.worth > _NOISE * branch.chars
         branch.has_article |= branch.element.tag == "article"
         branch.has_main |= branch.element.role == MAIN
-        if branch.parent and branch.chars and not _is_furniture(branch, page_worth):
-            branch.parent.adopt(branch)
+        if branch.parent:
+            branch.parent.gross_worth += branch.gross_worth
+            if branch.chars and not _is_furniture(branch, page_worth):
+                branch.parent.adopt(branch)
     return branches
 
 
+def _headlines(page: Page) -> set[int]:
+    """The elements that may be the headline: any heading that makes up most of the page's title, and the h1s.
+
+    Where the title points to another heading, an h1 that is a link is the site's logo.
+    """
+    headings = [block for block in page.blocks if page.elements[block.element].tag in HEADINGS]
+    in_title = (block for block in headings if page.title.startswith(block.text) or page.title.endswith(block.text))
+    titled = {block.element for block in in_title if 2 * len(block.text) > len(page.title)}
+    return titled | {n for n, _, linked in headings if page.elements[n].tag == "h1" and not (titled and linked)}
+
+
 def _is_furniture(branch: _Branch, page_worth: float) -> bool:
-    """By what the element calls itself, except that whole pages come wrapped in forms and in "with-sidebar" boxes."""
+    """By what the element calls itself, except that whole pages come wrapped in forms and "sidebar-left" boxes."""
     role = branch.element.role
     if branch.has_main or branch.has_headline and branch.has_article:
         return False
     if role == HEADER:
         return not (branch.in_article or branch.in_main)
-    return role == FURNITURE and not (branch.has_headline and branch.worth > page_worth / 2)
+    return role == FURNITURE and not (branch.has_headline and branch.gross_worth > page_worth / 2)
 
 
 def _core(root: _Branch) -> _Branch:
@@ -117,14 +167,15 @@ def _core(root: _Branch) -> _Branch:
         beside = branch.parent.children[:2] if branch.parent else ()
         under_headline = branch.has_headline or any(other.has_headline and other.is_prose for other in beside)
         heading = branch.has_headline and any(child.has_headline and child.is_prose for child in branch.children)
-        # An article element counts double unless the headline lies elsewhere, which makes it look like a teaser.
-        signs = branch.in_article * (2 - root.has_headline) + branch.in_main + under_headline
+        # An article element looks like a teaser if it is one of several, or if the headline lies elsewhere.
+        signs = branch.in_article * (2 - (len(articles) > 1) - root.has_headline) + branch.in_main + under_headline
         return (branch.running_text + heading) * _FAVOUR**signs
 
     containers = [root]
     for branch in containers:
         containers += [child for child in branch.children if child.element.tag not in PROSE]
-    declared = [branch for branch in containers if branch.element.role == ARTICLE and branch.has_headline]
+    articles = [branch for branch in containers if branch.element.role == ARTICLE]
+    declared = [branch for branch in articles if branch.has_headline]
     return max(declared, key=lambda branch: branch.worth) if declared else max(containers, key=claim)
 
 

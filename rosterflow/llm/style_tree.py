@@ -109,7 +109,7 @@ def _parsed(page_id: int | None, url: bytes | None, host: str, source: str) -> t
 
 
 def _pruned(page_id: int | None, url: bytes | None, parsed: str, nodes: list[dict] | None) -> tuple:
-    paths, elements, blocks = json.loads(parsed)
+    paths, elements, blocks, title = json.loads(parsed)
     known = {node["path"]: (node["presentation"], node["content"]) for node in nodes or ()}
-    page = Page([Element(*element) for element in elements], [Block(*block) for block in blocks])
+    page = Page([Element(*element) for element in elements], [Block(*block) for block in blocks], title)
     return page_id, url, main_text(page, [known.get(path, (1.0, 1.0)) for path in paths])

@@ -36,6 +36,15 @@ TEMPLATES = {
     "<ul><li><a href=/x>{noise}</a></ul></div><div class=sidebar>{noise}</div></div></form>",
     "teasers": "<div><article><h2>{title}</h2>{body}</article><article><p>{noise}</article></div>"
     "<footer>{noise}</footer>",
+    "wrapped": "<div class=sidebar-left><div><h1>{title}</h1>{body}</div><div id=comments>{comments}</div></div>",
+    "qualified": '<div class=with-sidebar><article class="post category-social comments-open"><h2>{title}</h2>{body}'
+    "</article><div class=sidebar>{noise}</div></div>",
+    "logo": "<title>{title} | Site</title><h1><a href=/>Site</a></h1><div><h2>{title}</h2><div class=n>{body}</div>"
+    "</div><div class=o><article><p>{noise}</article><article><p>{noise} {noise}</article></div>",
+    "nested": "<article><h1>{title}</h1>{body}<section><article>{comments}</article></section></article>",
+    "enveloped": "<article><h1>{title}</h1><article>{body}</article></article>",
+    "appendices": "<div><h1>{title}</h1>{body}<div class=o><h3>4 Comments</h3>{comments}</div>"
+    "<h3>Related stories</h3><p>{noise}</div>",
 }
 
 
@@ -93,15 +102,17 @@ def test_a_template_is_learned_per_host_and_not_from_copies(spark):
         ("<p>1 < 2 > 0 <a href=x>see</a> it<span class=ad>buy <span>it</span> now</span>", "1 < 2 > 0 see it"),
         ("<div hidden>no</div><div style='display: none'>no</div><p>yes<!-- never closed", "yes"),
         ("<nav>only furniture</nav>", ""),
+        ("<h1>C</h1><h2>Comments</h2><p>Use //<h2>Loops</h2><p>Use for", "C Comments Use // Loops Use for"),
+        ("<h1>Comments</h1><p>Use //", "Comments Use //"),
         ("just text &#" + "9" * 5000 + ";", "just text �"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_markup(source, text):
     assert alone(source) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a ", "<script ", "<p title='", "</b>", "<!--", "<div>x"])
+@pytest.mark.parametrize("piece", ["<div>", "<a ", "<script ", "<p title='", "</b>", "<!--", "<div>x", "<h2>Comments"])
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     alone(piece * 50_000)
