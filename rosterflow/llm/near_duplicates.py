@@ -160,7 +160,8 @@ def _confirmed(candidates: DataFrame, tiles: DataFrame, resemblance: Resemblance
 def _spanning_links(tile: Rows, resemblance: Resemblance) -> Rows:
     """Compare the full sets of a tile's documents, and tie each document to the first of its component."""
     threshold = Fraction(str(resemblance.similarity))
-    ids, texts = zip(*sorted(tile), strict=True)
+    # A wordless text gets here if it shares its id with a candidate.
+    ids, texts = zip(*sorted((doc_id, text) for doc_id, text in tile if text.strip()), strict=True)
     sets = [shingle_set(text, resemblance.shingle_words) for text in texts]
     sizes = np.array([len(shingles) for shingles in sets])
     starts = np.cumsum(sizes) - sizes

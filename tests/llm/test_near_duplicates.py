@@ -88,5 +88,11 @@ def test_odd_rows(spark):
     assert_same_rows(rows_of(kept, "doc_id"), zip([1, 2, 3, 4, 5, 6, 7, 8, None, None]))
 
 
+def test_a_wordless_row_under_the_id_of_a_near_copy_is_linked_with_nothing(spark):
+    text = Writer(22).text(100)
+    rows = [(1, None), (1, text), (2, " "), (2, f"{text} more"), (3, "")]
+    assert_same_rows(rows_of(near_duplicate_groups(documents(spark, rows))), brute_force(rows, 80))
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
