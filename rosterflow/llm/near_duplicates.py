@@ -5,7 +5,8 @@ bucket are then dealt into blocks of bounded size, and two blocks that share a b
 group that is compared exactly and gives back a spanning forest of its links.
 
 A large family of near copies is first connected in linear time, by dealing it into overlapping blocks. From then
-on it is a *crowd*, whose blocks need not meet each other, only the documents that are still outside it.
+on it is a *crowd*, whose blocks need not meet each other, only the documents that are still outside it. Where a
+bucket holds too many of those, as the pages of one template do, the large buckets are split by rare shingles.
 """
 
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import packed, unpacked, utf8
 from rosterflow.llm.minhash import CirculantMinHash, shingle_set
+from rosterflow.llm.rare_shingles import telling_shingles
 from rosterflow.llm.tasks import Rows, map_groups, map_rows
 from rosterflow.matching.components import connected_components
 from rosterflow.operators.skew import hot_hashes, lookup
@@ -25,6 +27,8 @@ from rosterflow.sources.folders import materialize
 
 # In a block, a document takes one place per so many shingles, and at least one.
 _SHINGLES_PER_PLACE = 4096
+# Counting a text's shingles costs about as much as sending it to this many tiles.
+_MOST_BLOCKS_TO_MEET = 12
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,11 @@ class Resemblance:
     similarity: float = 0.8
     shingle_words: int = 5
 
+    @property
+    def threshold(self) -> Fraction:
+        """The similarity as written, so that a pair right at it is not lost to rounding."""
+        return Fraction(str(self.similarity)).limit_denominator()
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -60,7 +69,8 @@ def near_duplicate_groups(
     )
     originals = sets.where("copies > 1").select("digest", F.col("doc_id").alias("root"))
     copies = lookup(linkable.select("doc_id", "digest"), originals, ["digest"], spread_by=["doc_id"], how="inner")
-    links = _links(texts, _bucket_members(sets), resemblance, block_size)
+    members = _bucket_members(sets.select("doc_id", _places(), F.explode("buckets").alias("bucket")))
+    links = _links(texts, members, resemblance, block_size)
     roots = connected_components(copies.select("doc_id", "root").union(links)).toDF("doc_id", "root")
     return sketches.join(roots, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
@@ -87,16 +97,20 @@ def _sketches(texts: DataFrame, shingle_words: int, minhash: CirculantMinHash) -
     return map_rows(texts, sketch, "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>")
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
-    """The documents in each bucket that holds several, with the bucket's smallest id as its ``centre``."""
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
-    entries = sets.select("doc_id", places, F.explode("buckets").alias("bucket"))
+def _places() -> Column:
+    return F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
+
+
+def _bucket_members(entries: DataFrame) -> DataFrame:
+    """The entries of each bucket that holds several, with its ``size``, and its smallest id as its ``centre``."""
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("size"))
     # Both sides are plain scans, so adaptive execution can split a hot bucket.
-    return materialize(entries.join(materialize(buckets.where("size > 1").drop("size")), "bucket"))
+    return materialize(entries.join(materialize(buckets.where("size > 1")), "bucket"))
 
 
-def _links(texts: DataFrame, members: DataFrame, resemblance: Resemblance, block_size: int) -> DataFrame:
+def _links(
+    texts: DataFrame, members: DataFrame, resemblance: Resemblance, block_size: int, may_split: bool = True
+) -> DataFrame:
     """Confirmed links that connect whatever the links among all pairs with a shared bucket would connect."""
     families = members.groupBy("doc_id").agg(F.min("centre").alias("family"), F.max("places").alias("places"))
     if hot_hashes(texts, F.xxhash64("doc_id")):
@@ -105,11 +119,32 @@ def _links(texts: DataFrame, members: DataFrame, resemblance: Resemblance, block
     seats = _seated(candidates.select("doc_id", "family", F.lit(False).alias("crowd"), "places"), block_size)
     in_large_family = seats.where("blocks > 1")
     if in_large_family.isEmpty():
-        return _confirmed(candidates, _tiles(members, seats), resemblance)
+        return _confirmed(candidates, _tiles(members, seats, _families_present(members, seats)), resemblance)
     two_blocks = F.array_distinct(F.array(_own_block(0), _own_block(1))).alias("tiles")
     gathered = connected_components(_confirmed(candidates, in_large_family.select("doc_id", two_blocks), resemblance))
     seats = _seated(_with_crowds(seats, gathered, block_size), block_size)
-    return gathered.union(_confirmed(candidates, _tiles(members, seats), resemblance))
+    present = _families_present(members, seats)
+    if may_split and _is_congested(present):
+        texts = candidates.select("doc_id", "text")
+        members = _large_buckets_split(texts, members, resemblance, block_size)
+        return _links(texts, members, resemblance, block_size, may_split=False)
+    return gathered.union(_confirmed(candidates, _tiles(members, seats, present), resemblance))
+
+
+def _is_congested(present: DataFrame) -> bool:
+    """Whether some bucket has too many blocks besides those of its largest crowd."""
+    blocks = "aggregate(met, 0L, (total, family) -> total + family.blocks)"
+    largest_crowd = "array_max(transform(met, family -> if(family.crowd, family.blocks, 0)))"
+    return not present.where(f"{blocks} - {largest_crowd} > {_MOST_BLOCKS_TO_MEET}").isEmpty()
+
+
+def _large_buckets_split(texts: DataFrame, members: DataFrame, resemblance: Resemblance, block_size: int) -> DataFrame:
+    """Replace the buckets that overfill a block by buckets of rare shingles, in which all their links are kept."""
+    is_large = F.col("size") > block_size
+    inside = texts.join(members.where(is_large).select("doc_id").distinct(), "doc_id")
+    telling = materialize(telling_shingles(inside, resemblance.shingle_words, resemblance.threshold))
+    small = members.where(~is_large).select("doc_id", "places", "bucket")
+    return _bucket_members(small.union(telling.select("doc_id", _places(), "shingle")))
 
 
 def _seated(documents: DataFrame, block_size: int) -> DataFrame:
@@ -132,15 +167,19 @@ def _own_block(deal: int) -> Column:
     return F.xxhash64("family", "crowd", F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col("blocks")))
 
 
-def _tiles(members: DataFrame, seats: DataFrame) -> DataFrame:
-    """Each document's tiles: its own block with every block of each family that it shares a bucket with.
+def _families_present(members: DataFrame, seats: DataFrame) -> DataFrame:
+    """The families ``met`` in each bucket.
 
     A family is named after the smallest centre in reach, so a bucket holds few families however large it is.
     """
     seated = members.select("bucket", "doc_id").join(seats, "doc_id")
-    present = seated.groupBy("bucket").agg(F.collect_set(F.struct("family", "crowd", "blocks")).alias("met"))
+    return materialize(seated.groupBy("bucket").agg(F.collect_set(F.struct("family", "crowd", "blocks")).alias("met")))
+
+
+def _tiles(members: DataFrame, seats: DataFrame, present: DataFrame) -> DataFrame:
+    """Each document's tiles: its own block with every block of each family that it shares a bucket with."""
     met = F.array_distinct(F.flatten(F.collect_list("met"))).alias("met")
-    meetings = members.join(materialize(present), "bucket").groupBy("doc_id").agg(met).join(seats, "doc_id")
+    meetings = members.join(present, "bucket").groupBy("doc_id").agg(met).join(seats, "doc_id")
 
     def tiles_with(other: Column) -> Column:
         blocks = F.transform(F.sequence(F.lit(0), other.blocks - 1), lambda n: F.xxhash64(other.family, other.crowd, n))
@@ -159,7 +198,7 @@ def _confirmed(candidates: DataFrame, tiles: DataFrame, resemblance: Resemblance
 
 def _spanning_links(tile: Rows, resemblance: Resemblance) -> Rows:
     """Compare the full sets of a tile's documents, and tie each document to the first of its component."""
-    threshold = Fraction(str(resemblance.similarity))
+    threshold = resemblance.threshold
     # A wordless text gets here if it shares its id with a candidate.
     ids, texts = zip(*sorted((doc_id, text) for doc_id, text in tile if text.strip()), strict=True)
     sets = [shingle_set(text, resemblance.shingle_words) for text in texts]

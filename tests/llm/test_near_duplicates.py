@@ -1,5 +1,7 @@
 """Near-duplicate groups against a comparison of all pairs. The texts are made up."""
 
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +10,7 @@ import pytest
 from rosterflow.llm import jobs, near_duplicates
 from rosterflow.llm.minhash import CirculantMinHash
 from rosterflow.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
+from rosterflow.llm.rare_shingles import telling_shingles
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import Writer, documents, numbered, odd_rows, sample_rows, with_clashing_columns
 
@@ -57,14 +60,20 @@ def test_short_texts_link_only_if_their_words_are_the_same(spark):
     assert_same_rows(rows_of(near_duplicate_groups(numbered(spark, texts))), brute_force(list(enumerate(texts)), 80))
 
 
-def test_a_large_family_costs_linear_work_in_small_tiles(spark, monkeypatch):
-    tile_sizes, map_groups = [], near_duplicates.map_groups
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of texts in each tile that is compared during the test."""
+    sizes, map_groups = [], near_duplicates.map_groups
 
     def measuring(rows, key, *arguments):
-        tile_sizes.extend(size for _, size in rows.groupBy(key).count().collect())
+        sizes.extend(size for _, size in rows.groupBy(key).count().collect())
         return map_groups(rows, key, *arguments)
 
     monkeypatch.setattr(near_duplicates, "map_groups", measuring)
+    return sizes
+
+
+def test_a_large_family_costs_linear_work_in_small_tiles(spark, tile_sizes):
     writer = Writer(3)
     original = writer.text(400)
     found = near_duplicate_groups(numbered(spark, [writer.edited(original, 1) for _ in range(1500)]), block_size=16)
@@ -72,6 +81,28 @@ def test_a_large_family_costs_linear_work_in_small_tiles(spark, monkeypatch):
     assert max(tile_sizes) < 64 and sum(tile_sizes) < 4 * 1500
 
 
+def test_a_template_that_fills_buckets_without_linking_costs_linear_work_and_hides_no_link(spark, tile_sizes):
+    writer = Writer(23)
+    template = writer.text(100)
+    texts = [f"{template} {writer.text(writer.randint(11, 40))}" for _ in range(800)]
+    texts += [f"{text} more" for text in texts[::10]] + [f"{texts[n % 2]} {writer.text(2)}" for n in range(120)]
+    found = near_duplicate_groups(numbered(spark, texts), Resemblance(0.85), block_size=16)
+    assert_same_rows(rows_of(found), brute_force(list(enumerate(texts)), 85))
+    assert sum(tile_sizes) < 4 * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_linked_texts_always_share_a_telling_shingle(spark, threshold):
+    writer = Writer(24)
+    sets = [set(writer.sample("abcdefghijkl", writer.randint(1, 12))) for _ in range(150)]
+    texts = numbered(spark, map(" ".join, sets)).selectExpr("doc_id", "binary(text) AS text")
+    telling = defaultdict(set)
+    for doc_id, shingle in rows_of(telling_shingles(texts, 1, threshold), "doc_id", "shingle"):
+        telling[doc_id].add(shingle)
+    links = [(m, n) for (m, a), (n, b) in combinations(enumerate(sets), 2) if len(a & b) >= threshold * len(a | b)]
+    assert links and all(telling[m] & telling[n] for m, n in links)
+
+
 @pytest.mark.parametrize(("size", "shared"), [(10, 5), (300, 270), (200_000, 100_000)])
 def test_coordinates_agree_as_often_as_the_sets_overlap(size, shared):
     elements = np.random.default_rng(4).integers(1 << 63, size=2 * size - shared, dtype=np.uint64)
