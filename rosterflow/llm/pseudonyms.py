@@ -5,7 +5,7 @@ therefore stay equal across documents and runs, and different ones stay differen
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ def pseudonymise(docs: DataFrame, cipher: Feistel, formats: Sequence[PersonalFor
     """For each row: ``doc_id``, the ``text`` with pseudonyms, and their ``spans`` in it (``kind``, ``start``, ``end``).
 
     What fails its validation, such as a card number with a wrong check digit or 30 February, is left as it is. Applying
-    ``cipher.inverse()`` restores the text, except that days and months come back in their usual number of digits.
+    ``cipher.inverse()`` restores the text, except that days and months come back in their usual number of digits, and
+    unless a pseudonym happens to form another valid value with a number next to it.
 
     A null text stays null, without spans, and a long one is read whole. Repeated rows and rows without an id each keep
     their row. An empty table gives no rows. Other columns are ignored. Nothing is shuffled.
@@ -32,16 +33,27 @@ def pseudonymise(docs: DataFrame, cipher: Feistel, formats: Sequence[PersonalFor
     formats = list(formats or personal_formats())
     pattern = re.compile(f"{_BEFORE}(?:{'|'.join(f'({each.pattern})' for each in formats)}){_AFTER}")
 
+    def valid_values(text: str) -> Iterator[tuple[re.Match, str, str]]:
+        """A match that is not valid may have swallowed a neighbour, so shorter and later ones inside it are tried."""
+        match = pattern.search(text)
+        while match:
+            kind, _, pseudonym_of = formats[match.lastindex - 1]
+            start, end = match.span()
+            if pseudonym := pseudonym_of(match[0], cipher):
+                yield match, kind, pseudonym
+                match = pattern.search(text, end)
+            else:
+                last_gap = max(text.rfind(" ", start, end), start)
+                match = pattern.match(text, start, last_gap) or pattern.search(text, start + 1)
+
     def rewritten(doc_id: int | None, text: str | None) -> tuple:
         if not text or not _IN_EVERY_FORMAT.search(text):
             return doc_id, text, []
         pieces, spans, copied, growth = [], [], 0, 0
-        for match in pattern.finditer(text):
-            kind, _, pseudonym_of = formats[match.lastindex - 1]
-            if pseudonym := pseudonym_of(match[0], cipher):
-                pieces += text[copied : match.start()], pseudonym
-                spans.append((kind, match.start() + growth, match.start() + growth + len(pseudonym)))
-                copied, growth = match.end(), growth + len(pseudonym) - len(match[0])
+        for match, kind, pseudonym in valid_values(text):
+            pieces += text[copied : match.start()], pseudonym
+            spans.append((kind, match.start() + growth, match.start() + growth + len(pseudonym)))
+            copied, growth = match.end(), growth + len(pseudonym) - len(match[0])
         return doc_id, "".join([*pieces, text[copied:]]), spans
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.col("text").cast("string")))

@@ -58,6 +58,17 @@ def test_invalid_values_stay(spark):
     assert rewritten(spark, [INVALID]) == [(INVALID, ())]
 
 
+def test_a_number_next_to_a_value_does_not_hide_it(spark):
+    cases = [
+        ("in 2024 ", "4111 1111 1111 1111", ""),
+        ("", "BE68 5390 0754 7034", " 250 EUR"),
+        ("", "BE68539007547034", " RENT 2024"),
+    ]
+    alone, among_others = rewritten(spark, [value for _, value, _ in cases]), rewritten(spark, map("".join, cases))
+    for (before, value, after), (pseudonym, _), (text, _) in zip(cases, alone, among_others):
+        assert pseudonym != value and text == before + pseudonym + after
+
+
 def test_a_value_has_one_pseudonym_however_it_is_written_and_another_under_another_key(spark):
     texts = [
         "4111111111111111, +1 202-555-0143, 1990-04-12T10:00",
