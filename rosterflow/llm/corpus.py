@@ -1,4 +1,4 @@
-"""A corpus folder, which holds ``documents``, ``pages``, ``labels`` and ``benchmark`` as Parquet."""
+"""A corpus folder, which holds ``documents``, ``pages``, ``labels``, ``benchmark`` and ``conversations`` as Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
 
