@@ -5,13 +5,16 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import credentials, curriculum, decontamination, quality, sharding
+from rosterflow.llm import conversation_repair, credentials, curriculum, decontamination, quality, sharding
+from rosterflow.llm.collocations import Selection, mine_collocations
 from rosterflow.llm.columns import utf8
 from rosterflow.llm.corpus import read_table
 from rosterflow.llm.feistel import Feistel
 from rosterflow.llm.fingerprints import fingerprint_documents
+from rosterflow.llm.likelihood_ratio import labelled_good, learn_likelihood_ratio
 from rosterflow.llm.near_duplicates import Resemblance, near_duplicate_groups
 from rosterflow.llm.pseudonyms import pseudonymise
+from rosterflow.llm.quality_rules import Rules, apply_quality_rules
 from rosterflow.llm.repeats import Windows, remove_repeated_passages
 from rosterflow.llm.style_tree import extract_main_text
 
@@ -102,3 +105,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fingerprint per document, on which two texts agree as far as their word counts do."""
     return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with the structure of each conversation, and the cheapest edits that mend it."""
+    segments = conversation_repair.repair_conversations(read_table(spark, data_dir, "conversations"))
+    return conversation_repair.repair_report(segments)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations after those edits: an optional system turn, then user and assistant in turn."""
+    segments = conversation_repair.repair_conversations(read_table(spark, data_dir, "conversations"))
+    return conversation_repair.repaired_turns(segments)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, top: int = Selection.top) -> DataFrame:
+    """Each language's phrases of two or three words that hold together most strongly."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), Selection(top))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str, margin: float = Rules.margin) -> DataFrame:
+    """Whether each document passes the counting rules and reads like those that are labelled as good."""
+    docs = read_table(spark, data_dir, "documents")
+    model = learn_likelihood_ratio(labelled_good(docs, read_table(spark, data_dir, "labels")), docs)
+    return apply_quality_rules(docs, model, Rules(margin=margin))

@@ -32,3 +32,33 @@ WITH placed AS (
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), phrases AS (
+    SELECT lang, size, unnest([array_to_string(words[n : n + size - 1], ' ')
+                               FOR n IN generate_series(1, len(words) - size + 1)]) AS phrase
+    FROM (SELECT *, unnest([1, 2, 3]) AS size FROM pieces)
+), counts AS (SELECT lang, size, phrase, string_split(phrase, ' ') AS words, count(*) AS f FROM phrases GROUP BY ALL
+), totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang
+), cuts AS (
+    SELECT lang, phrase, f AS a, k,
+           array_to_string(words[: k], ' ') AS head, array_to_string(words[k + 1 :], ' ') AS tail
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM counts WHERE f >= 10)
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, a, x.f AS l, y.f AS r,
+           (1000000::HUGEINT * a * a // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts JOIN counts x ON x.lang = cuts.lang AND x.phrase = head
+              JOIN counts y ON y.lang = cuts.lang AND y.phrase = tail
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+), parts AS (SELECT lang, unnest([head, tail]) AS phrase, a AS longer FROM cuts
+), kept AS (
+    SELECT * FROM scored
+    ANTI JOIN parts ON parts.lang = scored.lang AND parts.phrase = scored.phrase AND 100 * longer >= 50 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM kept JOIN totals USING (lang) QUALIFY rank <= 2000"""

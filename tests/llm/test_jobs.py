@@ -8,7 +8,7 @@ from rosterflow.llm import jobs, jobs_sql
 from tests.helpers import assert_same_rows, rows_of
 
 
-@pytest.mark.parametrize("job", ["near_duplicates", "repeated_passages"])
+@pytest.mark.parametrize("job", ["near_duplicates", "repeated_passages", "phrase_collocations"])
 def test_a_job_writes_what_its_sql_states(spark, data_root, tmp_path, job):
     sample, result = str(data_root / "sf0.001"), str(tmp_path / "result")
     cli.main([job, "--data-dir", sample, "--result-dir", result], cli.jobs_in(jobs))
