@@ -6,15 +6,16 @@ Both kinds expect one writer at a time, and batch numbers that rise.
 import math
 import re
 import uuid
-from collections.abc import Iterable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.operators.frames import stacked
 from rosterflow.sources.folders import find, materialize, write_table
+from rosterflow.sources.skipping import LOCATOR, Parts, write_parts
 
 # The session setting for the number of rows in one part of a merged table.
 ROWS_PER_PART = "spark.rosterflow.rowsPerPart"
@@ -51,11 +52,11 @@ class BatchLog:
         """The folder of each finished batch by its number, optionally only of those before a batch."""
         return {batch: path for batch, path in self._finished.copy().items() if before is None or batch < before}
 
-    def append(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, batch: int, rows: DataFrame, write: Callable[[DataFrame, str], None] = write_table) -> DataFrame:
         """Write the batch unless it is there already. Either way, return what the log holds for it."""
         if batch not in self._finished:
             attempt = f"{self.folder}/batch={batch}/attempt=a{uuid.uuid4().hex}"
-            write_table(rows.select(*self.columns, *partition_by), attempt, partition_by)
+            write(rows.select(*self.columns), attempt)
             self._finished[batch] = attempt
         return self.files([self._finished[batch]])
 
@@ -109,8 +110,8 @@ class MergedTable:
 
     A merge writes only the changed rows. Once ``compact_every`` folders of them have gathered, they are compacted:
     into a new snapshot if they have reached a tenth of the table, and otherwise into one rollup of all changes since
-    the snapshot. Snapshots and rollups are laid out in parts by a hash of the first key column, so ``get`` reads only
-    the parts that it needs. Older ones stay, so the table can be read as it was before any batch.
+    the snapshot. Snapshots and rollups are laid out in parts by a hash of the first key column and sorted by it, so
+    ``get`` reads only the pages that it needs. Older ones stay, so the table can be read as it was before any batch.
 
     A row that fails the SQL condition ``alive`` removes its key.
     """
@@ -133,7 +134,7 @@ class MergedTable:
         self.changes = changes or BatchLog(spark, f"{folder}/changes", schema)
         self._snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
         self._rollups = BatchLog(spark, f"{folder}/rollups", schema)
-        self._parts: dict[str, dict[str, str]] = {}
+        self._parts: dict[str, Parts] = {}
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless it has them already."""
@@ -172,7 +173,7 @@ class MergedTable:
         snapshot, rollup, pending = self._folders(before)
         # Only their order matters, so the snapshot and the rollup are numbered to come before every batch.
         compacted = (
-            self._snapshots.files(self._parts_with(wanted, folder)).withColumn("batch", F.lit(number))
+            self._around(wanted, folder).withColumn("batch", F.lit(number))
             for number, folder in enumerate(snapshot + rollup, start=_SEED_BATCH - 1)
         )
         rows = stacked(self.changes.load(pending).select(*self._snapshots.columns, "batch"), *compacted)
@@ -202,22 +203,15 @@ class MergedTable:
         newest = F.max_by(F.struct(*self._snapshots.columns), "batch").alias("row")
         return versions.groupBy(*self.key).agg(newest).select("row.*")
 
-    def _part(self, parts: int) -> Column:
-        return F.concat(F.pmod(F.xxhash64(self.key[0]), parts).cast("string"), F.lit(f"of{parts}"))
+    def _rows_per_part(self) -> int:
+        return int(self.spark.conf.get(ROWS_PER_PART, str(_DEFAULT_ROWS_PER_PART)))
 
     def _lay_out(self, log: BatchLog, batch: int, rows: DataFrame, size: int) -> None:
-        parts = math.ceil(size / int(self.spark.conf.get(ROWS_PER_PART, str(_DEFAULT_ROWS_PER_PART))))
-        if parts > 1:
-            log.append(batch, rows.withColumn("part", self._part(parts)).repartition("part"), ["part"])
-        else:
-            log.append(batch, rows)
+        log.append(batch, rows, partial(write_parts, key=self.key[0], parts=math.ceil(size / self._rows_per_part())))
         self._parts.clear()
 
-    def _parts_with(self, keys: DataFrame, folder: str) -> list[str]:
-        """The folders of those parts in which the keys may lie. At most one name per part is collected."""
+    def _around(self, keys: DataFrame, folder: str) -> DataFrame:
         if folder not in self._parts:
-            self._parts[folder] = {path.rpartition("=")[2]: path for path in find(self.spark, folder, "part=*")}
-        if not (parts := self._parts[folder]):
-            return [folder]
-        touched = keys.select(self._part(int(min(parts).rpartition("of")[2]))).distinct()
-        return [parts[name] for (name,) in touched.collect() if name in parts]
+            located = BatchLog(self.spark, folder, f"{self._snapshots.schema}, {LOCATOR} bigint")
+            self._parts[folder] = Parts(self.spark, folder, located.files, self._rows_per_part())
+        return self._parts[folder].around(keys).drop(LOCATOR)

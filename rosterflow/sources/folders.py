@@ -3,12 +3,15 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The writer option that has a folder marked ``_SUCCESS`` once it is whole.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
@@ -23,6 +26,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make sure that a folder exists."""
     file_system, location = _locate(spark, path)
@@ -61,10 +70,9 @@ def intermediate_folder(spark: SparkSession) -> str:
     return path
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping | None = None) -> None:
     """Write the rows as Parquet to a new folder, marked ``_SUCCESS`` once whole."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**MARK_SUCCESS, **options or {}).parquet(path, partitionBy=list(partition_by) or None)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ class MemberStore:
     and last their events. So an event never announces a member that is not saved, a batch that stopped halfway
     is finished with the same decisions, and the table stays readable throughout.
 
-    A batch reads only the parts of the table that hold the ids that it names. ``emails`` gives the ids for its emails.
+    A batch reads only the pages of the table that hold the ids that it names. ``emails`` gives the ids for its emails.
     """
 
     def __init__(self, output: Output, commands: Commands, id_prefix: str = ID_PREFIX):

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.sources import batches, folders
+from rosterflow.sources import batches, folders, skipping
 from rosterflow.sources.batches import BatchLog, MergedTable
 from tests.helpers import rows_of
 
@@ -85,6 +85,49 @@ def test_a_small_batch_reads_few_parts_and_folders_however_many_batches_came_bef
     assert table.read().count() == 999
 
 
+@pytest.fixture
+def rows_scanned(monkeypatch):
+    """How many rows each scan with pushed keys gets out of its files, by Spark's own metric."""
+    counts = []
+
+    def measured(planned):
+        planned.collect()
+        scans = planned._jdf.queryExecution().executedPlan().collectLeaves()
+        counts.extend(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+        return folders.materialize(planned)
+
+    monkeypatch.setattr(skipping, "materialize", measured)
+    return counts
+
+
+@pytest.mark.parametrize(("key", "key_type"), [("id * -7", "bigint"), ("md5(string(id)) || '\\'é$\\\\'", "string")])
+def test_more_keys_than_parts_read_a_page_each_and_absent_ones_nothing(spark, tmp_path, rows_scanned, key, key_type):
+    session, size = spark.newSession(), 1_000_000
+    table = MergedTable(session, str(tmp_path), f"key {key_type}, id bigint", ["key"])
+    table.seed(session.range(size).selectExpr(f"{key} AS key", "id"))
+
+    present = range(5, size, 3_000)
+    found = table.get(session.range(present.start, size, present.step).selectExpr(key), before=0)
+    assert sorted(rows_of(found, "id")) == [(n,) for n in present]
+    assert len(present) <= sum(rows_scanned) <= len(present) * skipping.ROWS_PER_PAGE < size / 20
+
+    rows_scanned.clear()
+    absent = session.range(300).selectExpr(f"({key}) * 1000 - 1" if key_type == "bigint" else f"{key} || 'x'")
+    assert table.get(absent, before=0).isEmpty() and sum(rows_scanned) < size / 200
+    assert session.conf.get("spark.sql.parquet.pushdown.inFilterThreshold") == "10"
+
+
+def test_too_many_keys_to_push_are_joined_with_whole_parts(spark, tmp_path, monkeypatch, rows_scanned):
+    monkeypatch.setattr(skipping, "MOST_PUSHED_KEYS", 3)
+    session = spark.newSession()
+    session.conf.set(batches.ROWS_PER_PART, "1000")
+    table = MergedTable(session, str(tmp_path), SCHEMA, ["id"])
+    table.seed(session.range(5_000).withColumn("value", F.lit("seed")))
+    assert table.get(session.range(4), before=0).count() == 4 and not rows_scanned
+    assert table.get(session.range(3), before=0).count() == 3 and rows_scanned
+    assert table.get(session.range(0), before=0).isEmpty()
+
+
 def test_repeats_are_sought_only_in_batches_that_can_hold_them(spark, tmp_path, monkeypatch):
     for batch in range(4):
         BatchLog(spark, str(tmp_path), SCHEMA).append(batch, rows(spark, "old", 2 * batch))
