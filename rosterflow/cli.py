@@ -21,7 +21,7 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, datetime: _instant}
+_OPTION_TYPES = {int: int, float: float, float | None: float, date: date.fromisoformat, datetime: _instant}
 
 
 def jobs() -> Jobs:
@@ -56,6 +56,8 @@ def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
                 command.add_argument(option, required=True, type=pkgutil.resolve_name, metavar="MODULE:FUNCTION")
             elif parameter.default is parameter.empty:
                 command.add_argument(option, required=True)
+            elif parameter.default is False:
+                command.add_argument(option, action="store_true")
             else:
                 parse = _OPTION_TYPES.get(parameter.annotation, str)
                 command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")

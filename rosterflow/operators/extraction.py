@@ -62,7 +62,7 @@ def accumulate(said: DataFrame) -> DataFrame:
     return so_far(said, folds)
 
 
-def as_intents(accumulated: DataFrame) -> DataFrame:
-    """The rows of ``accumulate`` from before their conversation's end, as intents."""
+def as_intents(accumulated: DataFrame, *further: str) -> DataFrame:
+    """The rows of ``accumulate`` from before their conversation's end, as intents with any ``further`` columns."""
     live = accumulated.where(~F.col("ends")).withColumn("goals", goals_of_mask("goal_mask"))
-    return live.select(*TURN_KEY, "ts", *INTENT_FIELDS, missing_fields().alias("missing_info"))
+    return live.select(*TURN_KEY, "ts", *INTENT_FIELDS, missing_fields().alias("missing_info"), *further)

@@ -12,6 +12,9 @@ TRAFFIC_ENDS_ON = TRAFFIC_ENDS_AT.date()
 TEST_MEMBERS_FROM = datetime(2026, 2, 1, tzinfo=UTC)
 TEST_CHATS_EVERY = 5
 
+# How long an applicant may take to answer before their chat counts as idle.
+IDLE_MINUTES = 10.0
+
 # In how many batches an archived table is worked through. Each is a point to resume from.
 REQUEST_BATCHES = 3
 BACKFILL_BATCHES = 2

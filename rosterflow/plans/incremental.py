@@ -4,16 +4,16 @@
 tables of a data folder.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.domain import ID_PREFIX
-from rosterflow.plans.defaults import BACKFILL_BATCHES, REQUEST_BATCHES, SNAPSHOT_DAY
+from rosterflow.plans.defaults import BACKFILL_BATCHES, IDLE_MINUTES, REQUEST_BATCHES, SNAPSHOT_DAY
 from rosterflow.sources.members import MemberFiles, scan_members
 from rosterflow.sources.output import Output
 from rosterflow.sources.tables import REQUESTS, Tables, requests_of_kind
-from rosterflow.streaming import bursts, chats, log_consumers, signups
+from rosterflow.streaming import bursts, chats, idle_chats, log_consumers, signups
 from rosterflow.streaming.backfill import backfill, cut_into_batches, numbered_folders
 from rosterflow.streaming.store import WEB_REQUESTS, MemberStore
 
@@ -38,12 +38,14 @@ def follow(
     members_path: str | None = None,
     interval: str | None = None,
     id_prefix: str = ID_PREFIX,
+    idle_minutes: float | None = None,
 ) -> DataFrame:
     """Run a stream on the files under ``<inbox>/<table>/``: for ever at an interval such as "1 minute", or once.
 
     ``stream`` is the name of a ``stream_`` job without that prefix. Those that work on the member table need
-    ``members_path``.
+    ``members_path``. ``idle_minutes`` is for ``intake`` and ``idle_chats``.
     """
+    allowance = _minutes(IDLE_MINUTES if idle_minutes is None else idle_minutes)
 
     def members() -> DataFrame:
         if members_path is None:
@@ -54,7 +56,8 @@ def follow(
         "commands": lambda: signups.CommandStream(spark, members(), output_dir, id_prefix),
         "agent_tasks": lambda: signups.AgentTaskStream(spark, members(), output_dir, id_prefix),
         "chat_signup": lambda: chats.ChatSignupStream(spark, members(), output_dir, id_prefix),
-        "intake": lambda: chats.IntakeStream(spark, output_dir),
+        "intake": lambda: chats.IntakeStream(spark, output_dir, _minutes(idle_minutes)),
+        "idle_chats": lambda: idle_chats.IdleChatStream(spark, output_dir, allowance),
         "member_upserts": lambda: signups.MemberUpsertStream(spark, members(), output_dir),
         "event_projection": lambda: log_consumers.EventProjectionStream(spark, output_dir),
         "event_counts": lambda: log_consumers.EventCountStream(spark, output_dir),
@@ -128,10 +131,29 @@ def stream_chat_signup(
 
 
 def stream_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    idle_minutes: float | None = None,
+) -> DataFrame:
+    """The answer that fixed rules give to each live turn of the stream of chats.
+
+    Given ``idle_minutes``, a chat that stays silent for so long forgets what it has said.
+    """
+    return backfill(chats.IntakeStream(spark, output_dir, _minutes(idle_minutes)), Tables(spark, data_dir), batches)
+
+
+def stream_idle_chats(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    idle_minutes: float = IDLE_MINUTES,
 ) -> DataFrame:
-    """The answer that fixed rules give to each live turn of the stream of chats."""
-    return backfill(chats.IntakeStream(spark, output_dir), Tables(spark, data_dir), batches)
+    """The turns after which an applicant fell silent with their sign-up unfinished, and whether they came back."""
+    job = idle_chats.IdleChatStream(spark, output_dir, _minutes(idle_minutes))
+    return backfill(job, Tables(spark, data_dir), batches)
 
 
 def stream_member_upserts(
@@ -182,6 +204,10 @@ def stream_request_bursts(
     return backfill(bursts.BurstStream(spark, output_dir), Tables(spark, data_dir), batches)
 
 
+def _minutes(minutes: float | None) -> timedelta | None:
+    return None if minutes is None else timedelta(minutes=minutes)
+
+
 def _apply_request_log(tables: Tables, output: Output, batches: int, id_prefix: str) -> MemberStore:
     members = tables.members()
     cut_into_batches(tables, REQUESTS, batches, output, "inbox")

@@ -32,6 +32,15 @@ STREAM_INTAKE = f"""
 SELECT * EXCLUDE (missing_info), missing_info = '' AS is_complete, {chats_sql.question("missing_info")} AS follow_up
 FROM ({chats_sql.EXTRACT_INTENTS})"""
 
+STREAM_IDLE_CHATS = f"""
+SELECT conv_id, turn, ts + INTERVAL 10 MINUTES AS deadline,
+       CASE WHEN answered_at IS NULL THEN 'silent' WHEN quits THEN 'quit' ELSE 'resumed' END AS outcome,
+       full_name, email, goals, date_of_birth, missing_info
+FROM (SELECT conv_id, turn, ts, lead(ts) OVER chat AS answered_at, lead(ended) OVER chat AS quits
+      FROM ({chats_sql.MARKED_TURNS}) WHERE speaker = 'user' WINDOW chat AS (PARTITION BY conv_id ORDER BY turn))
+JOIN ({chats_sql.EXTRACT_INTENTS}) USING (conv_id, turn)
+WHERE missing_info <> '' AND coalesce(answered_at, (SELECT max(ts) FROM chat_turns)) > deadline"""
+
 STREAM_MEMBER_UPSERTS = f"SELECT * EXCLUDE (merge_action) FROM ({members_sql.UPSERT_MEMBERS})"
 
 STREAM_EVENT_PROJECTION = f"""

@@ -1,4 +1,4 @@
 """Jobs that keep tables current as files arrive, and lose and repeat nothing across restarts.
 
-None sets a watermark: an email stays taken for ever, and a row counts however late it comes.
+No row is ever dropped for being late: an email stays taken for ever, and a watermark only drives timers.
 """

@@ -4,6 +4,8 @@ A turn must not first arrive in an earlier batch than a lower turn of its conver
 free, and repeats may come at any time.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,11 @@ from rosterflow.schemas import TURN_KEY
 from rosterflow.sources.batches import BatchLog, MergedTable
 from rosterflow.sources.folders import materialize
 from rosterflow.sources.tables import REPLIES, TURNS
+from rosterflow.streaming.chat_memory import SAID, caught_up, with_memory
 from rosterflow.streaming.job import StreamJob, remembered
 from rosterflow.streaming.signups import SignupStream
 from rosterflow.streaming.store import CHAT_HAND_OFFS
 
-_CONVERSATIONS = (
-    "conv_id bigint, turn bigint, ts timestamp, ends boolean, "
-    "full_name string, email string, goal_mask int, date_of_birth string"
-)
 _ANSWERS = (
     "conv_id bigint, turn bigint, full_name string, email string, goals string, date_of_birth string, "
     "is_complete boolean, follow_up string, payload string"
@@ -36,33 +35,26 @@ _FOLLOW_UPS = "conv_id bigint, turn bigint, follow_up string"
 class IntakeStream(StreamJob):
     """Answers each live turn, by fixed rules, with a follow-up question or the payload of a sign-up task.
 
-    All that a conversation has said fits in one row of the table ``conversations``. That row joins the next
-    batch as if it were a turn, so the stream runs the very same fold as the batch job.
+    What each conversation has said lies in Spark's state store, so a batch touches only its own chats. By default it
+    is kept for good. A chat that stays silent for ``idle_timeout`` forgets its fields and is asked for them again,
+    but its earlier turns still count once, and an ended chat stays ended.
     """
 
     feeds = (TURNS,)
+    stateful = True
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, idle_timeout: timedelta | None = None):
         super().__init__(spark, folder)
-        self.conversations = MergedTable(spark, self.output.path("conversations"), _CONVERSATIONS, ["conv_id"])
+        self.idle_timeout = idle_timeout
         self.answers = BatchLog(spark, self.output.path("answers"), _ANSWERS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return extraction.mentions(stream)
+        return with_memory(stream, self.idle_timeout, forget=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        said = materialize(TURNS.once(rows))
-        known = materialize(self.conversations.get(said.select("conv_id"), before=batch))
-        progress = known.select("conv_id", F.col("turn").alias("reached"))
-        news = lookup(said, progress, ["conv_id"], spread_by=["turn"]).where("reached IS NULL OR turn > reached")
-        marked = news.drop("reached").withColumn("is_new", F.lit(True))
-        accumulated = materialize(extraction.accumulate(stacked(marked, known)).where("is_new").drop("is_new"))
-
-        routed = routing.route_intents(extraction.as_intents(accumulated))
+        routed = routing.route_intents(extraction.as_intents(caught_up(rows).where(F.col("kind") == SAID)))
         flat = {"goals": goal_text("goals"), "is_complete": F.col("route") == routing.HAND_OFF}
         self.answers.append(batch, routed.withColumns(flat))
-        last_turns = accumulated.groupBy("conv_id").agg(F.max_by(F.struct("*"), "turn").alias("last"))
-        self.conversations.merge(batch, last_turns.select("last.*"))
 
     def result(self) -> DataFrame:
         """The intent at each live turn, with the question that was asked if it is not complete."""

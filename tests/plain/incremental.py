@@ -35,6 +35,17 @@ def stream_intake(data):
         yield *fields, not missing, chats.question(missing and [missing])
 
 
+def stream_idle_chats(data):
+    now = max((turn.ts for turn in data.turns), default=None)
+    intents = {row[:2]: row[2:] for row in chats.extract_intents(data)}
+    for turns in grouped((turn for turn in data.turns if turn.speaker == "user"), lambda turn: turn.conv_id).values():
+        for turn, answer in zip(turns, [*turns[1:], Row(ts=now)]):
+            key, deadline = turn.pick("conv_id", "turn"), turn.ts + timedelta(minutes=10)
+            if key in intents and intents[key][-1] and answer.ts > deadline:
+                came_back = "resumed" if answer.pick("conv_id", "turn") in intents else "quit"
+                yield *key, deadline, came_back if answer.speaker else "silent", *intents[key]
+
+
 def stream_member_upserts(data):
     return [row[:-1] for row in members.upsert_members(data)]
 

@@ -12,6 +12,7 @@ from rosterflow.sources.batches import ROWS_PER_PART, BatchLog
 from rosterflow.sources.members import SchemaMismatch
 from rosterflow.sources.output import Output
 from rosterflow.streaming.bursts import BurstStream
+from rosterflow.streaming.chats import IntakeStream
 from rosterflow.streaming.log_consumers import EventCountStream
 from rosterflow.streaming.store import WEB_REQUESTS, MemberStore
 from tests import builders as make
@@ -45,8 +46,8 @@ def crash_before_writing(monkeypatch):
 class Stream:
     """A stream that is started afresh for every delivery."""
 
-    def __init__(self, spark, folder, name, members=()):
-        self.spark, self.folder, self.name = spark, folder, name
+    def __init__(self, spark, folder, name, members=(), **options):
+        self.spark, self.folder, self.name, self.options = spark, folder, name, options
         pq.write_table(make.arrow_table("members", members), folder / "members.parquet")
 
     def deliver(self, **tables):
@@ -55,7 +56,7 @@ class Stream:
             inbox.mkdir(parents=True, exist_ok=True)
             pq.write_table(make.arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
         paths = (str(self.folder / name) for name in ("inbox", "output", "members.parquet"))
-        return follow(self.spark, self.name, *paths)
+        return follow(self.spark, self.name, *paths, **self.options)
 
     def written(self, table, *columns):
         return sorted(rows_of(self.spark.read.parquet(str(self.folder / "output" / table)), *columns))
@@ -148,7 +149,7 @@ def test_an_email_stays_taken_and_an_old_request_overturns_nothing(spark, tmp_pa
 def test_a_chat_keeps_its_fields_and_stays_ended(spark, tmp_path, crash_before_writing):
     stream, turns = Stream(spark, tmp_path, "intake"), chat("I am Ada", f"{ADA}, eat well", "exit", "I am Bo")
     stream.deliver(chat_turns=turns[:1])
-    crash_before_writing("conversations/changes")
+    crash_before_writing("answers")
     with pytest.raises(StreamingQueryException, match="killed"):
         stream.deliver(chat_turns=turns[2::-1])
     answers = stream.deliver(chat_turns=turns[1::2])
@@ -157,6 +158,59 @@ def test_a_chat_keeps_its_fields_and_stays_ended(spark, tmp_path, crash_before_w
     assert stream.written("answers", "turn", "payload") == [(0, None), (1, payload)]
 
 
+def at(turns, **later):
+    return [turn | {"ts": NOW + timedelta(**later)} for turn in turns]
+
+
+@pytest.mark.parametrize(("idle_minutes", "name_at_last"), [(None, "Ada"), (30, None)])
+def test_a_silent_chat_forgets_its_fields_across_restarts_only_if_asked_to(spark, tmp_path, idle_minutes, name_at_last):
+    stream = Stream(spark, tmp_path, "intake", idle_minutes=idle_minutes)
+    silent, busy, ended = chat("I am Ada", ADA), chat("I am Bo", BO, conv_id=2), chat("exit", "I am Cy", conv_id=3)
+    stream.deliver(chat_turns=silent[:1] + ended[:1])
+    stream.deliver(chat_turns=at(busy[:1], minutes=31))
+    answers = stream.deliver(chat_turns=silent[:1] + at(silent[1:] + busy[1:] + ended[1:], minutes=32))
+    assert sorted(rows_of(answers, "conv_id", "turn", "full_name", "email")) == [
+        (1, 0, "Ada", None),
+        (1, 1, name_at_last, ADA),
+        (2, 0, "Bo", None),
+        (2, 1, "Bo", BO),
+    ]
+
+
+def test_a_batch_touches_only_its_own_chats_and_a_long_one_is_summed_up_first(spark, tmp_path):
+    (tmp_path / "chat_turns").mkdir()
+
+    def state_after(turns):
+        pq.write_table(make.arrow_table("chat_turns", turns), tmp_path / "chat_turns" / f"{len(turns)}.parquet")
+        (query := job.start(str(tmp_path))).awaitTermination()
+        return query.recentProgress[0].stateOperators[0]
+
+    job = IntakeStream(spark, str(tmp_path / "output"))
+    state_after([turn for conv_id in range(300) for turn in chat("I am Ada", conv_id=conv_id)])
+    state = state_after(chat("I am Ada", *["hello"] * 2_000, "eat well", conv_id=7) + chat("I am Ada", ADA, conv_id=8))
+    assert (state.numRowsTotal, state.numRowsUpdated) == (300, 2) and state.customMetrics["rocksdbGetCount"] < 10
+    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert rows_of(job.result().where("turn = 2001"), "full_name", "goals") == [("Ada", "EAT_WELL")]
+
+
+def test_idle_turns_follow_the_clock_and_late_answers(spark, tmp_path, crash_before_writing):
+    stream = Stream(spark, tmp_path, "idle_chats")
+    chats = [chat("I am Ada", answer, conv_id=n) for n, answer in enumerate([ADA, "exit", f"{ADA}, eat well", "never"])]
+
+    def outcomes_after(turns):
+        return sorted(rows_of(stream.deliver(chat_turns=turns), "conv_id", "turn", "outcome"))
+
+    notices = chat(("system", "tick"), ("system", "tock"), conv_id=9)
+    assert outcomes_after([turns[0] for turns in chats] + at(notices[:1], minutes=10)) == []
+    assert outcomes_after(at(notices[1:], minutes=10, microseconds=1)) == [(n, 0, "silent") for n in range(4)]
+
+    answers = at(chats[0][1:], minutes=11) + at(chats[1][1:], days=365 * 900) + at(chats[2][1:], minutes=10)
+    crash_before_writing("idle_turns/changes")
+    with pytest.raises(StreamingQueryException, match="killed"):
+        outcomes_after(answers)
+    assert outcomes_after(answers) == [(0, 0, "resumed"), (0, 1, "silent"), (1, 0, "quit"), (3, 0, "silent")]
+
+
 def test_turns_and_replies_wait_for_each_other(spark, tmp_path):
     stream, turns = Stream(spark, tmp_path, "chat_signup"), chat("hello", "what?", "all of it", "exit", "more")
     texts = [make.intent(missing_info=["goals"]), "Sorry?", make.intent(), "{}", make.intent(email=BO)]
