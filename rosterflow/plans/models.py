@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.checks import is_ok
 from rosterflow.functions.profile import goal_set, goal_text
 from rosterflow.learning import goal_extraction, name_extraction, propensity, tastes
+from rosterflow.learning.birth_dates import BirthDateReader, date_accuracy
 from rosterflow.learning.classifier import Classifier
 from rosterflow.operators.skew import dealt_out
 from rosterflow.plans.chats import routed_turns
@@ -40,6 +41,21 @@ def learn_name_extraction(
     return name_extraction.extract_names(classifier, turns).select(*TURN_KEY, "is_test", label, "predicted_name")
 
 
+def learn_birth_date_extraction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_every: int = TEST_CHATS_EVERY
+) -> DataFrame:
+    """The birth date at each live turn by the language model and by a small model taught by it, however it is worded.
+
+    Writes the ``model``, and its ``accuracy`` on the test chats.
+    """
+    label, output = F.when(is_ok(), F.coalesce("date_of_birth", F.lit(""))), Output(spark, output_dir)
+    turns = _labelled_turns(Tables(spark, data_dir), test_every).withColumn("model_date", label)
+    BirthDateReader.train(turns.where(~F.col("is_test"))).save(output.path("model"))
+    predicted = materialize(BirthDateReader.load(spark, output.path("model")).extract(turns))
+    output.write("accuracy", date_accuracy(predicted.where("is_test")))
+    return predicted.select(*TURN_KEY, "is_test", "model_date", "predicted_date")
+
+
 def predict_onboarding(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AT, test_from: datetime = TEST_MEMBERS_FROM
 ) -> DataFrame:
@@ -66,7 +82,7 @@ def suggest_goals(
 
 def _labelled_turns(tables: Tables, test_every: int) -> DataFrame:
     is_test = (F.col("conv_id") % test_every == 0).alias("is_test")
-    turns = routed_turns(tables).select(*TURN_KEY, is_test, "text", "code", "full_name", "goals")
+    turns = routed_turns(tables).select(*TURN_KEY, is_test, "text", "code", "full_name", "goals", "date_of_birth")
     return materialize(dealt_out(turns, *TURN_KEY))
 
 

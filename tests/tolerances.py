@@ -5,6 +5,7 @@ Each function is named after a job and takes the input ``Data`` and the job's ro
 
 import json
 import math
+import re
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise, product
@@ -118,6 +119,23 @@ def learn_name_extraction(data, rows):
         return np.mean(hits)
 
 
+def birth_date_hits(data, rows):
+    """Whether each test chat's last labelled turn was read right, and the same for those with a worded date alone."""
+    turns_of = grouped(chats.routed(data), lambda turn: turn.conv_id)
+    scored = {row[0]: row for row in sorted(row for row in rows if row[2] and row[3] is not None)}.values()
+    worded = [row for row in scored if not any(row[3] in t.text for t in turns_of[row[0]] if t.turn <= row[1])]
+    return [[label == guess for *_, label, guess in some] for some in (scored, worded)]
+
+
+def learn_birth_date_extraction(data, rows):
+    labels = {(t.conv_id, t.turn): (t.date_of_birth or "") if t.code == "OK" else None for t in chats.routed(data)}
+    assert_same_rows([row[:4] for row in rows], [(*key, key[0] % 5 == 0, label) for key, label in labels.items()])
+    assert all(re.fullmatch(r"(\d{4}-\d\d-\d\d)?", row[4]) for row in rows)
+    hits, worded_hits = birth_date_hits(data, rows)
+    assert len(hits) < 100 or np.mean(hits) >= (0.95 if len(hits) < 1000 else 0.98)
+    assert len(worded_hits) < 30 or np.mean(worded_hits) >= 0.9
+
+
 def _assert_ranks_well(rows, least_area_by_size):
     assert all(0 <= row[3] <= 1 for row in rows)
     held_out = [row[2:] for row in rows if row[1] and row[2] is not None]
