@@ -1,24 +1,14 @@
 """The member table's own source: files or a database table, checked against the stored layout."""
 
-import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_TYPES, MEMBERS
-
-# For each type, a value that no member has and that lies beyond the statistics of any file.
-_MARKS = {
-    "string": "'\U0010ffff no such column'",
-    "date": "DATE '99999-01-01'",
-    "timestamp": "TIMESTAMP '99999-01-01 00:00:00Z'",
-}
+from rosterflow.schemas import MEMBER_COLUMNS, MEMBER_TYPES
+from rosterflow.sources.footers import distinct_layouts
 
 
 class SchemaMismatch(ValueError):
@@ -33,47 +23,21 @@ class MemberFiles:
     format: str = "parquet"
 
     def load(self, spark: SparkSession) -> DataFrame:
-        """The files under the schema of the first. Fails if another lacks a member column or has it in another type.
+        """The files under the schema of the first. Fails if any lacks a member column or has it in another type.
 
-        The executors read the footers, with Spark's own readers, so this works on any file system that Spark reaches.
+        Each file's own footer is checked. Other columns may differ freely, and folder names may supply columns.
         """
         rows = spark.read.load(self.path, format=self.format)
-        if len(rows.inputFiles()) > 1:
-            require_stored_layout(_in_lower_case(rows))
-            self._require_equal_types(spark)
-            self._require_all_columns(spark)
+        if len(files := rows.inputFiles()) > 1:
+            for file, own in distinct_layouts(spark, files, self.format, MEMBER_COLUMNS):
+                from_folders = {name.lower(): kind for name, kind in rows.dtypes if f"/{name}=" in file}
+                _require_types(dict(_in_lower_case(own).dtypes) | from_folders, f" in {file}")
         return rows
 
     def save(self, members: DataFrame) -> None:
         """Write the members to the path, which must not exist yet."""
         require_stored_layout(members).write.save(self.path, format=self.format)
 
-    def _require_equal_types(self, spark: SparkSession) -> None:
-        """Merging the schemas fails at the first two that clash, and prints them. Other columns may clash freely."""
-        try:
-            spark.read.load(self.path, format=self.format, mergeSchema=True)
-        except Py4JJavaError as error:
-            if not (printed := re.findall(r'"(STRUCT<.*>)"', str(error))):
-                raise
-            for schema in map(StructType.fromDDL, printed):
-                _require_types(MEMBER_TYPES | {each.name.lower(): each.dataType.simpleString() for each in schema})
-
-    def _require_all_columns(self, spark: SparkSession) -> None:
-        """Spark fills a column that a file lacks with the column's default, so search the files for telltale defaults.
-
-        A file that has the columns is skipped by the statistics in its footer. Timestamps are searched apart, because
-        Parquet's oldest encoding of them has no statistics.
-        """
-        marked = StructType.fromDDL(MEMBERS)
-        for column in marked:
-            column.metadata = dict.fromkeys(("EXISTS_DEFAULT", "CURRENT_DEFAULT"), _MARKS[MEMBER_TYPES[column.name]])
-        rows = spark.read.load(self.path, format=self.format, schema=marked)
-        for kinds in (("string", "date"), ("timestamp",)):
-            tests = {name: f"{name} = {_MARKS[kind]}" for name, kind in MEMBER_TYPES.items() if kind in kinds}
-            found = rows.where(" OR ".join(tests.values())).agg(*(F.bool_or(F.expr(test)) for test in tests.values()))
-            lacking = {name for name, is_lacking in zip(tests, found.first(), strict=True) if is_lacking}
-            _require_types({name: kind for name, kind in MEMBER_TYPES.items() if name not in lacking})
-
 
 @dataclass(frozen=True)
 class MemberDatabase:
@@ -119,11 +83,11 @@ def _in_lower_case(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
-def _require_types(found: Mapping[str, str]) -> None:
+def _require_types(found: Mapping[str, str], where: str = "") -> None:
     problems = [
         f"{name} is {found[name]} instead of {kind}" if name in found else f"{name} is missing"
         for name, kind in MEMBER_TYPES.items()
         if found.get(name) != kind
     ]
     if problems:
-        raise SchemaMismatch("Not a member table: column " + "; column ".join(problems))
+        raise SchemaMismatch("Not a member table: column " + "; column ".join(problems) + where)

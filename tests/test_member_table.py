@@ -11,6 +11,7 @@ from rosterflow.operators.frames import accepted
 from rosterflow.plans import members as jobs
 from rosterflow.plans.defaults import SNAPSHOT_DAY
 from rosterflow.plans.incremental import update_member_table
+from rosterflow.sources.footers import distinct_layouts
 from rosterflow.sources.members import MemberDatabase, MemberFiles, SchemaMismatch, scan_members
 from rosterflow.sources.tables import SAVES, Tables
 from tests.builders import ADA, ADA_ID, NOW, frame, member
@@ -89,6 +90,38 @@ def test_one_odd_file_among_many_is_found(spark, sample, tmp_path, file_format,
         assert not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_clash_in_another_column_hides_no_mistyped_member_column(spark, tmp_path, file_format):
+    folder, members = tmp_path / "all members 100%", frame(spark, "members", [member()]).coalesce(1)
+    files = MemberFiles(str(folder), file_format)
+    for extra in (1, "one", 1.5, True):
+        members.withColumn("extra", F.lit(extra)).write.save(files.path, file_format, mode="append")
+    assert len(rows_of(scan_members(spark, files))) == 4
+    listed = spark.read.load(files.path, file_format).inputFiles()
+    assert len(list(distinct_layouts(spark, listed, file_format, MEMBER_COLUMNS))) == 1
+
+    members.withColumn("email", F.col("email").cast("binary")).write.save(str(tmp_path / "odd"), file_format)
+    (folder / "part-last[1]").write_bytes(next((tmp_path / "odd").glob("part-*")).read_bytes())
+    with pytest.raises(SchemaMismatch, match="column email is binary instead of string in .*part-last"):
+        scan_members(spark, files)
+
+
+def test_a_column_may_come_from_the_names_of_folders(spark, tmp_path):
+    members = frame(spark, "members", [member(), member("bo@example.com", goals="EAT_WELL")])
+    members.write.parquet(str(tmp_path / "members"), partitionBy="status")
+    assert_same_rows(rows_of(scan_members(spark, MemberFiles(str(tmp_path / "members")))), rows_of(members))
+
+
+def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path):
+    members = frame(spark, "members", [member()]).coalesce(1)
+    members.write.parquet(str(tmp_path / "members" / "load=1"))
+    members.drop("goals").write.parquet(str(tmp_path / "members" / "load=2"))
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.roster.link./tables", tmp_path.as_uri())
+    with pytest.raises(SchemaMismatch, match="goals is missing in viewfs:.*load=2"):
+        scan_members(session, MemberFiles("viewfs://roster/tables/members"))
+
+
 def test_stored_goals_are_read_leniently_but_must_not_be_empty(spark):
     born = date(1990, 1, 1)
     stored = [member(goals=goals, date_of_birth=born) for goals in (" EAT_WELL, ,SLEEP_BETTER,", " ", ",")]
