@@ -3,8 +3,11 @@
 import json
 import math
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
-import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,8 @@ from rosterflow.domain import GOALS, REQUIRED_FIELDS
 from rosterflow.functions.documents import json_text, to_document
 from rosterflow.operators.conversations import conversation_contexts, is_user_turn, live_turns
 from rosterflow.operators.frames import computed_once
+from rosterflow.operators.pacing import Lane, Pace
 from rosterflow.operators.routing import FAILED, NO_REPLY, REPLY_FIELDS, REPLY_SCHEMA, validate_model_replies
-from rosterflow.operators.skew import dealt_out
 from rosterflow.schemas import TURN_KEY
 from rosterflow.sources.batches import BatchLog
 from rosterflow.sources.folders import discarding_intermediates, materialize
@@ -33,13 +36,19 @@ _CALLS = "conv_id bigint, turn bigint, ts timestamp, reply string, error string"
 
 
 def extract_intents_with_model(
-    turns: DataFrame, model: Model, store: str, calls_per_installment: int = CALLS_PER_INSTALLMENT
+    turns: DataFrame,
+    model: Model,
+    store: str,
+    calls_per_installment: int = CALLS_PER_INSTALLMENT,
+    pace: Pace = Pace(),
+    installments_at_once: int = 1,
 ) -> DataFrame:
     """The model's validated intent at each live turn. Answers are kept in the folder ``store``.
 
     Calls cost money and may not repeat themselves, so a turn that has an answer in the store is never sent again. The
-    open turns are sent in installments of about ``calls_per_installment`` that are stored one by one, so a crash loses
-    one of them at most. A call that raises is stored with its ``error`` and tried again by the next run.
+    open turns are sent at the given ``pace``, in installments of about ``calls_per_installment`` that are stored one by
+    one. With several ``installments_at_once``, a slow call holds up only part of the cluster. A crash loses that many
+    at most. A call whose last attempt raises is stored with its ``error`` and tried again by the next run.
     """
     spark, keys = turns.sparkSession, list(TURN_KEY)
     calls, live = BatchLog(spark, store, _CALLS), materialize(live_turns(turns.where(is_user_turn())).select(*keys))
@@ -50,9 +59,12 @@ def extract_intents_with_model(
         # Sorted, so that an installment reads only its own stretch of the table.
         contexts = materialize(conversation_contexts(turns, unanswered).select("*", installment).orderBy("installment"))
         first_batch = max(calls.batches(), default=-1) + 1
-        for part in range(installments):
-            due = dealt_out(contexts.where(F.col("installment") == part), *keys)
-            calls.append(first_batch + part, _ask(due, model).withColumn("ts", F.current_timestamp()))
+
+        def send(part: int, sender: int) -> None:
+            answers = _ask(contexts.where(F.col("installment") == part), model, pace, sender, installments_at_once)
+            calls.append(first_batch + part, answers.withColumn("ts", F.current_timestamp()))
+
+        _side_by_side(send, installments, installments_at_once)
 
     last_call = F.max_by(F.struct("reply", "error"), "batch").alias("call")
     stored = calls.load(calls.batches().values()).join(live, keys, "left_semi")
@@ -83,16 +95,39 @@ def read_model_requests(lines: DataFrame) -> DataFrame:
     return fields.withColumn("contents", json_text("contents"))
 
 
-def _ask(contexts: DataFrame, model: Model) -> DataFrame:
-    def call(history) -> tuple[str | None, str | None]:
+def _side_by_side(send: Callable[[int, int], None], parts: int, senders: int) -> None:
+    """Deal the parts out to so many threads. After a failure or an interrupt, none of them begins another."""
+    stopped = Event()
+
+    def send_all(sender: int) -> None:
+        try:
+            for part in range(sender, parts, senders):
+                if not stopped.is_set():
+                    send(part, sender)
+        except BaseException:
+            stopped.set()
+            raise
+
+    with ThreadPoolExecutor(senders) as threads:
         try:
-            return model(INSTRUCTIONS, list(history), REPLY_SCHEMA), None
-        except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
+            list(threads.map(send_all, range(senders)))
+        finally:
+            stopped.set()
+
+
+def _ask(contexts: DataFrame, model: Model, pace: Pace, sender: int, senders: int) -> DataFrame:
+    """The senders share the cluster's cores, and each of their tasks has a lane of the pace to itself."""
+    tasks = math.ceil(contexts.sparkSession.sparkContext.defaultParallelism / senders)
+
+    def call(history: list[dict]) -> str | None:
+        return model(INSTRUCTIONS, history, REPLY_SCHEMA)
 
-    def call_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            answers = pd.DataFrame(map(call, frame["history"]), columns=["reply", "error"], index=frame.index)
-            yield frame[["conv_id", "turn"]].join(answers)
+    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lane = Lane(pace, sender * tasks + TaskContext.get().partitionId(), lanes=senders * tasks)
+        for batch in filter(len, batches):
+            outcomes = zip(*lane.call_all(call, batch["history"].to_pylist()), strict=True)
+            replies, errors = (pa.array(texts, pa.string()) for texts in outcomes)
+            yield batch.select(TURN_KEY).append_column("reply", replies).append_column("error", errors)
 
-    return contexts.mapInPandas(call_all, "conv_id bigint, turn bigint, reply string, error string")
+    dealt = contexts.repartition(tasks, *TURN_KEY)
+    return dealt.mapInArrow(call_all, "conv_id bigint, turn bigint, reply string, error string")

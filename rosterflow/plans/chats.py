@@ -7,6 +7,7 @@ from rosterflow.analytics import chats as reports
 from rosterflow.domain import ID_PREFIX
 from rosterflow.functions.profile import goal_text
 from rosterflow.operators import conversations, extraction, lifecycle, model_calls, routing
+from rosterflow.operators.pacing import Pace
 from rosterflow.schemas import TURN_KEY
 from rosterflow.sources.folders import materialize
 from rosterflow.sources.output import Output
@@ -36,10 +37,22 @@ def extract_intents_with_model(
     model: model_calls.Model,
     output_dir: str | None = None,
     calls_per_installment: int = model_calls.CALLS_PER_INSTALLMENT,
+    installments_at_once: int = 1,
+    calls_per_task: int = Pace.calls_per_task,
+    calls_per_second: float = Pace.calls_per_second,
+    attempts: int = Pace.attempts,
+    backoff_seconds: float = Pace.backoff_seconds,
 ) -> DataFrame:
-    """What the given model reads out of each chat by each live turn. Keeps ``model_calls`` and never repeats one."""
+    """What the given model reads out of each chat by each live turn. Keeps ``model_calls`` and never repeats one.
+
+    Each task has ``calls_per_task`` under way at once, all tasks together start at most ``calls_per_second``, and a
+    call that fails gets so many ``attempts`` with growing pauses.
+    """
+    pace = Pace(calls_per_task, calls_per_second, attempts, backoff_seconds)
     turns, store = Tables(spark, data_dir).read(TURNS), Output(spark, output_dir).path("model_calls")
-    return model_calls.extract_intents_with_model(turns, model, store, calls_per_installment)
+    return model_calls.extract_intents_with_model(
+        turns, model, store, calls_per_installment, pace, installments_at_once
+    )
 
 
 def export_model_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
