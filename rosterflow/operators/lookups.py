@@ -10,32 +10,48 @@ from rosterflow.functions.checks import is_ok
 from rosterflow.operators.cleaning import clean_emails, clean_member_ids
 from rosterflow.operators.codec import decode_members
 from rosterflow.operators.frames import is_among, with_code
-from rosterflow.operators.skew import lookup
+from rosterflow.operators.skew import lookup, lookup_in_buckets
 
 
-def lookup_by_id(keys: DataFrame, members: DataFrame, as_of: date, row_id: str = "seq") -> DataFrame:
-    """Add to each row the view of the member that its ``member_id`` names, or a ``code`` that says why not."""
-    stored = members.withColumn("member_id", F.col("id"))
-    found = _with_views(lookup(clean_member_ids(keys), stored, ["member_id"], spread_by=[row_id]), as_of)
+def lookup_by_id(
+    keys: DataFrame, members: DataFrame, as_of: date, row_id: str = "seq", bucketed: bool = False
+) -> DataFrame:
+    """Add to each row the view of the member that its ``member_id`` names, or a ``code`` that says why not.
+
+    Members that are ``bucketed`` by id are not shuffled.
+    """
+    asked, stored = clean_member_ids(keys), members.withColumn("member_id", F.col("id"))
+    found = _with_views(_joined(asked, stored, "member_id", row_id, bucketed), as_of)
     checks = {codes.MEMBER_NOT_FOUND: F.isnull("id"), codes.ROW_CORRUPT: ~F.col("is_sound")}
     return with_code(found, checks).drop("id", "is_sound")
 
 
-def lookup_by_email(keys: DataFrame, members: DataFrame, as_of: date, row_id: str = "check_id") -> DataFrame:
+def lookup_by_email(
+    keys: DataFrame, members: DataFrame, as_of: date, row_id: str = "check_id", bucketed: bool = False
+) -> DataFrame:
     """Clean each row's ``email`` and tell whether it ``is_taken``, adding the holder's ``member_id`` and view.
 
     Stored emails are matched as they are, like the service does, so one stored with capitals is never found.
-    Should a damaged table hold an email twice, the lowest id answers.
+    Members that are ``bucketed`` by email must be ``email_holders`` already, and are not shuffled.
     """
     cleaned = clean_emails(keys).withColumnRenamed("email", "typed")
     asked = cleaned.withColumn("address", F.when(is_ok(), F.col("typed")))
-    named = members.where(is_among("email", asked.select("address")))
-    holders = named.groupBy(F.col("email").alias("address")).agg(F.min_by(F.struct("*"), "id").alias("member"))
-    found = _with_views(lookup(asked, holders.select("address", "member.*"), ["address"], spread_by=[row_id]), as_of)
+    holders = members if bucketed else email_holders(members.where(is_among("email", asked.select("address"))))
+    stored = holders.withColumn("address", F.col("email"))
+    found = _with_views(_joined(asked, stored, "address", row_id, bucketed), as_of)
     answers = found.drop("address", "email", "is_sound").withColumnsRenamed({"typed": "email", "id": "member_id"})
     return answers.withColumn("is_taken", F.when(is_ok(), F.isnotnull("member_id")))
 
 
+def email_holders(members: DataFrame) -> DataFrame:
+    """One member per email. Should a damaged table hold an email twice, the lowest id answers."""
+    return members.groupBy("email").agg(F.min_by(F.struct("*"), "id").alias("member")).select("member.*")
+
+
+def _joined(asked: DataFrame, stored: DataFrame, key: str, row_id: str, bucketed: bool) -> DataFrame:
+    return lookup_in_buckets(asked, stored, key) if bucketed else lookup(asked, stored, [key], spread_by=[row_id])
+
+
 def _with_views(found: DataFrame, as_of: date) -> DataFrame:
     """Decode the stored rows that keys have found, rather than the whole table. Goals become text."""
     decoded = decode_members(found.withColumnRenamed("code", "key_code"), as_of)

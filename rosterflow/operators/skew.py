@@ -69,6 +69,20 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_in_buckets(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join rows to a table that has one row per key and is bucketed by it. Only the rows are shuffled.
+
+    A bucket cannot be salted. So the rows of hot keys, null included, stay where they are, and the table's few rows
+    for those keys are read from their own buckets and broadcast.
+    """
+    if not (hottest := hot_hashes(rows, F.col(key))):
+        return rows.join(table, key, "left")
+    is_named = F.col(key).isin([value for value in hottest if value is not None])
+    is_hot = F.isnull(key) | is_named
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_named)), key, "left")
+    return rows.where(~is_hot).join(table, key, "left").unionByName(in_place)
+
+
 def hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """The hashes of the hot keys, judged by a sample. Of very many, the ``hot_key_parts`` hottest are enough."""
     limit, at_most = hot_key_rows(rows.sparkSession), hot_key_parts(rows.sparkSession)

@@ -14,8 +14,10 @@ _AT_START = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Streams remember their keys for good, so their state has to be able to outgrow the heap.
 _UNLESS_SET = {
+    # A join trusts the order within the buckets of a sorted table instead of sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Streams remember their keys for good, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
