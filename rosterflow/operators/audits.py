@@ -1,6 +1,6 @@
 """Finding member rows that break the database's constraints or the domain's invariants. Files enforce neither."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.domain import MAX_LENGTHS, ONBOARDED, REGISTERED
@@ -17,10 +17,18 @@ NOT_NULL_COLUMNS = ("id", "email", "full_name", "status", "registered_at")
 
 def row_constraints() -> Checks:
     """The database constraints that a row can break on its own: nulls and lengths."""
-    return {
-        **{f"{name.upper()}_NULL": F.isnull(name) for name in NOT_NULL_COLUMNS},
-        **{f"{name.upper()}_TOO_LONG": F.length(name) > limit for name, limit in MAX_LENGTHS.items()},
-    }
+    return {**{f"{name.upper()}_NULL": F.isnull(name) for name in NOT_NULL_COLUMNS}, **length_constraints()}
+
+
+def length_constraints() -> Checks:
+    """The limits on the length of a column, in code points."""
+    return {f"{name.upper()}_TOO_LONG": F.length(name) > limit for name, limit in MAX_LENGTHS.items()}
+
+
+def has_repeated_keys(stored: DataFrame) -> bool:
+    """Whether any two rows share an id or an email."""
+    keys = stored.select(F.explode(_unique_keys())).dropna()
+    return not keys.groupBy(keys.columns).count().where("count > 1").isEmpty()
 
 
 def audit_members(stored: DataFrame) -> DataFrame:
@@ -48,11 +56,14 @@ def audit_lifecycle(stored: DataFrame) -> DataFrame:
     return compared.select("id", F.explode(all_that_apply(violations)).alias("violation"))
 
 
+def _unique_keys() -> Column:
+    return F.create_map(F.lit("ID_REPEATED"), F.lower("id"), F.lit("EMAIL_REPEATED"), "email")
+
+
 def _repeated_keys(stored: DataFrame) -> DataFrame:
     """The rows that share their id, ignoring case, or their email. Copies travel as one row with a count."""
     counted = stored.groupBy("id", "email").agg(F.count("*").alias("copies"))
-    keys = F.create_map(F.lit("ID_REPEATED"), F.lower("id"), F.lit("EMAIL_REPEATED"), "email")
-    keyed = counted.select("*", F.explode(keys).alias("violation", "key")).where(F.isnotnull("key"))
+    keyed = counted.select("*", F.explode(_unique_keys()).alias("violation", "key")).where(F.isnotnull("key"))
     repeated = keyed.groupBy("violation", "key").agg(F.sum("copies").alias("holders")).where("holders > 1")
     offenders = lookup(keyed, repeated, ["violation", "key"], spread_by=["id", "email"], how="inner")
     return repeat_rows(offenders.select("id", "email", "violation", "copies"), times="copies")

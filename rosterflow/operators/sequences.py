@@ -71,8 +71,13 @@ def following(value: Column) -> Fold:
     return replace(preceding(value), backwards=True)
 
 
+def least_ahead(value: Column) -> Fold:
+    """The least value after this row."""
+    return Fold(value, lambda name, window: F.min(name).over(window), includes_own_row=False, backwards=True)
+
+
 def running(rows: DataFrame, key: str, order: str, folds: Mapping[str, Fold], hot: bool | None = None) -> DataFrame:
-    """Set one column per fold, computed over the rows of each key by ``order``, a whole number unique in its key.
+    """Set one column per fold, computed over the rows of each key by ``order``, a number unique in its key.
 
     Unless told whether any key may be ``hot``, it looks at the key and order columns at once to find out.
     """

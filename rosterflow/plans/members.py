@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.domain import FETCH
-from rosterflow.operators import audits, codec, dumps, events, lookups, saves
+from rosterflow.operators import audits, codec, commits, dumps, events, lookups, saves
 from rosterflow.operators.frames import accepted, refused
 from rosterflow.plans.defaults import SNAPSHOT_DAY
 from rosterflow.schemas import EVENT_COLUMNS, MEMBER_COLUMNS
 from rosterflow.sources import members as member_sources
+from rosterflow.sources.catalog import MemberIndex
 from rosterflow.sources.folders import materialize
 from rosterflow.sources.output import Output
+from rosterflow.sources.publishing import ConstraintViolation, publish_members
 from rosterflow.sources.tables import LOG_LINES, SAVES, Tables
 
+_FETCHED = ("seq", "member_id", "code", *MEMBER_COLUMNS[1:])
+_CHECKED = ("check_id", "email", "code", "is_taken", "member_id", "full_name", "status", "goals")
+
 
 def scan_members(
     spark: SparkSession, data_dir: str | None = None, jdbc_url: str | None = None, table: str = "member"
@@ -59,21 +64,60 @@ def member_summaries(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_
 def fetch_members(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """The answer to each fetch call from the member table as it stands: the member's view, or why there is none."""
     tables = Tables(spark, data_dir)
-    answers = lookups.lookup_by_id(tables.requests(FETCH), tables.members(), as_of)
-    return answers.select("seq", "member_id", "code", *MEMBER_COLUMNS[1:])
+    return lookups.lookup_by_id(tables.requests(FETCH), tables.members(), as_of).select(*_FETCHED)
 
 
 def lookup_by_email(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """For each address to be checked, whether it is taken and by whom."""
     tables = Tables(spark, data_dir)
-    answers = lookups.lookup_by_email(tables.email_checks(), tables.members(), as_of)
-    return answers.select("check_id", "email", "code", "is_taken", "member_id", "full_name", "status", "goals")
+    return lookups.lookup_by_email(tables.email_checks(), tables.members(), as_of).select(*_CHECKED)
 
 
-def upsert_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The member table after the latest save of each id has replaced its row. Writes ``members``."""
+def fetch_members_indexed(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Like ``fetch_members``, from a copy bucketed by id that the first run writes and later ones join in place."""
     tables = Tables(spark, data_dir)
-    return Output(spark, output_dir).write("members", saves.upsert_members(tables.members(), _flat_saves(tables)))
+    members = MemberIndex(Output(spark, index_dir), tables.members).by_id()
+    return lookups.lookup_by_id(tables.requests(FETCH), members, as_of, bucketed=True).select(*_FETCHED)
+
+
+def lookup_by_email_indexed(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Like ``lookup_by_email``, from a copy bucketed by email that is kept in the same way."""
+    tables = Tables(spark, data_dir)
+    holders = MemberIndex(Output(spark, index_dir), tables.members).by_email()
+    return lookups.lookup_by_email(tables.email_checks(), holders, as_of, bucketed=True).select(*_CHECKED)
+
+
+def upsert_members(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, enforce_constraints: bool = False
+) -> DataFrame:
+    """The member table after the latest save of each id has replaced its row. Writes ``members``.
+
+    With ``enforce_constraints``, a table that the database would not accept is not published, and the job fails.
+    """
+    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    merged = saves.upsert_members(tables.members(), _flat_saves(tables))
+    return publish_members(output, "members", merged) if enforce_constraints else output.write("members", merged)
+
+
+def commit_member_saves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, all_or_nothing: bool = False
+) -> DataFrame:
+    """Whether the database's constraints accept each save. Writes ``verdicts``, a ``quarantine`` and then ``members``.
+
+    With ``all_or_nothing``, one refused save fails the job before ``members`` is written.
+    """
+    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    members = tables.members()
+    judged = output.finish("verdicts", lambda: commits.judge_saves(members, _flat_saves(tables)))
+    quarantine = output.finish("quarantine", lambda: refused(judged))
+    if all_or_nothing and not quarantine.isEmpty():
+        raise ConstraintViolation(quarantine.select("seq", "sent_id", "code"), output.path("quarantine"))
+    output.finish("members", lambda: commits.committed_members(members, judged))
+    return judged.select("seq", "id", "code", "merge_action", "held_by")
 
 
 def member_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

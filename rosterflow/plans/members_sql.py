@@ -67,6 +67,10 @@ FROM ({sql.CLEAN_EMAILS}) asked
 LEFT JOIN (SELECT email, 'OK' AS code, min(id) AS member_id FROM members GROUP BY email) USING (email, code)
 LEFT JOIN ({_FLAT_VIEWS}) view ON view.id = member_id"""
 
+FETCH_MEMBERS_INDEXED = FETCH_MEMBERS
+
+LOOKUP_BY_EMAIL_INDEXED = LOOKUP_BY_EMAIL
+
 _SAVES = f"""
 SELECT DISTINCT seq, ts, id, email, full_name, status, {sql.joined("profile.goals")} AS goals,
        profile.date_of_birth AS date_of_birth, registered_at, onboarded_at
@@ -84,6 +88,34 @@ SELECT {STORED_COLUMNS}, seq AS last_seq,
             ELSE 'inserted' END AS merge_action
 FROM ({_STATES}) QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST) = 1"""
 
+COMMIT_MEMBER_SAVES = f"""
+WITH RECURSIVE checked AS (
+    SELECT seq, {sql.canonical("id")} AS member_id, email,
+           CASE WHEN member_id IS NULL THEN 'ID_INVALID' WHEN length(email) > 320 THEN 'EMAIL_TOO_LONG'
+                WHEN length(full_name) > 120 THEN 'FULL_NAME_TOO_LONG' WHEN length(status) > 20 THEN 'STATUS_TOO_LONG'
+                WHEN length(goals) > 255 THEN 'GOALS_TOO_LONG' END AS fault
+    FROM ({_SAVES})
+), claims AS MATERIALIZED (SELECT row_number() OVER (ORDER BY seq) AS step, * FROM checked WHERE fault IS NULL
+), replay(step, seq, held_by, holders) AS (
+    SELECT 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, list(struct_pack(id, email))
+    FROM members WHERE email IN (SELECT email FROM claims)
+    UNION ALL
+    SELECT step, seq, rival,
+           if(rival IS NOT NULL, holders,
+              list_append([h FOR h IN holders IF h.id <> member_id], struct_pack(id := member_id, email)))
+    FROM (SELECT claims.*, holders,
+                 list_min([h.id FOR h IN holders IF h.email = claims.email AND h.id <> member_id]) AS rival
+          FROM replay JOIN claims ON claims.step = replay.step + 1)
+), coded AS (
+    SELECT seq, member_id AS id, coalesce(fault, if(held_by IS NULL, 'OK', 'EMAIL_TAKEN')) AS code, held_by
+    FROM checked LEFT JOIN replay USING (seq)
+)
+SELECT seq, id, code,
+       CASE WHEN code <> 'OK' THEN NULL WHEN id IN (SELECT id FROM members) THEN 'replaced'
+            WHEN seq > min(seq) OVER (PARTITION BY id, code) THEN 'replaced' ELSE 'inserted' END AS merge_action,
+       held_by
+FROM coded"""
+
 MEMBER_HISTORY = f"""
 SELECT {STORED_COLUMNS}, row_number() OVER versions AS version_no, seq AS from_seq, lead(seq) OVER versions AS to_seq,
        ts AS saved_at, to_seq IS NULL AS is_current

@@ -74,6 +74,9 @@ def lookup_by_email(data):
         yield check.check_id, email, code, taken, holder, *_flat(sound.get(holder)).pick("full_name", "status", "goals")
 
 
+fetch_members_indexed, lookup_by_email_indexed = fetch_members, lookup_by_email
+
+
 def _flat(view):
     return view.but(goals=",".join(view.goals)) if view else Row()
 
@@ -99,6 +102,28 @@ def upsert_members(data):
         yield *states[-1].pick(*MEMBER_COLUMNS, "seq"), action
 
 
+def commit_one_by_one(data):
+    """The verdict on each save, and the member table after the last."""
+    table, verdicts = {member.id: member for member in data.members}, []
+    limits = {"email": 320, "full_name": 120, "status": 20, "goals": 255}
+    for save in flat_saves(data):
+        member_id, code = rules.check_id(save.id)
+        faults = [f"{name.upper()}_TOO_LONG" for name, most in limits.items() if len(getattr(save, name) or "") > most]
+        holders = [other.id for other in table.values() if other.email == save.email and other.id != member_id]
+        if code != "OK" or faults:
+            verdicts.append((save.seq, member_id, faults[0] if code == "OK" else code, None, None))
+        elif holders:
+            verdicts.append((save.seq, member_id, "EMAIL_TAKEN", None, min(holders)))
+        else:
+            verdicts.append((save.seq, member_id, "OK", "replaced" if member_id in table else "inserted", None))
+            table[member_id] = save.but(id=member_id)
+    return verdicts, [member.pick(*MEMBER_COLUMNS) for member in table.values()]
+
+
+def commit_member_saves(data):
+    return commit_one_by_one(data)[0]
+
+
 def member_history(data):
     for states in _states(data):
         values = [state.pick(*MEMBER_COLUMNS) for state in states]
