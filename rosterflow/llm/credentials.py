@@ -1,23 +1,24 @@
 """Finding secrets in texts: by three base patterns, and by formats that are learned from labelled credentials.
 
 What the base patterns find in the corpus is labelled by its kind, and so teaches the formats that this corpus has.
-Every long token of every text is then scored by how much likelier a learned automaton makes it than ordinary text or
+Every token of every text is then scored by how much likelier a learned automaton makes it than ordinary text or
 plain noise does. That finds the same formats where no keyword gives them away.
 """
 
-import math
 import random
 import re
 import string
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import text_or_empty
 from rosterflow.llm.grammars import FormatAutomaton
 from rosterflow.llm.tasks import flat_map_rows, map_rows
+from rosterflow.llm.token_search import TokenSearch
 
 # Per kind, a pattern whose group ``secret`` is the credential. A finding spans the whole match.
 BASE_PATTERNS = {
@@ -31,7 +32,6 @@ BASE_PATTERNS = {
 _SHORTEST_SECRET = 6
 _FEWEST_EXAMPLES = 10
 _FINDING = "struct<kind: string, start: int, end: int, bits: double>"
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}+=*")
 
 # The documented shapes of well-known tokens. In braces stand an alphabet and a length.
 _SLOT = re.compile(r"{(\w+) (\d+)}")
@@ -54,20 +54,16 @@ PUBLISHED_FORMATS = {
     "stripe": ("sk_live_{base62 24}", "sk_test_{base62 24}"),
 }
 
-# The rivals of a format, in bits per character: noise over all the characters of a candidate, and words or numbers.
-_NOISE_BITS = math.log2(68)
-_LETTER_BITS, _DIGIT_BITS, _RUN_BITS = 4.2, math.log2(10), 4.0
-_RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+|.")
-
 
 def learn_formats(
-    docs: DataFrame, credentials: DataFrame | None = None, max_examples: int = 500, max_length: int = 512
+    docs: DataFrame, credentials: DataFrame | None = None, max_examples: int = 500, max_characters: int = 250_000
 ) -> dict[str, FormatAutomaton]:
     """An automaton per kind of credential, for the base kinds, the published formats and the caller's own.
 
-    ``credentials`` has a ``kind`` and a ``value``. Each kind is learned from at most ``max_examples`` values of
-    up to ``max_length`` characters, chosen by hash; null kinds and values are left out. A kind with only a few examples
-    would generalise to anything, and gets no automaton.
+    ``credentials`` has a ``kind`` and a ``value``; null kinds and null or empty values are left out. Each kind is
+    learned from at most ``max_examples`` values of any length, chosen by hash. Where those exceed ``max_characters``
+    together, the longest are done without, down to ten. A kind with fewer would generalise to anything, so it gets a
+    warning instead of an automaton.
     """
 
     def labelled(text: str) -> list[tuple[str, str]]:
@@ -75,14 +71,19 @@ def learn_formats(
 
     values = flat_map_rows(docs.select(F.make_valid_utf8(text_or_empty())), labelled, "kind string, value string")
     if credentials is not None:
-        values = values.union(credentials.select("kind", "value").dropna())
+        values = values.union(credentials.select("kind", "value").dropna().where("value != ''"))
     # One example per hash slot bounds the sample without bringing a kind's values together in one task.
     lot = F.xxhash64("value")
-    slots = values.where(F.length("value").between(1, max_length)).groupBy("kind", F.pmod(lot, max_examples))
+    slots = values.groupBy("kind", F.pmod(lot, max_examples)).agg(F.min_by("value", lot).alias("value"))
+    shortest_first = Window.partitionBy("kind").orderBy(F.length("value"), "value")
+    is_needed = F.row_number().over(shortest_first) <= _FEWEST_EXAMPLES
+    fitting = slots.withColumn("fits", is_needed | (F.sum(F.length("value")).over(shortest_first) <= max_characters))
     examples = defaultdict(list, published_examples(max_examples))
-    for kind, _, value in slots.agg(F.min_by("value", lot)).collect():
+    for kind, value in fitting.where("fits").select("kind", "value").collect():
         examples[kind].append(value)
-    return {kind: FormatAutomaton(values) for kind, values in examples.items() if len(values) >= _FEWEST_EXAMPLES}
+    if too_rare := sorted(kind for kind, values in examples.items() if len(values) < _FEWEST_EXAMPLES):
+        warnings.warn(f"Too few examples to learn the format of: {', '.join(too_rare)}", stacklevel=2)
+    return {kind: FormatAutomaton(values) for kind, values in examples.items() if kind not in too_rare}
 
 
 def published_examples(per_kind: int, seed: int = 0) -> dict[str, list[str]]:
@@ -100,23 +101,22 @@ def published_examples(per_kind: int, seed: int = 0) -> dict[str, list[str]]:
 def scan_secrets(docs: DataFrame, formats: Mapping[str, FormatAutomaton], least_bits: float = 8.0) -> DataFrame:
     """Each row's ``doc_id`` and ``findings``: ``kind``, ``start``, ``end`` (exclusive, in code points) and ``bits``.
 
-    Base findings always stay, and have no ``bits``. Any other candidate is added under the kind whose automaton beats
-    the rivals by most, if that is ``least_bits`` or more. Findings are ordered by start, then as the base kinds are.
+    Base findings always stay, and have no ``bits``. Any other token is added under the kind whose automaton beats the
+    rivals by most, if that is ``least_bits`` or more. Findings are ordered by start, then as the base kinds are.
 
     A null or empty text has no findings, and a long one is read whole. Repeated rows and rows without an id each keep
     their row. An empty table gives no rows. Other columns are ignored. Nothing is shuffled.
     """
+    search = TokenSearch(formats, least_bits)
 
     def findings(doc_id: int | None, text: str) -> tuple:
-        found, known = [], set()
+        found, is_known = [], bytearray(len(text))
         for kind, match in _base_matches(text):
             found.append((kind, *match.span(), None))
-            known.add((match.start("secret"), match["secret"].rstrip(".")))
-        for match in _CANDIDATE.finditer(text):
-            start, value = match.start(), match[0].rstrip(".")
-            bits, kind = max(((f.log_likelihood(value), kind) for kind, f in formats.items()), default=(-math.inf, ""))
-            if bits > -math.inf and (start, value) not in known and (bits := bits + _rival_bits(value)) >= least_bits:
-                found.append((f"like_{kind}", start, start + len(value), bits))
+            is_known[slice(*match.span("secret"))] = b"\1" * len(match["secret"])
+        for kind, start, end, bits in search.tokens(text):
+            if not all(is_known[start:end]):
+                found.append((f"like_{kind}", start, end, bits))
         return doc_id, sorted(found, key=lambda finding: finding[1])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()))
@@ -126,10 +126,3 @@ def scan_secrets(docs: DataFrame, formats: Mapping[str, FormatAutomaton], least_
 def _base_matches(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, pattern in BASE_PATTERNS.items():
         yield from ((kind, match) for match in pattern.finditer(text) if len(match["secret"]) >= _SHORTEST_SECRET)
-
-
-def _rival_bits(value: str) -> float:
-    """The bits that it takes to spell the value without knowing any format."""
-    runs = _RUN.findall(value)
-    as_words = sum(_RUN_BITS + len(run) * (_DIGIT_BITS if run.isdigit() else _LETTER_BITS) for run in runs)
-    return min(as_words, len(value) * _NOISE_BITS)

@@ -1,9 +1,10 @@
 """Probabilistic automata for the formats of credentials, inferred by ALERGIA (Carrasco and Oncina, ICGI 1994)."""
 
 import math
+import re
 import string
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 # A symbol is the set of characters that it stands for: one of these classes, a single character, or none for the end.
 _CLASSES = string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:]
@@ -43,15 +44,43 @@ class FormatAutomaton:
 
     def log_likelihood(self, value: str) -> float:
         """The log2 of the value's probability: minus infinity if it does not fit, or is shorter than any example."""
-        if len(value) < self.shortest:
-            return -math.inf
-        state, total = 0, 0.0
-        for character in (*value, _END):
+        step = self.read(value)
+        return step[1] + self.ending(step[0], len(value)) if step else -math.inf
+
+    def read(self, characters: str, state: int = 0) -> tuple[int, float] | None:
+        """The state that the characters lead to and the log2 of their probability, unless they do not fit."""
+        total = 0.0
+        for character in characters:
             moves = self.moves[state]
             if not (move := moves.get(character) or moves.get(_CLASS_OF.get(character))):
-                return -math.inf
+                return None
             state, total = move[0], total + move[1]
-        return total
+        return state, total
+
+    def ending(self, state: int, length: int) -> float:
+        """The log2 of the probability that a value ends in this state, after so many characters."""
+        return self.moves[state][_END][1] if length >= self.shortest and _END in self.moves[state] else -math.inf
+
+    def characters(self) -> set[str]:
+        """All that a value may consist of."""
+        return {character for moves in self.moves for symbol in moves for character in symbol}
+
+    def opening(self, at_most: int) -> str:
+        """A pattern that the first characters of every value match."""
+        states, pattern = {0}, ""
+        for _ in range(min(self.shortest, at_most)):
+            moves = [(symbol, move[0]) for state in states for symbol, move in self.moves[state].items() if symbol]
+            pattern += f"[{re.escape(''.join(sorted({c for symbol, _ in moves for c in symbol})))}]"
+            states = {target for _, target in moves}
+        return pattern
+
+    def likeliest(self, alphabets: Iterable[str]) -> Iterator[float]:
+        """For each length, the highest log likelihood of a value that takes each character from its own alphabet."""
+        best = {0: 0.0}
+        for length, alphabet in enumerate(alphabets, 1):
+            steps = ((self.read(character, state), total) for state, total in best.items() for character in alphabet)
+            best = dict(sorted((step[0], total + step[1]) for step, total in steps if step))
+            yield max((total + self.ending(state, length) for state, total in best.items()), default=-math.inf)
 
 
 def _bits(state: _State, symbol: str) -> float:
