@@ -4,8 +4,11 @@ import hashlib
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import batched
 
 _ROUNDS = 10
+# Half a block stays within the 512 bits of a round's hash, even over the largest alphabets.
+_SYMBOLS_PER_BLOCK = 48
 
 
 @dataclass(frozen=True)
@@ -35,12 +38,18 @@ class Feistel:
                 return value
 
     def symbols(self, symbols: Sequence, alphabets: Sequence[Sequence], tweak: str) -> list:
-        """The image of a sequence among all those that take each symbol from the alphabet of its place."""
-        value = 0
-        for symbol, alphabet in zip(symbols, alphabets, strict=True):
-            value = value * len(alphabet) + alphabet.index(symbol)
-        value, image = self.number(value, math.prod(map(len, alphabets)), tweak), []
-        for alphabet in reversed(alphabets):
-            value, place = divmod(value, len(alphabet))
-            image.append(alphabet[place])
-        return image[::-1]
+        """The image of a sequence among all those that take each symbol from the alphabet of its place.
+
+        A long sequence is permuted in blocks, each under a tweak that holds the image of the block before.
+        """
+        image, chained = [], tweak
+        for block in batched(zip(symbols, alphabets, strict=True), _SYMBOLS_PER_BLOCK):
+            value, size = 0, 1
+            for symbol, alphabet in block:
+                value, size = value * len(alphabet) + alphabet.index(symbol), size * len(alphabet)
+            permuted = self.number(value, size, chained)
+            chained = f"{tweak} after {value if self.backwards else permuted}"
+            for _, alphabet in block:
+                place, permuted = divmod(permuted, size := size // len(alphabet))
+                image.append(alphabet[place])
+        return image

@@ -3,21 +3,27 @@
 Each function takes a value as written and gives its pseudonym, written the same way, or None if it is not valid.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterable
 from datetime import date
+from itertools import pairwise
 from typing import NamedTuple
 
 from rosterflow.llm.feistel import Feistel
 
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
-_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_MONTH_NUMBERS = {name[:3].lower(): number for number, name in enumerate(_MONTHS, 1)}
+_MONTH = rf"(?ai:{'|'.join(_MONTHS)}|(?:sept|{'|'.join(_MONTH_NUMBERS)})\.?)"
+_DATE_FIELD = re.compile(r"([0-9]+)(st|nd|rd|th)?|[A-Za-z]{3,}")
+_DAY_SUFFIXES = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+# A date stays between the same two of these years.
+_ERAS = [range(*days) for days in pairwise(date(year, 1, 1).toordinal() for year in (1000, 1700, 1900, 2100))]
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_HEXTETS_BY_DIGITS = [range(*ends) for ends in pairwise((0, 1, 0x10, 0x100, 0x1000, 0x10000))]
+_SIGNIFICANT = re.compile("[1-9a-fA-F][0-9a-fA-F]*")
 _NATIONAL_DIGITS = 10
-_MAIL_ALPHABETS = string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
-_MAIL_SYMBOL = re.compile("[0-9a-zA-Zà-öø-þÀ-ÖØ-Þ]")
 
 
 def _digits(written: str) -> str:
@@ -89,44 +95,53 @@ def _ip_address(written: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.symbols(octets, alphabets, "ip")))
 
 
-def _email(written: str, cipher: Feistel) -> str:
-    """The mailbox and each label of the domain but the last. Letters keep their alphabet and their case."""
+def _ipv6_address(written: str, cipher: Feistel) -> str | None:
+    """The first group, which tells the kind of address, stays. The others keep their number of significant digits, so
+    zeros stay zeros, and an address has one pseudonym however it is shortened.
+    """
+    try:
+        ipaddress.IPv6Address(written)
+    except ValueError:
+        return None
+    first, rest = written.split(":", 1)
+    groups = [int(group, 16) for group in _SIGNIFICANT.findall(rest)]
+    image = iter(cipher.symbols(groups, [_range_with(group, _HEXTETS_BY_DIGITS) for group in groups], "ipv6"))
+    permuted = _SIGNIFICANT.sub(lambda _: format(next(image), "X" if written.isupper() else "x"), rest)
+    return f"{first}:{permuted}" if groups else None
 
-    def permuted(part: str, tweak: str) -> str:
-        symbols = [symbol.lower() for symbol in _MAIL_SYMBOL.findall(part)]
-        alphabets = [next(each for each in _MAIL_ALPHABETS if symbol in each) for symbol in symbols]
-        image = iter(cipher.symbols(symbols, alphabets, tweak))
-        return _MAIL_SYMBOL.sub(lambda old: next(image).upper() if old[0].isupper() else next(image), part)
 
-    mailbox, domain = written.split("@")
-    *labels, top = domain.split(".")
-    return f"{permuted(mailbox, 'mailbox')}@{'.'.join(permuted(label, 'domain') for label in labels)}.{top}"
+def _range_with(value: int, ranges: Iterable[range]) -> range:
+    return next(each for each in ranges if value in each)
 
 
 def _dated(order: str) -> Callable[[str, Feistel], str | None]:
     """For dates whose year, month and day come in the given order. A day has one pseudonym however it is written."""
 
     def pseudonym(written: str, cipher: Feistel) -> str | None:
-        old = dict(zip(order, re.findall(r"\w+", written), strict=True))
-        named = old["m"] in _MONTHS
+        numbers = (int(field[1] or _MONTH_NUMBERS[field[0][:3].lower()]) for field in _DATE_FIELD.finditer(written))
         try:
-            day = date(int(old["y"]), _MONTHS.index(old["m"]) + 1 if named else int(old["m"]), int(old["d"]))
+            old = date(*map(dict(zip(order, numbers, strict=True)).get, "ymd")).toordinal()
         except ValueError:
             return None
-        day = date.fromordinal(*cipher.symbols([day.toordinal()], [_DAYS], "date"))
-        new = {"y": f"{day.year}", "m": f"{day.month:02}", "d": f"{day.day:02}"}
-        if named:
-            new |= {"m": _MONTHS[day.month - 1], "d": f"{day.day}"}
-        fields = iter(order)
-        return re.sub(r"\w+", lambda _: new[next(fields)], written)
+        new = date.fromordinal(*cipher.symbols([old], [_range_with(old, _ERAS)], "date"))
+        fields = map({"y": new.year, "m": new.month, "d": new.day}.get, order)
+        digits = 1 if re.search("[A-Za-z]", written) else 2
+        return _DATE_FIELD.sub(lambda field: _written_like(field, next(fields), digits), written)
 
     return pseudonym
 
 
+def _written_like(field: re.Match, number: int, digits: int) -> str:
+    if field[1]:
+        return f"{number:0{digits}}{_DAY_SUFFIXES.get(number, 'th') if field[2] else ''}"
+    name = _MONTHS[number - 1][: None if field[0].title() in _MONTHS and field.string[field.end()] != "." else 3]
+    return name.upper() if field[0].isupper() else name.lower() if field[0].islower() else name
+
+
 class PersonalFormat(NamedTuple):
     """A kind of personal data, its pattern, and the function that gives its pseudonyms.
 
-    The pattern has no capturing groups, and each of its matches holds a digit or an @.
+    The pattern has no capturing groups, and each of its matches holds a digit or a colon.
     """
 
     kind: str
@@ -136,19 +151,23 @@ class PersonalFormat(NamedTuple):
 
 def personal_formats(day_first: bool = False) -> list[PersonalFormat]:
     """The formats, in the order in which they are tried. ``day_first`` says how to read 03/04/2020."""
-    year, small = r"(?:19|20)[0-9]{2}", r"[0-9]{1,2}"
+    # With dots or slashes, an earlier year is far more often part of a version or a reference number.
+    year, any_year, small = r"(?:1[7-9]|20)[0-9]{2}", r"(?:1[0-9]|20)[0-9]{2}", r"[0-9]{1,2}"
+    day, dmy, mdy = rf"{small}(?:st|nd|rd|th)?", _dated("dmy"), _dated("mdy")
+    # Global, unique local and link-local addresses.
+    ipv6 = r"(?ai:(?:[23][0-9a-f]|f[c-e])[0-9a-f]{2}(?:::?[0-9a-f]{1,4}){1,7}(?:::)?)(?!\.[0-9])"
     north_american = r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
     international = r"\+[1-9][0-9]{0,2}(?: ?\([0-9]{1,4}\))?(?:[ .-]?[0-9]){6,12}"
     grouped_card = r"[2-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"
     return [
-        PersonalFormat("email", r"[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
+        PersonalFormat("ip_address", ipv6, _ipv6_address),
         PersonalFormat("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?", _iban),
         PersonalFormat("card", rf"[2-6][0-9]{{12,18}}|{grouped_card}", _card),
         PersonalFormat("ip_address", r"(?<![0-9]\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.[0-9])", _ip_address),
         PersonalFormat("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security),
         PersonalFormat("phone", f"{north_american}|{international}", _phone),
-        PersonalFormat("date", rf"{year}(?:-[0-9]{{2}}-|/[0-9]{{2}}/)[0-9]{{2}}", _dated("ymd")),
-        PersonalFormat("date", rf"{small}\.{small}\.{year}|{small} {_MONTH} {year}", _dated("dmy")),
-        PersonalFormat("date", rf"{_MONTH} {small},? {year}", _dated("mdy")),
-        PersonalFormat("date", rf"{small}/{small}/{year}", _dated("dmy" if day_first else "mdy")),
+        PersonalFormat("date", rf"{any_year}-{small}-{small}|{year}(?:/{small}/|\.{small}\.){small}", _dated("ymd")),
+        PersonalFormat("date", rf"{small}\.{small}\.{year}|{day}(?:\.? | of |-){_MONTH}(?:,? |-){any_year}", dmy),
+        PersonalFormat("date", rf"(?=[A-Za-z.]{{3,9}}+ [0-9]){_MONTH} {day},? {any_year}", mdy),
+        PersonalFormat("date", rf"{small}(?:/{small}/|-{small}-){year}", dmy if day_first else mdy),
     ]

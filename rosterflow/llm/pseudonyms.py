@@ -10,22 +10,29 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.llm.email_addresses import address_pseudonym, addresses
 from rosterflow.llm.feistel import Feistel
 from rosterflow.llm.personal_formats import PersonalFormat, personal_formats
 from rosterflow.llm.tasks import map_rows
 
 _SPAN = "struct<kind: string, start: int, end: int>"
-_IN_EVERY_FORMAT = re.compile(r"[0-9@]")
+_IN_EVERY_FORMAT = re.compile(r"[0-9@:]")
 # A value is no part of a longer word or number, although the time of day may follow a date.
 _BEFORE, _AFTER = r"(?<![A-Za-z0-9_])", r"(?:(?![A-Za-z0-9_])|(?=T[0-9]{2}:))"
 
+# A value's kind, start and end, and its pseudonym.
+Replacement = tuple[str, int, int, str]
 
-def pseudonymise(docs: DataFrame, cipher: Feistel, formats: Sequence[PersonalFormat] | None = None) -> DataFrame:
+
+def pseudonymise(
+    docs: DataFrame, cipher: Feistel, formats: Sequence[PersonalFormat] | None = None, emails: bool = True
+) -> DataFrame:
     """For each row: ``doc_id``, the ``text`` with pseudonyms, and their ``spans`` in it (``kind``, ``start``, ``end``).
 
-    What fails its validation, such as a card number with a wrong check digit or 30 February, is left as it is. Applying
-    ``cipher.inverse()`` restores the text, except that days and months come back in their usual number of digits, and
-    unless a pseudonym happens to form another valid value with a number next to it.
+    Email addresses are replaced first, and the ``formats`` between them. What fails its validation, such as a card
+    number with a wrong check digit or 30 February, is left as it is. Applying ``cipher.inverse()`` restores the text,
+    except that dates and IPv6 addresses may come back in another spelling of the same value, and unless a pseudonym
+    happens to form another valid value with a number next to it.
 
     A null text stays null, without spans, and a long one is read whole. Repeated rows and rows without an id each keep
     their row. An empty table gives no rows. Other columns are ignored. Nothing is shuffled.
@@ -33,27 +40,35 @@ def pseudonymise(docs: DataFrame, cipher: Feistel, formats: Sequence[PersonalFor
     formats = list(formats or personal_formats())
     pattern = re.compile(f"{_BEFORE}(?:{'|'.join(f'({each.pattern})' for each in formats)}){_AFTER}")
 
-    def valid_values(text: str) -> Iterator[tuple[re.Match, str, str]]:
+    def valid_values(text: str, low: int, high: int) -> Iterator[Replacement]:
         """A match that is not valid may have swallowed a neighbour, so shorter and later ones inside it are tried."""
-        match = pattern.search(text)
+        match = pattern.search(text, low, high)
         while match:
             kind, _, pseudonym_of = formats[match.lastindex - 1]
             start, end = match.span()
             if pseudonym := pseudonym_of(match[0], cipher):
-                yield match, kind, pseudonym
-                match = pattern.search(text, end)
+                yield kind, start, end, pseudonym
+                match = pattern.search(text, end, high)
             else:
                 last_gap = max(text.rfind(" ", start, end), start)
-                match = pattern.match(text, start, last_gap) or pattern.search(text, start + 1)
+                match = pattern.match(text, start, last_gap) or pattern.search(text, start + 1, high)
+
+    def replacements(text: str) -> Iterator[Replacement]:
+        searched = 0
+        for start, end in addresses(text) if emails else ():
+            yield from valid_values(text, searched, start)
+            yield "email", start, end, address_pseudonym(text[start:end], cipher)
+            searched = end
+        yield from valid_values(text, searched, len(text))
 
     def rewritten(doc_id: int | None, text: str | None) -> tuple:
         if not text or not _IN_EVERY_FORMAT.search(text):
             return doc_id, text, []
         pieces, spans, copied, growth = [], [], 0, 0
-        for match, kind, pseudonym in valid_values(text):
-            pieces += text[copied : match.start()], pseudonym
-            spans.append((kind, match.start() + growth, match.start() + growth + len(pseudonym)))
-            copied, growth = match.end(), growth + len(pseudonym) - len(match[0])
+        for kind, start, end, pseudonym in replacements(text):
+            pieces += text[copied:start], pseudonym
+            spans.append((kind, start + growth, start + growth + len(pseudonym)))
+            copied, growth = end, growth + len(pseudonym) - (end - start)
         return doc_id, "".join([*pieces, text[copied:]]), spans
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.col("text").cast("string")))

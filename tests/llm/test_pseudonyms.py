@@ -1,12 +1,18 @@
 """Pseudonyms keep formats and links, and can be undone. All personal data here is made up for the test."""
 
+import hashlib
+import ipaddress
 import re
+import time
+import unicodedata
+from datetime import date
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rosterflow.llm import jobs
+from rosterflow.llm.email_addresses import address_pseudonym, addresses
 from rosterflow.llm.feistel import Feistel
 from rosterflow.llm.pseudonyms import pseudonymise
 from tests.helpers import assert_same_rows, rows_of
@@ -54,6 +60,69 @@ def test_valid_values_become_other_valid_values_of_their_shape(spark):
     assert [text for text, _ in rewritten(spark, [text for text, _ in found], CIPHER.inverse())] == texts
 
 
+def test_the_network_is_ten_plain_rounds_and_a_walk_back_into_the_range():
+    def plain(value):
+        left, right = divmod(value, 32)
+        for step in range(10):
+            mask = hashlib.blake2b(f"tweak:1000:{step}:{right}".encode(), key=hashlib.blake2b(CIPHER.key).digest())
+            left, right = right, (left + int.from_bytes(mask.digest())) % 32
+        return image if (image := left * 32 + right) < 1000 else plain(image)
+
+    assert [CIPHER.number(value, 1000, "tweak") for value in range(1000)] == [plain(value) for value in range(1000)]
+
+
+SCRIPTS = ["иванПетров", "łukaszŽß", "o'brien", "Ελένης", "محمد", "שרה", "अनिल", "สมชาย", "王伟𠮷", "さくらユキ", "민준", "İıÿ"]
+
+
+@settings(deadline=None)
+@given(st.sampled_from(SCRIPTS).flatmap(lambda letters: st.text(letters, min_size=1, max_size=120)))
+def test_every_letter_of_a_mailbox_is_permuted_within_its_script(letters):
+    address = f"7{letters}@пример.com"
+    pseudonyms = [address_pseudonym(address, Feistel(bytes([key]))) for key in range(12)]
+    for place, letter in enumerate(address.removesuffix(".com")):
+        images = {pseudonym[place] for pseudonym in pseudonyms}
+        assert (len(images) > 1) == (letter not in "'@")
+        assert letter == "İ" or len({unicodedata.name(each).split()[0] for each in (letter, *images)}) == 1
+    assert list(addresses(f"<{address}>")) == list(addresses(f"<{pseudonyms[0]}>")) == [(1, 1 + len(address))]
+    assert address_pseudonym(pseudonyms[0], Feistel(b"\0").inverse()) == address
+
+
+def test_addresses_of_any_length_are_replaced_whole_and_their_surroundings_stay(spark):
+    cases = [
+        ("", f"john.smith.{'x' * 20_000}@example.com", ""),
+        ("'", "bob@alpha.b.c.d.e.f.g.h.i.com", "'"),
+        ("to: ", f"ada@{'label' * 20}.org", "."),
+        ("请联系", "john@example.com", "谢谢"),
+        ("", "иван@пример.рф", ""),
+    ]
+    found = rewritten(spark, map("".join, cases))
+    for (before, value, after), (text, spans) in zip(cases, found):
+        assert spans == (("email", len(before), len(before + value)),)
+        assert text.startswith(before) and text.endswith(after) and not re.search("john|xxxxxx|alpha|label|иван", text)
+    assert [row[0] for row in rewritten(spark, [row[0] for row in found], CIPHER.inverse())] == [*map("".join, cases)]
+    assert list(addresses("a@b.com+c@d.org")) == [(0, 7), (8, 15)]
+
+
+@pytest.mark.parametrize(("place", "piece"), [("{}@", "a."), ("@{}", "a."), ("{}", "a@"), ("{}@a.bc", ".")])
+def test_addresses_are_sought_in_linear_time(place, piece):
+    text, started = place.format(piece * 200_000), time.process_time()
+    assert not list(addresses(text)) and time.process_time() - started < 5
+
+
+def test_a_day_or_an_ipv6_address_has_one_pseudonym_in_every_spelling(spark):
+    spellings = ["{0:%b} {0.day}, {0.year}", "{0.day}. {0:%B %Y}", "{0.day}-{0:%b-%Y}", "{0:%Y-%m-%d}"]
+    for old in (date(1990, 1, 5), date(1853, 4, 22), date(1492, 10, 12)):
+        texts = [f"{old.year}-{old.month}-{old.day}", *(spelling.format(old) for spelling in spellings)]
+        first, *others = (text for text, _ in rewritten(spark, texts))
+        assert (new := date.fromisoformat(first)) != old and others == [spelling.format(new) for spelling in spellings]
+
+    texts = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "3rd of June 1990", "face::add"]
+    short, full, worded, other = (text for text, _ in rewritten(spark, texts))
+    assert ipaddress.ip_address(short) == ipaddress.ip_address(full) != ipaddress.ip_address(texts[0])
+    assert worded != texts[2] and other == texts[3]
+    assert [text for text, _ in rewritten(spark, [short, full, worded], CIPHER.inverse())] == texts[:3]
+
+
 def test_invalid_values_stay(spark):
     assert rewritten(spark, [INVALID]) == [(INVALID, ())]
 
