@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import words
-from rosterflow.operators.frames import computed_once
+from rosterflow.operators.frames import computed_once, stacked
+from rosterflow.sources.folders import materialize
 
 _HEX_PER_SAMPLE = 4
 _SAMPLE_BITS = 4 * _HEX_PER_SAMPLE
@@ -21,7 +22,9 @@ _SAMPLES_PER_GROUP = 8
 
 # The least a of a text is exponential at the rate of the text's total weight, so it exceeds this many times its
 # mean twice in a billion samples. Words that provably lie beyond it are passed over before any logarithm is taken.
+# A text with a sample for which that leaves nobody is sampled again within a wider horizon, so every sample is exact.
 _HORIZON = 20.0
+_WIDENING = 16
 
 
 def fingerprint_documents(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 64) -> DataFrame:
@@ -33,16 +36,14 @@ def fingerprint_documents(docs: DataFrame, keys: Sequence[str] = ("doc_id",), sa
     """
     names = [f"key{n}" for n in range(len(keys))]
     texts = docs.select(*keys, "text").toDF(*names, "text").withColumn("text_hash", F.xxhash64("text"))
-    draws = _draws(_weighted_terms(texts), samples)
-    winners = F.array(*(F.expr(f"min(if(sample = {n}, draw, NULL))") for n in range(_SAMPLES_PER_GROUP)))
-    sampled = draws.groupBy(*names, "text_hash", "first_sample").agg(winners.alias("winners"))
-
-    def digits(winner: Column) -> Column:
-        return F.lpad(F.lower(F.hex(F.coalesce(winner, F.lit(0)) % 2**_SAMPLE_BITS)), _HEX_PER_SAMPLE, "0")
-
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("first_sample", "winners")))["winners"])
-    fingerprint = F.array_join(F.transform(F.slice(in_order, 1, samples), digits), "")
-    return sampled.groupBy(*names, "text_hash").agg(fingerprint).drop("text_hash").toDF(*keys, "fingerprint")
+    finished, horizon = [], _HORIZON
+    while True:
+        prints = materialize(_fingerprints(texts, [*names, "text_hash"], samples, horizon))
+        finished.append(prints.where(F.isnotnull("fingerprint")))
+        if (unfinished := prints.where(F.isnull("fingerprint"))).isEmpty():
+            return stacked(*finished).drop("text_hash").toDF(*keys, "fingerprint")
+        texts = texts.join(materialize(unfinished.select("text_hash").distinct()), "text_hash", "left_semi")
+        horizon *= _WIDENING
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -53,7 +54,23 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(agreeing) / F.size(starts)
 
 
-def _weighted_terms(texts: DataFrame) -> DataFrame:
+def _fingerprints(texts: DataFrame, keys: Sequence[str], samples: int, horizon: float) -> DataFrame:
+    """Each text's ``fingerprint``, or null if some sample has no contender within the horizon."""
+    draws = _draws(_weighted_terms(texts, horizon), samples)
+    winners = F.array(*(F.expr(f"min(if(sample = {n}, draw, NULL))") for n in range(_SAMPLES_PER_GROUP)))
+    sampled = draws.groupBy(*keys, "first_sample").agg(winners.alias("winners"))
+
+    def digits(winner: Column) -> Column:
+        return F.lpad(F.lower(F.hex(winner % 2**_SAMPLE_BITS)), _HEX_PER_SAMPLE, "0")
+
+    listed = F.sort_array(F.collect_list(F.struct("first_sample", "winners")))
+    in_order = F.flatten(F.transform(listed, lambda group: F.slice(group.winners, 1, samples - group.first_sample)))
+    joined = sampled.groupBy(*keys).agg(F.array_join(F.transform(in_order, digits), "").alias("digits"))
+    is_whole = F.length("digits") == samples * _HEX_PER_SAMPLE
+    return joined.select(*keys, F.when(is_whole, F.col("digits")).alias("fingerprint"))
+
+
+def _weighted_terms(texts: DataFrame, horizon: float) -> DataFrame:
     """A row per distinct word of each text, counted within the row by sorting. No word at all counts as one word."""
     hashes = F.sort_array(F.transform(words(), lambda word: F.xxhash64(word)))
     hashed = computed_once(texts, "hashes", hashes).drop("text")
@@ -63,7 +80,8 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
         {
             "term": F.expr("coalesce(get(hashes, bounds[run - 1]), 0)"),
             "weight": F.expr("CAST(coalesce(bounds[run] - bounds[run - 1], 1) AS DOUBLE)"),
-            "rate": F.expr(f"greatest(size(hashes), 1) * {1 / _HORIZON}D"),
+            "rate": F.expr(f"greatest(size(hashes), 1) * {1 / horizon}D"),
+            "is_first": F.col("run") == 1,
         }
     ).drop("hashes", "bounds", "run")
 
@@ -94,11 +112,14 @@ def _draws(terms: DataFrame, samples: int) -> DataFrame:
     # More closely, c is at least 2 (1 - y) / (1 + y). At weight 1, a is c * x / x**b, and z**b at most 1 - b (1 - z).
     fourth_root = F.sqrt(F.sqrt(2 * (1 - y) / (1 + y) * x * F.col("rate")))
     likely = (F.col("weight") > 1) | (fourth_root < 1 - b * (1 - F.sqrt(F.sqrt(x))))
-    hopeful = tries.where(F.when(possible, likely))
+    # One try of each text goes on in any case, so that a text without any contender is not lost.
+    is_witness = F.col("is_first") & (F.col("first_sample") + F.col("sample") == 0)
+    hopeful = tries.where(F.when(is_witness, True).when(possible, likely))
 
     stepped = hopeful.withColumn("r", -F.log(u[0] * u[1])).withColumn(
         "t", F.when(F.col("weight") > 1, F.floor(F.log("weight") / r + b)).otherwise(0)
     )
     ranked = computed_once(stepped, "rank", -F.log(u[2] * u[3]) * F.exp(-r * (t - b + 1)) * F.col("rate"))
     chosen = F.pmod(F.xxhash64(seed, t), 2**_SAMPLE_BITS)
-    return ranked.where("rank < 1").withColumn("draw", F.floor(F.col("rank") * 2.0**32) * 2**_SAMPLE_BITS + chosen)
+    draw = F.when(F.col("rank") < 1, F.floor(F.col("rank") * 2.0**32) * 2**_SAMPLE_BITS + chosen)
+    return ranked.where((F.col("rank") < 1) | is_witness).withColumn("draw", draw)

@@ -1,9 +1,11 @@
 """Fingerprints against the generalised Jaccard similarity that they estimate. The texts are made up."""
 
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from rosterflow.llm import fingerprints, jobs
@@ -41,6 +43,32 @@ def test_passing_over_hopeless_words_changes_no_sample(spark, data_root, monkeyp
     assert len({(texts[doc_id], fingerprint) for doc_id, fingerprint in usual}) == len(set(texts.values()))
 
 
+def plain_fingerprint(text, samples):
+    """Every word draws for every sample, and nothing is passed over. Spark hashes each value with the hash so far."""
+
+    def hashed(number, seed=42):
+        return xxhash.xxh64_intdigest(number.to_bytes(8, "little"), seed)
+
+    def draw(term, weight, sample):
+        finer = hashed(seed := hashed(term ^ sample))
+        u = [((seed >> 16 * n & 0xFFFF) + ((finer >> 11 * n & 0x7FF) + 0.5) / 2**11) / 2**16 for n in range(4)]
+        r, c, b = -math.log(u[0] * u[1]), -math.log(u[2] * u[3]), (finer >> 44) / 2**20
+        t = math.floor(math.log(weight) / r + b)
+        return c / math.exp(r * (t - b + 1)), hashed(t, finer) % 2**16
+
+    weights = Counter(xxhash.xxh64_intdigest(word.encode(), 42) for word in words_of(text)) or {0: 1}
+    return "".join(f"{min(draw(*term, sample) for term in weights.items())[1]:04x}" for sample in range(samples))
+
+
+@pytest.mark.parametrize(("horizon", "samples"), [(fingerprints._HORIZON, 64), (0.2, 3)])
+def test_fingerprints_equal_a_plain_sampler_also_beyond_the_horizon(spark, monkeypatch, horizon, samples):
+    monkeypatch.setattr(fingerprints, "_HORIZON", horizon)
+    writer = Writer(25)
+    texts = ["w31264054", "", *(" ".join(writer.choices(writer.words(n), k=3 * n)) for n in range(1, 30))]
+    found = rows_of(fingerprint_documents(numbered(spark, texts), samples=samples))
+    assert_same_rows(found, [(n, plain_fingerprint(text, samples)) for n, text in enumerate(texts)])
+
+
 def test_odd_rows(spark):
     found = fingerprint_documents(with_clashing_columns(documents(spark, odd_rows())), ["doc_id", "text", "hashes"], 16)
     rows = rows_of(found)
