@@ -6,8 +6,8 @@ from collections import Counter
 from itertools import batched
 from typing import NamedTuple
 
-# What an element says of itself.
-UNMARKED, ARTICLE, MAIN, HEADER, FURNITURE = range(5)
+# What an element says of itself. A suspect has a word in its name that furniture often has too.
+UNMARKED, ARTICLE, MAIN, HEADER, FURNITURE, SUSPECT = range(6)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("p li dt dd pre blockquote figcaption caption".split())
@@ -36,11 +36,17 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _HEADER_NAMES = frozenset("header masthead".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement sponsor sponsored promo banner
-    nav navbar navigation menu topbar toolbar breadcrumb breadcrumbs crumbs pager pagination
-    footer foot contentinfo copyright sidebar side aside complementary widget related recommended
-    share sharing social comment comments reply replies discussion
-    cookie cookies consent notice alert popup modal dialog newsletter subscribe signup login search""".split()
+    """ad ads advert adverts advertisement sponsored promo banner nav navbar topbar toolbar breadcrumb breadcrumbs pager
+    footer contentinfo sidebar aside complementary widget comment comments replies popup newsletter signup""".split()
+)
+# Everyday words that may name furniture, and words that only say where or what shape something is.
+_DOUBTFUL_NAMES = frozenset(
+    """sponsor navigation menu crumbs pagination foot copyright side related recommended share sharing social reply
+    discussion cookie cookies consent notice alert modal dialog subscribe login search""".split()
+)
+_NEUTRAL_NAMES = frozenset(
+    """top bottom left right main site page post article user reader js
+    area bar block body box container content item links list panel section slot text unit wrap wrapper""".split()
 )
 # A class such as has-sidebar, category-social or comments-open tells a state or a topic, not what the element is.
 _QUALIFIER = re.compile(r"(?:has|with|without|no|category|tag)[-_].*|.*[-_](?:open|closed|enabled|disabled|free)")
@@ -95,18 +101,27 @@ def _label_and_role(tag: str, attributes: str) -> tuple[str, int]:
         return tag, role
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "").strip("\"'") for name in ("class", "id", "role")).split()
-    names = {part.lower() for name in naming if not _QUALIFIER.fullmatch(name) for part in _NAME_PART.findall(name)}
+    worded = [set(map(str.lower, _NAME_PART.findall(name))) for name in naming if not _QUALIFIER.fullmatch(name)]
+    names = set().union(*worded)
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         role = FURNITURE
-    elif names & _FURNITURE_NAMES and role != MAIN and tag not in HEADINGS:
+    elif any(map(_names_furniture, worded)) and role != MAIN and tag not in HEADINGS:
         role = FURNITURE
     elif role == HEADER or names & _HEADER_NAMES and role == UNMARKED and tag not in HEADINGS:
         role = UNMARKED if names & _ARTICLE_NAMES else HEADER
     elif "main" in values.get("role", ""):
         role = MAIN
+    elif role == UNMARKED and (names & _FURNITURE_NAMES or names & _DOUBTFUL_NAMES):
+        role = SUSPECT
     return " ".join([tag, *sorted(names)]), role
 
 
+def _names_furniture(words: set[str]) -> bool:
+    """Whether a name leaves no doubt, as ad-box and cookie-notice do, but side-effects and search do not."""
+    telling = words - _NEUTRAL_NAMES
+    return not telling - _FURNITURE_NAMES - _DOUBTFUL_NAMES and (len(telling) > 1 or bool(telling & _FURNITURE_NAMES))
+
+
 class _PageBuilder:
     """Keeps the stack of open elements. An inline tag makes no element unless it is named as furniture."""
 

@@ -4,8 +4,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
+from typing import NamedTuple
 
-from rosterflow.llm.dom import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, PROSE, Element, Page
+from rosterflow.llm.dom import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, PROSE, SUSPECT, Element, Page
 
 # The share of a branch's importance that comes from its parts; the rest is that of its own presentation.
 _ATTENUATION = 0.9
@@ -17,19 +19,29 @@ _NOISE = 0.3
 _FAVOUR = 8
 # So many like siblings without parts are paragraphs, whatever their tag.
 _PARAGRAPH_SIBLINGS = 3
-# The usual headings of what follows an article.
+# A block of up to so many characters can be a byline, and one that is longer is running text.
+_SHORT_BLOCK = 60
+_BOX_TAGS = frozenset({"div", "li", "article", "blockquote"})
+# The usual headings of what follows an article, for pages whose structure and site do not give it away.
 _APPENDIX = re.compile(
     r"(?:\d+ |no |readers?'? |user )?(?:comments?|replies)(?: \(\d+\))?:?|\d+ responses?|leave a (?:comment|reply)"
-    r"|related (?:articles|posts|stories)|you (?:may|might) also like",
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like"
+    r"|(?:\d+ )?(?:kommentare|commentaires|coment[aá]rios|commenti|reacties|комментарии|评论|コメント)(?: \(\d+\))?:?",
     re.IGNORECASE,
 )
 
 
+class _Line(NamedTuple):
+    text: str
+    is_heading: bool
+    is_template: bool
+
+
 @dataclass(slots=True, eq=False)
 class _Branch:
     """An element with all that lies below it, other than furniture. ``worth`` is characters times importance.
 
-    Only ``gross_worth`` counts the furniture too.
+    Only ``gross_worth`` counts the furniture too. ``fresh`` counts the characters that are neither links nor template.
     """
 
     element: Element
@@ -40,6 +52,12 @@ class _Branch:
     worth: float = 0.0
     own_worth: float = 0.0
     gross_worth: float = 0.0
+    fresh: int = 0
+    blocks: int = 0
+    bylines: int = 0
+    has_template: bool = False
+    has_heading: bool = False
+    has_paragraph: bool = False
     opens_appendix: bool = False
     has_headline: bool = False
     has_text_of_its_own: bool = False
@@ -70,6 +88,30 @@ class _Branch:
         self.has_text_of_its_own |= child.has_text_of_its_own and child.element.role not in (ARTICLE, HEADER)
         self.has_article |= child.has_article
         self.has_main |= child.has_main
+        self.fresh += child.fresh
+        self.blocks += child.blocks
+        self.bylines += child.bylines
+        self.has_template |= child.has_template
+        self.has_heading |= child.has_heading
+        self.has_paragraph |= child.has_paragraph
+
+    def drop_comments(self, style_varies: bool) -> None:
+        """Give up a closing run of like boxes, in any language, where it follows running text or opens a section.
+
+        It must stand under a heading that the site repeats, or each box must have a byline that the site does not. One
+        box alone needs two such signs, of which a section whose length varies from page to page is a third.
+        """
+        start, boxes = _closing_boxes(self.children)
+        heading = self.children[start - 1] if start and self.children[start - 1].element.tag in HEADINGS else None
+        if not boxes or heading and (heading.has_headline or not heading.has_template):
+            return
+        before = self.children[: start - bool(heading)]
+        signed = all(box.blocks > box.bylines > 0 for box in boxes)
+        plain = all(box.children and not box.has_template and box.element.tag != "li" for box in boxes)
+        signs = bool(heading) + signed + (len(boxes) > 1 or style_varies and not before)
+        follows_text = any(child.element.tag == "p" and child.fresh for child in before)
+        if (signed or plain) and signs > 1 and (follows_text or heading and not before):
+            self._drop_from(len(before))
 
     def drop_appendices(self) -> None:
         """Give up the closing sections that are headed as comments or further reading."""
@@ -78,9 +120,12 @@ class _Branch:
             if child.has_headline or child.element.tag in HEADINGS and not child.opens_appendix:
                 return
             if child.opens_appendix:
-                self.chars -= sum(each.chars for each in self.children[n:])
-                self.worth -= sum(each.worth for each in self.children[n:])
-                del self.children[n:]
+                self._drop_from(n)
+
+    def _drop_from(self, n: int) -> None:
+        self.chars -= sum(each.chars for each in self.children[n:])
+        self.worth -= sum(each.worth for each in self.children[n:])
+        del self.children[n:]
 
     def lineage(self) -> Iterator["_Branch"]:
         """This branch and those around it, from the inside out."""
@@ -90,43 +135,92 @@ class _Branch:
             branch = branch.parent
 
 
-def main_text(page: Page, importance: Sequence[tuple[float, float]]) -> str:
-    """The blocks that are left, given each element's importance by presentation and by content, from 0 to 1."""
-    branches = _weighed(page, importance)
+def main_text(page: Page, importance: Sequence[tuple[float, float]], novelty: Sequence[float]) -> str:
+    """The blocks that are left, given each element's importance by presentation and by content, and each block's own
+    ``novelty``, all from 0 to 1.
+
+    A block that the site repeats goes whatever its tag, except as a heading over text that stays, in a table with
+    other cells that vary, or where most of the article is repeated, which makes the pages copies of each other.
+    """
+    branches = _weighed(page, importance, novelty)
     core = _core(branches[0])
-    article = _article_around(core)
+    article, around_core = _article_around(core), set(core.lineage())
+
+    def is_data_table(branch: _Branch) -> bool:
+        return branch.element.tag == "table" and branch not in around_core
 
     def belongs(branch: _Branch) -> bool:
         # HTML marks a comment on an article as an article inside it.
         if branch.element.role == ARTICLE and article.has_text_of_its_own and not branch.has_headline:
             return not article.in_article
+        if any(is_data_table(table) and table.fresh for table in (branch, *branch.children)):
+            return True
         return branch.is_prose or branch.worth * core.chars >= _NOISE * core.worth * branch.chars
 
-    kept, pending = set(), [article]
+    in_table, pending = {}, [article]
     while pending:
-        kept.add(branch := pending.pop())
-        pending += filter(belongs, branch.children)
-    return " ".join(block.text for block in page.blocks if branches[block.element] in kept)
+        branch = pending.pop()
+        in_table[branch] = in_table.get(branch.parent) or is_data_table(branch)
+        pending += branch.children if in_table[branch] else filter(belongs, branch.children)
+
+    kept = [
+        _Line(block.text, branch.element.tag in HEADINGS, is_template=bits < _NOISE and not in_table[branch])
+        for block, bits in zip(page.blocks, novelty, strict=True)
+        if (branch := branches[block.element]) in in_table
+    ]
+    return " ".join(line.text for line in _without_template(kept))
 
 
-def _weighed(page: Page, importance: Sequence[tuple[float, float]]) -> list[_Branch]:
+def _without_template(lines: list[_Line]) -> list[_Line]:
+    fresh = [n for n, line in enumerate(lines) if not line.is_template]
+    if sum(line.is_template and not line.is_heading for line in lines) > len(fresh) or not fresh:
+        return lines
+    return [line for line in lines[: fresh[-1] + 1] if line.is_heading or not line.is_template]
+
+
+def _closing_boxes(children: list[_Branch]) -> tuple[int, list[_Branch]]:
+    """Where the last like boxes without headings begin, and those boxes, also if one list or box holds them all."""
+
+    def alike(siblings: list[_Branch]) -> list[_Branch]:
+        def is_box(sibling: _Branch) -> bool:
+            has_label = sibling.element.label == siblings[-1].element.label
+            return has_label and sibling.element.tag in _BOX_TAGS and not sibling.has_heading
+
+        return list(takewhile(is_box, reversed(siblings)))
+
+    boxes, inner = alike(children), children[-1].children if children else []
+    if len(boxes) < 2 and len(alike(inner)) == len(inner) > len(boxes):
+        return len(children) - 1, inner
+    return len(children) - len(boxes), boxes
+
+
+def _weighed(page: Page, importance: Sequence[tuple[float, float]], novelty: Sequence[float]) -> list[_Branch]:
     """The composite importance of every branch, from the leaves up. Link text and furniture have none."""
     branches = [_Branch(page.elements[0], None)]
     for element in page.elements[1:]:
         parent, role = branches[element.parent], element.role
         branches.append(_Branch(element, parent, parent.in_article or role == ARTICLE, parent.in_main or role == MAIN))
     headlines = _headlines(page)
-    for n, text, linked in page.blocks:
-        branch = branches[n]
+    for (n, text, linked), bits in zip(page.blocks, novelty, strict=True):
+        branch, unlinked, is_new = branches[n], len(text) - linked * (n not in headlines), bits >= _NOISE
         branch.chars += len(text)
-        branch.own_worth += (len(text) - linked * (n not in headlines)) * max(importance[n][1], _LEAST_IMPORTANCE)
+        branch.own_worth += unlinked * max(min(importance[n][1], bits), _LEAST_IMPORTANCE)
+        branch.fresh += unlinked * is_new
+        branch.blocks += 1
+        branch.bylines += is_new and len(text) <= _SHORT_BLOCK and text[-1] not in ".!?"
+        branch.has_template |= not is_new
+        branch.has_heading = branch.element.tag in HEADINGS
+        is_running = len(text) > _SHORT_BLOCK or branch.element.tag in PROSE and not branch.has_heading
+        branch.has_paragraph |= is_new and is_running and 2 * linked < len(text)
         branch.worth = branch.gross_worth = branch.own_worth
         branch.has_text_of_its_own = branch.element.tag not in HEADINGS
         branch.opens_appendix = branch.element.tag in HEADINGS and bool(_APPENDIX.fullmatch(text))
     page_worth = sum(branch.worth for branch in branches)
     for n, branch in reversed(list(enumerate(branches))):
         branch.children.reverse()
-        branch.drop_appendices()
+        if branch.children:
+            branch.drop_appendices()
+            branch.drop_comments(style_varies=importance[n][0] >= _NOISE)
         if len(branch.children) > 1:
             branch.worth = _ATTENUATION * branch.worth + (1 - _ATTENUATION) * importance[n][0] * branch.chars
         branch.has_headline |= n in headlines and branch.worth > _NOISE * branch.chars
@@ -151,17 +245,22 @@ def _headlines(page: Page) -> set[int]:
 
 
 def _is_furniture(branch: _Branch, page_worth: float) -> bool:
-    """By what the element calls itself, except that whole pages come wrapped in forms and "sidebar-left" boxes."""
+    """By what the element calls itself, except that whole pages come wrapped in forms and "sidebar-left" boxes.
+
+    A mere suspicion never outweighs running text that changes from page to page.
+    """
     role = branch.element.role
     if branch.has_main or branch.has_headline and branch.has_article:
         return False
     if role == HEADER:
         return not (branch.in_article or branch.in_main)
+    if role == SUSPECT:
+        return not (branch.has_paragraph or branch.has_headline or branch.is_prose or branch.element.tag == "table")
     return role == FURNITURE and not (branch.has_headline and branch.gross_worth > page_worth / 2)
 
 
 def _core(root: _Branch) -> _Branch:
-    """The element with the most important running text."""
+    """The element with the most important running text. Of equal ones, the outermost and then the first."""
 
     def claim(branch: _Branch) -> float:
         beside = branch.parent.children[:2] if branch.parent else ()

@@ -4,11 +4,15 @@ The pages of a host are merged into one tree, in which a node stands for the ele
 presents in one style and fills with the same content page after page is template; what varies is important. Both are
 measured as entropies. The tree is a table with a row per node and is built by aggregates, so no host is too large.
 
-Adverts and comments vary as much as articles do, and a lone page has nothing to be compared with. So links, and
-elements that call themselves furniture, count as unimportant whatever their entropy.
+Sibling paragraphs share a node, so each block of text is also counted on its own. Its *novelty* is the information,
+up to one bit, in finding it at its node: none if every page has it there.
+
+Adverts and comments vary as much as articles do, and a lone page has nothing to be compared with. So links, runs of
+comment boxes, and elements that plainly call themselves furniture count as unimportant whatever their entropy.
 """
 
 import json
+import re
 from collections import Counter, defaultdict
 
 import xxhash
@@ -16,16 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import text_or_empty
-from rosterflow.llm.dom import PROSE, Block, Element, Page, parse_page
+from rosterflow.llm.dom import HEADINGS, PROSE, Block, Element, Page, parse_page
 from rosterflow.llm.pruning import main_text
 from rosterflow.llm.tasks import map_rows
 from rosterflow.operators.skew import lookup
 from rosterflow.sources.folders import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+:(?=//))?(?://)?(?:[^/?#@]*+@)?([^/?#:\s]*+)"
-_SHAPE = "layout bigint, nodes array<struct<path: bigint, style: bigint, content: bigint>>"
+_SHAPE = "layout bigint, nodes array<struct<path: bigint, style: bigint, content: bigint, blocks: array<bigint>>>"
 # A node is presumed important, with the weight of this many pages, until its site shows otherwise.
 _PRESUMPTION = 0.1
+_SUBHEADINGS = HEADINGS - {"h1"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -34,8 +39,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space is collapsed, and blocks are joined by one space.
 
     Null or empty HTML gives an empty text, and long or broken HTML is read whole. A page without a host is judged
-    alone. Repeated rows count once in the tree, and each keeps its row, as do rows without an id. An empty table gives
-    no rows. Other columns are ignored.
+    alone. Repeated rows count once in the tree, and each keeps its row, as do rows without an id. Of two equally
+    important articles the outer one is taken, and then the first. An empty table gives no rows. Other columns are
+    ignored.
     """
     host = F.lower(F.regexp_extract(F.make_valid_utf8(text_or_empty("url")), _HOST, 1)).alias("host")
     source = F.make_valid_utf8(text_or_empty("html")).alias("html")
@@ -43,7 +49,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     distinct_shapes = materialize(shapes.distinct())
     paths = distinct_shapes.select("layout", "nodes.path").distinct().withColumn("path", F.explode("path"))
     known = lookup(paths, materialize(_site_style_trees(distinct_shapes)), ["path"], spread_by=["layout"], how="inner")
-    layouts = known.groupBy("layout").agg(F.collect_list(F.struct("path", "presentation", "content")).alias("nodes"))
+    node = F.struct("path", "presentation", "content", "usual")
+    layouts = known.groupBy("layout").agg(F.collect_list(node).alias("nodes"))
 
     named = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string").cast("binary"), host, source)
     parsed = map_rows(named, _parsed, "page_id bigint, url binary, layout bigint, page string")
@@ -53,7 +60,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def _site_style_trees(shapes: DataFrame) -> DataFrame:
-    """Each node that several pages have, with the entropies of its styles and contents to the base of their number."""
+    """Each node that several pages have, with the entropies of its styles and contents to the base of their number.
+
+    ``usual`` has the novelty of the blocks that most of those pages share, which are at most twice a page's average.
+    """
     seen = shapes.select(F.inline("nodes")).unpivot("path", ["style", "content"], "aspect", "value")
     counts = seen.groupBy("path", "aspect", "value").count()
 
@@ -66,15 +76,27 @@ def _site_style_trees(shapes: DataFrame) -> DataFrame:
         return f"CAST((({entropy}) * ({pages} - 1) + {_PRESUMPTION}) / ({pages} - 1 + {_PRESUMPTION}) AS FLOAT)"
 
     nodes = counts.groupBy("path").agg(
-        F.expr(importance("style")).alias("presentation"), F.expr(importance("content")).alias("content")
+        F.expr(importance("style")).alias("presentation"),
+        F.expr(importance("content")).alias("content"),
+        F.expr(total("content", "count")).alias("pages"),
     )
-    return nodes.dropna()
+    nodes = materialize(nodes.dropna())
+    blocks = shapes.select(F.inline("nodes")).select("path", F.explode("blocks").alias("block"))
+    shared = lookup(blocks.groupBy("path", "block").count().where("count > 1"), nodes, ["path"], spread_by=["block"])
+    novelty = F.log2((F.col("pages") + _PRESUMPTION) / F.col("count"))
+    usual = shared.where(novelty < 1).groupBy("path").agg(F.collect_list(F.struct("block", novelty)).alias("usual"))
+    return nodes.join(usual, "path", "left").withColumn("usual", F.map_from_entries("usual"))
 
 
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
+def _block_hash(page: Page, block: Block) -> int:
+    """Headings that differ only in a number, such as that of the comments below, are the same."""
+    return _hash(re.sub(r"\d+", "", block.text) if page.elements[block.element].tag in _SUBHEADINGS else block.text)
+
+
 def _paths(site: str, page: Page) -> list[int]:
     """Each element's node. Sibling paragraphs share one; other siblings with the same label are told apart by order."""
     paths, siblings = [_hash(site)], Counter()
@@ -90,15 +112,19 @@ def _layout(paths: list[int]) -> int:
 
 
 def _shape(host: str, source: str) -> tuple:
-    """A page's layout, and for each of its nodes the style (the labels of its children) and the content."""
+    """A page's layout, and for each of its nodes the style (the labels of its children), the content and its blocks."""
     page = parse_page(source)
     paths = _paths(host or source, page)
-    styles, contents = defaultdict(list), defaultdict(list)
+    styles, contents, blocks = defaultdict(list), defaultdict(list), defaultdict(set)
     for element in page.elements[1:]:
         styles[paths[element.parent]].append(element.label)
     for block in page.blocks:
         contents[paths[block.element]].append(block.text)
-    nodes = [(path, _hash(",".join(styles[path])), _hash(" ".join(contents[path]))) for path in sorted(set(paths))]
+        blocks[paths[block.element]].add(_block_hash(page, block))
+    nodes = [
+        (path, _hash(",".join(styles[path])), _hash(" ".join(contents[path])), sorted(blocks[path]))
+        for path in sorted(set(paths))
+    ]
     return _layout(paths), nodes
 
 
@@ -112,4 +138,6 @@ def _pruned(page_id: int | None, url: bytes | None, parsed: str, nodes: list[dic
     paths, elements, blocks, title = json.loads(parsed)
     known = {node["path"]: (node["presentation"], node["content"]) for node in nodes or ()}
     page = Page([Element(*element) for element in elements], [Block(*block) for block in blocks], title)
-    return page_id, url, main_text(page, [known.get(path, (1.0, 1.0)) for path in paths])
+    usual = {(node["path"], block): bits for node in nodes or () for block, bits in node["usual"] or ()}
+    novelty = [usual.get((paths[block.element], _block_hash(page, block)), 1.0) for block in page.blocks]
+    return page_id, url, main_text(page, [known.get(path, (1.0, 1.0)) for path in paths], novelty)

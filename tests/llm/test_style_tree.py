@@ -1,13 +1,15 @@
 """Main-text extraction from pages whose articles are known. All sites and pages are made up."""
 
 import html
+import math
 import re
 import time
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from rosterflow.llm import jobs
+from rosterflow.llm import dom, jobs, pruning, style_tree
 from rosterflow.llm.dom import parse_page
 from rosterflow.llm.pruning import main_text
 from rosterflow.llm.style_tree import extract_main_text
@@ -54,7 +56,7 @@ def pages(spark, rows):
 
 def alone(source):
     page = parse_page(source)
-    return main_text(page, [(1.0, 1.0)] * len(page.elements))
+    return main_text(page, [(1.0, 1.0)] * len(page.elements), [1.0] * len(page.blocks))
 
 
 def test_the_sample_pages(spark, data_root):
@@ -79,10 +81,65 @@ def test_sites_of_many_designs(large_scale_spark, pages_per_site):
             parts |= {"sections": f"{parts['sections']}<p>{paragraphs[-1]}", "lines": "<br>".join(paragraphs)}
             url = f"https://{site}.example/{n}"
             rows.append((n, url, template.format(**parts)))
-            expected.append((url, " ".join([title, *paragraphs])))
+            # The closing line is template wherever it is a block of its own.
+            expected.append((url, " ".join([title, *paragraphs[: None if site == "lines" else -1]])))
     assert_same_rows(rows_of(extract_main_text(pages(large_scale_spark, rows)), "url", "text"), expected)
 
 
+def unmarked_site():
+    """Pages whose notice, table and comments nothing but the site's other pages explains, and their articles."""
+    writer, rows, articles = Writer(9), [], []
+    for n in range(10):
+        title, *texts = (writer.text(count) for count in (5, 30, 30, 8, 25, 25))
+        names = "side-effects", "social-history", "search"
+        sections = "".join(map("<section id={0}><h2>{0}</h2><p>{1}</section>".format, names, texts[2:]))
+        comments = "".join(f"<div><p>{writer.text(20)}</div>" for _ in range(n % 4))
+        prices = f"<table><thead><tr><th>Year of purchase<th>Price<tbody><tr><td>2020<td>{n}</table>"
+        body = f"<p>{texts[0]}<p>{SMALL_PRINT}<p>{texts[1]}{prices}{sections}<div><h3>{n} Yorum</h3>{comments}</div>"
+        rows.append((n, f"https://unmarked.example/{n}", f"<article><h1>{title}</h1>{body}</article>"))
+        headed = (f"{name} {text}" for name, text in zip(names, texts[2:]))
+        articles.append((n, " ".join([title, *texts[:2], f"Year of purchase Price 2020 {n}", *headed])))
+    return rows, articles
+
+
+@pytest.mark.parametrize("with_word_lists", [True, False])
+def test_the_tree_removes_notices_and_comments_but_no_section_or_header(spark, monkeypatch, with_word_lists):
+    if not with_word_lists:
+        monkeypatch.setattr(dom, "_FURNITURE_NAMES", frozenset())
+        monkeypatch.setattr(dom, "_DOUBTFUL_NAMES", frozenset())
+        monkeypatch.setattr(pruning, "_APPENDIX", re.compile("(?!)"))
+    rows, articles = unmarked_site()
+    assert_same_rows(rows_of(extract_main_text(pages(spark, rows)), "page_id", "text"), articles)
+
+
+def test_with_constant_entropies_no_page_of_that_site_comes_out_right():
+    assert all(SMALL_PRINT.strip() in alone(source) for _, _, source in unmarked_site()[0])
+
+
+def test_the_entropies_are_those_of_a_plain_count(spark):
+    closings = ["usual"] * 5 + ["rare", "rare", "once"]
+    sources = [f"<div><p>{n}<p>{closing}</div><ul><li>{closing}</ul>" for n, closing in enumerate(closings)]
+    shapes = spark.createDataFrame([style_tree._shape("host", source) for source in sources], style_tree._SHAPE)
+    tree = {row.path: row for row in style_tree._site_style_trees(shapes).collect()}
+    _, box, paragraphs, _, _, item = (tree[path] for path in style_tree._paths("host", parse_page(sources[0])))
+
+    def importance(values):
+        entropy = -sum(count / 8 * math.log(count / 8, 8) for count in Counter(values).values())
+        return (7 * entropy + 0.1) / 7.1
+
+    expected = importance(["p,p"] * 8), importance(range(8)), importance(closings)
+    assert (box.presentation, paragraphs.content, item.content) == pytest.approx(expected, abs=1e-6)
+    assert paragraphs.usual == item.usual == pytest.approx({style_tree._hash("usual"): -math.log2(5 / 8.1)})
+
+
+def test_near_copies_keep_their_text_and_the_first_of_two_equal_articles_wins(spark):
+    paragraphs = [Writer(n).text(20) for n in range(5)]
+    rows = [(n, "copies.example", f"<div><h1>Title</h1><p>{'<p>'.join(paragraphs)}<p>Edit {n}</div>") for n in range(4)]
+    expected = [(n, f"Title {' '.join(paragraphs)} Edit {n}") for n in range(4)]
+    assert_same_rows(rows_of(extract_main_text(pages(spark, rows)), "page_id", "text"), expected)
+    assert alone("<article><p>one</article><article><p>two</article>") == "one"
+
+
 def test_a_template_is_learned_per_host_and_not_from_copies(spark):
     def page(story):
         return f"<div><h1>{story}</h1><p>More on {story}</p><div>Same words</div></div>"
