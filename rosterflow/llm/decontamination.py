@@ -3,29 +3,37 @@
 Items are sorted into classes by length. Each class has a window a little shorter than its items, and a stride so
 short that every occurrence of an item holds a whole window. Items are fingerprinted at every offset, documents at
 every stride. A window within the Hamming radius of one of an item's says where the item would start, and that stretch
-of the document is then compared with the item exactly.
+of the document is then compared with the item exactly. An item of only a few words is its own window.
 
-Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing.
+Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing. In scripts that
+are written without spaces, each character is a word.
 """
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import packed, text_or_empty, unpacked
 from rosterflow.llm.simhash import HammingIndex, with_simhash
-from rosterflow.operators.frames import computed_once, stacked
-from rosterflow.operators.skew import lookup
+from rosterflow.operators.frames import computed_once
+from rosterflow.operators.skew import dealt_out, lookup
 from rosterflow.sources.folders import materialize
 
 # The shortest item of each length class, in words; each class is a quarter longer than the one before.
 _CLASSES = sorted({round(1.25**n) for n in range(20)})
 # Short words are so common that they would pull all fingerprints together, so they are hashed with the next word.
 _SHORT_WORD_BYTES = 3
+_LONGEST_WHOLE_WINDOW = 4
+# Even if all windows of a benchmark share a key, one array holds only about so many.
+_FILED_PER_PART = 200_000
 _DOCUMENT = ["doc_id", "text_hash"]
 
+# Thai and Lao, Myanmar, Khmer, the kana, and the Han characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\uFF66-\uFF9F\u3400-\u9FFF\x{20000}-\x{3FFFF}"
+_LETTER = r"\p{L}\p{N}\p{M}"
+_WORD = rf"[a-z0-9]++(?![^\x00-\x7F])|[{_LETTER}&&[^{_UNSPACED}]]++|[{_LETTER}]"
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -47,16 +55,17 @@ def benchmark_matches(
 ) -> DataFrame:
     """Each item that occurs in a document: ``doc_id``, ``text_hash``, ``item_id``, ``similarity`` and ``first_word``.
 
-    The corpus is never shuffled. The benchmark's index is broadcast in parts of about ``index_rows`` rows, and the
-    corpus is read once per part.
+    However large the benchmark, a document is fingerprinted at most once. An index of up to ``index_rows`` entries is
+    broadcast; a larger one is joined by shuffle, with the same result.
 
-    Null texts count as empty. An item shorter than a shingle matches nothing. Long texts and items are read whole.
-    Repeated rows on either side count once, and null ids are passed on. Of equally good occurrences the first is
-    given. An empty table on either side gives no rows. Other columns are ignored.
+    Null texts count as empty. An item shorter than a shingle is one shingle, and only one without any word matches
+    nothing. Long texts and items are read whole. Repeated rows on either side count once, and null ids are passed on.
+    Of equally good occurrences the first is given. An empty table on either side gives no rows. Other columns are
+    ignored.
     """
     named = benchmark.select("item_id", _words().alias("words")).withColumn("item", F.xxhash64("words"))
-    items = materialize(named.where(F.size("words") >= overlap.shingle_words).select("item", "words").distinct())
-    candidates = _candidates(docs, items, index, index_rows)
+    items = materialize(named.where(F.size("words") > 0).select("item", "words").distinct())
+    candidates = _candidates(docs, items, overlap.shingle_words, index, index_rows)
     judged = lookup(candidates, _weighted_shingles(items, overlap.shingle_words), ["item"], _DOCUMENT, how="inner")
     held = computed_once(judged, "held", F.filter("shingles", lambda shingle: F.contains("stretch", shingle.text)))
     before = F.left("stretch", F.array_min(F.transform("held", lambda shingle: F.position(shingle.text, "stretch"))))
@@ -76,7 +85,11 @@ def benchmark_matches(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, the ``item_ids`` in it and their best ``similarity``."""
+    """Each row's ``doc_id``, whether it is ``contaminated``, the ``item_ids`` in it and their best ``similarity``.
+
+    Every row keeps its own, repeated ones and those without an id too. An item without an id contaminates like any
+    other, but is not listed. A clean row has no items and similarity 0. Otherwise as in ``benchmark_matches``.
+    """
     found = benchmark_matches(docs, benchmark, overlap).groupBy(F.struct(*_DOCUMENT).alias("document"))
     summaries = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("best"))
     return docs.select("doc_id", _document()).join(summaries, "document", "left").select(
@@ -88,7 +101,11 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows, with all their columns, in which no item occurs."""
+    """The rows, with all their columns, in which no item occurs.
+
+    Each row is judged by its text as in ``benchmark_matches``, so null and empty texts stay, and so does every copy of
+    a clean row. An empty benchmark drops nothing. Columns may have any names.
+    """
     found = benchmark_matches(docs, benchmark, overlap).select(F.struct(*_DOCUMENT).alias("document"))
     return unpacked(docs.select(packed(docs), _document()).join(found.hint("shuffle_hash"), "document", "left_anti"))
 
@@ -98,7 +115,7 @@ def _document() -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
 
 
 def _spaced(words: Column) -> Column:
@@ -111,7 +128,7 @@ def _weight(shingles: Column) -> Column:
 
 def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
     """Each item's distinct ``shingles``, weighted by inverse item frequency."""
-    starts = F.sequence(F.lit(1), F.size("words") - width + 1)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     texts = F.array_distinct(F.transform(starts, lambda start: _spaced(F.slice("words", start, width))))
     shingles = items.select("item", F.explode(texts).alias("text"))
     counted = shingles.join(materialize(shingles.groupBy("text").count().where("count > 1")), "text", "left")
@@ -120,52 +137,102 @@ def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
     return materialize(counted.groupBy("item").agg(listed))
 
 
-def _fingerprinted(texts: DataFrame, shapes: Column, widest: int) -> DataFrame:
-    """A row with a fingerprint for each window of the ``words``, for each ``width`` and ``stride`` in ``shapes``."""
+def _shape(width: Column, stride: Column, is_whole: Column) -> Column:
+    return F.struct(width.cast("int").alias("width"), stride.cast("int").alias("stride"), is_whole.alias("is_whole"))
+
+
+def _shape_of_item() -> Column:
+    length, is_whole = F.size("words"), F.size("words") <= _LONGEST_WHOLE_WINDOW
+    shortest = F.array_max(F.filter(F.lit(_CLASSES), lambda least: least <= length))
+    width = F.when(is_whole, length).otherwise(shortest - F.floor(shortest / 4))
+    return _shape(width, F.greatest(F.floor(shortest / 6), F.lit(1)), is_whole)
+
+
+def _fingerprinted(texts: DataFrame, own_shapes: Column, all_shapes: list[Row]) -> DataFrame:
+    """A row for each window of the ``words`` in each of its shapes, with a fingerprint and that shape's ``space``.
+
+    A window that is a whole item must not depend on the word after it, so its words are hashed on their own.
+    """
 
     def feature(word: Column, n: Column) -> Column:
         return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", n + 1)))
 
+    has_whole, is_whole = any(shape.is_whole for shape in all_shapes), F.col("is_whole")
     hashed = texts.withColumn("hashes", F.transform("words", feature))
-    shaped = hashed.select("*", F.inline(shapes)).where(F.size("hashes") > F.col("width"))
-    starts = F.sequence(F.lit(0), F.size("hashes") - 1 - F.col("width"), "stride")
-    return with_simhash(shaped.withColumn("start", F.explode(starts)), widest)
-
-
-def _candidates(docs: DataFrame, items: DataFrame, index: HammingIndex, index_rows: int) -> DataFrame:
+    if has_whole:
+        hashed = hashed.withColumn("alone", F.transform("words", lambda word: F.xxhash64(word)))
+    shaped = hashed.select("*", F.inline(own_shapes))
+    if has_whole:
+        shaped = computed_once(shaped, "hashes", F.when(is_whole, F.col("alone")).otherwise(F.col("hashes")))
+    last_start = F.size("hashes") - F.col("width") - (~is_whole).cast("int")
+    windows = shaped.where(last_start >= 0).withColumn("start", F.explode(F.sequence(F.lit(0), last_start, "stride")))
+    fingerprinted = with_simhash(windows, max(shape.width for shape in all_shapes))
+    return fingerprinted.withColumn("space", 2 * F.col("width") + is_whole.cast("int"))
+
+
+def _candidates(docs: DataFrame, items: DataFrame, shingle: int, index: HammingIndex, index_rows: int) -> DataFrame:
     """Each ``stretch`` of a document that a near fingerprint aligns with an item, with room for inserted words."""
-    shortest = F.array_max(F.filter(F.lit(_CLASSES), lambda length: length <= F.size("words")))
-    width = (shortest - F.greatest(F.floor(shortest / 4), F.lit(1))).cast("int").alias("width")
-    stride = F.greatest(F.floor(shortest / 6), F.lit(1)).cast("int").alias("stride")
-    shapes = sorted(items.select(width, stride).distinct().collect()) or [(1, 1)]
-    widest = max(shapes[-1][0], 1)
-
-    windows = _fingerprinted(items, F.array(F.struct(width, F.lit(1).alias("stride"))), widest)
+    shapes = sorted(shape for (shape,) in items.select(_shape_of_item()).distinct().collect())
+    shapes = shapes or [Row(width=1, stride=1, is_whole=False)]
+    every_shape = F.array(*(_shape(*map(F.lit, shape)) for shape in shapes))
+    windows = _fingerprinted(items, F.array(_shape_of_item().withField("stride", F.lit(1))), shapes)
     filed = materialize(
-        windows.selectExpr("item", "size(words) AS length", "start AS offset", "width", "fingerprint AS wanted")
+        windows.selectExpr("item", "size(words) AS length", "start AS offset", "space", "fingerprint AS wanted")
     )
-    entries = filed.withColumn("key", F.explode(index.entries("wanted", "width"))).drop("width")
-    parts = max(1, math.ceil(entries.count() / index_rows))
-
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
-    all_shapes = F.array(*(F.struct(F.lit(w).alias("width"), F.lit(s).alias("stride")) for w, s in shapes))
-    key = F.explode(index.probes("fingerprint", "width"))
-    probes = _fingerprinted(texts, all_shapes, widest).withColumn("key", key)
-    part = F.pmod(F.xxhash64("item", "offset"), parts)
-    met = stacked(*(_aligned(_within_radius(probes, entries.where(part == n), index)) for n in range(parts)))
-    return materialize(met.distinct())
-
-
-def _within_radius(probes: DataFrame, entries: DataFrame, index: HammingIndex) -> DataFrame:
-    """A key's fingerprints lie side by side in one array, which is far quicker to search than as many joined rows."""
-    by_key = entries.groupBy("key").agg(F.collect_list(F.struct("wanted", "item", "length", "offset")).alias("filed"))
-    met = probes.join(F.broadcast(by_key.select("*", "filed.wanted")), "key").select("*", F.posexplode("wanted"))
+    texts, filed_count = docs.select(_document(), _words().alias("words")), filed.count()
+    if filed_count * index.entries_each <= index_rows:
+        near = _within_radius(_fingerprinted(texts, every_shape, shapes), F.broadcast(_by_key(filed, index)), index)
+        return materialize(_aligned(near).distinct())
+
+    suspects = materialize(_sharing_a_shingle(texts, items, shingle, index_rows).dropDuplicates(["document"]))
+    fingerprinted = _fingerprinted(dealt_out(suspects, "document"), every_shape, shapes)
+    probes = materialize(fingerprinted.select("document", "start", "space", "fingerprint"))
+    index = index.suited_to(probes.count(), filed_count)
+    by_key = materialize(_by_key(dealt_out(filed, "item"), index, parts=filed_count // _FILED_PER_PART + 1))
+    near = _within_radius(probes, by_key.hint("merge"), index).select("document", "item", "length", "first_word")
+    return materialize(_aligned(suspects.join(near.distinct(), "document")).distinct())
+
+
+def _sharing_a_shingle(texts: DataFrame, items: DataFrame, shingle: int, slots: int) -> DataFrame:
+    """The texts that hold any shingle of any item. All others have similarity 0, so their windows need no shuffle.
+
+    A Bloom filter of at most so many ``slots``, each a row of 64 bits, keeps most shingles out of the join.
+    """
+    widths = sorted(width for (width,) in items.select(F.least(F.size("words"), F.lit(shingle))).distinct().collect())
+    slot = F.pmod("hash", slots).alias("slot")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {low}) & 63))" for low in (46, 52, 58))
+
+    def hashed(rows: DataFrame, lengths: Column) -> DataFrame:
+        long_enough = rows.withColumn("width", F.explode(lengths)).where("size(words) >= width")
+        placed = long_enough.withColumn("start", F.expr("explode(sequence(1, size(words) - width + 1))"))
+        return computed_once(placed, "hash", F.expr("xxhash64(slice(words, start, width))"))
+
+    wanted = materialize(hashed(items, F.array(F.least(F.size("words"), F.lit(shingle)))).select("hash").distinct())
+    bloom = wanted.groupBy(slot).agg(F.expr(f"bit_or({bits})").alias("bits"))
+    screened = hashed(texts, F.lit(widths)).select("document", "hash", slot).join(F.broadcast(bloom), "slot")
+    found = screened.where(f"(bits | {bits}) = bits").join(wanted, "hash", "left_semi")
+    return texts.join(materialize(found.select("document").distinct()), "document", "left_semi")
+
+
+def _by_key(filed: DataFrame, index: HammingIndex, parts: int = 1) -> DataFrame:
+    """A key's fingerprints lie side by side in a few arrays, which are far quicker to search than as many rows."""
+    entries = filed.withColumn("key", F.explode(index.entries("wanted", "space")))
+    listed = F.collect_list(F.struct("wanted", "item", "length", "offset")).alias("filed")
+    by_key = entries.groupBy("key", F.pmod(F.xxhash64("item", "offset"), parts)).agg(listed)
+    return by_key.select("key", "filed", "filed.wanted")
+
+
+def _within_radius(probes: DataFrame, by_key: DataFrame, index: HammingIndex) -> DataFrame:
+    """Each probe with the ``item`` and ``length`` of every near window, and the ``first_word`` that this implies."""
+    keyed = probes.withColumn("key", F.explode(index.probes("fingerprint", "space")))
+    met = keyed.join(by_key, "key").select("*", F.posexplode("wanted"))
     near = met.where(F.expr("bit_count(fingerprint ^ col)") <= index.radius)
-    return near.withColumn("found", F.expr("filed[pos]")).select(*probes.columns, "found.*")
+    found = near.withColumn("found", F.expr("filed[pos]")).select(*probes.columns, "found.*")
+    return found.withColumn("first_word", F.col("start") - F.col("offset"))
 
 
 def _aligned(near: DataFrame) -> DataFrame:
-    first_word, slack = F.col("start") - F.col("offset"), F.floor(F.col("length") / 8).cast("int")
+    first_word, slack = F.col("first_word"), F.floor(F.col("length") / 8).cast("int")
     low, high = F.greatest(first_word - slack, F.lit(0)), first_word + F.col("length") + slack
     stretch = _spaced(F.slice("words", low + 1, high - low)).alias("stretch")
-    return near.select(*_DOCUMENT, "item", low.alias("stretch_start"), stretch)
+    return near.select("document.*", "item", low.alias("stretch_start"), stretch)

@@ -3,6 +3,7 @@
 SimHash: Charikar, STOC 2002. Multi-index hashing: Norouzi, Punjani and Fleet, CVPR 2012.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, combinations, count, pairwise
@@ -10,7 +11,10 @@ from itertools import batched, combinations, count, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.llm.columns import long_literal
+
 _INPUTS_PER_METHOD = 16
+_COMPARISONS_PER_SHUFFLED_ROW = 1_000
 
 
 def with_simhash(windows: DataFrame, widest: int) -> DataFrame:
@@ -54,27 +58,57 @@ def _layer_of_adders(planes: list[list[str]], names: Iterator[str]) -> tuple[lis
 class HammingIndex:
     """Join keys that bring together all fingerprints at most ``radius`` bits apart.
 
-    Cut into ``blocks``, two such fingerprints differ by at most ``radius // blocks`` bits in one of them. The indexed
-    side lists every value that near to each of its blocks, so the probing side needs one key per block.
+    Each of the ``blocks`` is allowed some differing bits, so many that exceeding all allowances would exceed the
+    radius. The indexed side lists every value that near to each of its blocks, so the probing side needs one key per
+    block. Fewer and longer blocks need more entries, but bring fewer unrelated fingerprints together.
     """
 
     radius: int = 9
     blocks: int = 5
 
+    @property
+    def entries_each(self) -> int:
+        """Under how many keys a fingerprint is filed."""
+        return sum(_ball(bits, errors) for _, bits, errors in self._layout())
+
+    @property
+    def meeting_rate(self) -> float:
+        """How many keys two random fingerprints share on average."""
+        return sum(_ball(bits, errors) / 2**bits for _, bits, errors in self._layout())
+
+    def suited_to(self, probing: int, filed: int) -> "HammingIndex":
+        """The index of this radius that joins so many fingerprints by shuffle at the least cost."""
+
+        def cost(index: HammingIndex) -> float:
+            shuffled = probing * index.blocks + filed * index.entries_each
+            return shuffled * _COMPARISONS_PER_SHUFFLED_ROW + probing * filed * index.meeting_rate
+
+        return min((HammingIndex(self.radius, blocks) for blocks in range(1, self.radius + 2)), key=cost)
+
     def probes(self, fingerprint: str, space: str) -> Column:
         """The keys under which to look up a fingerprint, among those with the same small number ``space``."""
-        return self._keys(fingerprint, space, 0)
+        return F.array(*(_key(fingerprint, space, low, bits) for low, bits, _ in self._layout()))
 
     def entries(self, fingerprint: str, space: str) -> Column:
         """The keys under which to file a fingerprint."""
-        return self._keys(fingerprint, space, self.radius // self.blocks)
-
-    def _keys(self, fingerprint: str, space: str, errors: int) -> Column:
-        keys = []
-        for low, high in pairwise(64 * block // self.blocks for block in range(self.blocks + 1)):
-            bits = range(min(high - low, 32))
-            block = f"(shiftrightunsigned({fingerprint}, {low}) & {2 ** len(bits) - 1})"
-            for flipped in (chosen for n in range(errors + 1) for chosen in combinations(bits, n)):
-                table = f"shiftleft(CAST({space} AS BIGINT) * 64 + {low}, 32)"
-                keys.append(f"{table} | ({block} ^ {sum(1 << bit for bit in flipped)})")
-        return F.expr(f"array({', '.join(keys)})")
+
+        def near(low: int, bits: int, errors: int) -> Column:
+            flips = [sum(1 << bit for bit in some) for n in range(errors + 1) for some in combinations(range(bits), n)]
+            key = _key(fingerprint, space, low, bits)
+            return F.transform(long_literal(flips, "bigint"), lambda flipped: key.bitwiseXOR(flipped))
+
+        return F.concat(*(near(*block) for block in self._layout()))
+
+    def _layout(self) -> Iterator[tuple[int, int, int]]:
+        """Each block's lowest bit, its length and its allowance."""
+        for n, (low, high) in enumerate(pairwise(64 * block // self.blocks for block in range(self.blocks + 1))):
+            yield low, min(high - low, 32), (self.radius + 1 + n) // self.blocks - 1
+
+
+def _ball(bits: int, errors: int) -> int:
+    return sum(math.comb(bits, n) for n in range(errors + 1))
+
+
+def _key(fingerprint: str, space: str, low: int, bits: int) -> Column:
+    table = f"shiftleft(CAST({space} AS BIGINT) * 64 + {low}, 32)"
+    return F.expr(f"{table} | (shiftrightunsigned({fingerprint}, {low}) & {2**bits - 1})")

@@ -1,12 +1,14 @@
 """Benchmark leaks that the tests plant, and SimHash against its definition. The texts are made up."""
 
+import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.llm import jobs
+from rosterflow.llm import decontamination, jobs
 from rosterflow.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated
 from rosterflow.llm.simhash import HammingIndex, with_simhash
 from tests.helpers import assert_same_rows, rows_of
@@ -38,16 +40,62 @@ def test_the_sample_corpus(spark, data_root):
     assert_same_rows(rows_of(found.drop("similarity")), [(doc_id, bool(ids), ids) for doc_id, ids in held])
 
 
-def test_items_of_any_length_are_found_at_any_offset_with_the_index_in_parts(large_scale_spark):
+@pytest.mark.parametrize("index_rows", [1_000_000, 100])
+def test_items_of_any_length_are_found_at_any_offset_by_broadcast_and_by_shuffle(large_scale_spark, index_rows):
     writer = Writer(16)
-    items = {length: writer.text(length) for length in (*range(5, 32), 43, 44, 68, 69, 400)}
+    items = {length: f"{length}{writer.text(length)}" for length in (*range(1, 32), 43, 44, 68, 69, 400)}
     planted = [(length, offset) for length in items for offset in range(12)]
     texts = [f"{writer.text(offset)} {items[length]} {writer.text(offset % 3)}" for length, offset in planted]
+    texts += [" ".join(reversed(items[length].split())) for length in range(2, 6)]
     docs, wanted = numbered(large_scale_spark, texts), benchmark(large_scale_spark, items.items())
-    found = benchmark_matches(docs, wanted, index_rows=30_000).drop("text_hash")
+    found = benchmark_matches(docs, wanted, index_rows=index_rows).drop("text_hash")
     assert_same_rows(rows_of(found), [(n, length, 1.0, offset) for n, (length, offset) in enumerate(planted)])
 
 
+def test_items_in_scripts_without_spaces_are_found_inside_a_sentence(spark):
+    writer, scripts = Writer(26), (range(0x4E00, 0x9FA0), range(0x0E01, 0x0E3A), range(0x3041, 0x3094))
+
+    def written(script, length):
+        return "".join(map(chr, writer.choices(script, k=length)))
+
+    items = [(script, written(script, length)) for script in scripts for length in (4, 9, 40)]
+    texts = [written(script, 7) + item + written(script, 5) for script, item in items]
+    docs = numbered(spark, [*texts, *(written(script, 200) for script in scripts)])
+    found = benchmark_matches(docs, benchmark(spark, enumerate(item for _, item in items))).drop("text_hash")
+    assert_same_rows(rows_of(found), [(n, n, 1.0, 7) for n in range(len(items))])
+
+
+def test_a_large_benchmark_gives_plain_weighted_similarities_from_one_fingerprinting(spark, monkeypatch):
+    writer, calls, fingerprinted = Writer(27), [], decontamination._fingerprinted
+    monkeypatch.setattr(decontamination, "_fingerprinted", lambda *given: calls.append(1) or fingerprinted(*given))
+    template = writer.text(9)
+    items = [f"{template * (n % 2)} {writer.text(45)}" for n in range(1_500)]
+    texts = [f"{writer.text(n)} {writer.edited(items[n], n % 3 > 0)} {writer.text(9)}" for n in range(40)]
+
+    def shingles(text):
+        return set(zip(*(text.split()[skip:] for skip in range(5))))
+
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+
+    def weight(some):
+        return sum(math.log1p(len(items) / holders[shingle]) for shingle in some)
+
+    shares = [weight(shingles(item) & shingles(text)) / weight(shingles(item)) for item, text in zip(items, texts)]
+    found = benchmark_matches(numbered(spark, [*texts, writer.text(99)]), benchmark(spark, enumerate(items)))
+    assert_same_rows(rows_of(found, "doc_id", "item_id", "similarity"), [(n, n, s) for n, s in enumerate(shares)])
+    assert len(calls) == len(["items", "documents"])
+
+
+def test_a_larger_corpus_gets_longer_keys_that_meet_fewer_strangers(spark):
+    indexes = [HammingIndex().suited_to(probing, filed=1_000_000) for probing in (10**7, 10**8, 10**10)]
+    assert [index.blocks for index in indexes] == [5, 4, 3] and indexes[-1].meeting_rate < 0.001
+    prints = spark.range(4_000).select("id", F.xxhash64("id").alias("bits"))
+    for index in indexes:
+        filed = prints.where("id < 200").select(F.explode(index.entries("bits", "7")))
+        met = prints.where("id >= 200").select(F.explode(index.probes("bits", "7"))).join(filed, "col").count()
+        assert met / (200 * 3_800) == pytest.approx(index.meeting_rate, rel=0.2)
+
+
 def test_disguised_copies_count_but_shuffled_words_halves_and_templates_do_not(spark):
     writer = Writer(17)
     template = writer.text(60)
@@ -70,7 +118,7 @@ def test_fingerprints_are_bitwise_majorities(spark):
         assert fingerprint == signed(sum((2 * count > width) << bit for bit, count in enumerate(votes)))
 
 
-@pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(3, 4), HammingIndex(1, 1)])
+@pytest.mark.parametrize("index", [HammingIndex(*cut) for cut in ((9, 5), (9, 4), (9, 3), (3, 4), (1, 1))])
 def test_fingerprints_within_the_radius_always_share_a_key(spark, index):
     writer = Writer(19)
     flips = [sum(1 << bit for bit in writer.sample(range(64), index.radius)) for _ in range(3000)]
@@ -85,7 +133,8 @@ def test_odd_rows(spark):
     leaked, end_of_long = rows[8][1], rows[7][1].split(" ", 119_000)[-1]
     items = [(1, None), (2, ""), (3, "three words"), (4, leaked), (4, leaked), (5, leaked), (None, end_of_long)]
     wanted = with_clashing_columns(benchmark(spark, items))
-    expected = [(n, text == leaked or n == 7, (4, 5) if text == leaked else ()) for n, text, _ in rows]
+    listed = {leaked: (4, 5), rows[3][1]: (3,), rows[7][1]: ()}
+    expected = [(n, text in listed, listed.get(text, ())) for n, text, _ in rows]
     assert_same_rows(rows_of(flag_contaminated(docs, wanted).drop("similarity")), expected)
     clean = [row for row, (_, contaminated, _) in zip(rows_of(docs), expected) if not contaminated]
     assert_same_rows(rows_of(drop_contaminated(docs, wanted)), clean)
