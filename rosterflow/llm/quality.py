@@ -63,11 +63,18 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """For each row, whatever its id: ``doc_id``, ``score``, and ``predicted``, which is 1 from the threshold up."""
+    """For each row, whatever its id: ``doc_id``, ``score``, and ``predicted``, which is 1 from the threshold up.
+
+    A null text scores as the empty one, and a long one is read whole. Repeated rows each keep their row. An empty table
+    gives no rows. Other columns are ignored.
+    """
     scored = docs.select("doc_id", model.score(docs.sparkSession).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows, with all their columns, whose score reaches the threshold."""
+    """The rows, with all their columns, whose score reaches the threshold.
+
+    Each row is judged by its text as in ``score_quality``, so copies stay or go together. Columns may have any names.
+    """
     return docs.where(model.score(docs.sparkSession) >= threshold)

@@ -1,16 +1,18 @@
 """The quality classifier on held-out labels, and its parts on made-up data."""
 
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from rosterflow.llm import jobs
 from rosterflow.llm.corpus import read_table
-from rosterflow.llm.network import best_temperature, fit_network
+from rosterflow.llm.network import Network, best_temperature, fit_network
 from rosterflow.llm.quality import keep_good_documents, score_quality, train_quality_model
-from rosterflow.llm.word_vectors import learn_word_vectors, pooled
+from rosterflow.llm.word_vectors import RandomIndexing, learn_word_vectors, pooled
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import Writer, documents, numbered, odd_rows, sample_rows, table, with_clashing_columns
 
@@ -74,3 +76,37 @@ def test_empty_tables(spark):
     model = train_quality_model(documents(spark, []), spark.createDataFrame(table([], LABELS)))
     assert score_quality(documents(spark, []), model, 0.3).isEmpty()
     assert rows_of(score_quality(numbered(spark, ["anything"]), model, 0.3)) == [(0, 0.5, 1)]
+
+
+def test_vectors_pooling_and_the_forward_pass_equal_plain_loops(spark):
+    writer, space = Writer(29), RandomIndexing(rows=16, dimensions=6, signs=2)
+    texts = [writer.choices(["a", "b", "cé", "d", "e", "!!", ","], k=n) for n in range(1, 30)]
+    generator = np.random.default_rng(space.seed)
+    places, signs = generator.integers(6, size=(2, 16, 2)), generator.integers(2, size=(2, 16, 2)) * 2 - 1
+
+    def row(token):
+        return xxhash.xxh3_64_intdigest(token.encode()) % 16
+
+    contexts, counts = np.zeros((16, 6)), np.zeros(16)
+    for tokens in texts:
+        for n, token in enumerate(tokens):
+            counts[row(token)] += 1
+            for side, neighbours in enumerate((tokens[:n][-1:], tokens[n + 1 :][:1])):
+                for neighbour, k in product(map(row, neighbours), range(2)):
+                    contexts[row(token), places[side, neighbour, k]] += signs[side, neighbour, k]
+    expected = np.zeros((16, 7))
+    for n in np.flatnonzero(counts):
+        centred = contexts[n] - counts[n] / counts.sum() * contexts.sum(axis=0)
+        expected[n] = np.append(centred / np.linalg.norm(centred), 1) * np.log1p(counts[n]) / np.log1p(counts.max())
+    vectors = learn_word_vectors(numbered(spark, map(" ".join, texts)), space)
+    assert vectors == pytest.approx(expected, abs=1e-6)
+
+    tokens = texts[-1]
+    sums = [sum(expected[row(token)] for token in some) for some in (tokens, set(tokens))]
+    features = np.array([*sums[0], *sums[1], len(set(tokens))]) / len(tokens)
+    assert pooled(" ".join(tokens).encode(), vectors) == pytest.approx(features, abs=1e-6)
+
+    inner, bias, outer = (generator.normal(size=shape) for shape in ((15, 4), 4, 4))
+    hidden = [max(0, bias[h] + sum((x - 0.1) / 2 * inner[i, h] for i, x in enumerate(features))) for h in range(4)]
+    network = Network(np.full(15, 0.1), 2.0, (inner, bias, outer, 0.5), temperature=3.0)
+    assert network.probabilities(features) == pytest.approx(1 / (1 + np.exp(-(0.5 + sum(hidden * outer)) / 3)))

@@ -2,8 +2,10 @@
 
 import zlib
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from rosterflow.llm import jobs
@@ -63,3 +65,13 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, []), 40).isEmpty()
+
+
+def test_shards_are_a_plain_sort_cut_near_the_quantiles_of_size(spark):
+    writer = Writer(28)
+    texts = [f"{n} {writer.text(writer.randrange(60))}" for n in range(6_000)]
+    in_order = sorted(texts, key=lambda text: xxhash.xxh64_intdigest(text.encode(), 42) ^ 2**63)
+    sharded = sorted(rows_of(assign_shards(numbered(spark, texts), 6), "shard", "slot", "text"))
+    assert [text for *_, text in sharded] == in_order
+    reached = list(accumulate(len(text.encode()) + 16 for text in in_order))
+    assert all(-3 / 64 < 6 * size / reached[-1] - shard < 1 + 3 / 64 for (shard, *_), size in zip(sharded, reached))
