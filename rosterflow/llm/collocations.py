@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.phrase_counts import count_triples, count_words_and_pairs, pair_hash
+from rosterflow.llm.phrase_counts import PhraseCounter, pair_hash
 from rosterflow.operators.frames import stacked
 from rosterflow.operators.skew import hot_key_parts, lookup
 from rosterflow.sources.folders import materialize
@@ -54,14 +54,14 @@ def mine_collocations(docs: DataFrame, selection: Selection = Selection()) -> Da
     earlier counts. A null language is ``und``, a null text is empty, and a long one is read whole. Repeated rows count
     each time, and ids play no part. An empty table gives no rows. Other columns are ignored.
     """
-    is_frequent = F.col("count") >= selection.min_count
-    counts = materialize(count_words_and_pairs(docs).where(is_frequent | (F.col("phrase") == "")))
+    counter = PhraseCounter(docs, selection.min_count)
+    counts = materialize(counter.words_and_pairs())
     pairs = materialize(_scored(counts.where(F.col("phrase").contains(" ")), counts, words=2))
     settled = []
     for step in count(1):
         levels = materialize(_levels(pairs, selection.top * _DEEPENING**step))
         frontier = _per_language(pairs, levels)
-        triples = materialize(count_triples(docs, _worth_counting(frontier)).where(is_frequent))
+        triples = materialize(counter.triples(_worth_counting(frontier)))
         grown = _per_language(_scored(triples, counts, words=3), levels)
         survivors = materialize(stacked(_unabsorbed(frontier, triples, selection), grown).where("score >= level"))
         enough = survivors.groupBy("lang").count().where(F.col("count") >= selection.top)
@@ -71,7 +71,7 @@ def mine_collocations(docs: DataFrame, selection: Selection = Selection()) -> Da
         marked = lookup(survivors, unsettled.withColumn("goes_on", F.lit(True)), ["lang"], spread_by=["phrase"])
         settled.append(marked.where("goes_on IS NULL"))
         pairs = _per_language(pairs, unsettled)
-    totals = counts.where("phrase = ''").select("lang", F.col("count").alias("n"))
+    totals = counts.where("phrase = ''").groupBy("lang").agg(F.sum("count").alias("n"))
     ranked = _ranked(stacked(*settled, survivors).select(*_SCORED), selection.top).join(totals, "lang")
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 

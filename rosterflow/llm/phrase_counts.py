@@ -1,4 +1,4 @@
-"""Exact counts of words and short phrases per language. Tasks count a few megabytes at a time, and Spark adds up.
+"""Exact counts of words and short phrases per language. Tasks count a few megabytes at a time, before the shuffle.
 
 Texts are lower-cased from A to Z and cut into pieces at punctuation and line breaks. A phrase lies within one piece.
 """
@@ -6,7 +6,8 @@ Texts are lower-cased from A to Z and cut into pieces at punctuation and line br
 import string
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import text_or_empty
+from rosterflow.operators.skew import hot_key_parts
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -24,27 +26,29 @@ _NORMALISED = bytes.maketrans(
     f"{string.ascii_uppercase}\t{_ENDS_A_PIECE}".encode(),
     f"{string.ascii_lowercase} ".encode() + b"\n" * len(_ENDS_A_PIECE),
 )
-_BYTES_AT_ONCE = 8 << 20
-# A pair's hash is a sum of checksums with these factors, modulo a prime, which Spark and NumPy compute alike.
-_FACTORS, _PRIME = (715_827_883, 433_494_437), 2**31 - 1
+_BYTES_AT_ONCE = 4 << 20
+_BYTES_PER_BUCKET = 8 << 20
+# A phrase's hash is a sum of checksums with these factors, modulo a prime, which Spark and NumPy compute alike.
+_FACTORS, _PRIME = (715_827_883, 433_494_437, 179_424_673), 2**31 - 1
 
 
 class Words(NamedTuple):
-    """Some text of one language: each word's place in the ``vocabulary``, and whether it is ``joined`` to the next."""
+    """Some text of one language: each word's place in the ``vocabulary``, its checksum, and whether it is ``joined`` to
+    the next.
+    """
 
     lang: str
     vocabulary: pa.Array
     ids: np.ndarray
+    checksums: np.ndarray
     joined: np.ndarray
 
     def pair_hashes(self) -> np.ndarray:
         """The ``pair_hash`` of each word with the next."""
-        words = self.vocabulary.view(pa.binary()).to_pylist()
-        checksums = np.fromiter(map(zlib.crc32, words), np.int64, len(words))[self.ids]
-        return (checksums[:-1] * _FACTORS[0] + checksums[1:] * _FACTORS[1] + zlib.crc32(self.lang.encode())) % _PRIME
+        return self._hashes(np.arange(len(self.joined)), 2)
 
-    def counted(self, starts: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
-        """The distinct phrases of ``length`` words that begin at the given places, and how often each does."""
+    def counted(self, starts: np.ndarray, length: int, buckets: int) -> pa.RecordBatch:
+        """The distinct phrases of ``length`` words that begin at the given places, with their counts, by bucket."""
         keys = self.ids[starts]
         for offset in range(1, length):
             extended = keys * len(self.vocabulary) + self.ids[starts + offset]
@@ -52,8 +56,22 @@ class Words(NamedTuple):
         counts = np.bincount(keys)
         examples = np.empty(len(counts), np.int64)
         examples[keys] = starts
-        words = (self.vocabulary.take(self.ids[examples + offset]) for offset in range(length))
-        return pc.binary_join_element_wise(*words, " "), counts
+        order = np.argsort(own_buckets := (self._hashes(examples, length) % buckets).astype(np.int32))
+        firsts = np.flatnonzero(np.diff(own_buckets[order], prepend=-1))
+        words = (self.vocabulary.take(self.ids[examples[order] + offset]) for offset in range(length))
+        phrases, bounds = pc.binary_join_element_wise(*words, " "), np.append(firsts, len(order)).astype(np.int32)
+        return pa.record_batch(
+            {
+                "lang": pa.repeat(self.lang, len(firsts)),
+                "bucket": own_buckets[order[firsts]],
+                "phrases": pc.binary_join(pa.ListArray.from_arrays(bounds, phrases), "\n"),
+                "counts": pa.ListArray.from_arrays(bounds, counts[order].astype(np.int32)),
+            }
+        )
+
+    def _hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        terms = (self.checksums[starts + offset] * _FACTORS[offset] for offset in range(length))
+        return sum(terms, zlib.crc32(self.lang.encode())) % _PRIME
 
 
 def pair_hash(lang: str, first: str, second: str) -> Column:
@@ -61,37 +79,50 @@ def pair_hash(lang: str, first: str, second: str) -> Column:
     return (F.crc32(first) * _FACTORS[0] + F.crc32(second) * _FACTORS[1] + F.crc32(lang)) % _PRIME
 
 
-def count_words_and_pairs(docs: DataFrame) -> DataFrame:
-    """Each ``lang`` and ``phrase`` of one or two words with its ``count``. The empty phrase counts all words."""
+class PhraseCounter:
+    """Counts phrases in rows of ``lang`` and ``text``. Gives ``lang``, ``phrase`` and ``count`` from ``min_count`` up.
 
-    def phrases(words: Words) -> Iterator[tuple]:
-        yield pa.array([""]), np.array([len(words.ids)])
-        yield words.vocabulary, np.bincount(words.ids)
-        yield words.counted(np.flatnonzero(words.joined), 2)
+    Most phrases occur once, and a row for each would cost far more than its few bytes. So a task's counts travel in one
+    row per hash bucket. There is a bucket for every few megabytes of text, which bounds what is added up at once.
+    """
 
-    return _summed(docs, phrases)
+    def __init__(self, docs: DataFrame, min_count: int):
+        lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
+        self.texts = docs.select(F.make_valid_utf8(lang), F.make_valid_utf8(text_or_empty()).cast("binary"))
+        self.min_count = min_count
+        (size,) = docs.agg(F.zeroifnull(F.sum(F.octet_length(text_or_empty())))).first()
+        self.buckets = max(size // _BYTES_PER_BUCKET, hot_key_parts(docs.sparkSession))
 
+    def words_and_pairs(self) -> DataFrame:
+        """All phrases of one or two words. The counts of the empty phrase add up to a language's number of words."""
+        return self._summed(lambda words: {1: np.arange(len(words.ids)), 2: np.flatnonzero(words.joined)})
 
-def count_triples(docs: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Likewise for phrases of three words. From the hashes of consecutive pairs, ``wanted`` picks the triples."""
+    def triples(self, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """The phrases of three words that ``wanted`` picks, given the hashes of consecutive pairs."""
+        return self._summed(
+            lambda words: {3: np.flatnonzero(words.joined[:-1] & words.joined[1:] & wanted(words.pair_hashes()))}
+        )
 
-    def phrases(words: Words) -> Iterator[tuple]:
-        yield words.counted(np.flatnonzero(words.joined[:-1] & words.joined[1:] & wanted(words.pair_hashes())), 3)
+    def _summed(self, starts_by_length: Callable[[Words], dict[int, np.ndarray]]) -> DataFrame:
+        buckets, min_count = self.buckets, self.min_count
 
-    return _summed(docs, phrases)
+        def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for words in starmap(_words, _by_language(batches)):
+                for length, starts in starts_by_length(words).items():
+                    yield words.counted(starts, length, buckets)
 
+        def totals(partials: pa.Table) -> pa.Table:
+            phrases = pc.list_flatten(pc.split_pattern(partials["phrases"], "\n"))
+            listed = pa.table({"phrase": phrases, "count": pc.list_flatten(partials["counts"])})
+            summed = listed.group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+            of_words = summed["count_sum"].filter(pc.invert(pc.match_substring(summed["phrase"], " ")))
+            all_words = pa.table({"phrase": [""], "count_sum": [pc.sum(of_words, min_count=0)]})
+            kept = pa.concat_tables([summed.filter(pc.greater_equal(summed["count_sum"], min_count)), all_words])
+            return pa.table([pa.repeat(partials["lang"][0], len(kept)), *kept.columns], ["lang", "phrase", "count"])
 
-def _summed(docs: DataFrame, phrases: Callable[[Words], Iterable[tuple]]) -> DataFrame:
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, text in _by_language(batches):
-            for found, counts in phrases(_words(lang, text)):
-                table = pa.table({"lang": pa.repeat(lang, len(found)), "phrase": found, "count": counts})
-                yield from table.to_batches(max_chunksize=1 << 16)
-
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
-    texts = docs.select(F.make_valid_utf8(lang), F.make_valid_utf8(text_or_empty()).cast("binary"))
-    partials = texts.mapInArrow(partial_counts, "lang string, phrase string, count bigint")
-    return partials.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+        partials = self.texts.mapInArrow(partial_counts, "lang string, bucket int, phrases string, counts array<int>")
+        summed = partials.groupBy("lang", "bucket").applyInArrow(totals, "lang string, phrase string, count bigint")
+        return summed.where("count > 0")
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -119,4 +150,6 @@ def _words(lang: str, text: bytes) -> Words:
     goes_on = np.ones(len(starts) + 1, bool)
     goes_on[np.searchsorted(starts, np.flatnonzero(is_break))] = False
     encoded = words.dictionary_encode()
-    return Words(lang, encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), goes_on[1:-1])
+    vocabulary, ids = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+    checksums = np.fromiter(map(zlib.crc32, vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)), np.int64)
+    return Words(lang, vocabulary, ids, checksums[ids], goes_on[1:-1])

@@ -47,13 +47,13 @@ def brute_force(rows, selection):
 @pytest.fixture
 def expansions(monkeypatch):
     """The triples that each round counts."""
-    rounds = []
+    rounds, triples = [], phrase_counts.PhraseCounter.triples
 
     def recorded(*arguments):
-        rounds.append(phrase_counts.count_triples(*arguments))
+        rounds.append(triples(*arguments))
         return rounds[-1]
 
-    monkeypatch.setattr(collocations, "count_triples", recorded)
+    monkeypatch.setattr(phrase_counts.PhraseCounter, "triples", recorded)
     return rounds
 
 
