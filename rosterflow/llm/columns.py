@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.skew import fits_broadcast
+from rosterflow.sources.folders import materialize
+
 # A word is a run of anything but ASCII white space, which is also how ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -43,6 +46,18 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
+def tie_break(rows: DataFrame) -> Column:
+    """A hash of the columns packed in ``row`` other than the text, which orders rows that agree in all that counts."""
+    names = [name for name in rows.schema["row"].dataType.names if name != "text"]
+    return F.xxhash64(F.to_json(F.array(F.lit(""), *(F.col("row")[name].cast("string") for name in names))))
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not in a one-column frame. They are shuffled only if the keys are too many to broadcast."""
+    keys = materialize(keys.distinct())
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys.hint("shuffle_hash"), keys.columns, "anti")
+
+
 def long_literal(values: Sequence, element_type: str) -> Column:
     """A long constant array, handed to Spark in one piece."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

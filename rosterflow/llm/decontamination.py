@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rosterflow.llm.columns import packed, text_or_empty, unpacked
+from rosterflow.llm.columns import packed, text_or_empty, unpacked, without_keys
 from rosterflow.llm.simhash import HammingIndex, with_simhash
 from rosterflow.operators.frames import computed_once
 from rosterflow.operators.skew import dealt_out, lookup
@@ -107,7 +107,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     a clean row. An empty benchmark drops nothing. Columns may have any names.
     """
     found = benchmark_matches(docs, benchmark, overlap).select(F.struct(*_DOCUMENT).alias("document"))
-    return unpacked(docs.select(packed(docs), _document()).join(found.hint("shuffle_hash"), "document", "left_anti"))
+    return unpacked(without_keys(docs.select(packed(docs), _document()), found))
 
 
 def _document() -> Column:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.columns import packed, unpacked, utf8
+from rosterflow.llm.columns import packed, tie_break, unpacked, utf8, without_keys
 from rosterflow.llm.minhash import CirculantMinHash, shingle_set
 from rosterflow.llm.rare_shingles import telling_shingles
 from rosterflow.llm.tasks import Rows, map_groups, map_rows
@@ -78,15 +78,22 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """The first document of each group with all its columns: one row per id, and one per text where there is none."""
-    groups = near_duplicate_groups(docs, resemblance)
-    dropped = groups.where("NOT kept").select(F.array("doc_id").alias("key"))
-    doc_id, text_hash = F.col("doc_id").cast("bigint"), F.xxhash64("text")
-    key = F.when(doc_id.isNull(), F.array(doc_id, text_hash)).otherwise(F.array(doc_id))
-    keyed = docs.select(packed(docs), key.alias("key"), text_hash.alias("text_hash"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("text_hash"))
-    firsts = keyed.withColumn("copy", copy).where("copy = 1")
-    return unpacked(firsts.join(dropped.hint("shuffle_hash"), "key", "left_anti"))
+    """The first document of each group with all its columns: one row per id, and one per text where there is none.
+
+    Among rows that tie for that place, a hash of the text and then of the other columns decides, never their order.
+    Only such rows are sorted. Odd input is grouped as in ``near_duplicate_groups``, and columns may have any names.
+    """
+    dropped = near_duplicate_groups(docs, resemblance).where("NOT kept").select(F.array("doc_id").alias("id"))
+    doc_id, text_hash = F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash")
+    rows = without_keys(docs.select(packed(docs), F.array(doc_id).alias("id"), text_hash), dropped)
+    repeated = materialize(docs.groupBy(F.array(doc_id).alias("id")).count().where("count > 1"))
+    if repeated.isEmpty():
+        return unpacked(rows)
+    counted = lookup(rows.withColumn("tie_break", tie_break(rows)), repeated, ["id"], ["text_hash", "tie_break"])
+    rivals = Window.partitionBy("id", F.when(F.col("id")[0].isNull(), F.col("text_hash")))
+    place = F.row_number().over(rivals.orderBy("text_hash", "tie_break"))
+    firsts = counted.where("count > 1").withColumn("place", place).where("place = 1")
+    return unpacked(counted.where("count IS NULL")).union(unpacked(firsts))
 
 
 def _sketches(texts: DataFrame, shingle_words: int, minhash: CirculantMinHash) -> DataFrame:

@@ -127,3 +127,10 @@ def test_a_wordless_row_under_the_id_of_a_near_copy_is_linked_with_nothing(spark
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_among_rows_with_one_id_and_text_their_order_does_not_pick_the_winner(spark):
+    rows = [(doc_id, "the same text", f"source {n}") for doc_id in (1, None) for n in range(9)]
+    kept = [rows_of(drop_near_duplicates(documents(spark, some).coalesce(1))) for some in (rows, rows[::-1])]
+    assert len(kept[0]) == 2
+    assert_same_rows(*kept)
