@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.columns import packed, unpacked, word_count
+from rosterflow.llm.columns import packed, tie_break, unpacked, word_count
 from rosterflow.operators.skew import hot_key_parts, with_even_hash
 from rosterflow.sources.folders import materialize
 
@@ -50,15 +50,19 @@ def plan_curriculum(docs: DataFrame, recipe: Recipe, carry: Sequence[str] | None
     target. Rows are range-sorted by first position, those that are not taken last.
 
     A null source is a source of its own. A null or wordless text has size 0 and is never taken. Long texts are counted
-    whole. Repeated rows and rows without an id are documents like any other. An empty table gives no rows. A carried
-    column with the name of an added one is replaced.
+    whole. Repeated rows and rows without an id are documents like any other. Rows that tie in id and text queue by a
+    hash of their other columns, unless their id is hot and has to be spread by row number. An empty table gives no
+    rows. A carried column with the name of an added one is replaced.
     """
     planned = materialize(_planned(docs, recipe, carry)).orderBy(F.asc_nulls_last(F.get("positions", 0)), "lot")
     return unpacked(planned, "size", "source_size", "target", "taken", "positions")
 
 
 def training_stream(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The rows as a trainer should read them: each as often as the mix takes it, range-sorted by position."""
+    """The rows as a trainer should read them: each as often as the mix takes it, range-sorted by position.
+
+    They keep all their columns. Ties and odd input are treated as in ``plan_curriculum``.
+    """
     copies = _planned(docs, recipe).select("row", F.explode("positions").alias("position"), "lot")
     return unpacked(copies.orderBy("position", "lot"))
 
@@ -80,7 +84,8 @@ def _planned(docs: DataFrame, recipe: Recipe, carry: Sequence[str] | None = None
     earlier = F.sum("size").over(Window.partitionBy("source").orderBy("slice")) - F.col("size")
     starts = slices.select("source", "slice", earlier.alias("earlier")).join(_targets(slices, recipe), "source")
 
-    queue = Window.partitionBy("source", "slice").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy("source", "slice").orderBy("lot", tie_break(rows))
+    queue = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("earlier") + F.sum("size").over(queue) - F.col("size") / 2
     queued = rows.join(starts.hint("shuffle_hash"), ["source", "slice"]).withColumn("middle", middle)
     copies = F.when(F.col("size") > 0, F.ceil((F.col("target") - F.col("middle")) / F.col("source_size"))).otherwise(0)
