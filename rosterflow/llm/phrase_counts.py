@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import text_or_empty
-from rosterflow.operators.skew import hot_key_parts
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -27,7 +26,7 @@ _NORMALISED = bytes.maketrans(
     f"{string.ascii_lowercase} ".encode() + b"\n" * len(_ENDS_A_PIECE),
 )
 _BYTES_AT_ONCE = 4 << 20
-_BYTES_PER_BUCKET = 8 << 20
+_BYTES_PER_BUCKET = 2 << 20
 # A phrase's hash is a sum of checksums with these factors, modulo a prime, which Spark and NumPy compute alike.
 _FACTORS, _PRIME = (715_827_883, 433_494_437, 179_424_673), 2**31 - 1
 
@@ -91,7 +90,7 @@ class PhraseCounter:
         self.texts = docs.select(F.make_valid_utf8(lang), F.make_valid_utf8(text_or_empty()).cast("binary"))
         self.min_count = min_count
         (size,) = docs.agg(F.zeroifnull(F.sum(F.octet_length(text_or_empty())))).first()
-        self.buckets = max(size // _BYTES_PER_BUCKET, hot_key_parts(docs.sparkSession))
+        self.buckets = size // _BYTES_PER_BUCKET + 1
 
     def words_and_pairs(self) -> DataFrame:
         """All phrases of one or two words. The counts of the empty phrase add up to a language's number of words."""
