@@ -8,12 +8,12 @@ state of even the longest chat is a few entries. The turns themselves go past th
 import json
 import math
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +48,11 @@ def with_memory(turns: DataFrame, idle_timeout: timedelta | None = None, forget:
     had got. No turn is ever too late.
     """
     said, has_timers = extraction.mentions(turns), idle_timeout is not None
-    noted = said.select("conv_id", "turn", "ts", _facts().alias("facts"))
+    clock = F.unix_micros("ts").alias("clock")
+    noted = said.select("conv_id", "turn", clock, *_entries())
     if has_timers:
-        noted = stacked(noted, turns.where(~is_user_turn()).select("conv_id", "turn", "ts"))
-    summaries = noted.withColumn("ts", F.unix_micros("ts")).mapInArrow(
-        _summaries, "conv_id bigint, memory string, clock bigint"
-    )
+        noted = stacked(noted, turns.where(~is_user_turn()).select("conv_id", "turn", clock))
+    summaries = noted.mapInArrow(_summaries, "conv_id bigint, memory string, clock bigint")
     timeout = micros(idle_timeout) if has_timers else None
     chats = (_with_watermark(summaries) if has_timers else summaries.drop("clock")).groupBy("conv_id")
     recalled = chats.applyInPandasWithState(
@@ -84,15 +83,18 @@ def _with_watermark(summaries: DataFrame) -> DataFrame:
     return timed.select("conv_id", "memory", no_time)
 
 
-def _facts() -> Column:
+def _entries() -> Iterator[Column]:
+    """For each fact, null or the turn's entry in the JSON text of a memory, with a comma before it."""
     facts = {
         "ts": F.unix_micros("ts"),
         "ends": F.when(F.col("ends"), True),
         **{name: F.col(name) for name in _TEXTS},
         **{goal: F.when(F.col("goal_mask").bitwiseAND(bit) > 0, True) for goal, bit in GOAL_BITS.items()},
     }
-    values = F.array(*(value.cast("string") for value in facts.values()))
-    return F.map_filter(F.map_from_arrays(F.lit(list(facts)), values), lambda _, value: value.isNotNull())
+    for fact, value in facts.items():
+        quoted_and_closed = F.substr(F.to_json(F.array(value.cast("string"))), F.lit(2))
+        entry = F.concat(F.lit(f',"{fact}":['), F.col("turn").cast("string"), F.lit(","), quoted_and_closed)
+        yield F.when(value.isNotNull(), entry).alias(fact)
 
 
 def _as_mentions(recalled: DataFrame) -> DataFrame:
@@ -116,13 +118,15 @@ def _merged(memories: Iterable[Memory], after_turn: float = -math.inf) -> Memory
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chat's last entry for every fact, found and joined by Arrow, so that no turn becomes a Python object."""
     for batch in filter(len, batches):
-        chats, clock = defaultdict(list), -math.inf
-        for conv_id, turn, ts, facts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            chats[conv_id].append({fact: [turn, value] for fact, value in facts or ()})
-            clock = max(clock, ts)
-        memories = [json.dumps(_merged(turns)) for turns in chats.values()]
-        yield pa.record_batch({"conv_id": list(chats), "memory": memories, "clock": [clock] * len(chats)})
+        facts = batch.drop_columns(["conv_id", "turn", "clock"]).column_names
+        in_order = pa.table(batch).sort_by("turn").group_by("conv_id", use_threads=False)
+        chats = in_order.aggregate([(fact, "last") for fact in facts])
+        entries = pc.binary_join_element_wise(*chats.drop_columns("conv_id").columns, "", null_handling="replace")
+        memories = pc.binary_join_element_wise("{", pc.utf8_ltrim(entries, ","), "}", "")
+        clock = pa.repeat(pc.max(batch["clock"]), len(chats))
+        yield from pa.table({"conv_id": chats["conv_id"], "memory": memories, "clock": clock}).to_batches()
 
 
 def _recall(
