@@ -13,7 +13,7 @@ from rosterflow.plans.defaults import BACKFILL_BATCHES, IDLE_MINUTES, REQUEST_BA
 from rosterflow.sources.members import MemberFiles, scan_members
 from rosterflow.sources.output import Output
 from rosterflow.sources.tables import REQUESTS, Tables, requests_of_kind
-from rosterflow.streaming import bursts, chats, idle_chats, log_consumers, signups
+from rosterflow.streaming import bursts, chats, commits, idle_chats, log_consumers, signups
 from rosterflow.streaming.backfill import backfill, cut_into_batches, numbered_folders
 from rosterflow.streaming.store import WEB_REQUESTS, MemberStore
 
@@ -59,6 +59,7 @@ def follow(
         "intake": lambda: chats.IntakeStream(spark, output_dir, _minutes(idle_minutes)),
         "idle_chats": lambda: idle_chats.IdleChatStream(spark, output_dir, allowance),
         "member_upserts": lambda: signups.MemberUpsertStream(spark, members(), output_dir),
+        "member_commits": lambda: commits.MemberCommitStream(spark, members(), output_dir),
         "event_projection": lambda: log_consumers.EventProjectionStream(spark, output_dir),
         "event_counts": lambda: log_consumers.EventCountStream(spark, output_dir),
         "welcome_messages": lambda: log_consumers.WelcomeStream(spark, members(), output_dir),
@@ -164,6 +165,14 @@ def stream_member_upserts(
     return backfill(signups.MemberUpsertStream(spark, tables.members(), output_dir), tables, batches)
 
 
+def stream_member_commits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
+    """Whether the database's constraints accept each streamed save. Keeps ``members`` and a ``quarantine`` current."""
+    tables = Tables(spark, data_dir)
+    return backfill(commits.MemberCommitStream(spark, tables.members(), output_dir), tables, batches)
+
+
 def stream_event_projection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:

@@ -41,6 +41,8 @@ FROM (SELECT conv_id, turn, ts, lead(ts) OVER chat AS answered_at, lead(ended) O
 JOIN ({chats_sql.EXTRACT_INTENTS}) USING (conv_id, turn)
 WHERE missing_info <> '' AND coalesce(answered_at, (SELECT max(ts) FROM chat_turns)) > deadline"""
 
+STREAM_MEMBER_COMMITS = members_sql.COMMIT_MEMBER_SAVES
+
 STREAM_MEMBER_UPSERTS = f"SELECT * EXCLUDE (merge_action) FROM ({members_sql.UPSERT_MEMBERS})"
 
 STREAM_EVENT_PROJECTION = f"""

@@ -50,6 +50,10 @@ def stream_member_upserts(data):
     return [row[:-1] for row in members.upsert_members(data)]
 
 
+def stream_member_commits(data):
+    return members.commit_member_saves(data)
+
+
 def _in_time_by_member(data, event_type):
     in_time = sorted(members.events(data, event_type), key=lambda event: (event.occurred_at, event.line_id))
     return grouped(in_time, lambda event: event.member_id)

@@ -13,6 +13,7 @@ from rosterflow.sources.members import SchemaMismatch
 from rosterflow.sources.output import Output
 from rosterflow.streaming.bursts import BurstStream
 from rosterflow.streaming.chats import IntakeStream
+from rosterflow.streaming.commits import MemberCommitStream
 from rosterflow.streaming.log_consumers import EventCountStream
 from rosterflow.streaming.store import WEB_REQUESTS, MemberStore
 from tests import builders as make
@@ -233,6 +234,38 @@ def test_a_save_that_arrives_after_a_later_one_changes_nothing(spark, tmp_path):
     assert sorted(rows_of(members, "full_name", "last_seq")) == [("Existing Member", None), ("Newer", 2)]
 
 
+@pytest.mark.parametrize("table", ["verdicts", "members/changes", "holders/changes"])
+def test_an_email_changes_hands_once_across_batches_and_crashes(spark, tmp_path, crash_before_writing, table):
+    stream, claim = Stream(spark, tmp_path, "member_commits", [make.member()]), make.member(ADA, id=new_id(BO))
+    saves = in_sequence(claim, make.member("new@example.com", id=ADA_ID.upper()), claim, make.member())
+    crash_before_writing(table)
+    with pytest.raises(StreamingQueryException, match="killed"):
+        stream.deliver(member_saves=saves[:2])
+    assert sorted(rows_of(stream.deliver(member_saves=saves), "seq", "code", "merge_action", "held_by")) == [
+        (1, "EMAIL_TAKEN", None, ADA_ID),
+        (2, "OK", "replaced", None),
+        (3, "OK", "inserted", None),
+        (4, "EMAIL_TAKEN", None, new_id(BO)),
+    ]
+    assert stream.written("quarantine", "seq") == [(1,), (4,)]
+    job = MemberCommitStream(spark, make.frame(spark, "members"), str(tmp_path / "output"))
+    for kept in (job.members, job.holders):
+        assert sorted(rows_of(kept.read(), "email", "id")) == [(ADA, new_id(BO)), ("new@example.com", ADA_ID)]
+
+
+def test_saves_are_judged_on_few_parts_even_if_the_table_holds_an_email_twice(spark, tmp_path, monkeypatch):
+    session, read, files = spark.newSession(), set(), BatchLog.files
+    session.conf.set(ROWS_PER_PART, "20")
+    stored = [make.member(), make.member(id=new_id(BO)), *(make.member(f"{n}@example.com") for n in range(598))]
+    job = MemberCommitStream(session, make.frame(session, "members", stored), str(tmp_path))
+    monkeypatch.setattr(BatchLog, "files", lambda log, folders: read.update(folders) or files(log, folders))
+    for batch, save in enumerate(in_sequence(make.member("new@example.com", id=ADA_ID), make.member())):
+        job.process(job.prepare(make.frame(session, "member_saves", [save])), batch)
+    assert sorted(rows_of(job.result(), "seq", "held_by")) == [(1, None), (2, new_id(BO))]
+    snapshots = [folder for folder in read if "/snapshots/" in folder]
+    assert 0 < len(snapshots) <= 4 and all(folder.endswith("of30") for folder in snapshots)
+
+
 def test_the_projection_prefers_the_earliest_event_and_quarantines_a_line_once(spark, tmp_path):
     stream = Stream(spark, tmp_path, "event_projection")
     cut_off = log_line(9, NOW) | {"log_text": "Domain event: MemberReg"}
