@@ -6,11 +6,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.domain import INTENT_FIELDS
 from rosterflow.functions.checks import is_ok
 from rosterflow.functions.profile import goal_set, goal_text
 from rosterflow.learning import goal_extraction, name_extraction, propensity, tastes
 from rosterflow.learning.birth_dates import BirthDateReader, date_accuracy
 from rosterflow.learning.classifier import Classifier
+from rosterflow.learning.intents import IntentReader, intent_accuracy
+from rosterflow.operators.extraction import extract_intents
+from rosterflow.operators.frames import stacked
 from rosterflow.operators.skew import dealt_out
 from rosterflow.plans.chats import routed_turns
 from rosterflow.plans.defaults import SNAPSHOT_AT, SNAPSHOT_DAY, TEST_CHATS_EVERY, TEST_MEMBERS_FROM
@@ -56,6 +60,25 @@ def learn_birth_date_extraction(
     return predicted.select(*TURN_KEY, "is_test", "model_date", "predicted_date")
 
 
+def learn_intent_extraction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_every: int = TEST_CHATS_EVERY
+) -> DataFrame:
+    """The whole intent at each live turn, and what is still missing, by small models that the language model taught.
+
+    Writes the ``model``, and its ``accuracy`` on the test chats beside that of the fixed rules.
+    """
+    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    turns = _labelled_turns(tables, test_every)
+    reader = IntentReader.train(turns.where(~F.col("is_test")))
+    reader.save(output.path("model"))
+    intents = {"learned": materialize(reader.extract(turns)), "rules": extract_intents(tables.user_turns())}
+    tested = turns.where("is_test")
+    scores = (intent_accuracy(read, tested).withColumn("method", F.lit(method)) for method, read in intents.items())
+    output.write("accuracy", stacked(*scores))
+    flat = {"goals": goal_text("goals"), "missing_info": F.array_join("missing_info", ", ")}
+    return turns.select(*TURN_KEY, "is_test").join(intents["learned"].drop("ts"), list(TURN_KEY)).withColumns(flat)
+
+
 def predict_onboarding(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AT, test_from: datetime = TEST_MEMBERS_FROM
 ) -> DataFrame:
@@ -82,7 +105,7 @@ def suggest_goals(
 
 def _labelled_turns(tables: Tables, test_every: int) -> DataFrame:
     is_test = (F.col("conv_id") % test_every == 0).alias("is_test")
-    turns = routed_turns(tables).select(*TURN_KEY, is_test, "text", "code", "full_name", "goals", "date_of_birth")
+    turns = routed_turns(tables).select(*TURN_KEY, is_test, "ts", "text", "code", *INTENT_FIELDS)
     return materialize(dealt_out(turns, *TURN_KEY))
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from rosterflow.domain import ID_PREFIX, ONBOARD, REGISTER
 from rosterflow.functions.documents import to_document
+from rosterflow.learning.intents import IntentReader
 from rosterflow.operators import channels, codec, extraction, ingest, lifecycle, responses, routing
 from rosterflow.operators.conversations import live_turns
 from rosterflow.operators.frames import accepted, refused
+from rosterflow.operators.skew import dealt_out
 from rosterflow.plans.chats import routed_turns
 from rosterflow.plans.defaults import TRAFFIC_ENDS_ON
 from rosterflow.schemas import MEMBER_COLUMNS, TURN_KEY
@@ -118,6 +120,29 @@ def chat_signup(
     return _sign_up_chats(intents, tables, output, id_prefix).select(*TURN_KEY, *_TASK_OUTCOME)
 
 
+def chat_signup_with_fallback(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    id_prefix: str = ID_PREFIX,
+) -> DataFrame:
+    """How each hand-off ends when small models read the turns at which the language model failed or stayed silent.
+
+    ``model_dir`` is a ``model`` that ``learn_intent_extraction`` wrote. Without one, the usable replies teach one now.
+    Also writes ``follow_ups``, and the ``intents`` of all live turns with whom each was ``read_by``.
+    """
+    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+
+    def read_all_turns() -> DataFrame:
+        paired = materialize(dealt_out(routed_turns(tables).drop("route", "follow_up", "payload"), *TURN_KEY))
+        return (IntentReader.load(spark, model_dir) if model_dir else IntentReader.train(paired)).fill_in(paired)
+
+    intents = output.finish("intents", read_all_turns)
+    outcomes = _sign_up_chats(intents, tables, output, id_prefix).select(*TURN_KEY, *_TASK_OUTCOME)
+    return routing.route_intents(intents).select(*TURN_KEY, "read_by", "payload").join(outcomes, list(TURN_KEY))
+
+
 def chat_replies(spark: SparkSession, data_dir: str, id_prefix: str = ID_PREFIX) -> DataFrame:
     """The answer to each live turn of a chat: a follow-up question, a welcome, or the reason for a refusal."""
     tables = Tables(spark, data_dir)

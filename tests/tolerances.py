@@ -13,7 +13,7 @@ from itertools import pairwise, product
 import numpy as np
 
 from tests.helpers import assert_same_rows
-from tests.plain import chats, members, reports, rules
+from tests.plain import chats, members, reports, rules, signups
 from tests.plain.data import SNAPSHOT_AT, grouped
 from tests.plain.service import Service
 
@@ -136,6 +136,35 @@ def learn_birth_date_extraction(data, rows):
     assert len(worded_hits) < 30 or np.mean(worded_hits) >= 0.9
 
 
+def intent_hits(data, intents):
+    """For each test chat's last usable reply, whether each field of the flat intent at that turn agrees with it."""
+    read = {intent[:2]: intent[2:6] for intent in intents}
+    last = {turn.conv_id: turn for turn in chats.routed(data) if turn.code == "OK" and turn.conv_id % 5 == 0}
+    replies = [turn.but(goals=",".join(rules.in_catalogue_order(turn.goals))) for turn in last.values()]
+    return [[a == b for a, b in zip(read[each.conv_id, each.turn], each.pick(*chats.FIELDS))] for each in replies]
+
+
+def learn_intent_extraction(data, rows):
+    by_rules = list(chats.extract_intents(data))
+    assert_same_rows([(*row[:3], row[4]) for row in rows], [(*row[:2], row[0] % 5 == 0, row[3]) for row in by_rules])
+    for row in rows:
+        given = dict(zip(chats.FIELDS, row[3:7]))
+        assert row[7] == ", ".join(name for name in rules.REQUIRED if not given[name])
+    hits = intent_hits(data, [row[:2] + row[3:] for row in rows])
+    if len(hits) >= 100:
+        assert np.all(hits, axis=1).mean() > max(0.7, np.all(intent_hits(data, by_rules), axis=1).mean())
+
+
+def chat_signup_with_fallback(data, rows):
+    """Whatever the small models read, usable replies stand, and the outcomes are those of signing up one by one."""
+    filled_in = {row[:2]: json.loads(row[3]) for row in rows if row[2] == "small_models"}
+    turns = {(turn.conv_id, turn.turn): turn for turn in chats.routed(data)}
+    assert all(turns[key].code != "OK" for key in filled_in)
+    turns |= {key: turns[key].but(**intent, missing_info=[]) for key, intent in filled_in.items()}
+    expected = [task.pick("conv_id", "turn", *signups.TASK_OUTCOME) for task in chats.sign_up(data, turns.values())[0]]
+    assert_same_rows([row[:2] + row[4:] for row in rows], expected)
+
+
 def _assert_ranks_well(rows, least_area_by_size):
     assert all(0 <= row[3] <= 1 for row in rows)
     held_out = [row[2:] for row in rows if row[1] and row[2] is not None]
