@@ -4,7 +4,7 @@ A turn's fault is the first of: *blank*, without a word; *duplicate*, the role a
 not ending in a full stop, an exclamation mark or a question mark. Blank and duplicate turns must go. Any other may be
 kept, given the other role or deleted, and empty turns may be inserted.
 
-Spark gathers each conversation into *segments* of a bounded number of turns, one for most, and spells their roles and
+Spark gathers each conversation into *segments* of bounded turns and bytes, one for most, and spells their roles and
 faults as symbols. Only those reach Python, where ``role_edits`` solves all segments of a batch on one grammar. The
 segments of a long conversation are solved apart too, once their transfers have told in which states they meet.
 """
@@ -31,12 +31,15 @@ _STEP = pa.struct({"source": pa.int32(), "role": pa.string()})
 _SOLUTION = pa.struct({"cost": pa.int64(), "audit": pa.string(), "script": pa.list_(_STEP)})
 
 
-def repair_conversations(turns: DataFrame, costs: Costs = Costs(), segment_turns: int = 1_000) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, costs: Costs = Costs(), segment_turns: int = 1_000, segment_bytes: int = 8 << 20
+) -> DataFrame:
     """The repaired segments of rows of ``conv_id``, ``turn``, ``role`` and ``text``. The texts are shuffled once.
 
     A segment has a ``conv_id``, a rising number ``segment``, whether it ``is_whole``, and its ``repaired`` turns as a
-    list of ``role`` and ``text``; ``repaired_turns`` and ``repair_report`` read them. ``segment_turns`` bounds the
-    memory of a task and does not change what those return.
+    list of ``role`` and ``text``; ``repaired_turns`` and ``repair_report`` read them. A segment ends after
+    ``segment_turns`` turns, or with the text that fills ``segment_bytes``. Both bound the memory of a task, and neither
+    changes what those two return.
 
     Turns are ordered by ``turn``, null first, and ties by role and then text. Of equally cheap repairs, the one whose
     audit comes first in ASCII is chosen. A null role or text counts as empty, and a long text is read whole. A repeated
@@ -48,12 +51,15 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), segment_turns
         F.col("turn").cast("bigint").alias("turn"),
         *(text_or_empty(name).alias(name) for name in ("role", "text")),
     )
-    long_chats = materialize(rows.groupBy("chat").count().where(F.col("count") > segment_turns))
+    sizes = rows.groupBy("chat").agg(F.count("*").alias("count"), F.sum(F.octet_length("text")).alias("bytes"))
+    is_long = (F.col("count") > segment_turns) | (F.col("bytes") > segment_bytes)
+    long_chats = materialize(sizes.where(is_long).drop("bytes"))
     if long_chats.isEmpty():
         return _repaired(_whole_segments(rows), costs)
     sized = lookup(rows, long_chats, ["chat"], spread_by=["turn", "text"])
     whole = _whole_segments(sized.where("count IS NULL"))
-    return _repaired(whole.unionByName(_cut_segments(sized.where("count > 0"), segment_turns, costs)), costs)
+    placed = _placed(sized.where("count > 0").drop("count"), segment_turns, segment_bytes)
+    return _repaired(whole.unionByName(_cut_segments(placed, costs)), costs)
 
 
 def repaired_turns(segments: DataFrame) -> DataFrame:
@@ -94,25 +100,38 @@ def _whole_segments(rows: DataFrame) -> DataFrame:
     return _with_symbols(chats.withColumns(whole), seen, is_last=F.lit(True))
 
 
-def _cut_segments(rows: DataFrame, segment_turns: int, costs: Costs) -> DataFrame:
-    """Long conversations are range-sorted over all tasks. Numbering the rows first spreads even a flood of copies."""
-    numbered = materialize(rows.drop("count").withColumn("place", F.monotonically_increasing_id()))
-    placed = materialize(numbered.orderBy(numbered.columns).withColumn("place", F.monotonically_increasing_id()))
-    key = ["chat", F.expr(f"place DIV {segment_turns}").alias("segment")]
-    originals = placed.groupBy("chat", "role", F.sha2("text", 256)).agg(F.min("place").alias("place"))
-    last = placed.groupBy("chat").agg(F.max("place").alias("place")).select(*key, F.lit(True).alias("is_last"))
+def _placed(rows: DataFrame, segment_turns: int, segment_bytes: int) -> DataFrame:
+    """Add each turn's rising ``place`` and ``segment``, and a ``digest`` of its text.
+
+    Long conversations are range-sorted over all tasks. Numbering the rows first spreads even a flood of copies. They
+    are cut into runs of ``segment_turns``, and bytes are added up only within a run.
+    """
+    numbered = materialize(rows.withColumn("place", F.monotonically_increasing_id()))
+    size = F.least(F.octet_length("text"), F.lit(segment_bytes))
+    described = {"place": F.monotonically_increasing_id(), "digest": F.sha2("text", 256), "size": size}
+    in_order = materialize(numbered.orderBy(numbered.columns).withColumns(described))
+    runs = in_order.withColumn("run", F.col("place") - F.col("place") % segment_turns)
+    filled = F.sum("size").over(Window.partitionBy("chat", "run").orderBy("place")) - F.col("size")
+    return runs.withColumn("segment", F.col("run") + F.call_function("div", filled, F.lit(segment_bytes)))
+
+
+def _cut_segments(placed: DataFrame, costs: Costs) -> DataFrame:
+    key, firsts = ["chat", "segment"], (F.min(name).alias(name) for name in ("place", "segment"))
+    originals = placed.groupBy("chat", "role", "digest").agg(*firsts)
+    last = placed.groupBy("chat").agg(F.max("segment").alias("segment"), F.lit(True).alias("is_last"))
     listed = F.sort_array(F.collect_list(F.struct("place", "turn", F.struct("role", "text").alias("said"))))
     gathered = (
-        placed.groupBy(*key)
+        placed.groupBy(*key, "run")
         .agg(listed.alias("placed"))
-        .join(originals.groupBy(*key).agg(F.collect_list("place").alias("originals")), ["chat", "segment"], "left")
-        .join(last, ["chat", "segment"], "left")
+        .drop("run")
+        .join(originals.groupBy(*key).agg(F.collect_list("place").alias("originals")), key, "left")
+        .join(last, key, "left")
         .withColumn("turns", F.transform("placed", lambda turn: turn.dropFields("place")))
     )
     seen = F.transform("placed", lambda turn: ~F.coalesce(F.array_contains("originals", turn.place), F.lit(False)))
     spelled = _with_symbols(gathered, seen, F.isnotnull("is_last"))
     segments = materialize(spelled.drop("placed", "originals", "is_last"))
-    joined = segments.join(_meeting_states(segments, costs), ["chat", "segment"])
+    joined = segments.join(_meeting_states(segments, costs), key)
     return joined.withColumns({"conv_id": F.col("chat.id"), "is_whole": F.lit(False)}).drop("chat")
 
 

@@ -13,6 +13,7 @@ from rosterflow.llm import role_edits
 from rosterflow.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from rosterflow.llm.re_pair import re_pair
 from rosterflow.llm.role_edits import END, START, Costs
+from rosterflow.sources.folders import materialize
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm import plain_repair
 from tests.llm.corpus import sample_rows, table, with_clashing_columns
@@ -88,6 +89,16 @@ def test_odd_conversations_are_repaired_alike_whole_and_in_segments(large_scale_
     assert max(len(initials) for (initials,) in rows_of(segments, "initials")) <= segment_turns
 
 
+def test_long_texts_end_a_segment_before_it_has_many_turns(spark):
+    chance = random.Random(1)
+    texts = ["é" * chance.choice([0, 10, 150, 400, 3_000]) + chance.choice([".", "", f" {n}."]) for n in range(90)]
+    rows = [(n % 2 or None, n // 3, chance.choice(["user", "assistant"]), text) for n, text in enumerate(texts)]
+    segments = materialize(repair_conversations(frame(spark, rows), segment_bytes=1_000))
+    assert_plainly_repaired(rows, segments)
+    for (kept,) in rows_of(segments, "repaired.text"):
+        assert sum([len(text.encode()) for text in kept if text][:-1]) < 1_000
+
+
 def test_the_sample_conversations(spark, data_root):
     rows = sample_rows(data_root, "conversations", *TURNS.names)
     assert_plainly_repaired(rows, repair_conversations(frame(spark, rows)))
