@@ -6,8 +6,8 @@ Texts are lower-cased from A to Z and cut into pieces at punctuation and line br
 import string
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
-from itertools import starmap
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,7 @@ _NORMALISED = bytes.maketrans(
 )
 _BYTES_AT_ONCE = 4 << 20
 _BYTES_PER_BUCKET = 2 << 20
+_COUNTS_AT_ONCE = 1 << 20
 # A phrase's hash is a sum of checksums with these factors, modulo a prime, which Spark and NumPy compute alike.
 _FACTORS, _PRIME = (715_827_883, 433_494_437, 179_424_673), 2**31 - 1
 
@@ -82,7 +83,7 @@ class PhraseCounter:
     """Counts phrases in rows of ``lang`` and ``text``. Gives ``lang``, ``phrase`` and ``count`` from ``min_count`` up.
 
     Most phrases occur once, and a row for each would cost far more than its few bytes. So a task's counts travel in one
-    row per hash bucket. There is a bucket for every few megabytes of text, which bounds what is added up at once.
+    row per hash bucket. There is a bucket for every few megabytes of text, which bounds its distinct phrases.
     """
 
     def __init__(self, docs: DataFrame, min_count: int):
@@ -110,20 +111,40 @@ class PhraseCounter:
                 for length, starts in starts_by_length(words).items():
                     yield words.counted(starts, length, buckets)
 
-        def totals(partials: pa.Table) -> pa.Table:
-            phrases = pc.list_flatten(pc.split_pattern(partials["phrases"], "\n"))
-            listed = pa.table({"phrase": phrases, "count": pc.list_flatten(partials["counts"])})
-            summed = listed.group_by("phrase", use_threads=False).aggregate([("count", "sum")])
-            of_words = summed["count_sum"].filter(pc.invert(pc.match_substring(summed["phrase"], " ")))
-            all_words = pa.table({"phrase": [""], "count_sum": [pc.sum(of_words, min_count=0)]})
-            kept = pa.concat_tables([summed.filter(pc.greater_equal(summed["count_sum"], min_count)), all_words])
-            return pa.table([pa.repeat(partials["lang"][0], len(kept)), *kept.columns], ["lang", "phrase", "count"])
+        def totals(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = next(partials)
+            summed = _added_up(chain([first], partials))
+            of_words = summed["count"].filter(pc.invert(pc.match_substring(summed["phrase"], " ")))
+            all_words = pa.table({"phrase": [""], "count": [pc.sum(of_words, min_count=0)]})
+            kept = pa.concat_tables([summed.filter(pc.greater_equal(summed["count"], min_count)), all_words])
+            yield from kept.add_column(0, "lang", pa.repeat(first["lang"][0], len(kept))).to_batches()
 
         partials = self.texts.mapInArrow(partial_counts, "lang string, bucket int, phrases string, counts array<int>")
         summed = partials.groupBy("lang", "bucket").applyInArrow(totals, "lang string, phrase string, count bigint")
         return summed.where("count > 0")
 
 
+def _added_up(partials: Iterable[pa.RecordBatch]) -> pa.Table:
+    """The ``count`` of each ``phrase`` of one bucket.
+
+    A common word sends a partial count from every part of the corpus. They are merged as they pile up, so what is held
+    follows the bucket's distinct phrases and not the size of the corpus.
+    """
+    held, size, limit = [], 0, _COUNTS_AT_ONCE
+    for batch in partials:
+        phrases = pc.list_flatten(pc.split_pattern(batch["phrases"], "\n"))
+        held.append(pa.table({"phrase": phrases, "count": pc.list_flatten(batch["counts"]).cast(pa.int64())}))
+        if (size := size + len(phrases)) > limit:
+            held = [_merged(held)]
+            size, limit = len(held[0]), max(limit, 2 * len(held[0]))
+    return _merged(held)
+
+
+def _merged(counts: list[pa.Table]) -> pa.Table:
+    summed = pa.concat_tables(counts).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+    return summed.rename_columns({"count_sum": "count"})
+
+
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Texts of one language, joined by line breaks. When too many are waiting, the language with most goes on."""
     waiting, sizes, total = defaultdict(list), Counter(), 0

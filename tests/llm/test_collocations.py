@@ -9,7 +9,7 @@ import pytest
 
 from rosterflow.llm import collocations, phrase_counts
 from rosterflow.llm.collocations import Selection, mine_collocations
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_in, rows_of
 from tests.llm.corpus import Writer, sample_rows, table, with_clashing_columns
 
 TEXTS = pa.schema({"lang": pa.string(), "text": pa.string()})
@@ -88,6 +88,25 @@ def test_odd_rows_ties_and_a_crowded_frontier_table(spark, monkeypatch, selectio
     assert_same_rows(rows_of(mine_collocations(docs, selection)), brute_force(rows, selection))
 
 
+def test_a_word_from_every_part_of_the_corpus_is_added_up_in_bounded_memory(monkeypatch):
+    held, merged = [], phrase_counts._merged
+    monkeypatch.setattr(phrase_counts, "_COUNTS_AT_ONCE", 500)
+    monkeypatch.setattr(phrase_counts, "_merged", lambda counts: held.append(sum(map(len, counts))) or merged(counts))
+    parts = ({"phrases": [f"the\nthe {n % 2}"] * 50, "counts": [[2**31 - 1, 1]] * 50} for n in range(200))
+    layout = pa.schema({"phrases": pa.string(), "counts": pa.list_(pa.int32())})
+    summed = phrase_counts._added_up(pa.record_batch(part, layout) for part in parts)
+    assert dict(rows_in(summed)) == {"the": 10_000 * (2**31 - 1), "the 0": 5_000, "the 1": 5_000}
+    assert max(held) <= 600
+
+
+def test_a_bucket_may_arrive_in_many_batches(spark):
+    session, writer = spark.newSession(), Writer(3)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = [("en", f"of the {writer.text(5)}. in spite of {n % 3}") for n in range(70)]
+    found = mine_collocations(frame(session, rows).repartition(7))
+    assert_same_rows(rows_of(found), brute_force(rows, Selection()))
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 10**15 - 1, 10**15, 10**15 + 1
     rows = [("en", "x y", a), ("en", "x", left), ("en", "y", right)]
