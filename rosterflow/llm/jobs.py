@@ -11,12 +11,13 @@ from rosterflow.llm.columns import utf8
 from rosterflow.llm.corpus import read_table
 from rosterflow.llm.feistel import Feistel
 from rosterflow.llm.fingerprints import fingerprint_documents
-from rosterflow.llm.likelihood_ratio import labelled_good, learn_likelihood_ratio
+from rosterflow.llm.likelihood_ratio import LikelihoodRatio, labelled_good, learn_likelihood_ratio
 from rosterflow.llm.near_duplicates import Resemblance, near_duplicate_groups
 from rosterflow.llm.pseudonyms import pseudonymise
-from rosterflow.llm.quality_rules import Rules, apply_quality_rules
+from rosterflow.llm.quality_rules import Rules, apply_quality_rules, keep_passing_documents
 from rosterflow.llm.repeats import Windows, remove_repeated_passages
 from rosterflow.llm.style_tree import extract_main_text
+from rosterflow.sources.output import Output
 
 QUALITY_THRESHOLD = 0.3
 SHARDS = 40
@@ -124,8 +125,31 @@ def phrase_collocations(spark: SparkSession, data_dir: str, top: int = Selection
     return mine_collocations(read_table(spark, data_dir, "documents"), Selection(top))
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, margin: float = Rules.margin) -> DataFrame:
-    """Whether each document passes the counting rules and reads like those that are labelled as good."""
-    docs = read_table(spark, data_dir, "documents")
-    model = learn_likelihood_ratio(labelled_good(docs, read_table(spark, data_dir, "labels")), docs)
-    return apply_quality_rules(docs, model, Rules(margin=margin))
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, margin: float = Rules.margin, model_dir: str | None = None
+) -> DataFrame:
+    """Whether each document passes the counting rules and reads like those that are labelled as good.
+
+    The first run with a ``model_dir`` stores what it learns there. Later ones judge by that, and need no labels.
+    """
+    model = _likelihood_ratio(spark, data_dir, model_dir)
+    return apply_quality_rules(read_table(spark, data_dir, "documents"), model, Rules(margin=margin))
+
+
+def passing_documents(
+    spark: SparkSession, data_dir: str, margin: float = Rules.margin, model_dir: str | None = None
+) -> DataFrame:
+    """The documents that ``quality_verdicts`` keeps, with all their columns."""
+    model = _likelihood_ratio(spark, data_dir, model_dir)
+    return keep_passing_documents(read_table(spark, data_dir, "documents"), model, Rules(margin=margin))
+
+
+def _likelihood_ratio(spark: SparkSession, data_dir: str, model_dir: str | None) -> LikelihoodRatio:
+    def learn() -> LikelihoodRatio:
+        docs = read_table(spark, data_dir, "documents")
+        return learn_likelihood_ratio(labelled_good(docs, read_table(spark, data_dir, "labels")), docs)
+
+    if model_dir is None:
+        return learn()
+    stored = Output(spark, model_dir).finish("likelihood_ratio", lambda: learn().as_table(spark))
+    return LikelihoodRatio.from_table(stored)

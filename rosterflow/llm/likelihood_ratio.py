@@ -7,10 +7,11 @@ symbols and shouting even in words that neither corpus has often.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import utf8
@@ -36,6 +37,17 @@ class LikelihoodRatio:
     bits: int
     floor: float
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The model that ``as_table`` gave."""
+        row = table.first()
+        return cls(np.frombuffer(row.weights, "<i4"), row.bits, row.floor)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, to be stored so that later crawls are judged by the same standard."""
+        row = {"weights": self.weights.astype("<i4").tobytes(), "bits": self.bits, "floor": self.floor}
+        return spark.createDataFrame(pa.Table.from_pylist([row]))
+
     def score(self, text: bytes, hashes: np.ndarray) -> float:
         """The mean over a text's n-grams in nats, given its words' hashes; 0 if it has none."""
         found = buckets(text, hashes, self.bits)

@@ -1,20 +1,22 @@
 """Judging every document by plain counts and by its likelihood ratio, in one pass and without any randomness."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.columns import utf8
+from rosterflow.llm.columns import packed, unpacked, utf8
 from rosterflow.llm.hashing import run_hashes, word_hashes
 from rosterflow.llm.likelihood_ratio import LikelihoodRatio
 from rosterflow.llm.tasks import map_rows
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_MEASURES = ", ".join([*(f"{name} bigint" for name in COUNTS), "score double"])
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a UTF-8 character.
 _NO_WORD_CHARACTER = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))
@@ -43,13 +45,36 @@ def apply_quality_rules(docs: DataFrame, model: LikelihoodRatio, rules: Rules =
     Repeated rows and rows without an id each keep their row. An empty table gives no rows. Other columns are ignored.
     Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
+    measure, texts = _measuring(docs.sparkSession, model, rules), docs.select(F.col("doc_id").cast("bigint"), utf8())
+    measures = map_rows(texts, lambda doc_id, text: (doc_id, *measure(text)), f"doc_id bigint, {_MEASURES}")
+    return _judged(measures, model, rules).select("doc_id", *COUNTS, "base_failed", "kept", "score")
 
-    def measured(doc_id: int | None, text: bytes) -> tuple:
+
+def keep_passing_documents(docs: DataFrame, model: LikelihoodRatio, rules: Rules = Rules()) -> DataFrame:
+    """The rows that ``apply_quality_rules`` calls ``kept``, with all their columns, whatever those are named.
+
+    Each row is judged by its own whole text, so ids may be null or repeated, and repeated rows stay or go together. A
+    null or empty text has too few words, and one right at a bar passes. An empty table gives no rows. Nothing is
+    shuffled.
+    """
+    measure = _measuring(docs.sparkSession, model, rules)
+    layout = pa.struct(dict.fromkeys(COUNTS, pa.int64()) | {"score": pa.float64()})
+
+    def measures(texts: pa.Array) -> pa.Array:
+        return pa.array([measure(text.as_py()) for text in texts], layout)
+
+    measured = docs.select(packed(docs), F.inline(F.array(F.arrow_udf(measures, _MEASURES)(utf8()))))
+    return unpacked(_judged(measured, model, rules).where("kept"))
+
+
+def _measuring(spark: SparkSession, model: LikelihoodRatio, rules: Rules) -> Callable[[bytes], tuple]:
+    """The function that gives a text's counts and score inside a task."""
+    shared = spark.sparkContext.broadcast(astuple(model))
+
+    def measure(text: bytes) -> tuple:
         words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
         hashes = word_hashes(words)
         return (
-            doc_id,
             len(words),
             len(text.translate(None, _NO_WORD_CHARACTER)),
             len(text) - len(text.translate(None, _SYMBOLS)),
@@ -58,12 +83,14 @@ def apply_quality_rules(docs: DataFrame, model: LikelihoodRatio, rules: Rules =
             LikelihoodRatio(*shared.value).score(text, hashes),
         )
 
-    layout = ", ".join(f"{name} bigint" for name in ("doc_id", *COUNTS))
-    measures = map_rows(docs.select(F.col("doc_id").cast("bigint"), utf8()), measured, f"{layout}, score double")
+    return measure
+
+
+def _judged(measures: DataFrame, model: LikelihoodRatio, rules: Rules) -> DataFrame:
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     kept = ~failed & (F.col("score") >= model.floor - rules.margin)
-    return measures.select("doc_id", *COUNTS, failed.alias("base_failed"), kept.alias("kept"), "score")
+    return measures.withColumns({"base_failed": failed, "kept": kept})
 
 
 def _words_in_repeats(words: Sequence[bytes], hashes: np.ndarray, width: int) -> int:

@@ -9,11 +9,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from rosterflow.llm import quality_rules
+from rosterflow.llm import jobs, quality_rules
 from rosterflow.llm.corpus import read_table
 from rosterflow.llm.hashing import word_hashes
 from rosterflow.llm.likelihood_ratio import buckets, labelled_good, learn_likelihood_ratio
-from rosterflow.llm.quality_rules import COUNTS, Rules, apply_quality_rules
+from rosterflow.llm.quality_rules import COUNTS, Rules, apply_quality_rules, keep_passing_documents
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import Writer, documents, numbered, odd_rows, sample_rows, with_clashing_columns, words_of
 
@@ -92,3 +92,27 @@ def test_without_trusted_or_raw_text_the_counts_decide_alone(spark):
         verdicts = rows_of(apply_quality_rules(docs, model), "doc_id", "kept", "score")
         assert sorted(verdicts) == [(0, True, 0), (1, False, 0)]
     assert apply_quality_rules(nothing, learn_likelihood_ratio(nothing, nothing)).isEmpty()
+
+
+def test_passing_documents_are_judged_row_by_row_and_keep_their_columns(spark):
+    good, junk = (" ".join(f"{word} {n}" for n in range(30)) for word in ("the garden", "$$$ BUY"))
+    model = learn_likelihood_ratio(numbered(spark, [good] * 20), numbered(spark, [good, junk] * 20))
+    rows = [*odd_rows(), (9, good, None), (9, junk, None)]
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'no' AS kept", "0 AS n_words")
+    passing = keep_passing_documents(docs, model)
+    assert passing.columns == docs.columns
+    expected = [row for row in rows_of(docs) if row[1] != junk and not plain_counts(row[1])[-1]]
+    assert_same_rows(rows_of(passing), expected)
+    plan = passing._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("measures(") == 1
+    assert keep_passing_documents(documents(spark, []), model).isEmpty()
+
+
+def test_a_stored_model_judges_a_later_crawl_without_labels_alike(spark, data_root, tmp_path):
+    sample, later, stored = str(data_root / "sf0.01"), str(tmp_path / "later"), str(tmp_path / "model")
+    verdicts = [row for row in rows_of(jobs.quality_verdicts(spark, sample)) if row[0] % 2]
+    jobs.quality_verdicts(spark, sample, model_dir=stored)
+    read_table(spark, sample, "documents").where("doc_id % 2 != 0").write.parquet(f"{later}/documents.parquet")
+    assert_same_rows(rows_of(jobs.quality_verdicts(spark, later, model_dir=stored)), verdicts)
+    passing = jobs.passing_documents(spark, later, model_dir=stored)
+    assert_same_rows(rows_of(passing, "doc_id"), [row[:1] for row in verdicts if row[-2]])
