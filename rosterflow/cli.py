@@ -21,7 +21,14 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-_OPTION_TYPES = {int: int, float: float, float | None: float, date: date.fromisoformat, datetime: _instant}
+_OPTION_TYPES = {
+    int: int,
+    int | None: int,
+    float: float,
+    float | None: float,
+    date: date.fromisoformat,
+    datetime: _instant,
+}
 
 
 def jobs() -> Jobs:

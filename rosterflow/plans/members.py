@@ -13,12 +13,13 @@ from rosterflow.schemas import EVENT_COLUMNS, MEMBER_COLUMNS
 from rosterflow.sources import members as member_sources
 from rosterflow.sources.catalog import MemberIndex
 from rosterflow.sources.folders import materialize
+from rosterflow.sources.index_versions import IndexVersions, rivals
 from rosterflow.sources.output import Output
 from rosterflow.sources.publishing import ConstraintViolation, publish_members
 from rosterflow.sources.tables import LOG_LINES, SAVES, Tables
 
-_FETCHED = ("seq", "member_id", "code", *MEMBER_COLUMNS[1:])
-_CHECKED = ("check_id", "email", "code", "is_taken", "member_id", "full_name", "status", "goals")
+FETCHED = ("seq", "member_id", "code", *MEMBER_COLUMNS[1:])
+CHECKED = ("check_id", "email", "code", "is_taken", "member_id", "full_name", "status", "goals")
 
 
 def scan_members(
@@ -64,31 +65,53 @@ def member_summaries(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_
 def fetch_members(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """The answer to each fetch call from the member table as it stands: the member's view, or why there is none."""
     tables = Tables(spark, data_dir)
-    return lookups.lookup_by_id(tables.requests(FETCH), tables.members(), as_of).select(*_FETCHED)
+    return lookups.lookup_by_id(tables.requests(FETCH), tables.members(), as_of).select(*FETCHED)
 
 
 def lookup_by_email(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """For each address to be checked, whether it is taken and by whom."""
     tables = Tables(spark, data_dir)
-    return lookups.lookup_by_email(tables.email_checks(), tables.members(), as_of).select(*_CHECKED)
+    return lookups.lookup_by_email(tables.email_checks(), tables.members(), as_of).select(*CHECKED)
 
 
 def fetch_members_indexed(
-    spark: SparkSession, data_dir: str, index_dir: str | None = None, as_of: date = SNAPSHOT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    index_dir: str | None = None,
+    as_of: date = SNAPSHOT_DAY,
+    at_seq: int | None = None,
 ) -> DataFrame:
-    """Like ``fetch_members``, from a copy bucketed by id that the first run writes and later ones join in place."""
+    """Like ``fetch_members``, from a copy bucketed by id that the first run writes and later ones join in place.
+
+    It reads the newest version of the copy, or the newest that holds no save beyond ``at_seq``.
+    """
     tables = Tables(spark, data_dir)
-    members = MemberIndex(Output(spark, index_dir), tables.members).by_id()
-    return lookups.lookup_by_id(tables.requests(FETCH), members, as_of, bucketed=True).select(*_FETCHED)
+    members = _index(tables, index_dir).at(at_seq).by_id()
+    return lookups.lookup_by_id(tables.requests(FETCH), members, as_of, bucketed=True).select(*FETCHED)
 
 
 def lookup_by_email_indexed(
-    spark: SparkSession, data_dir: str, index_dir: str | None = None, as_of: date = SNAPSHOT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    index_dir: str | None = None,
+    as_of: date = SNAPSHOT_DAY,
+    at_seq: int | None = None,
 ) -> DataFrame:
     """Like ``lookup_by_email``, from a copy bucketed by email that is kept in the same way."""
     tables = Tables(spark, data_dir)
-    holders = MemberIndex(Output(spark, index_dir), tables.members).by_email()
-    return lookups.lookup_by_email(tables.email_checks(), holders, as_of, bucketed=True).select(*_CHECKED)
+    holders = _index(tables, index_dir).at(at_seq).by_email()
+    return lookups.lookup_by_email(tables.email_checks(), holders, as_of, bucketed=True).select(*CHECKED)
+
+
+def upsert_members_indexed(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """The bucketed member table after the saves that it lacks have been merged in, without a shuffle of the members.
+
+    ``holds_email`` tells whether a lookup of the member's email finds them, and not another with the same address.
+    """
+    tables = Tables(spark, data_dir)
+    index = _index(tables, index_dir).apply(codec.encode_members(tables.delivered(SAVES)))
+    others = index.dealt(rivals(index).select("id", F.lit(False).alias("holds_email")), "id")
+    return index.by_id().join(others, "id", "left").fillna({"holds_email": True})
 
 
 def upsert_members(
@@ -203,5 +226,9 @@ def reconcile_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.reconcile_event_log(events.logged_events(tables.delivered(LOG_LINES)), tables.members())
 
 
+def _index(tables: Tables, index_dir: str | None) -> IndexVersions:
+    return IndexVersions(MemberIndex(Output(tables.spark, index_dir), tables.members))
+
+
 def _flat_saves(tables: Tables) -> DataFrame:
     return codec.encode_members(tables.read(SAVES))

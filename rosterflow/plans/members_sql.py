@@ -88,6 +88,9 @@ SELECT {STORED_COLUMNS}, seq AS last_seq,
             ELSE 'inserted' END AS merge_action
 FROM ({_STATES}) QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST) = 1"""
 
+UPSERT_MEMBERS_INDEXED = f"""
+SELECT {STORED_COLUMNS}, id = min(id) OVER (PARTITION BY email) AS holds_email FROM ({UPSERT_MEMBERS})"""
+
 COMMIT_MEMBER_SAVES = f"""
 WITH RECURSIVE checked AS (
     SELECT seq, {sql.canonical("id")} AS member_id, email,

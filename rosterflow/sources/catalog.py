@@ -22,7 +22,7 @@ class MemberIndex:
     """Two copies of a member table in a folder: one bucketed by id, and one by email.
 
     Each is written when it is first asked for, and only then are the ``members`` read. From then on it stays as it is,
-    and any session that is given the folder declares it in its own catalog. A newer table needs a new folder.
+    and any session that is given the folder declares it in its own catalog. ``IndexVersions`` applies later saves.
     """
 
     output: Output
@@ -31,11 +31,32 @@ class MemberIndex:
 
     def by_id(self) -> DataFrame:
         """All members."""
-        return self._table("id", self.members)
+        return self._table("id", lambda: self.dealt(require_stored_layout(self.members()), "id"))
 
     def by_email(self) -> DataFrame:
-        """The holder of each email."""
-        return self._table("email", lambda: email_holders(self.members()))
+        """The holder of each email. Made from the other copy, so the two agree even if the source has moved on."""
+        return self._table("email", lambda: self.dealt(email_holders(self.by_id()), "email"))
+
+    def by(self, key: str) -> DataFrame:
+        """The copy that is bucketed by ``id`` or by ``email``."""
+        return {"id": self.by_id, "email": self.by_email}[key]()
+
+    def get(self, keys: DataFrame) -> DataFrame:
+        """The members with the values in a one-column frame of ``id`` or of ``email``."""
+        (key,) = keys.columns
+        return self.by(key).join(self.dealt(keys.distinct(), key), key, "left_semi")
+
+    def dealt(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows in one partition per bucket. With any other number, a join might shuffle the members to match."""
+        return rows.repartition(self.buckets, key)
+
+    def take_layout_of(self, other: "MemberIndex") -> None:
+        """Give a new index as many buckets as another has."""
+        self.output.write("layout", self._layout(other.buckets))
+
+    def write(self, key: str, rows: DataFrame) -> None:
+        """Write one copy of a new index from rows that are partitioned by its buckets already."""
+        self._write(key, rows, self.output.path(f"members_by_{key}"))
 
     @cached_property
     def buckets(self) -> int:
@@ -44,21 +65,23 @@ class MemberIndex:
 
         def layout() -> DataFrame:
             buckets = math.ceil(self.members().count() / self.rows_per_bucket)
-            return spark.range(1).select(F.lit(max(buckets, spark.sparkContext.defaultParallelism)).alias("buckets"))
+            return self._layout(max(buckets, spark.sparkContext.defaultParallelism))
 
         return self.output.finish("layout", layout).first().buckets
 
-    def _table(self, key: str, rows: Callable[[], DataFrame]) -> DataFrame:
-        spark, folder = self.output.spark, f"members_by_{key}"
+    def _layout(self, buckets: int) -> DataFrame:
+        return self.output.spark.range(1).select(F.lit(buckets).alias("buckets"))
 
-        def write(path: str) -> None:
-            # Spark buckets files only for a named table. This one is external, so dropping the name leaves its files.
-            draft, dealt = f"draft_{uuid.uuid4().hex}", require_stored_layout(rows()).repartition(self.buckets, key)
-            writer = dealt.write.bucketBy(self.buckets, key).sortBy(key).options(**MARK_SUCCESS)
-            writer.saveAsTable(draft, format="parquet", path=qualified(spark, path))
-            spark.sql(f"DROP TABLE {draft}")
+    def _write(self, key: str, rows: DataFrame, path: str) -> None:
+        # Spark buckets files only for a named table. This one is external, so dropping the name leaves its files.
+        spark, draft = self.output.spark, f"draft_{uuid.uuid4().hex}"
+        writer = rows.write.bucketBy(self.buckets, key).sortBy(key).options(**MARK_SUCCESS)
+        writer.saveAsTable(draft, format="parquet", path=qualified(spark, path))
+        spark.sql(f"DROP TABLE {draft}")
 
-        self.output.unless_finished(folder, write)
+    def _table(self, key: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        spark, folder = self.output.spark, f"members_by_{key}"
+        self.output.unless_finished(folder, lambda path: self._write(key, rows(), path))
         location = self.output.path(folder)
         name = f"{folder}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         spark.sql(

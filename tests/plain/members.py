@@ -25,8 +25,9 @@ def decode(member, now=SNAPSHOT_AT):
     return member.but(email=email, full_name=name, goals=goals, date_of_birth=born, code="OK")
 
 
-def views(data):
-    return {row.id: row.but(goals=row.goals or []) for row in map(decode, data.members) if row.code == "OK"}
+def views(data, now=SNAPSHOT_AT):
+    decoded = (decode(member, now) for member in data.members)
+    return {row.id: row.but(goals=row.goals or []) for row in decoded if row.code == "OK"}
 
 
 def welcome(name, member_id, goals):
@@ -56,8 +57,8 @@ def member_summaries(data):
             yield view.id, view.full_name.split(" ")[0], labels, welcome(view.full_name, view.id, view.goals)
 
 
-def fetch_members(data):
-    ids, sound = {member.id for member in data.members}, views(data)
+def fetch_members(data, now=SNAPSHOT_AT):
+    ids, sound = {member.id for member in data.members}, views(data, now)
     for request in data.calls("fetch"):
         member_id, code = rules.check_id(request.member_id)
         if code == "OK" and member_id not in sound:
@@ -65,8 +66,8 @@ def fetch_members(data):
         yield request.seq, member_id, code, *_flat(sound.get(member_id)).pick(*MEMBER_COLUMNS[1:])
 
 
-def lookup_by_email(data):
-    holders, sound = grouped(data.members, lambda member: member.email), views(data)
+def lookup_by_email(data, now=SNAPSHOT_AT):
+    holders, sound = grouped(data.members, lambda member: member.email), views(data, now)
     for check in data.checks:
         email, code = rules.check_email(check.email)
         holder = min((member.id for member in holders[email] if code == "OK"), default=None)
@@ -102,6 +103,12 @@ def upsert_members(data):
         yield *states[-1].pick(*MEMBER_COLUMNS, "seq"), action
 
 
+def upsert_members_indexed(data):
+    for sharing in grouped((states[-1] for states in _states(data)), lambda member: member.email).values():
+        holder = min(member.id for member in sharing)
+        yield from ((*member.pick(*MEMBER_COLUMNS), member.id == holder) for member in sharing)
+
+
 def commit_one_by_one(data):
     """The verdict on each save, and the member table after the last."""
     table, verdicts = {member.id: member for member in data.members}, []
