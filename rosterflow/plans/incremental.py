@@ -8,14 +8,16 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.domain import ID_PREFIX
-from rosterflow.plans.defaults import BACKFILL_BATCHES, IDLE_MINUTES, REQUEST_BATCHES, SNAPSHOT_DAY
+from rosterflow.domain import FETCH, ID_PREFIX, ONBOARD, REGISTER
+from rosterflow.plans.defaults import BACKFILL_BATCHES, IDLE_MINUTES, REQUEST_BATCHES, SNAPSHOT_DAY, TRAFFIC_ENDS_ON
+from rosterflow.plans.members import CHECKED, FETCHED
 from rosterflow.sources.members import MemberFiles, scan_members
 from rosterflow.sources.output import Output
 from rosterflow.sources.tables import REQUESTS, Tables, requests_of_kind
 from rosterflow.streaming import bursts, chats, commits, idle_chats, log_consumers, signups
 from rosterflow.streaming.backfill import backfill, cut_into_batches, numbered_folders
 from rosterflow.streaming.store import WEB_REQUESTS, MemberStore
+from rosterflow.streaming.store_reader import StoreReader
 
 
 def apply_request_batches(
@@ -95,6 +97,34 @@ def publish_events(
     return _apply_request_log(Tables(spark, data_dir), Output(spark, output_dir), batches, id_prefix).events.read()
 
 
+def fetch_members_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    after_batch: int | None = None,
+    as_of: date = TRAFFIC_ENDS_ON,
+) -> DataFrame:
+    """The answer to each fetch call from the members that a sign-up job keeps, of which it reads only those asked for.
+
+    ``store_dir`` is that job's output folder, and the job may be running. The answers show its last finished batch, or
+    ``after_batch``. Without a ``store_dir``, the data folder's request log is first applied to a new store.
+    """
+    tables = Tables(spark, data_dir)
+    return _reader(tables, store_dir, after_batch).lookup_by_id(tables.requests(FETCH), as_of).select(*FETCHED)
+
+
+def lookup_by_email_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    after_batch: int | None = None,
+    as_of: date = TRAFFIC_ENDS_ON,
+) -> DataFrame:
+    """For each address to be checked, whether a member of such a store has taken it, and who."""
+    tables = Tables(spark, data_dir)
+    return _reader(tables, store_dir, after_batch).lookup_by_email(tables.email_checks(), as_of).select(*CHECKED)
+
+
 def stream_commands(
     spark: SparkSession,
     data_dir: str,
@@ -217,6 +247,15 @@ def _minutes(minutes: float | None) -> timedelta | None:
     return None if minutes is None else timedelta(minutes=minutes)
 
 
+def _reader(tables: Tables, store_dir: str | None, after_batch: int | None) -> StoreReader:
+    output = Output(tables.spark, store_dir)
+    if store_dir is None:
+        store = MemberStore(output, WEB_REQUESTS)
+        store.start_from(tables.members())
+        store.apply(0, tables.calls(REGISTER, ONBOARD))
+    return StoreReader(output, after_batch)
+
+
 def _apply_request_log(tables: Tables, output: Output, batches: int, id_prefix: str) -> MemberStore:
     members = tables.members()
     cut_into_batches(tables, REQUESTS, batches, output, "inbox")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from rosterflow.session import build_session
+from rosterflow.sources import folders, skipping
 
 pytest.register_assert_rewrite("tests.helpers", "tests.tolerances")
 
@@ -50,3 +51,18 @@ def large_scale_spark(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.rosterflow.hotKeyRows", "6")
     return session
+
+
+@pytest.fixture
+def rows_scanned(monkeypatch):
+    """How many rows each scan with pushed keys gets out of its files, by Spark's own metric."""
+    counts = []
+
+    def measured(planned):
+        planned.collect()
+        scans = planned._jdf.queryExecution().executedPlan().collectLeaves()
+        counts.extend(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+        return folders.materialize(planned)
+
+    monkeypatch.setattr(skipping, "materialize", measured)
+    return counts

@@ -1,17 +1,31 @@
 """What the incremental jobs end up with, worked out over all rows at once."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from tests.plain import chats, members, rules, signups
 from tests.plain.data import MEMBER_COLUMNS, Row, grouped
 from tests.plain.service import replay
 
+AFTER_THE_REQUESTS = datetime(2026, 7, 1, tzinfo=UTC)
+
 
 def update_member_table(data):
     return [member.pick(*MEMBER_COLUMNS) for member in replay(data)[1].members.values()]
 
 
+def _updated(data):
+    return Row(members=list(replay(data)[1].members.values()), checks=data.checks, calls=data.calls)
+
+
+def fetch_members_from_store(data):
+    return members.fetch_members(_updated(data), AFTER_THE_REQUESTS)
+
+
+def lookup_by_email_from_store(data):
+    return members.lookup_by_email(_updated(data), AFTER_THE_REQUESTS)
+
+
 def publish_events(data):
     for outcome in replay(data, "register", "onboard")[0]:
         if outcome.code == "OK":

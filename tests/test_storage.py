@@ -85,21 +85,6 @@ def test_a_small_batch_reads_few_parts_and_folders_however_many_batches_came_bef
     assert table.read().count() == 999
 
 
-@pytest.fixture
-def rows_scanned(monkeypatch):
-    """How many rows each scan with pushed keys gets out of its files, by Spark's own metric."""
-    counts = []
-
-    def measured(planned):
-        planned.collect()
-        scans = planned._jdf.queryExecution().executedPlan().collectLeaves()
-        counts.extend(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
-        return folders.materialize(planned)
-
-    monkeypatch.setattr(skipping, "materialize", measured)
-    return counts
-
-
 @pytest.mark.parametrize(("key", "key_type"), [("id * -7", "bigint"), ("md5(string(id)) || '\\'é$\\\\'", "string")])
 def test_more_keys_than_parts_read_a_page_each_and_absent_ones_nothing(spark, tmp_path, rows_scanned, key, key_type):
     session, size = spark.newSession(), 1_000_000
