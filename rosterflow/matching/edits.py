@@ -6,21 +6,24 @@ from pyspark.sql import functions as F
 from rosterflow.operators.skew import dealt_out
 from rosterflow.sources.folders import materialize
 
+_STRETCHES = 4
+
 
 def one_edit_pairs(values: DataFrame, column: str) -> DataFrame:
     """Each pair of the distinct values that one insertion, deletion or replacement turns into each other.
 
     Gives the columns ``one`` and ``other``, each pair once. Two values are such a pair exactly if deleting the
-    same position of both, or some position of only one, makes them equal. So every value is hashed once per
-    deletion, and only values that share a hash ever meet, however many have a long stretch in common. Just
-    hashes cross the shuffle; the pairs are checked on the real values afterwards.
+    same position of both, or some position of only one, makes them equal. So a value is hashed once per deletion
+    in its ``open_stretches``, and only values that share a hash ever meet, however many have a long stretch in common.
+    The pairs are checked on the real values afterwards.
     """
     texts = values.select(F.col(column).alias("text"), F.xxhash64(column).alias("fingerprint"))
     cut = F.col("cut")
     remainder = F.when(cut == 0, F.col("text")).otherwise(F.overlay("text", F.lit(""), cut, 1))
     variants = (
         dealt_out(texts, "fingerprint")
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .join(open_stretches(texts), "fingerprint")
+        .withColumn("cut", F.explode(F.array_union(F.array(F.lit(0)), "cuts")))
         .select(F.xxhash64(remainder).alias("remainder"), "cut", "fingerprint")
     )
     # Few values can share a remainder: at most one per position and letter of the alphabet.
@@ -40,6 +43,35 @@ def one_edit_pairs(values: DataFrame, column: str) -> DataFrame:
     )
 
 
+def open_stretches(texts: DataFrame) -> DataFrame:
+    """For each ``fingerprint``, the ``cuts``: the positions at which one edit may lead from its ``text`` to another.
+
+    An edit lies in one of a few stretches and leaves all before and after that stretch alone. So a stretch is open
+    only if another text has the same surroundings. Texts without any open stretch get no row.
+    """
+    length, stretch = F.col("length"), F.col("stretch")
+    # A pair is cut by the length of its longer text, which is this one's or one more.
+    widths = F.expr(f"sequence(int(length div {_STRETCHES}), int((length + 1) div {_STRETCHES}))")
+    before, after = F.col("width") * stretch, F.col("width") * (_STRETCHES - 1 - stretch)
+    stretches = (
+        texts.where(F.isnotnull("text"))
+        .withColumn("length", F.length("text"))
+        .withColumn("width", F.explode(widths))
+        .withColumn("stretch", F.explode(F.lit(list(range(_STRETCHES)))))
+        .select(
+            "fingerprint",
+            F.xxhash64("width", "stretch", F.left("text", before), F.right("text", after)).alias("surroundings"),
+            (before + 1).alias("first"),
+            (length - after).alias("last"),
+        )
+    )
+    # The table is a plain scan, so adaptive execution can split surroundings that very many texts have.
+    shared = materialize(stretches.groupBy("surroundings").count().where("count > 1").drop("count"))
+    positions = F.sequence(F.least("first", "last"), "last")
+    opened = dealt_out(stretches.join(shared, "surroundings", "left_semi"), "fingerprint")
+    return opened.groupBy("fingerprint").agg(F.array_distinct(F.flatten(F.collect_list(positions))).alias("cuts"))
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each row of a two-column frame as it is and swapped, in one pass."""
     first, second = pairs.columns

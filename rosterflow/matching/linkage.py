@@ -7,11 +7,16 @@ patterns mean "same person", and each such pattern is again a key whose holders
 Agreement on a common value weighs less. A mailbox that goes with many names is either one person with that many
 aliases, or a placeholder. So each name beyond a pair's own two multiplies the odds by the learned chance of one more
 alias, and likewise each further mailbox of a name or birth date. No value is dropped, and no count is a limit.
+
+Counting needs only hashes of the values, and a value that one record alone holds makes no pair. So just the records
+that may share a linking key are compared as text.
 """
 
 import unicodedata
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +39,7 @@ AGREEMENT_KEYS = {
     "name": ("likely_name", "name", "whole_name"),
     "birth_date": ("born",),
 }
+_KEYS = tuple(key for keys in AGREEMENT_KEYS.values() for key in keys)
 _SPELLED_KEYS = ("mailbox", "name")
 _LEVELS = tuple(2 + len(keys) for keys in AGREEMENT_KEYS.values())
 
@@ -45,7 +51,8 @@ _USERS = {
     "person_users": (("name", "birth_date"), "email"),
 }
 # Pairs are counted in whole numbers, in which a record of rare values weighs this much.
-_FULL_WEIGHT = 1 << 20
+_WEIGHT_BITS = 20
+_FULL_WEIGHT = 1 << _WEIGHT_BITS
 
 _PLAIN_LETTERS = {
     letter: parts[0]
@@ -64,10 +71,12 @@ class Linkage:
 
 def link_people(sources: Mapping[str, DataFrame], threshold: float = 0.9) -> Linkage:
     """Link rows of ``record_id``, ``email``, ``full_name`` and ``date_of_birth``, given by the name of their source."""
-    records = materialize(
-        stacked(*(_normalised(rows).withColumn("source", F.lit(source)) for source, rows in sources.items()))
-    )
-    keyed = materialize(_with_users(materialize(_with_likely_spellings(records, _corrections(records)))))
+    everyone = stacked(*(_normalised(rows).withColumn("source", F.lit(source)) for source, rows in sources.items()))
+    records = materialize(everyone.withColumn("row", F.monotonically_increasing_id()))
+    corrections = _corrections(records)
+    hashes = records.select("row", "source", *map(_hash_of, ["mailbox", "name", "whole_name", "born"]))
+    respelled = _with_likely_spellings(hashes, corrections.select(*map(_hash_of, corrections.columns)))
+    keyed = materialize(_with_users(materialize(respelled)))
 
     pairs = (match_model.exact_counts(_pairs_reaching_each_pattern(keyed)) / _FULL_WEIGHT**2).astype(float)
     log_odds = match_model.match_log_odds(pairs)
@@ -75,13 +84,20 @@ def link_people(sources: Mapping[str, DataFrame], threshold: float = 0.9) -> Lin
     incomplete = match_model.incomplete_margins(log_odds, links, threshold)
     alias_costs = dict(zip(AGREEMENT_KEYS, match_model.alias_costs(log_odds, pairs), strict=True))
 
+    def may_link(pattern: match_model.Pattern, margin: float) -> Column:
+        return _may_share(pattern) & (_cost_of_commonness(pattern, alias_costs) <= margin)
+
     def linking_key(pattern: match_model.Pattern, margin: float) -> Column:
-        return F.when(_cost_of_commonness(pattern, alias_costs) <= margin, _pattern_key(pattern))
+        return F.when(may_link(pattern, margin), _pattern_key(pattern))
 
-    nodes = keyed.withColumn("node", F.concat_ws(":", "source", "record_id"))
+    nodes = records.withColumn("node", F.concat_ws(":", "source", "record_id"))
+    linkable = keyed.where(reduce(or_, (may_link(*link) for link in (links | incomplete).items()), F.lit(False)))
+    texts = nodes.drop("email", "full_name", "date_of_birth", "source", "record_id")
+    candidates = materialize(texts.join(linkable.drop("source", *_KEYS), "row"))
+    candidates = materialize(_with_likely_spellings(candidates, corrections))
     keys = [linking_key(*link) for link in links.items()] or [F.col("node")]
     one_sided = [(linking_key(pattern, margin), _lacks_fields_of(pattern)) for pattern, margin in incomplete.items()]
-    components = connected_components(edges_by_shared_keys(nodes, "node", keys, one_sided))
+    components = connected_components(edges_by_shared_keys(candidates, "node", keys, one_sided))
     people = nodes.join(components, "node", "left").select(
         "source", "record_id", "email", "full_name", "date_of_birth", F.coalesce("root", "node").alias("person_id")
     )
@@ -109,14 +125,31 @@ def _normalised(rows: DataFrame) -> DataFrame:
     )
 
 
+def _hash_of(name: str) -> Column:
+    return F.when(F.isnotnull(name), F.xxhash64(name)).alias(name)
+
+
 def _with_users(records: DataFrame) -> DataFrame:
-    """Add how many users each of a record's values has. A pair accounts for two, so fewer count as two."""
+    """Add how many users each of a record's values has, and whether any other record holds it.
+
+    A pair accounts for two users, so fewer count as two.
+    """
     counted = records
     for name, (fields, user) in _USERS.items():
         key = [AGREEMENT_KEYS[field][0] for field in fields]
-        users = records.dropna(subset=key).groupBy(*key).agg(F.count_distinct(AGREEMENT_KEYS[user][0]).alias(name))
-        counted = lookup(counted, materialize(users.where(F.col(name) > 2)), key, spread_by=["record_id"])
-    return counted.fillna(2, list(_USERS))
+        counts = F.count_distinct(AGREEMENT_KEYS[user][0]).alias(name), F.count("*").alias("holders")
+        shared = records.dropna(subset=key).groupBy(*key).agg(*counts).where("holders > 1").drop("holders")
+        counted = lookup(counted, materialize(shared), key, spread_by=["row"], counted_in=records)
+        counted = counted.withColumns({f"{name}_shared": F.isnotnull(name), name: F.greatest(name, F.lit(2))})
+    return counted
+
+
+def _may_share(pattern: match_model.Pattern) -> Column:
+    """Whether a record has the fields that a pattern needs, and is not alone with a value on which it must agree."""
+    levels = dict(zip(AGREEMENT_KEYS, pattern, strict=True))
+    present = [F.isnotnull(AGREEMENT_KEYS[field][max(level - 2, 0)]) for field, level in levels.items() if level]
+    shared = [F.col(f"{name}_shared") for name, (fields, _) in _USERS.items() if min(map(levels.get, fields)) > 1]
+    return reduce(and_, shared + present, F.lit(True))
 
 
 def _cost_of_commonness(pattern: match_model.Pattern, alias_costs: Mapping[str, float]) -> Column:
@@ -141,10 +174,11 @@ def _corrections(records: DataFrame) -> DataFrame:
 
 def _with_likely_spellings(records: DataFrame, corrections: DataFrame) -> DataFrame:
     """Add the keys under which the misspellings of a mailbox, and of a name, meet."""
+    corrected = records
     for key in _SPELLED_KEYS:
-        corrected = lookup(records, corrections.toDF(key, "likely"), [key], spread_by=["record_id"])
-        records = corrected.withColumn(f"likely_{key}", F.coalesce("likely", key)).drop("likely")
-    return records
+        corrected = lookup(corrected, corrections.toDF(key, "likely"), [key], spread_by=["row"], counted_in=records)
+        corrected = corrected.withColumn(f"likely_{key}", F.coalesce("likely", key)).drop("likely")
+    return corrected
 
 
 def _pattern_key(pattern: match_model.Pattern) -> Column:
@@ -158,6 +192,12 @@ def _pattern_key(pattern: match_model.Pattern) -> Column:
     return F.concat(*parts)
 
 
+def _pattern_hash(pattern: match_model.Pattern) -> Column:
+    """The hash of the values on which a pattern agrees; null where no other record can reach it with this one."""
+    values = (keys[level - 2] for keys, level in zip(AGREEMENT_KEYS.values(), pattern, strict=True) if level > 1)
+    return F.when(_may_share(pattern), F.xxhash64(F.lit(0), *values))
+
+
 def _lacks_fields_of(pattern: match_model.Pattern) -> Column:
     missing = (keys[0] for keys, level in zip(AGREEMENT_KEYS.values(), pattern, strict=True) if level == 0)
     return F.isnull(F.coalesce(*missing))
@@ -167,16 +207,21 @@ def _pairs_reaching_each_pattern(keyed: DataFrame) -> np.ndarray:
     # Retries within one source are the same evidence again, so they count once.
     # A record with a common value counts for little, or the pairs among a placeholder's users would swamp the fit.
     others = F.greatest(F.greatest("mailbox_users", "person_users") - 1, F.lit(1))
-    weight = F.ceil(_FULL_WEIGHT / others).cast("decimal(8, 0)").alias("weight")
-    profiles = keyed.select("source", weight, *(key for keys in AGREEMENT_KEYS.values() for key in keys)).distinct()
-    all_keys = F.array(*map(_pattern_key, np.ndindex(_LEVELS)))
+    weight = F.ceil(_FULL_WEIGHT / others).alias("weight")
+    profiles = keyed.select("source", weight, *_KEYS, *(f"{name}_shared" for name in _USERS)).distinct()
+    all_keys = F.array(*map(_pattern_hash, np.ndindex(_LEVELS)))
+    # Squares are summed in two halves, each of which stays within 64 bits. Decimals would be far slower.
+    square = F.col("weight") * F.col("weight")
+    terms = {"total": "weight", "high": F.shiftright(square, _WEIGHT_BITS), "low": square % _FULL_WEIGHT}
+    total, high, low = (F.col(name).cast("decimal(18, 0)") for name in terms)
     totals = (
         profiles.select("weight", F.posexplode(all_keys).alias("pattern", "key"))
         .where(F.isnotnull("key"))
-        .groupBy("pattern", F.xxhash64("key"))
-        .agg(F.expr("sum(weight) * sum(weight) - sum(weight * weight) AS ordered_pairs"))
+        .groupBy("pattern", "key")
+        .agg(F.count("*").alias("holders"), *(F.sum(term).alias(name) for name, term in terms.items()))
+        .where("holders > 1")
         .groupBy("pattern")
-        .sum("ordered_pairs")
+        .agg(F.sum(total * total - high * _FULL_WEIGHT - low))
     )
     # Python integers, because the pairs of a large table outnumber what 64 bits can count.
     reaching = np.zeros(_LEVELS, dtype=object)

@@ -47,12 +47,15 @@ def lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: Literal["left", "inner"] = "left",
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, whose keys may be hot or null, to a table that has one row per key, or a few.
 
     A table within the broadcast threshold is broadcast, and rows within it cut the table down before it is
     shuffled. Otherwise the keys are counted at once. The rows of a hot key, null included, are salted by
     ``spread_by``, columns that vary within a key, and only the table's rows for the hot keys are copied.
+
+    In a chain of lookups, name its start as ``counted_in``, so that counting does not run the earlier joins again.
     """
     keys = list(on)
     if fits_broadcast(table):
@@ -61,7 +64,7 @@ def lookup(
         return rows.join(table.join(F.broadcast(rows.select(*keys)), keys, "left_semi"), keys, how)
     parts = hot_key_parts(rows.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    if not (hottest := hot_hashes(rows, key_hash)):
+    if not (hottest := hot_hashes(rows if counted_in is None else counted_in, key_hash)):
         return rows.join(table, keys, how)
     is_hot = key_hash.isin(hottest)
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), parts)).otherwise(0))

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from rosterflow.matching import match_model
+from rosterflow.matching import linkage, match_model
 from rosterflow.matching.components import connected_components
-from rosterflow.matching.edits import one_edit_pairs
+from rosterflow.matching.edits import one_edit_pairs, open_stretches
 from rosterflow.matching.linkage import link_people
 from rosterflow.matching.substrings import first_occurrences
 from rosterflow.plans.identities import link_people_across_channels
@@ -128,3 +128,41 @@ def test_every_record_of_every_channel_gets_a_person(spark, tmp_path):
     records += {("chat", str(row.conv_id)) for row in data.replies}
     people = link_people_across_channels(spark, folder).where(F.isnotnull("person_id"))
     assert_same_rows(rows_of(people, "source", "record_id"), records)
+
+
+def test_one_edit_is_found_at_every_position_of_every_length(large_scale_spark):
+    draw, words = random.Random(3), set()
+    for length in range(1, 18):
+        for at in range(length):
+            for inserted in ("", "😀"):
+                word = "".join(draw.choices(string.ascii_lowercase + "é", k=length))
+                words |= {word, word[:at] + inserted + word[at + 1 :]}
+    found = rows_of(one_edit_pairs(table(large_scale_spark, "word", zip(words)), "word"))
+    assert_same_rows(map(sorted, found), [sorted(pair) for pair in combinations(words, 2) if is_one_edit(*pair)])
+
+
+def test_a_common_domain_alone_opens_no_stretch(spark):
+    # The addresses are made up for the test.
+    texts = ["ada.lindqvist@example.com", "eda.lindqvist@example.com", "bo.andersson7@example.com"]
+    opened = rows_of(open_stretches(table(spark, "fingerprint text", enumerate(texts))))
+    assert_same_rows(opened, [(0, (1, 2, 3, 4, 5, 6)), (1, (1, 2, 3, 4, 5, 6))])
+
+
+def test_records_that_share_no_value_are_not_compared(large_scale_spark, monkeypatch):
+    draw, compared, edges = random.Random(4), [], linkage.edges_by_shared_keys
+
+    def word():
+        return "".join(draw.choices(string.ascii_lowercase, k=9))
+
+    def counted(rows, *arguments):
+        compared.append(rows.count())
+        return edges(rows, *arguments)
+
+    # The people are made up for the test.
+    people = [(n, f"{word()}@example.com", f"{word()} {word()}", date(1970, 1, 1) + timedelta(n)) for n in range(200)]
+    columns = "record_id email full_name date_of_birth"
+    monkeypatch.setattr(linkage, "edges_by_shared_keys", counted)
+    sources = {"a": table(large_scale_spark, columns, people), "b": table(large_scale_spark, columns, people[:30])}
+    linked = link_people(sources).people
+    assert_same_rows(rows_of(linked, "record_id", "person_id"), [(str(n), f"a:{n}") for n in [*range(200), *range(30)]])
+    assert compared == [60]
