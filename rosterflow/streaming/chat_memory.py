@@ -3,6 +3,9 @@
 A chat's memory maps each *fact*, such as its email or one of its goals, to the highest turn that gave it and the value
 there. Memories merge in any order and any number of times. So each task sums up its turns before the shuffle, and the
 state of even the longest chat is a few entries. The turns themselves go past the state, and meet it in ``caught_up``.
+
+Calling Python for a key of the state costs far more than merging a memory. So chats are dealt by their id onto
+*shelves*, each of which is one key with one timer, set for the first of its chats to fall due.
 """
 
 import json
@@ -36,13 +39,20 @@ SAID, KNOWN, WAS_IDLE, EXPIRED = "said", "known", "was_idle", "expired"
 
 _TEXTS = ("full_name", "email", "date_of_birth")
 
+# A prime, so that ids spread evenly whether they are random or rise in steps. Checkpoints hold the chats by shelf, so
+# another number needs a new output folder.
+SHELVES = 8191
+
 Memory = dict[str, list]
+# A chat on its shelf: its memory as JSON text, whether it has expired, and the millisecond at which it will, if any.
+Chat = tuple[str, bool, int | None]
+_NEW_CHAT: Chat = ("{}", False, None)
 
 
 def with_memory(turns: DataFrame, idle_timeout: timedelta | None = None, forget: bool = False) -> DataFrame:
     """The ``extraction.mentions`` of a stream of turns, and in the same columns what is remembered of their chats.
 
-    A batch reads and writes the state of its own chats only. Given an ``idle_timeout``, Spark also looks through the
+    A batch reads and writes the shelves of its own chats only. Given an ``idle_timeout``, Spark also looks through the
     timers. A chat that has not ended then expires once the stream's clock, the latest ``ts`` of earlier batches, is
     that far past its last user turn, counted in whole milliseconds. If told to ``forget``, it keeps only how far it
     had got. No turn is ever too late.
@@ -54,11 +64,14 @@ def with_memory(turns: DataFrame, idle_timeout: timedelta | None = None, forget:
         noted = stacked(noted, turns.where(~is_user_turn()).select("conv_id", "turn", clock))
     summaries = noted.mapInArrow(_summaries, "conv_id bigint, memory string, clock bigint")
     timeout = micros(idle_timeout) if has_timers else None
-    chats = (_with_watermark(summaries) if has_timers else summaries.drop("clock")).groupBy("conv_id")
-    recalled = chats.applyInPandasWithState(
-        lambda key, frames, state: _recall(key[0], frames, state, timeout, forget),
-        outputStructType="conv_id bigint, kind string, memory string",
-        stateStructType="memory string, is_idle boolean",
+    chats = _with_watermark(summaries) if has_timers else summaries.drop("clock")
+    # Ids travel as text, since pandas would round whole numbers that have a null among them.
+    as_text = F.coalesce(F.col("conv_id").cast("string"), F.lit(""))
+    shelves = chats.withColumns({"shelf": F.pmod("conv_id", SHELVES), "conv_id": as_text}).groupBy("shelf")
+    recalled = shelves.applyInPandasWithState(
+        lambda _, frames, state: _recall_shelf(frames, state, timeout, forget),
+        outputStructType="conv_id string, kind string, memory string",
+        stateStructType="chats string",
         outputMode="update",
         timeoutConf=GroupStateTimeout.EventTimeTimeout if has_timers else GroupStateTimeout.NoTimeout,
     )
@@ -100,7 +113,7 @@ def _entries() -> Iterator[Column]:
 def _as_mentions(recalled: DataFrame) -> DataFrame:
     memory = F.col("memory")
     return computed_once(recalled, "memory", F.from_json("memory", "map<string, array<string>>")).select(
-        "conv_id",
+        F.col("conv_id").try_cast("bigint").alias("conv_id"),
         "kind",
         memory["ts"][0].cast("bigint").alias("turn"),
         F.timestamp_micros(memory["ts"][1].cast("bigint")).alias("ts"),
@@ -129,24 +142,43 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table({"conv_id": chats["conv_id"], "memory": memories, "clock": clock}).to_batches()
 
 
-def _recall(
-    conv_id: int, frames: Iterator[pd.DataFrame], state: GroupState, timeout: int | None, forget: bool
+def _recall_shelf(
+    frames: Iterator[pd.DataFrame], state: GroupState, timeout: int | None, forget: bool
 ) -> Iterator[pd.DataFrame]:
-    stored, is_idle = state.getOption or ("{}", False)
-    known, told = json.loads(stored), {}
-    if known and not state.hasTimedOut:
+    """Advance the shelf's chats that have news or are due. The others stay as they are, without being parsed."""
+    chats: dict[str, Chat] = json.loads(state.get[0]) if state.exists else {}
+    now = -math.inf if timeout is None else state.getCurrentWatermarkMs()
+    arrived = dict.fromkeys(conv_id for conv_id, (_, _, due) in chats.items() if due is not None and due <= now)
+    for frame in () if state.hasTimedOut else frames:
+        for conv_id, summary in zip(frame["conv_id"].tolist(), frame["memory"].tolist(), strict=True):
+            arrived[conv_id] = _merged([arrived.get(conv_id) or {}, json.loads(summary)])
+    rows = []
+    for conv_id, summary in arrived.items():
+        chats[conv_id], told = _recall(chats.get(conv_id, _NEW_CHAT), summary, now, timeout, forget)
+        rows += [(conv_id, kind, memory) for kind, memory in told.items()]
+        if chats[conv_id] == _NEW_CHAT:
+            del chats[conv_id]
+    if chats:
+        state.update((json.dumps(chats),))
+    if waiting := [due for _, _, due in chats.values() if due is not None]:
+        state.setTimeoutTimestamp(max(min(waiting) - 1, 1))
+    if rows:
+        yield pd.DataFrame(rows, columns=["conv_id", "kind", "memory"], dtype=object)
+
+
+def _recall(
+    chat: Chat, summary: Memory | None, now: float, timeout: int | None, forget: bool
+) -> tuple[Chat, dict[str, str]]:
+    """The chat after a batch, and by their kind the memories to tell of it. A chat that is only due has no summary."""
+    stored, is_idle, _ = chat
+    known, told, due = json.loads(stored), {}, None
+    if known and summary is not None:
         told[WAS_IDLE if is_idle else KNOWN] = stored
-    summaries = () if state.hasTimedOut else (json.loads(text) for frame in frames for text in frame["memory"])
-    news = _merged(summaries, after_turn=known["ts"][0] if known else -math.inf)
+    news = _merged([summary or {}], after_turn=known["ts"][0] if known else -math.inf)
     memory, is_idle = known | news, is_idle and not news
     if timeout is not None and memory and not is_idle and "ends" not in memory:
         due = (int(memory["ts"][1]) + timeout) // 1000
-        if is_idle := due <= state.getCurrentWatermarkMs():
+        if is_idle := due <= now:
             told[EXPIRED] = json.dumps(memory)
-            memory = {"ts": memory["ts"]} if forget else memory
-        else:
-            state.setTimeoutTimestamp(max(due - 1, 1))
-    if memory:
-        state.update((json.dumps(memory), is_idle))
-    if told:
-        yield pd.DataFrame({"conv_id": conv_id, "kind": list(told), "memory": list(told.values())})
+            memory, due = {"ts": memory["ts"]} if forget else memory, None
+    return (json.dumps(memory), is_idle, due), told

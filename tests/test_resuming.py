@@ -12,8 +12,10 @@ from rosterflow.sources.batches import ROWS_PER_PART, BatchLog
 from rosterflow.sources.members import SchemaMismatch
 from rosterflow.sources.output import Output
 from rosterflow.streaming.bursts import BurstStream
+from rosterflow.streaming.chat_memory import SHELVES
 from rosterflow.streaming.chats import IntakeStream
 from rosterflow.streaming.commits import MemberCommitStream
+from rosterflow.streaming.idle_chats import IdleChatStream
 from rosterflow.streaming.log_consumers import EventCountStream
 from rosterflow.streaming.store import WEB_REQUESTS, MemberStore
 from tests import builders as make
@@ -212,6 +214,22 @@ def test_idle_turns_follow_the_clock_and_late_answers(spark, tmp_path, crash_bef
     assert outcomes_after(answers) == [(0, 0, "resumed"), (0, 1, "silent"), (1, 0, "quit"), (3, 0, "silent")]
 
 
+def test_chats_on_one_shelf_share_their_state_but_not_their_deadlines(spark, tmp_path):
+    (tmp_path / "chat_turns").mkdir()
+    job = IdleChatStream(spark, str(tmp_path / "output"), timedelta(minutes=10))
+
+    def outcomes_after(turns):
+        pq.write_table(make.arrow_table("chat_turns", turns), tmp_path / "chat_turns" / f"{len(turns)}.parquet")
+        (query := job.start(str(tmp_path))).awaitTermination()
+        assert query.recentProgress[0].stateOperators[0].numRowsTotal == 1
+        return sorted(rows_of(job.result(), "conv_id", "outcome", "full_name"))
+
+    ada, bo, cy = 1 - SHELVES, 1, 1 + (SHELVES << 48)
+    first, last = chat("I am Ada", "exit", conv_id=ada), at(chat("I am Cy", conv_id=cy), minutes=12)
+    assert outcomes_after(first[:1] + at(chat("I am Bo", conv_id=bo), minutes=5) + last) == [(ada, "silent", "Ada")]
+    assert outcomes_after(at(first[1:], minutes=16)) == [(ada, "quit", "Ada"), (bo, "silent", "Bo")]
+
+
 def test_turns_and_replies_wait_for_each_other(spark, tmp_path):
     stream, turns = Stream(spark, tmp_path, "chat_signup"), chat("hello", "what?", "all of it", "exit", "more")
     texts = [make.intent(missing_info=["goals"]), "Sorry?", make.intent(), "{}", make.intent(email=BO)]
