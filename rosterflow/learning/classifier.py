@@ -7,14 +7,17 @@ size is fixed, and a fact that training never saw needs no special care.
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterflow.functions.text import ColumnOrName
-from rosterflow.sources.folders import materialize
+from rosterflow.operators.frames import computed_once
+from rosterflow.sources.folders import intermediate_folder, write_table
 
 
 def feature(name: str, *values: ColumnOrName) -> Column:
@@ -38,7 +41,7 @@ class Classifier:
         """
         labelled = examples.where(F.isnotnull("label")).select("features", F.col("label").cast("double"))
         prior = examples.sparkSession.range(2, numPartitions=1).select(F.array(), "id")
-        counted = materialize(labelled.union(prior).groupBy("features", "label").count())
+        counted = _as_vectors(labelled.union(prior).groupBy("features", "label").count(), 1 << hash_bits)
         regression = LogisticRegression(
             featuresCol="_vector",
             weightCol="count",
@@ -50,7 +53,7 @@ class Classifier:
             maxIter=iterations,
             tol=1e-4,
         )
-        return cls(regression.fit(_hashed(counted, 1 << hash_bits)))
+        return cls(regression.fit(counted))
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -63,10 +66,31 @@ class Classifier:
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Replace ``features`` by the probability that the label is true."""
-        scored = self.model.transform(_hashed(rows, self.model.numFeatures))
-        return scored.withColumn(name, vector_to_array("_probabilities")[1]).drop("_vector", "_probabilities")
-
-
-def _hashed(rows: DataFrame, size: int) -> DataFrame:
-    hashing = HashingTF(inputCol="features", outputCol="_vector", numFeatures=size, binary=True)
-    return hashing.transform(rows).drop("features")
+        weights, intercept = self.model.coefficients.toArray(), self.model.intercept
+
+        def probabilities(slots: pa.Array) -> pa.Array:
+            owners = np.repeat(np.arange(len(slots)), slots.value_lengths().fill_null(0).to_numpy())
+            cells = np.sort(owners * len(weights) + slots.flatten().to_numpy())
+            owners, distinct = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(weights))
+            margins = np.bincount(owners, weights[distinct], len(slots)) + intercept
+            with np.errstate(over="ignore"):
+                return pa.array(1 - 1 / (1 + np.exp(margins)))
+
+        probability = F.arrow_udf(probabilities, "double")(_slots(len(weights)))
+        return computed_once(rows.withColumn(name, probability).drop("features"), name, F.col(name))
+
+
+def _slots(size: int) -> Column:
+    """The places of a row's features among the weights: those of ``HashingTF``, at a fraction of its cost."""
+    return F.transform("features", lambda fact: F.pmod(F.hash(fact), F.lit(size)))
+
+
+def _as_vectors(counted: DataFrame, size: int) -> DataFrame:
+    """Materialize the examples with their features as a sparse ``_vector``, so that no pass of the fit hashes them."""
+    spark, path = counted.sparkSession, intermediate_folder(counted.sparkSession)
+    ones = F.array_repeat(F.lit(1.0), F.array_size("indices")).alias("values")
+    sparse = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"), "indices", ones)
+    placed = counted.withColumn("indices", F.sort_array(F.array_distinct(_slots(size))))
+    write_table(placed.select("label", "count", sparse.alias("_vector")), path)
+    schema = StructType().add("label", "double").add("count", "long").add("_vector", VectorUDT())
+    return spark.read.schema(schema).parquet(path)

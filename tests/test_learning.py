@@ -4,6 +4,8 @@ from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from rosterflow.learning.classifier import Classifier
@@ -101,3 +103,16 @@ def test_a_classifier_with_one_class_gives_probabilities_and_survives_saving(spa
 def test_models_rank_better_on_the_largest_sample(spark, data_root, largest_sample, job):
     rows = rows_of(getattr(models, job)(spark, str(data_root / "sf0.1")))
     assert getattr(tolerances, job)(largest_sample, rows) >= 0.66
+
+
+def test_scores_equal_those_of_the_stored_model_without_a_call_per_row(spark, capsys):
+    features = "slice(array(hash(id % 2), hash(id % 7), hash(id), hash(id)), 1, int(id % 5)) AS features"
+    examples = spark.range(100, numPartitions=2).selectExpr("id", features, "id % 2 = 0 AS label")
+    classifier = Classifier.train(examples, shrinkage=1.0, hash_bits=5)
+    vectors = HashingTF(inputCol="features", outputCol="_vector", numFeatures=32, binary=True).transform(examples)
+    expected = dict(rows_of(classifier.model.transform(vectors), "id", vector_to_array("_probabilities")[1]))
+    scored = classifier.score(examples)
+    assert dict(rows_of(scored, "id", "probability")) == pytest.approx(expected, abs=1e-12)
+    scored.where("probability > 0.5").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
