@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from rosterflow.operators.frames import stacked
 from rosterflow.sources.folders import find, materialize, write_table
-from rosterflow.sources.skipping import LOCATOR, Parts, write_parts
+from rosterflow.sources.skipping import LOCATOR, Parts, with_keys, write_parts
 
 # The session setting for the number of rows in one part of a merged table.
 ROWS_PER_PART = "spark.rosterflow.rowsPerPart"
@@ -173,7 +173,7 @@ class MergedTable:
 
     def versions(self, keys: DataFrame, before: int) -> DataFrame:
         """Like ``get``, but with replaced rows too, told apart by ``batch``. Enough where rows never change."""
-        wanted = keys.toDF(self.key[0]).dropna().distinct()
+        wanted = keys.toDF(self.key[0]).dropna()
         snapshot, rollup, pending = self._folders(before)
         # Only their order matters, so the snapshot and the rollup are numbered to come before every batch.
         compacted = (
@@ -181,7 +181,7 @@ class MergedTable:
             for number, folder in enumerate(snapshot + rollup, start=_SEED_BATCH - 1)
         )
         rows = stacked(self.changes.load(pending).select(*self._snapshots.columns, "batch"), *compacted)
-        return rows.where(F.col(self.key[0]).isin(wanted))
+        return with_keys(rows, wanted)
 
     def _folders(self, before: int | None) -> tuple[list[str], list[str], list[str]]:
         """The folder of the latest snapshot and that of a later rollup, if any, and those of the changes since."""

@@ -7,13 +7,14 @@ filter rules out the keys that it lacks, such as the emails of new applicants, a
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.frames import stacked
+from rosterflow.operators.skew import fits_broadcast
 from rosterflow.sources.folders import find, materialize, write_table
 
 LOCATOR = "_locator"
@@ -23,6 +24,8 @@ MOST_PUSHED_KEYS = 50_000
 _HASH_BITS = 40
 _ROWS_PER_GROUP = 32_768
 _KEYS_PER_SCAN = 250
+# The most words of 64 bits in the Bloom filter of ``screened``. Ten million keys let about one row in sixteen through.
+_SCREEN_WORDS = 1 << 20
 _WRITER_OPTIONS = {
     "parquet.block.row.count.limit": _ROWS_PER_GROUP,
     "parquet.page.row.count.limit": ROWS_PER_PAGE,
@@ -45,6 +48,28 @@ def write_parts(rows: DataFrame, path: str, key: str, parts: int) -> None:
         write_table(rows, path)
 
 
+def screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have a key of a one-column frame, and a few more, found without shuffling any row.
+
+    The keys are broadcast as a Bloom filter of bounded size. The more there are, the more other rows it lets through.
+    """
+    key_hash = F.xxhash64(F.col(keys.columns[0]).cast(rows.schema[keys.columns[0]].dataType))
+    one, word = F.lit(1).cast("bigint"), F.pmod(key_hash, _SCREEN_WORDS)
+    places = (F.shiftright(key_hash, low).bitwiseAND(63).cast("int") for low in (46, 52, 58))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that have a key of a one-column frame. Hardly any others are shuffled."""
+    if fits_broadcast(keys) or fits_broadcast(rows):
+        return rows.where(F.col(keys.columns[0]).isin(keys.distinct()))
+    # An inner join, because Spark may move a semi join ahead of the screen.
+    return screened(rows, keys).join(keys.distinct(), keys.columns).select(*rows.columns)
+
+
 class Parts:
     """What ``write_parts`` wrote, listed once. ``read`` gives the rows, with their locators, of some of its folders."""
 
@@ -53,7 +78,7 @@ class Parts:
         self.folders = {folder.rpartition("=")[2]: folder for folder in find(spark, path, "part=*")}
 
     def around(self, keys: DataFrame) -> DataFrame:
-        """At least the rows that have the distinct keys of a one-column frame.
+        """At least the rows that have the keys of a one-column frame.
 
         Each scan gets a few hundred keys and only their parts, so a key costs at most one page of each column. With
         more keys than the table has pages, or than ``MOST_PUSHED_KEYS``, their parts are read whole instead.
@@ -63,7 +88,7 @@ class Parts:
         parts = int(min(self.folders).rpartition("of")[2])
         wanted = _located(keys, keys.columns[0], parts).select("part", LOCATOR)
         worthwhile = min(MOST_PUSHED_KEYS, parts * self.rows_per_part // ROWS_PER_PAGE)
-        if len(listed := wanted.take(worthwhile + 1)) > worthwhile or not self._has_locators:
+        if len(listed := wanted.distinct().take(worthwhile + 1)) > worthwhile or not self._has_locators:
             return self._whole({name for (name,) in wanted.select("part").distinct().collect()})
         scans = [
             self._whole({name for name, _ in some}).where(f"{LOCATOR} IN ({', '.join(f'{at}L' for _, at in some)})")

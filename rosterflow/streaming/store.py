@@ -93,7 +93,7 @@ class MemberStore:
         with discarding_intermediates(self.spark):
             delivered = self.commands.validate(commands, self.id_prefix).dropDuplicates(list(self.commands.key))
             validated = self.outcomes.unseen(materialize(delivered), self.commands.key, before=batch)
-            holders = self.emails.versions(validated.select("email"), before=batch).select("id")
+            holders = materialize(self.emails.versions(validated.select("email"), before=batch).select("id"))
             concerned = materialize(self.members.get(validated.select("member_id").union(holders), before=batch))
             ids = decisions.NewIds(self.id_prefix, partial(self.members.get, before=batch))
             result = Result(concerned, self.outcomes.append(batch, self.commands.decide(concerned, validated, ids)))

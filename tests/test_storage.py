@@ -159,3 +159,18 @@ def test_a_single_machine_falls_back_to_a_temporary_folder(tmp_path, monkeypatch
     chosen = [None]
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
     assert folders.shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith(str(tmp_path))
+
+
+def test_many_keys_are_found_without_shuffling_the_table(large_scale_spark, tmp_path):
+    def shuffled_rows(node):
+        if node.nodeName().endswith("QueryStage"):
+            return shuffled_rows(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_rows(node.children().apply(n)) for n in range(node.children().size()))
+
+    table = MergedTable(large_scale_spark, str(tmp_path), SCHEMA, ["id"])
+    table.seed(large_scale_spark.range(20_000).withColumn("value", F.lit("old")))
+    table.merge(0, rows(large_scale_spark, "new", 0, 1))
+    found = table.get(large_scale_spark.range(-4, 200).selectExpr("nullif(int(id div 2 * 100), -100)"), before=1)
+    assert sorted(map(tuple, found.collect())) == [(0, "new"), *((n * 100, "old") for n in range(1, 100))]
+    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan().executedPlan()) < 2_000
