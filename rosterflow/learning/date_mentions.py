@@ -18,6 +18,7 @@ ORDERS = ("dmy", "mdy", "ymd")
 _ORDINALS = """first second third fourth fifth sixth seventh eighth ninth tenth eleventh twelfth thirteenth fourteenth
     fifteenth sixteenth seventeenth eighteenth nineteenth twentieth""".split()
 _DAY_WORDS = [*_ORDINALS, *(f"twenty-{word}" for word in _ORDINALS[:9]), "thirtieth", "thirty-first"]
+_DAY_SPELLINGS = sorted({word.replace("-", joint) for word in _DAY_WORDS for joint in "- "})
 
 _LETTER = r"[\p{L}\p{M}]"
 _FILLER = rf"(?<=[0-9])(?:[年月日년월일]|(?:st|nd|rd|th|er|º)(?!{_LETTER}))|(?<!{_LETTER})(?:of|de|del|the)(?!{_LETTER})"
@@ -47,8 +48,8 @@ def date_mentions(turns: DataFrame) -> DataFrame:
     shifted += [F.slice("gaps", n + 1, count).alias(f"gap{n}") for n in (1, 2, 3)]
     places = F.sequence(F.lit(1), count).alias("place")
     triples = cut.select(*carried, F.inline(F.arrays_zip(places, *shifted))).where("field2 != ''")
-    numbered = triples.withColumns({name: _day_as_number(name) for name in _FIELDS})
-    mentions = numbered.where(sum(_is_number(name).cast("int") for name in _FIELDS) >= 2)
+    dated = triples.where(sum((_is_number(name) | _is_day(name)).cast("int") for name in _FIELDS) >= 2)
+    mentions = dated.withColumns({name: _day_as_number(name) for name in _FIELDS})
 
     around = mentions.withColumns({name: F.regexp_replace(name, "[0-9]+", "0") for name in before + after})
     shape = F.concat(_kind("field0"), F.trim("gap1"), _kind("field1"), F.trim("gap2"), _kind("field2"))
@@ -71,11 +72,11 @@ def reading(order: str, month_of_word: Column, first_year: int) -> Column:
     year, month, day = (_FIELDS[order.index(part)] for part in "ymd")
     in_century = first_year + F.pmod(F.col(year).try_cast("int") - first_year, 100)
     return F.concat(
-        F.when(_is_number(year, "{4}"), F.col(year)).when(_is_number(year, "{2}"), in_century.cast("string")),
+        F.when(_is_number(year, 4), F.col(year)).when(_is_number(year, 2), in_century.cast("string")),
         F.lit("-"),
-        F.lpad(F.when(_is_number(month, "{1,2}"), F.col(month)).when(~_is_number(month), month_of_word), 2, "0"),
+        F.lpad(F.when(_is_number(month, 1, 2), F.col(month)).when(~_is_number(month), month_of_word), 2, "0"),
         F.lit("-"),
-        F.lpad(F.when(_is_number(day, "{1,2}"), F.col(day)), 2, "0"),
+        F.lpad(F.when(_is_number(day, 1, 2), F.col(day)), 2, "0"),
     )
 
 
@@ -84,14 +85,20 @@ def is_plausible(date: Column) -> Column:
     return date.rlike("-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])")
 
 
-def _is_number(name: str, digits: str = "+") -> Column:
-    return F.col(name).rlike(rf"\A[0-9]{digits}\z")
+def _is_number(name: str, *lengths: int) -> Column:
+    """Whether a field is a number, of one of the lengths if any are given. A field has only digits or none."""
+    starts_with_digit = (F.col(name) >= "0") & (F.col(name) < chr(ord("9") + 1))
+    return starts_with_digit & F.octet_length(name).isin(*lengths) if lengths else starts_with_digit
+
+
+def _is_day(name: str) -> Column:
+    return F.col(name).isin(_DAY_SPELLINGS)
 
 
 def _kind(name: str) -> Column:
-    return F.when(_is_number(name, "{4}"), "Y").when(_is_number(name), "n").otherwise("w")
+    return F.when(_is_number(name, 4), "Y").when(_is_number(name), "n").otherwise("w")
 
 
 def _day_as_number(name: str) -> Column:
     day = F.array_position(F.lit(_DAY_WORDS), F.translate(name, " ", "-"))
-    return F.when(day > 0, day.cast("string")).otherwise(F.col(name))
+    return F.when(_is_day(name), day.cast("string")).otherwise(F.col(name))

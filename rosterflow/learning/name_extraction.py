@@ -51,7 +51,7 @@ def _per_token(turns: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per token, with its ``place``, its ``piece`` of the text and its features."""
     margin = F.array_repeat(F.struct(*(F.lit(-1).alias(part) for part in ("word", "shape", "size"))), _REACH)
     described = turns.withColumn("pieces", pieces("text")).withColumn(
-        "tokens", F.concat(margin, F.transform("pieces", _describe), margin)
+        "tokens", F.concat(margin, F.zip_with("pieces", F.transform("pieces", trim), _describe), margin)
     )
     # The list of tokens, shifted once per offset and zipped, gives every token its neighbours in linear time.
     count = F.array_size("pieces")
@@ -82,11 +82,11 @@ def _per_token(turns: DataFrame) -> DataFrame:
     return described.select(*kept, F.inline(windows)).select(*kept, "place", "piece", features.alias("features"))
 
 
-def _describe(piece: Column) -> Column:
+def _describe(piece: Column, token: Column) -> Column:
     """A token's word and shape, as hashes, and whether it is a single character, short or long."""
-    shapes = {"email": "@", "capital": r"\A\s*\p{Lu}", "small": r"\A\s*\p{Ll}", "letter": r"\p{L}", "number": "[0-9]"}
-    token = trim(piece)
-    shape = first_that_applies({name: piece.rlike(pattern) for name, pattern in shapes.items()}, otherwise=token)
+    patterns = {"capital": r"\A\s*\p{Lu}", "small": r"\A\s*\p{Ll}", "letter": r"\p{L}", "number": "[0-9]"}
+    shapes = {"email": piece.contains("@")} | {name: piece.rlike(pattern) for name, pattern in patterns.items()}
+    shape = first_that_applies(shapes, otherwise=token)
     word = F.when(piece.rlike("[@0-9]"), generalised(token)).otherwise(F.lower(token))
     size = F.when(F.length(token) > 5, 2).when(F.length(token) > 1, 1).otherwise(0)
     return F.struct(F.hash(word).alias("word"), F.hash(shape).alias("shape"), size.alias("size"))

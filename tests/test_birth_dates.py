@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterflow.learning.birth_dates import BirthDateReader
+from rosterflow.learning.date_mentions import date_mentions
 from rosterflow.plans.models import learn_birth_date_extraction
 from tests import tolerances
 from tests.awkward import write_tables
@@ -95,3 +96,13 @@ def test_the_replies_of_test_chats_change_no_prediction(spark, data_root, tmp_pa
     misleading = [reply | wrong if reply["conv_id"] % 5 == 0 else reply for reply in replies]
     folders = str(folder), write_tables(tmp_path, chat_turns=said, model_replies=misleading)
     assert_same_rows(*(rows_of(learn_birth_date_extraction(spark, each).drop("model_date")) for each in folders))
+
+
+def test_fields_are_told_apart_without_a_pattern_each(spark, capsys, tmp_path):
+    texts = ["twenty first of May 1990", "thirty-first May 90", "1/09/2001", "٣ May 1990", "room 9 is free"]
+    pq.write_table(pa.table({"text": texts}), tmp_path / "turns.parquet")
+    mentions = date_mentions(spark.read.parquet(str(tmp_path))).select("field0", "field1", "field2", "word")
+    mentions.explain()
+    assert r"\A[0-9]" not in capsys.readouterr().out
+    expected = [("21", "may", "1990", "may"), ("31", "may", "90", "may"), ("1", "09", "2001", None)]
+    assert_same_rows(rows_of(mentions), expected)
