@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.operators.frames import stacked
-from rosterflow.sources.folders import find, materialize, write_table
+from rosterflow.sources.folders import COMPACT, find, materialize, write_table
 from rosterflow.sources.skipping import LOCATOR, Parts, with_keys, write_parts
 
 # The session setting for the number of rows in one part of a merged table.
@@ -23,6 +23,7 @@ _DEFAULT_ROWS_PER_PART = 250_000
 
 _FINISHED_ATTEMPT = re.compile(r"batch=(-?\d+)/attempt=\w+(?=/_SUCCESS$)")
 _SEED_BATCH = -1
+_write_kept = partial(write_table, options=COMPACT)
 
 
 class BatchLog:
@@ -52,7 +53,7 @@ class BatchLog:
         """The folder of each finished batch by its number, optionally only of those before a batch."""
         return {batch: path for batch, path in self._finished.copy().items() if before is None or batch < before}
 
-    def append(self, batch: int, rows: DataFrame, write: Callable[[DataFrame, str], None] = write_table) -> DataFrame:
+    def append(self, batch: int, rows: DataFrame, write: Callable[[DataFrame, str], None] = _write_kept) -> DataFrame:
         """Write the batch unless it is there already. Either way, return what the log holds for it."""
         if batch not in self._finished:
             attempt = f"{self.folder}/batch={batch}/attempt=a{uuid.uuid4().hex}"

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The writer option that has a folder marked ``_SUCCESS`` once it is whole.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# For tables that are kept. Unlike Snappy, Zstandard also shrinks text that does not repeat, such as hexadecimal ids.
+COMPACT = {"compression": "zstd"}
 
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators.frames import stacked
 from rosterflow.operators.skew import fits_broadcast
-from rosterflow.sources.folders import find, materialize, write_table
+from rosterflow.sources.folders import COMPACT, find, materialize, write_table
 
 LOCATOR = "_locator"
 ROWS_PER_PAGE = 128
@@ -27,6 +27,7 @@ _KEYS_PER_SCAN = 250
 # The most words of 64 bits in the Bloom filter of ``screened``. Ten million keys let about one row in sixteen through.
 _SCREEN_WORDS = 1 << 20
 _WRITER_OPTIONS = {
+    **COMPACT,
     "parquet.block.row.count.limit": _ROWS_PER_GROUP,
     "parquet.page.row.count.limit": ROWS_PER_PAGE,
     f"parquet.enable.dictionary#{LOCATOR}": False,
@@ -45,7 +46,7 @@ def write_parts(rows: DataFrame, path: str, key: str, parts: int) -> None:
         dealt = _located(rows, key, parts).repartition("part").sortWithinPartitions("part", LOCATOR)
         write_table(dealt, path, ["part"], _WRITER_OPTIONS)
     else:
-        write_table(rows, path)
+        write_table(rows, path, options=COMPACT)
 
 
 def screened(rows: DataFrame, keys: DataFrame) -> DataFrame:

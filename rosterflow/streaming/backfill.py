@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.sources.folders import find, make_folder, rename, write_table
+from rosterflow.sources.folders import COMPACT, find, make_folder, rename, write_table
 from rosterflow.sources.output import Output
 from rosterflow.sources.tables import REPLIES, TURNS, Feed, Tables
 from rosterflow.streaming.job import StreamJob
@@ -36,7 +36,7 @@ def cut_into_batches(tables: Tables, feed: Feed, batches: int, output: Output, n
         rows, arrival = tables.delivered(feed), _arrival(feed)
         low, high = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
         batch = F.call_function("div", arrival - low, F.lit((high - low) // batches + 1))
-        write_table(rows.withColumn("batch", batch), path, partition_by=["batch"])
+        write_table(rows.withColumn("batch", batch), path, partition_by=["batch"], options=COMPACT)
 
     output.unless_finished(name, write)
 

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,3 +175,11 @@ def test_many_keys_are_found_without_shuffling_the_table(large_scale_spark, tmp_
     found = table.get(large_scale_spark.range(-4, 200).selectExpr("nullif(int(id div 2 * 100), -100)"), before=1)
     assert sorted(map(tuple, found.collect())) == [(0, "new"), *((n * 100, "old") for n in range(1, 100))]
     assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan().executedPlan()) < 2_000
+
+
+def test_kept_tables_are_written_compactly(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.seed(rows(spark, "old", 1, 2))
+    table.merge(0, rows(spark, "new", 2))
+    codecs = [pq.read_metadata(path).row_group(0).column(1).compression for path in tmp_path.rglob("*.parquet")]
+    assert codecs == ["ZSTD", "ZSTD"]
