@@ -47,6 +47,16 @@ def train_quality_model(
     of label 1. Other columns are ignored.
     """
     vectors = learn_word_vectors(docs, space)
+    network = fit_network(*_examples(docs, labels, vectors, max_examples), space.seed)
+    # Arrow would keep the memory of the collected tables for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    return QualityModel(vectors, network)
+
+
+def _examples(
+    docs: DataFrame, labels: DataFrame, vectors: np.ndarray, max_examples: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pooled features of the chosen documents, and their labels."""
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     usable = verdicts.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -58,8 +68,9 @@ def train_quality_model(
         "lot bigint, label double, features array<float>",
     )
     table = examples.toArrow().sort_by("lot")
+    shared.destroy()
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(pooled(b"", vectors)))
-    return QualityModel(vectors, fit_network(features, table["label"].to_numpy(), space.seed))
+    return features, table["label"].to_numpy()
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:

@@ -19,6 +19,7 @@ from rosterflow.llm.hashing import word_hashes
 # Words, runs of punctuation and line breaks are all tokens: junk shows in the last two as much as in the first.
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+|\n")
 _TEXTS_AT_ONCE = 512
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,7 @@ def learn_word_vectors(docs: DataFrame, space: RandomIndexing = RandomIndexing()
         yield pa.record_batch([seen, *np.ascontiguousarray(sums[seen].T)], ["row", *columns])
 
     partials = docs.select(utf8()).mapInArrow(partial_sums, ", ".join(f"{name} bigint" for name in ["row", *columns]))
-    rows, *totals = partials.groupBy("row").sum(*columns).toArrow().columns
-    sums = np.zeros((space.rows, len(columns)))
-    sums[rows.to_numpy()] = np.column_stack([total.to_numpy() for total in totals])
-    return _normalised(sums[:, :-1], sums[:, -1:])
+    return _normalised(partials.groupBy("row").sum(*columns).toArrow(), space)
 
 
 def pooled(text: bytes, vectors: np.ndarray) -> np.ndarray:
@@ -79,9 +77,18 @@ def _context_sums(columns: Iterator[pa.Array], space: RandomIndexing) -> np.ndar
     return sums
 
 
-def _normalised(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Take away the company that all tokens keep, and shorten the vectors of rare tokens, which are mostly noise."""
-    centred = contexts - counts * contexts.sum(axis=0) / max(counts.sum(), 1)
-    frequency = np.log1p(counts) / max(np.log1p(counts.max()), 1)
-    directions = centred / np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), 1e-9)
-    return np.hstack([directions * frequency, frequency]).astype(np.float32)
+def _normalised(sums: pa.Table, space: RandomIndexing) -> np.ndarray:
+    """Take away the company that all tokens keep, and shorten the vectors of rare tokens, which are mostly noise.
+
+    The sums are turned into vectors a few rows at a time, so the driver holds no working copies of the whole table.
+    """
+    *company, tokens = (float(column.to_numpy().sum()) for column in sums.columns[1:])
+    highest = max(np.log1p(sums.columns[-1].to_numpy().max(initial=0)), 1)
+    vectors = np.zeros((space.rows, space.dimensions + 1), np.float32)
+    for batch in sums.to_batches(_ROWS_AT_ONCE):
+        rows, *contexts, counts = (column.to_numpy() for column in batch.columns)
+        centred = np.column_stack(contexts) - np.outer(counts, company) / max(tokens, 1)
+        frequency = np.log1p(counts[:, None]) / highest
+        directions = centred / np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), 1e-9)
+        vectors[rows] = np.hstack([directions * frequency, frequency])
+    return vectors

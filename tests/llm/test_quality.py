@@ -1,5 +1,6 @@
 """The quality classifier on held-out labels, and its parts on made-up data."""
 
+import tracemalloc
 import zlib
 from itertools import product
 
@@ -110,3 +111,15 @@ def test_vectors_pooling_and_the_forward_pass_equal_plain_loops(spark):
     hidden = [max(0, bias[h] + sum((x - 0.1) / 2 * inner[i, h] for i, x in enumerate(features))) for h in range(4)]
     network = Network(np.full(15, 0.1), 2.0, (inner, bias, outer, 0.5), temperature=3.0)
     assert network.probabilities(features) == pytest.approx(1 / (1 + np.exp(-(0.5 + sum(hidden * outer)) / 3)))
+
+
+def test_the_driver_holds_no_working_copies_of_the_word_vectors(spark):
+    docs = numbered(spark, ["the cat sleeps", "the dog sleeps"])
+    vectors = learn_word_vectors(docs)
+    tracemalloc.start()
+    try:
+        learn_word_vectors(docs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * vectors.nbytes
