@@ -145,7 +145,7 @@ def test_a_common_domain_alone_opens_no_stretch(spark):
     # The addresses are made up for the test.
     texts = ["ada.lindqvist@example.com", "eda.lindqvist@example.com", "bo.andersson7@example.com"]
     opened = rows_of(open_stretches(table(spark, "fingerprint text", enumerate(texts))))
-    assert_same_rows(opened, [(0, (1, 2, 3, 4, 5, 6)), (1, (1, 2, 3, 4, 5, 6))])
+    assert_same_rows(opened, [(0, (1, 2, 3, 4, 5, 6, 7)), (1, (1, 2, 3, 4, 5, 6, 7))])
 
 
 def test_records_that_share_no_value_are_not_compared(large_scale_spark, monkeypatch):
