@@ -105,12 +105,14 @@ def test_models_rank_better_on_the_largest_sample(spark, data_root, largest_samp
     assert getattr(tolerances, job)(largest_sample, rows) >= 0.66
 
 
-def test_scores_equal_those_of_the_stored_model_without_a_call_per_row(spark, capsys):
+def test_scores_equal_those_of_the_stored_model_without_a_call_per_row(spark, capsys, tmp_path):
     features = "slice(array(hash(id % 2), hash(id % 7), hash(id), hash(id)), 1, int(id % 5)) AS features"
     examples = spark.range(100, numPartitions=2).selectExpr("id", features, "id % 2 = 0 AS label")
     classifier = Classifier.train(examples, shrinkage=1.0, hash_bits=5)
     vectors = HashingTF(inputCol="features", outputCol="_vector", numFeatures=32, binary=True).transform(examples)
-    expected = dict(rows_of(classifier.model.transform(vectors), "id", vector_to_array("_probabilities")[1]))
+    classifier.save(str(tmp_path / "model"))
+    stored = Classifier.load(str(tmp_path / "model")).model
+    expected = dict(rows_of(stored.transform(vectors), "id", vector_to_array("_probabilities")[1]))
     scored = classifier.score(examples)
     assert dict(rows_of(scored, "id", "probability")) == pytest.approx(expected, abs=1e-12)
     scored.where("probability > 0.5").explain()
